@@ -1,0 +1,18 @@
+"""Adding columns that are costly to compute."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def select_once(rows: DataFrame, kept: Sequence[str], columns: Mapping[str, Column]) -> DataFrame:
+    """Select ``kept`` and ``columns``, computing the latter only once per row.
+
+    The optimizer moves a filter below a projection by repeating the projection's expressions,
+    which would parse a text again for every test on it. It doesn't move filters past a generator.
+    """
+    row = F.struct(*[column.alias(name) for name, column in columns.items()])
+    return rows.select(*kept, row.alias("_row")).select(*kept, F.inline(F.array("_row")))
