@@ -28,14 +28,18 @@ def is_bad_date(text: Column) -> Column:
     return ~is_blank(text) & iso_date(text).isNull()
 
 
-def day_first_date(text: Column) -> Column:
-    """A date written ``D/M/YYYY`` or ``D/M/YY``, with any padding."""
-    day, month, year = (F.regexp_extract(text, "([0-9]+)/([0-9]+)/([0-9]+)", n) for n in (1, 2, 3))
+def _day_first_as_iso(text: Column) -> Column:
+    day, year = F.substring_index(text, "/", 1), F.substring_index(text, "/", -1)
+    month = F.substring_index(F.substring_index(text, "/", 2), "/", -1)
     century = (
         F.when(F.length(year) == 4, "").when(year >= _FIRST_YEAR_OF_1900S, "19").otherwise("20")
     )
-    iso = F.concat(century, year, F.lit("-"), month, F.lit("-"), day)
-    return F.when(trimmed_match(text, _DAY_FIRST_DATE).isNotNull(), iso.try_cast("date"))
+    return F.concat_ws("-", F.concat(century, year), month, day)
+
+
+def day_first_date(text: Column) -> Column:
+    """A date written ``D/M/YYYY`` or ``D/M/YY``, with any padding."""
+    return trimmed_match(text, _DAY_FIRST_DATE, _day_first_as_iso).try_cast("date")
 
 
 def flexible_date(text: Column) -> Column:

@@ -11,20 +11,24 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_JSON_SPACE = " \t\n\r"
+_SPACE = r"[ \t\n\r]*+"
+_ARRAY = rf"(?s)\A{_SPACE}\[(.*)\]{_SPACE}\z"
+_EMPTY_ARRAY = rf"\A{_SPACE}\[{_SPACE}\]{_SPACE}\z"
 _SEAL = "_seal"
 
 
-def _objects(listed: Column, fields: str) -> Column:
-    """The comma-separated objects in ``listed``; null if it holds anything but objects and nulls."""
+def _objects(listed: Column, fields: str, allow_many: Column) -> Column:
+    """The comma-separated objects in ``listed``, or null if it holds anything else but nulls."""
     seal = F.xxhash64(listed).cast("string")
     sealed = F.concat(F.lit("["), listed, F.lit(f',{{"{_SEAL}":"'), seal, F.lit('"}]'))
     parsed = F.from_json(sealed, f"array<struct<{fields}, {_SEAL} string>>", _OPTIONS)
 
     def unsealed(items: Column) -> Column:
-        intact = F.try_element_at(items, F.lit(-1))[_SEAL] == seal
-        return F.when(intact, F.slice(items, 1, F.size(items) - 1))
+        count = F.size(items) - 1
+        is_intact = (F.get(items, count)[_SEAL] == seal) & (allow_many | (count == 1))
+        return F.when(is_intact, F.slice(items, 1, count))
 
+    # Going through a one-element array parses the text once, however often the result is used.
     return F.transform(F.array(parsed), unsealed)[0]
 
 
@@ -33,10 +37,7 @@ def json_object(text: Column, fields: str) -> Column:
 
     Keys are case-sensitive, unknown ones are ignored, and of a repeated key the last counts.
     """
-    only = F.transform(
-        F.array(_objects(text, fields)), lambda items: F.when(F.size(items) == 1, items[0])
-    )
-    return only[0]
+    return _objects(text, fields, F.lit(False))[0]
 
 
 def json_objects(text: Column, fields: str) -> Column:
@@ -44,11 +45,6 @@ def json_objects(text: Column, fields: str) -> Column:
 
     A JSON null in place of an object is kept as a null element.
     """
-    bare = F.btrim(text, F.lit(_JSON_SPACE))
-    is_array = bare.startswith("[") & bare.endswith("]")
-    listed = F.when(is_array, F.substring(bare, 2, F.length(bare) - 2)).otherwise(bare)
-    parsed = F.transform(
-        F.array(_objects(listed, fields)),
-        lambda items: F.when(is_array | (F.size(items) == 1), items),
-    )
-    return F.when(bare.rlike(rf"\A\[[{_JSON_SPACE}]*+\]\z"), F.array()).otherwise(parsed[0])
+    is_array = text.rlike(_ARRAY)
+    listed = F.when(is_array, F.regexp_extract(text, _ARRAY, 1)).otherwise(text)
+    return F.when(text.rlike(_EMPTY_ARRAY), F.array()).otherwise(_objects(listed, fields, is_array))

@@ -2,25 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The characters with the Unicode property White_Space.
-_WHITE_SPACE_RANGES = (
-    (0x0009, 0x000D),
-    (0x0020, 0x0020),
-    (0x0085, 0x0085),
-    (0x00A0, 0x00A0),
-    (0x1680, 0x1680),
-    (0x2000, 0x200A),
-    (0x2028, 0x2029),
-    (0x202F, 0x202F),
-    (0x205F, 0x205F),
-    (0x3000, 0x3000),
-)
-WHITE_SPACE = "".join(
-    chr(code) for first, last in _WHITE_SPACE_RANGES for code in range(first, last + 1)
-)
 _SPACE = r"\p{IsWhite_Space}"
 _DECIMAL = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
 _QUOTED = r'"((?:[^"]++|"")*+)"?+'
@@ -28,7 +14,7 @@ _QUOTED = r'"((?:[^"]++|"")*+)"?+'
 
 def trimmed(text: Column) -> Column:
     """``text`` without leading and trailing Unicode white space."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    return F.regexp_replace(text, rf"\A{_SPACE}++|(?<!{_SPACE}){_SPACE}++\z", "")
 
 
 def is_blank(text: Column) -> Column:
@@ -36,10 +22,16 @@ def is_blank(text: Column) -> Column:
     return text.isNull() | (text == "")
 
 
-def trimmed_match(text: Column, pattern: str) -> Column:
-    """``text`` trimmed if it then matches ``pattern`` from end to end, else null."""
-    padded = rf"\A{_SPACE}*+(?:{pattern}){_SPACE}*+\z"
-    return F.when(text.rlike(rf"\A(?:{pattern})\z"), text).when(text.rlike(padded), trimmed(text))
+def trimmed_match(
+    text: Column, pattern: str, convert: Callable[[Column], Column] = lambda text: text
+) -> Column:
+    """``text`` trimmed and converted if it then matches ``pattern`` from end to end, else null.
+
+    Most texts have no padding and are spared the trimming.
+    """
+    is_bare = text.rlike(rf"\A(?:{pattern})\z")
+    is_padded = text.rlike(rf"\A{_SPACE}*+(?:{pattern}){_SPACE}*+\z")
+    return F.when(is_bare, convert(text)).when(is_padded, convert(trimmed(text)))
 
 
 def number(text: Column) -> Column:
@@ -50,7 +42,7 @@ def number(text: Column) -> Column:
 def whole_number(text: Column) -> Column:
     """A decimal number without fraction (``17``, ``17.0``) that fits 64 bits, else null."""
     exact = trimmed_match(text, _DECIMAL).try_cast("decimal(38,19)")
-    return F.when(exact == F.floor(exact), exact.try_cast("bigint"))
+    return F.when(exact % 1 == 0, exact.try_cast("bigint"))
 
 
 def csv_fields(line: Column) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 
 from meterlake.analytics.peers import HOURS_PER_DAY, load_shapes
 from meterlake.schemas import READINGS
+from meterlake.session import side_by_side
 from meterlake.sources.inputs import read_input
 from meterlake.sources.lake import Lake
 from meterlake.sources.scratch import cached, staged_and_counted
@@ -22,7 +25,7 @@ _METERS_PER_TASK = 50_000
 def cluster_load_shapes(lake: Lake, readings: DataFrame) -> DataFrame:
     """Assign each meter to a typical shape, and keep those shapes as the ``load_shapes`` report."""
     shapes, count = staged_and_counted(load_shapes(readings))
-    assigned = _assign(shapes, count) if count else shapes.withColumn("cluster_no", F.lit(0))
+    assigned = _assign(shapes, count)
     centre = F.array(*[F.avg(F.col("shape")[hour]) for hour in range(HOURS_PER_DAY)])
     typical = lake.save_report(
         "load_shapes",
@@ -37,14 +40,17 @@ def cluster_load_shapes(lake: Lake, readings: DataFrame) -> DataFrame:
 
 
 def _assign(shapes: DataFrame, count: int) -> DataFrame:
-    vectors = shapes.withColumn("features", array_to_vector("shape"))
+    clusters = len(shapes.select("shape").distinct().head(CLUSTERS))
+    if clusters < 2:
+        return shapes.withColumn("cluster_no", F.lit(0))
+    learner = KMeans(k=clusters, initSteps=clusters, maxIter=100, tol=1e-3, predictionCol="cluster_no")
+
     # The random start depends on where each row lies, so a rerun must lay them out the same way.
-    tasks = -(-count // _METERS_PER_TASK)
-    with cached(vectors.repartition(tasks, "meter_id").sortWithinPartitions("meter_id")) as training:
-        models = [
-            KMeans(k=CLUSTERS, seed=seed, maxIter=100, tol=1e-3, predictionCol="cluster_no").fit(training)
-            for seed in SEEDS
-        ]
+    vectors = shapes.withColumn("features", array_to_vector("shape"))
+    laid_out = vectors.repartition(-(-count // _METERS_PER_TASK), "meter_id")
+    with cached(laid_out.sortWithinPartitions("meter_id")) as training:
+        fits = [partial(learner.fit, training, {learner.seed: seed}) for seed in SEEDS]
+        models = side_by_side(shapes.sparkSession, *fits)
     return min(models, key=lambda model: model.summary.trainingCost).transform(vectors)
 
 

@@ -57,7 +57,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     marked = lines.withColumns(
         {"stretch": F.shiftright("line_no", _STRETCH_BITS), "is_blank": F.ltrim("line_text") == ""}
     )
-    split = marked.join(_headers(marked), ["dataset_id", "stretch"]).withColumn(
+    split = marked.join(_headers(marked), ["dataset_id", "stretch"], "left").withColumn(
         "fields", csv_fields(F.col("line_text"))
     )
     text = {column: F.get("fields", F.col(f"{column}_place")) for column in RECORD_FIELDS}

@@ -6,7 +6,7 @@ other keys are ignored, and a zone on the timestamp is dropped.
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import cache, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
@@ -71,25 +71,22 @@ def _first_null(values: dict[str, Column]) -> Column:
     return F.coalesce(*[F.when(value.isNull(), EVENT_KEYS[name]) for name, value in values.items()])
 
 
-def decode_messages(messages: DataFrame) -> DataFrame:
-    """Add the reading in ``msg_value`` to each message of a table or stream, or say what is wrong.
-
-    ``reason`` is null for a valid event. Otherwise it is the first of ``not_object``,
-    ``missing_field`` and ``bad_value`` that applies, and ``bad_field`` is the first such field.
-    """
+@cache
+def _decoding_steps() -> tuple[dict[str, Column], ...]:
+    """The columns that split, parse, type and judge a message. They are slow to build, so kept."""
     value, members, texts = F.col("msg_value"), F.col("_members"), F.col("_texts")
     is_compact = value.rlike(rf"\A\{{{_COMPACT_MEMBERS}\}}\z")
     inside_braces = F.substr(value, F.lit(2), F.octet_length(value) - 2)
-    parsed = messages.withColumn("_members", F.when(is_compact, F.split(inside_braces, ",")))
-    parsed = parsed.withColumn("_texts", F.when(members.isNull(), json_object(value, _TEXT_FIELDS)))
+    split = {"_members": F.when(is_compact, F.split(inside_braces, ","))}
+    parsed = {"_texts": F.when(members.isNull(), json_object(value, _TEXT_FIELDS))}
 
     compact, general = _typed_compact(members), _typed(texts)
-    columns = {
+    typed = {
         name: F.when(members.isNotNull(), compact[name]).otherwise(general[name])
         for name in EVENT_KEYS
     }
-    columns["_is_object"] = members.isNotNull() | texts.isNotNull()
-    columns["_missing"] = F.when(
+    typed["_is_object"] = members.isNotNull() | texts.isNotNull()
+    typed["_missing"] = F.when(
         texts.isNotNull(), _first_null({name: texts[key] for name, key in EVENT_KEYS.items()})
     )
 
@@ -100,12 +97,19 @@ def decode_messages(messages: DataFrame) -> DataFrame:
         .when(missing.isNotNull(), "missing_field")
         .when(unreadable.isNotNull(), "bad_value")
     )
-    return select_once(parsed, messages.columns, columns).select(
-        *messages.columns,
-        *EVENT_KEYS,
-        reason.alias("reason"),
-        F.when(is_object, F.coalesce(missing, unreadable)).alias("bad_field"),
-    )
+    judged = {"reason": reason, "bad_field": F.when(is_object, F.coalesce(missing, unreadable))}
+    return split, parsed, typed, judged
+
+
+def decode_messages(messages: DataFrame) -> DataFrame:
+    """Add the reading in ``msg_value`` to each message of a table or stream, or say what is wrong.
+
+    ``reason`` is null for a valid event. Otherwise it is the first of ``not_object``,
+    ``missing_field`` and ``bad_value`` that applies, and ``bad_field`` is the first such field.
+    """
+    split, parsed, typed, judged = _decoding_steps()
+    decoded = select_once(messages.withColumns(split).withColumns(parsed), messages.columns, typed)
+    return decoded.withColumns(judged).drop("_is_object", "_missing")
 
 
 def is_valid() -> Column:

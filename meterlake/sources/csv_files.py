@@ -29,7 +29,8 @@ def read_dataset_lines(spark: SparkSession, location: str) -> DataFrame:
     if location.rstrip("/").endswith(".parquet"):
         return spread(read_parquet(spark, location, DATASET_LINES), location)
 
-    digits = F.regexp_extract("_metadata.file_name", r"([0-9]+)[^0-9.]*(?:\.[A-Za-z]\w*)*\z", 1)
+    file_name = F.url_decode("_metadata.file_name")
+    digits = F.regexp_extract(file_name, r"([0-9]+)[^0-9.]*(?:\.[A-Za-z]\w*)*\z", 1)
     lines = staged(
         spark.read.text(location).select(
             F.concat(F.lit("0"), digits).cast("bigint").alias("dataset_id"),
