@@ -38,9 +38,8 @@ def rolling_demand(readings: DataFrame) -> DataFrame:
         samples(), F.sum(coarse).alias("coarse"), F.sum(F.col(POWER) - coarse).alias("fine")
     )
     series = OrderedGroups.of(timed, ["meter_id"], ["at"])
-    copied = moments.withColumn("home", series.block()).withColumn(
-        "block", F.explode(F.sequence("home", series.block(at + DEMAND_SPAN)))
-    )
+    placed = series.with_block(series.with_block(moments, "home"), "reach", at + DEMAND_SPAN)
+    copied = placed.withColumn("block", F.explode(F.sequence("home", "reach")))
     in_time = Window.partitionBy("meter_id", "block").orderBy("at")
 
     def last_hour(name: str) -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterlake.functions.clock import slot_micros
 from meterlake.functions.readings import APPLIANCE_ON_WH, HIGHEST_VOLTAGE, LOWEST_VOLTAGE, samples
 from meterlake.operators.ordered import OrderedGroups
 from meterlake.operators.pages import TIME_ORDER
@@ -12,6 +13,7 @@ from meterlake.operators.readings import first_per_moment
 from meterlake.operators.runs import label_runs
 from meterlake.schemas import POWER, READINGS, SUB_METERS
 from meterlake.sources.inputs import read_input
+from meterlake.sources.scratch import staged, staged_and_counted
 
 MIN_STUCK_READINGS = 10
 MAX_GAP_MINUTES = 60
@@ -42,15 +44,17 @@ def voltage_excursions(spark: SparkSession, data_dir: str) -> DataFrame:
     A voltage of 0 means that it is missing, so such readings neither start nor end an episode.
     """
     voltage, kind = F.col("voltage"), F.col("kind")
-    readings = (
-        read_input(spark, data_dir, READINGS)
-        .where(voltage != 0)
-        .withColumn(
-            "kind",
-            F.when(voltage < LOWEST_VOLTAGE, "sag").when(voltage > HIGHEST_VOLTAGE, "swell").otherwise(""),
-        )
+    is_sag, is_swell = voltage < LOWEST_VOLTAGE, voltage > HIGHEST_VOLTAGE
+    measured = read_input(spark, data_dir, READINGS).where(voltage != 0)
+    slotted = measured.select(
+        "meter_id", *TIME_ORDER, voltage, slot_micros("reading_ts", MAX_GAP_MINUTES).alias("slot")
     )
-    series = OrderedGroups.of(readings, ["meter_id"], TIME_ORDER)
+    # A normal reading that parts two close excursions shares its slot with one of them, so the
+    # many slots without any excursion need no sorting.
+    troubled = slotted.where(is_sag | is_swell).select("meter_id", "slot").distinct()
+    nearby, count = staged_and_counted(slotted.join(staged(troubled), ["meter_id", "slot"]))
+    readings = nearby.withColumn("kind", F.when(is_sag, "sag").when(is_swell, "swell").otherwise(""))
+    series = OrderedGroups.of(readings, ["meter_id"], TIME_ORDER, count)
     return (
         label_runs(readings, series, {"first_reading_id": kind}, MAX_GAP_MINUTES)
         .where(kind != "")

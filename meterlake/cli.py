@@ -40,16 +40,23 @@ STREAMS = {
     "topic-health": monitoring.watch_topic_health,
     "lateness": monitoring.measure_lateness,
 }
-# The tables that grow by appends, and so need compacting now and then.
-APPENDED_TABLES = {
+TABLES = {
     spec.name: spec
     for spec in (
         *schemas.STORED_TABLES,
         schemas.MESSAGE_REJECTS,
+        rollup.QUARTER_HOURS,
         ingest.DISTINCT_READINGS,
+        rollups.ANALYTICS_HOURLY,
         rollups.LATE_EVENTS,
+        rollups.FLEET_WINDOWS,
         rollups.FLEET_WINDOW_METERS,
+        meters.METER_STATE,
+        meters.POWER_RECORDS,
         meters.PEAK_ALERTS,
+        meters.REPORTING_SESSIONS,
+        monitoring.TOPIC_HEALTH,
+        monitoring.METER_LATENESS,
     )
 }
 ARGUMENTS = {
@@ -61,12 +68,11 @@ ARGUMENTS = {
     "legacy": {"help": "Parquet table of consumption records with text dates"},
     "query": {"choices": QUERIES, "metavar": "query", "help": "see the command 'queries'"},
     "stream": {"choices": STREAMS},
-    "table": {"choices": APPENDED_TABLES},
+    "table": {"choices": TABLES, "metavar": "table", "help": "name of a table in the lake"},
     "--topic": {"help": "folder or kafka://servers/name (default: the lake's own topic)"},
     "--progress": {"help": "folder for the stream's progress (default: inside the lake)"},
     "--every": {"help": "keep running, with a batch at this interval, such as '1 minute'"},
     "--batch": {"type": int, "help": "rising number of this log; a repeated one changes nothing"},
-    "--after-id": {"type": int, "required": True, "help": "highest reading id rolled up before"},
     "--start": {"help": "first day"},
     "--end": {"help": "last day, included"},
     "--meter-id": {"type": int},
@@ -205,10 +211,10 @@ def roll_up(args: Namespace) -> rollup.RollupReport:
     return rollup.refresh_rollup(_lake(args), DayRange.from_iso(args.start, args.end))
 
 
-@command("lake", "--after-id")
+@command("lake")
 def roll_up_new(args: Namespace) -> None:
     """Recompute only the meter-days that newly ingested readings touch."""
-    rollup.refresh_since(_lake(args), args.after_id)
+    rollup.refresh_newly_ingested(_lake(args))
 
 
 @command("lake", "--start", "--end")
@@ -267,8 +273,14 @@ def deduplicate(args: Namespace) -> None:
 
 @command("lake", "table")
 def compact(args: Namespace) -> int:
-    """Rewrite a table into few, well-sized files."""
-    return _lake(args).table(APPENDED_TABLES[args.table]).compact()
+    """Rewrite the days of a table that appends have scattered over many files."""
+    return _lake(args).table(TABLES[args.table]).compact()
+
+
+@command("lake", "table")
+def obsolete(args: Namespace) -> str:
+    """List the folders that a table no longer uses. Nothing is removed."""
+    return "\n".join(_lake(args).table(TABLES[args.table]).obsolete_folders())
 
 
 def build_parser() -> ArgumentParser:

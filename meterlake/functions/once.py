@@ -1,13 +1,18 @@
-"""Adding columns that are costly to compute."""
+"""Making sure that a costly expression is computed only once per row."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often ``use`` mentions it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def select_once(rows: DataFrame, kept: Sequence[str], columns: Mapping[str, Column]) -> DataFrame:
     """Select ``kept`` and ``columns``, computing the latter only once per row.
 

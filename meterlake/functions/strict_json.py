@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from meterlake.functions.once import with_value
+
 _OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _SPACE = r"[ \t\n\r]*+"
 _ARRAY = rf"(?s)\A{_SPACE}\[(.*)\]{_SPACE}\z"
@@ -28,8 +30,7 @@ def _objects(listed: Column, fields: str, allow_many: Column) -> Column:
         is_intact = (F.get(items, count)[_SEAL] == seal) & (allow_many | (count == 1))
         return F.when(is_intact, F.slice(items, 1, count))
 
-    # Going through a one-element array parses the text once, however often the result is used.
-    return F.transform(F.array(parsed), unsealed)[0]
+    return with_value(parsed, unsealed)
 
 
 def json_object(text: Column, fields: str) -> Column:

@@ -36,7 +36,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _lowest_neighbours(edges: DataFrame, step: int) -> DataFrame:
     def ranked(end: str) -> Column:
-        return F.struct(F.xxhash64(end, F.lit(step)).alias("rank"), F.col(end).alias("node"))
+        # The first step goes by the ids themselves, which settles cliques and stars at once.
+        rank = F.xxhash64(end, F.lit(step)) if step else F.col(end)
+        return F.struct(rank.alias("rank"), F.col(end).alias("node"))
 
     ends = edges.select(
         F.least(ranked("node"), ranked("other")).alias("lowest"),

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.functions.dates import flexible_date
+from meterlake.functions.once import select_once
 from meterlake.functions.text import csv_fields, number
-from meterlake.operators.columns import select_once
 from meterlake.operators.joins import lookup_join
 from meterlake.operators.ordered import OrderedGroups, sum_before
 from meterlake.schemas import CONSUMPTION, RECORD_FIELDS, RECORD_MEASURES

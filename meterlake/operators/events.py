@@ -6,16 +6,16 @@ other keys are ignored, and a zone on the timestamp is dropped.
 
 from __future__ import annotations
 
-from functools import cache, reduce
-from operator import and_
+from collections.abc import Iterable
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions.dates import ISO_TIMESTAMP, iso_timestamp
+from meterlake.functions.once import select_once, with_value
 from meterlake.functions.strict_json import json_object, json_objects
 from meterlake.functions.text import number, whole_number
-from meterlake.operators.columns import select_once
 from meterlake.schemas import EVENT_TYPES, READING_MEASURES, ddl
 
 # The key in the event for each column of a reading.
@@ -31,14 +31,14 @@ _READERS = {
     **dict.fromkeys(READING_MEASURES, number),
 }
 
-# Nearly all events are written compactly and in field order. One pattern proves those well-formed,
-# which is about three times cheaper than a JSON parser followed by a check of each field.
-_COMPACT_VALUES = {
+# Nearly all events are plain: just the seven fields, in order, with numbers as numbers. One pattern
+# proves those well-formed, which is several times cheaper than a parser and a check of each field.
+_PLAIN_VALUES = {
     "meter_id": "(?:0|[1-9][0-9]{0,17})",
-    "reading_ts": f'"{ISO_TIMESTAMP}"',
-    **dict.fromkeys(READING_MEASURES, r"-?+(?:0|[1-9][0-9]*+)\.[0-9]++"),
+    "timestamp": f'"{ISO_TIMESTAMP}"',
+    **dict.fromkeys(READING_MEASURES, r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+"),
 }
-_COMPACT_MEMBERS = ",".join(f'"{EVENT_KEYS[name]}":{value}' for name, value in _COMPACT_VALUES.items())
+_PLAIN_MEMBERS = ", ?".join(f'"{key}": ?{value}' for key, value in _PLAIN_VALUES.items())
 
 
 def message_key() -> Column:
@@ -53,52 +53,52 @@ def message_value() -> Column:
     return F.to_json(F.struct(*[value.alias(EVENT_KEYS[name]) for name, value in fields.items()]))
 
 
-def _typed(texts: Column) -> dict[str, Column]:
-    return {name: read(texts[EVENT_KEYS[name]]) for name, read in _READERS.items()}
+def _struct(values: dict[str, Column]) -> Column:
+    return F.struct(*[value.alias(name) for name, value in values.items()])
 
 
-def _typed_compact(members: Column) -> dict[str, Column]:
-    values = {}
-    for place, (name, key) in enumerate(EVENT_KEYS.items()):
-        text = F.substr(members[place], F.lit(len(f'"{key}":') + 1))
-        if name == "reading_ts":
-            text = F.replace(text, F.lit('"'))
-        values[name] = text.try_cast(EVENT_TYPES[name])
-    return values
+def _first_null(values: Iterable[Column]) -> Column:
+    """The key of the first of an event's seven values that is null."""
+    return F.coalesce(*[F.when(v.isNull(), key) for key, v in zip(EVENT_KEYS.values(), values)])
 
 
-def _first_null(values: dict[str, Column]) -> Column:
-    return F.coalesce(*[F.when(value.isNull(), EVENT_KEYS[name]) for name, value in values.items()])
+def _checked(texts: Column) -> Column:
+    """The fields of a parsed object as a reading, with a ``reason`` and ``bad_field`` if invalid."""
+    missing = _first_null(texts[key] for key in EVENT_KEYS.values())
+
+    def judged(typed: Column) -> Column:
+        unreadable = _first_null(typed[name] for name in EVENT_KEYS)
+        reason = (
+            F.when(texts.isNull(), "not_object")
+            .when(missing.isNotNull(), "missing_field")
+            .when(unreadable.isNotNull(), "bad_value")
+        )
+        bad_field = F.when(texts.isNotNull(), F.coalesce(missing, unreadable))
+        return _struct({"reading": typed, "reason": reason, "bad_field": bad_field})
+
+    typed = {name: read(texts[EVENT_KEYS[name]]) for name, read in _READERS.items()}
+    return with_value(_struct(typed), judged)
+
+
+def _plain_reading(members: Column) -> Column:
+    """The reading in the comma-separated members of a plain event."""
+    texts = {name: F.substring_index(members[n], ":", -1) for n, name in enumerate(EVENT_KEYS)}
+    texts["reading_ts"] = F.substring_index(F.substring_index(members[1], '"', 4), '"', -1)
+    texts[READING_MEASURES[-1]] = F.substring_index(texts[READING_MEASURES[-1]], "}", 1)
+    return _struct({name: text.try_cast(EVENT_TYPES[name]) for name, text in texts.items()})
 
 
 @cache
-def _decoding_steps() -> tuple[dict[str, Column], ...]:
-    """The columns that split, parse, type and judge a message. They are slow to build, so kept."""
-    value, members, texts = F.col("msg_value"), F.col("_members"), F.col("_texts")
-    is_compact = value.rlike(rf"\A\{{{_COMPACT_MEMBERS}\}}\z")
-    inside_braces = F.substr(value, F.lit(2), F.octet_length(value) - 2)
-    split = {"_members": F.when(is_compact, F.split(inside_braces, ","))}
-    parsed = {"_texts": F.when(members.isNull(), json_object(value, _TEXT_FIELDS))}
-
-    compact, general = _typed_compact(members), _typed(texts)
-    typed = {
-        name: F.when(members.isNotNull(), compact[name]).otherwise(general[name])
-        for name in EVENT_KEYS
+def _decoding_steps() -> dict[str, Column]:
+    """Columns that each build on those before. They are slow to construct, so they are kept."""
+    value, members, plain = F.col("msg_value"), F.col("_members"), F.col("_plain")
+    is_plain = value.rlike(rf"\A\{{{_PLAIN_MEMBERS}\}}\z")
+    parsed = with_value(json_object(value, _TEXT_FIELDS), _checked)
+    return {
+        "_members": F.when(is_plain, F.split(value, ",")),
+        "_plain": F.when(members.isNotNull(), _plain_reading(members)),
+        "_parsed": F.when(plain["reading_ts"].isNull(), parsed),
     }
-    typed["_is_object"] = members.isNotNull() | texts.isNotNull()
-    typed["_missing"] = F.when(
-        texts.isNotNull(), _first_null({name: texts[key] for name, key in EVENT_KEYS.items()})
-    )
-
-    is_object, missing = F.col("_is_object"), F.col("_missing")
-    unreadable = _first_null({name: F.col(name) for name in EVENT_KEYS})
-    reason = (
-        F.when(~is_object, "not_object")
-        .when(missing.isNotNull(), "missing_field")
-        .when(unreadable.isNotNull(), "bad_value")
-    )
-    judged = {"reason": reason, "bad_field": F.when(is_object, F.coalesce(missing, unreadable))}
-    return split, parsed, typed, judged
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
@@ -107,9 +107,16 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     ``reason`` is null for a valid event. Otherwise it is the first of ``not_object``,
     ``missing_field`` and ``bad_value`` that applies, and ``bad_field`` is the first such field.
     """
-    split, parsed, typed, judged = _decoding_steps()
-    decoded = select_once(messages.withColumns(split).withColumns(parsed), messages.columns, typed)
-    return decoded.withColumns(judged).drop("_is_object", "_missing")
+    decoded = messages
+    for name, step in _decoding_steps().items():
+        decoded = decoded.withColumn(name, step)
+    outcome = {
+        "reading": F.coalesce("_parsed.reading", "_plain"),
+        "reason": F.col("_parsed.reason"),
+        "bad_field": F.col("_parsed.bad_field"),
+    }
+    decoded = select_once(decoded, messages.columns, outcome)
+    return decoded.select(*messages.columns, "reading.*", "reason", "bad_field")
 
 
 def is_valid() -> Column:
@@ -129,18 +136,12 @@ def decode_uploads(uploads: DataFrame) -> DataFrame:
     it is no JSON object or array of objects, and ``bad_item`` if an event in it is invalid;
     ``bad_item`` is then the position of the first such event.
     """
-
-    def reading(texts: Column) -> Column:
-        return F.struct(*[value.alias(name) for name, value in _typed(texts).items()])
-
-    def is_whole(item: Column) -> Column:
-        return reduce(and_, (item[name].isNotNull() for name in EVENT_KEYS))
-
-    items = F.transform(json_objects(F.col("body"), _TEXT_FIELDS), reading)
-    first_bad = F.array_position(F.transform("readings", is_whole), False)
-    reason = F.when(F.col("readings").isNull(), "not_events").when(F.col("bad_item") > 0, "bad_item")
-    return (
-        select_once(uploads, ["upload_id"], {"readings": items})
-        .withColumn("bad_item", F.nullif(first_bad, F.lit(0)))
-        .withColumn("reason", reason)
+    items = F.transform(json_objects(F.col("body"), _TEXT_FIELDS), _checked)
+    first_bad = F.array_position(F.transform("items.reason", lambda reason: reason.isNull()), False)
+    reason = F.when(F.col("items").isNull(), "not_events").when(first_bad > 0, "bad_item")
+    return select_once(uploads, ["upload_id"], {"items": items}).select(
+        "upload_id",
+        F.col("items.reading").alias("readings"),
+        reason.alias("reason"),
+        F.when(first_bad > 0, first_bad).alias("bad_item"),
     )

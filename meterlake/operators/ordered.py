@@ -16,7 +16,7 @@ from itertools import groupby
 from operator import itemgetter
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -129,21 +129,22 @@ class OrderedGroups:
                     cuts.update(group[stride::stride])
         return cls(keys, order, sorted(cuts), points.schema)
 
-    def block(self, *order: Column) -> Column:
-        """The block of a row, or the block it would be in if it had these ``order`` values."""
-        names = self.cut_type.names
+    def with_block(self, rows: DataFrame, name: str, *order: Column) -> DataFrame:
+        """Add each row's block, or the block it would be in if it had these ``order`` values."""
+        fields = self.cut_type.names
         values = [_group_hash(self.keys), *(order or map(F.col, self.order))]
-        point = F.struct(*[value.alias(name) for value, name in zip(values, names)])
-        listed = json.dumps([dict(zip(names, cut)) for cut in self.cuts], default=str)
-        cuts = F.from_json(F.lit(listed), ArrayType(self.cut_type))
-
-        halving = [1 << bit for bit in reversed(range(max(len(self.cuts).bit_length(), 1)))]
-        cuts_passed = F.aggregate(
-            F.lit(halving),
-            F.lit(0),
-            lambda at, step: F.when(F.get(cuts, at + step - 1) <= point, at + step).otherwise(at),
-        )
-        return F.when(self._is_cut(), cuts_passed).otherwise(0)
+        point = F.struct(*[value.alias(field) for value, field in zip(values, fields)])
+        # The first block starts at a point of nulls, which sorts before every row.
+        listed = json.dumps([dict(zip(fields, cut)) for cut in ((), *self.cuts)], default=str)
+        starts = F.from_json(F.lit(listed), ArrayType(self.cut_type))
+
+        # A binary search with one projection per step, so that it stays in generated code.
+        searched, passed = rows.withColumns({"_point": point, name: F.lit(0)}), F.col(name)
+        for bit in reversed(range((len(self.cuts) + 1).bit_length())):
+            further = passed + (1 << bit)
+            is_past = F.get(starts, further - 1) <= F.col("_point")
+            searched = searched.withColumn(name, F.when(is_past, further).otherwise(passed))
+        return searched.drop("_point")
 
     def running(self, rows: DataFrame, **columns: Running) -> DataFrame:
         """Add running aggregates as columns. ``order`` must be unique within a group.
@@ -153,7 +154,7 @@ class OrderedGroups:
         within = [*self.keys, BLOCK]
         blocked = arranged = rows
         if BLOCK not in rows.columns:
-            blocked = rows.withColumn(BLOCK, self.block())
+            blocked = self.with_block(rows, BLOCK)
             # Without this, Spark would keep rows in place that are already divided by key alone.
             arranged = blocked.repartition(*within) if self.cuts else blocked
 
@@ -173,7 +174,7 @@ class OrderedGroups:
     def numbered(self, rows: DataFrame, name: str) -> DataFrame:
         """Add each row's position in its group, from 1 and without gaps."""
         counted = self.running(rows, **{name: sum_before(F.lit(1))})
-        return counted.withColumn(name, F.col(name) + 1).drop(BLOCK)
+        return counted.withColumn(name, F.col(name) + 1)
 
     def _is_cut(self) -> Column:
         if not self.keys:
@@ -198,4 +199,4 @@ def with_position(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, count: int | None = None
 ) -> DataFrame:
     """Number the rows of each group by ``order``, from 1. Without keys, number all the rows."""
-    return OrderedGroups.of(rows, keys, order, count).numbered(rows, name)
+    return OrderedGroups.of(rows, keys, order, count).numbered(rows, name).drop(BLOCK)

@@ -12,6 +12,7 @@ from meterlake.functions.readings import reading_day
 from meterlake.operators.joins import join_days, lookup_join
 from meterlake.operators.ordered import with_position
 from meterlake.schemas import READING_COLUMNS
+from meterlake.session import shuffle_partitions
 from meterlake.sources.scratch import staged, staged_and_counted
 
 DEFAULT_PAGE_SIZE = 1_000
@@ -69,11 +70,12 @@ def requested_pages(requests: DataFrame, readings: DataFrame) -> DataFrame:
         )
     )
     ranked = with_position(needed, ["scope", "reading_day"], TIME_ORDER, "position", count)
-    wanted = slices.drop("meter_id").withColumn("position", F.explode(F.sequence("first", "last")))
+    dealt = slices.drop("meter_id").repartition(shuffle_partitions(slices.sparkSession), "request_id")
+    wanted = dealt.withColumn("position", F.explode(F.sequence("first", "last")))
     row_no = (F.col("position") - F.col("skip")).cast("int").alias("row_no")
-    return wanted.join(ranked, ["scope", "reading_day", "position"]).select(
-        "request_id", row_no, *READING_COLUMNS
-    )
+    # Spark underestimates exploded rows. An outer join keeps it from broadcasting them.
+    pages = wanted.join(ranked, ["scope", "reading_day", "position"], "left")
+    return pages.select("request_id", row_no, *READING_COLUMNS)
 
 
 def _day_slices(requests: DataFrame, readings: DataFrame) -> DataFrame:

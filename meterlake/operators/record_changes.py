@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions.dates import flexible_date
+from meterlake.functions.once import select_once
 from meterlake.functions.strict_json import json_object
 from meterlake.functions.text import number
-from meterlake.operators.columns import select_once
 from meterlake.operators.datasets import MAX_TIME_LENGTH
 from meterlake.operators.joins import lookup_join
 from meterlake.operators.ordered import with_position

@@ -13,7 +13,7 @@ from meterlake.days import DATA_WINDOW
 from meterlake.functions.clock import day_literal
 from meterlake.functions.dates import at_time, is_bad_date, is_time, iso_date
 from meterlake.operators.joins import join_days
-from meterlake.schemas import READING_MEASURES
+from meterlake.schemas import EVENT_TYPES, READING_MEASURES
 
 DEFAULT_START = DATA_WINDOW.first
 DEFAULT_DAYS_AFTER_START = 10
@@ -48,14 +48,15 @@ def replay_readings(requests: DataFrame, consumption: DataFrame) -> DataFrame:
     """
     days = consumption.select("dataset_id", "rec_date").distinct()
     wanted = join_days(replay_ranges(requests), days, "dataset_id", "rec_date")
-    records = consumption.where(is_time(F.col("rec_time")))
-    return records.join(wanted, ["dataset_id", "rec_date"]).select(
-        "request_id",
+    records = consumption.where(is_time(F.col("rec_time"))).select(
+        "dataset_id",
+        "rec_date",
         "record_id",
-        "meter_id",
         at_time(F.col("rec_date"), F.col("rec_time")).alias("reading_ts"),
         *[F.coalesce(measure, F.lit(0.0)).alias(measure) for measure in READING_MEASURES],
     )
+    replayed = records.join(wanted, ["dataset_id", "rec_date"])
+    return replayed.select("request_id", "record_id", *EVENT_TYPES)
 
 
 def count_replays(requests: DataFrame, consumption: DataFrame) -> DataFrame:

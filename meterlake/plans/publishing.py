@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.operators.events import decode_messages, decode_uploads
-from meterlake.operators.joins import lookup_join
 from meterlake.operators.replay import count_replays, replay_readings
 from meterlake.schemas import (
     CONSUMPTION,
@@ -22,7 +21,7 @@ from meterlake.schemas import (
 )
 from meterlake.sources.inputs import read_input, read_text_input
 from meterlake.sources.lake import Lake
-from meterlake.sources.scratch import cached
+from meterlake.sources.scratch import cached, staged
 from meterlake.sources.topic import Topic
 
 log = logging.getLogger(__name__)
@@ -116,8 +115,8 @@ def readings_republish(spark: SparkSession, data_dir: str) -> DataFrame:
     republish(topic, read_input(spark, data_dir, READINGS))
     messages = topic.read({"reading_id": "bigint"})
     # A meter's messages are sent in one unbroken sequence.
-    starts = messages.groupBy("msg_key").agg(F.min("message_id").alias("first_id"))
-    return lookup_join(decode_messages(messages), starts, "msg_key").select(
+    starts = staged(messages.groupBy("msg_key").agg(F.min("message_id").alias("first_id")))
+    return decode_messages(messages).join(starts, "msg_key", "left").select(
         "reading_id",
         "msg_key",
         (F.col("message_id") - F.col("first_id") + 1).alias("key_position"),

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.days import DayRange
-from meterlake.operators.ordered import with_position
+from meterlake.operators.ordered import BLOCK, OrderedGroups
 from meterlake.operators.pages import TIME_ORDER
 from meterlake.operators.readings import DELETE_OPS, first_per_moment, mark_deletions, of_meter
 from meterlake.schemas import ANALYTICS_DAILY, READING_COLUMNS, READING_REQUESTS, READINGS
@@ -66,12 +66,13 @@ def deduplicate_readings(lake: Lake) -> DataFrame:
 def export_readings(table: Table, path: str, days: DayRange, meter_id: int | None = None) -> DataFrame:
     """Write all the readings of ``days`` to the new folder ``path``, and return them as written.
 
-    ``row_no`` numbers them in time order, and the files sort by name into that same order.
+    ``row_no`` numbers them in time order, and the files sort by path into that same order.
     """
     selected = of_meter(table.read(days), meter_id)
-    export = with_position(selected, [], TIME_ORDER, "row_no").select("row_no", *READING_COLUMNS)
-    export.orderBy("row_no").write.parquet(path)
-    return table.spark.read.schema(export.schema).parquet(path)
+    numbered = OrderedGroups.of(selected, [], TIME_ORDER).numbered(selected, "row_no")
+    export = numbered.select("row_no", *READING_COLUMNS, F.lpad(BLOCK, 6, "0").alias("part"))
+    export.sortWithinPartitions("part", "row_no").write.partitionBy("part").parquet(path)
+    return table.spark.read.schema(export.schema).parquet(path).drop("part")
 
 
 def readings_delete(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,6 +40,7 @@ from meterlake.schemas import (
 from meterlake.sources.inputs import read_input, read_text_input
 from meterlake.sources.lake import Lake
 from meterlake.sources.scratch import cached
+from meterlake.sources.table import Batch
 
 log = logging.getLogger(__name__)
 
@@ -67,10 +68,10 @@ class RollupReport:
     meter_count: int
 
 
-def _store(lake: Lake, figures: DataFrame, readings: DataFrame) -> datetime:
+def _store(lake: Lake, figures: DataFrame, readings: DataFrame, batch: Batch | None = None) -> datetime:
     computed_at = now()
     rows = figures.withColumn("computed_at", moment(computed_at))
-    lake.table(ANALYTICS_DAILY).upsert(rows, around=readings.select(reading_day()))
+    lake.table(ANALYTICS_DAILY).upsert(rows, batch, around=readings.select(reading_day()))
     return computed_at
 
 
@@ -87,7 +88,9 @@ def refresh_rollup(lake: Lake, days: DayRange = ALL_DAYS) -> RollupReport:
     return report
 
 
-def refresh_touched_days(lake: Lake, new_readings: DataFrame, last_earlier_id: int) -> datetime:
+def refresh_touched_days(
+    lake: Lake, new_readings: DataFrame, last_earlier_id: int, batch: Batch | None = None
+) -> datetime:
     """Recompute only the meter-days of ``new_readings``, however late they are.
 
     Stored readings count up to the id ``last_earlier_id``, so it doesn't matter whether the new
@@ -96,13 +99,18 @@ def refresh_touched_days(lake: Lake, new_readings: DataFrame, last_earlier_id: i
     with cached(new_readings.select(*EVENT_TYPES)) as new:
         stored = lake.table(READINGS).read_around(new)
         earlier = stored.where(F.col("reading_id") <= last_earlier_id)
-        return _store(lake, roll_up_touched(earlier, new), new)
-
-
-def refresh_since(lake: Lake, last_earlier_id: int) -> datetime:
-    """Recompute the meter-days of the stored readings with ids above ``last_earlier_id``."""
-    new_readings = lake.table(READINGS).read().where(F.col("reading_id") > last_earlier_id)
-    return refresh_touched_days(lake, new_readings, last_earlier_id)
+        return _store(lake, roll_up_touched(earlier, new), new, batch)
+
+
+def refresh_newly_ingested(lake: Lake) -> None:
+    """Recompute the meter-days of the readings that were stored since this job last ran."""
+    readings = lake.table(READINGS)
+    batch = Batch("newly ingested readings", readings.last_id)
+    done = lake.table(ANALYTICS_DAILY).last_batch(batch.writer)
+    if done is None:
+        _store(lake, roll_up(readings.read()), readings.read(), batch)
+    else:
+        refresh_touched_days(lake, readings.read().where(F.col("reading_id") > done), done, batch)
 
 
 def repair_for_deletes(lake: Lake, requests: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.java_gateway import JavaClass
 from pyspark.sql import SparkSession
 
 from meterlake.errors import WriteConflict
@@ -15,7 +16,7 @@ class Location:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        self._path = self._java("org.apache.hadoop.fs.Path")(self.path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Location:
@@ -33,11 +34,19 @@ class Location:
         """The bytes in this file, or in all the files below this folder."""
         return self._fs.getContentSummary(self._path).getLength()
 
+    def file_count(self) -> int:
+        return self._fs.getContentSummary(self._path).getFileCount()
+
     def names(self) -> list[str]:
         """The sorted names in this folder, without those that Spark treats as hidden."""
         if not self.exists():
             return []
-        names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
+        # A long listing is fetched in one call, as the text "{folder/name,folder/name}".
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._fs.listStatus(self._path))
+        if not len(paths):
+            return []
+        listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
+        _, *names = f",{listing[1:-1]}".split(f",{paths[0].getParent().toString()}/")
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def make_folder(self) -> None:
@@ -71,3 +80,6 @@ class Location:
         """Give a finished draft its visible name, unless that name is taken."""
         if target.exists() or not self._fs.rename(self._path, target._path):
             raise WriteConflict(f"{target.path} was created by another writer")
+
+    def _java(self, class_name: str) -> JavaClass:
+        return getattr(self.spark._jvm, class_name)

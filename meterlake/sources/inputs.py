@@ -10,7 +10,6 @@ from meterlake.session import task_slots
 from meterlake.sources.files import Location
 from meterlake.sources.table import Table
 
-# A scan keeps a task slot busy by itself from about one Parquet row group per slot.
 _ROW_GROUP_BYTES = 128 << 20
 # Less compressed text than this isn't worth a task of its own.
 _MIN_TASK_BYTES = 64 << 10
@@ -48,10 +47,10 @@ def spread(rows: DataFrame, path: str) -> DataFrame:
 
     Parsing a text costs far more than moving it, and a Parquet row group can't be split.
     """
-    spark = rows.sparkSession
-    size, slots = Location(spark, path).size(), task_slots(spark)
+    source, slots = Location(rows.sparkSession, path), task_slots(rows.sparkSession)
+    size = source.size()
     tasks = min(slots, size // _MIN_TASK_BYTES)
-    if tasks < 2 or size >= slots * _ROW_GROUP_BYTES:
+    if tasks < 2 * max(1, source.file_count(), size // _ROW_GROUP_BYTES):
         return rows
     ids = [name for name, kind in rows.dtypes if kind == "bigint"]
     return rows.repartition(tasks, *ids)

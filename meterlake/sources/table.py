@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable
 from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
@@ -84,9 +85,14 @@ class Table:
         """The highest id the table ever held, so that ids of deleted rows aren't used again."""
         return self._manifest.last_id
 
+    def last_batch(self, writer: str) -> int | None:
+        """The number of the last batch stored by this writer."""
+        return self._manifest.batches.get(writer)
+
     def has(self, batch: Batch | None) -> bool:
         """Whether this batch was stored already."""
-        return batch is not None and self._manifest.batches.get(batch.writer, -1) >= batch.number
+        last = self.last_batch(batch.writer) if batch else None
+        return last is not None and last >= batch.number
 
     def read(self, days: DayRange = ALL_DAYS) -> DataFrame:
         """The rows of ``days``. Folders of other days aren't even listed."""
@@ -158,8 +164,25 @@ class Table:
         return self.rewrite(fold, rows, batch) if self.folders else self.append(rows, batch)
 
     def compact(self) -> int:
-        """Rewrite the table into few, well-sized files, as is due after many small appends."""
-        return self.overwrite(self.read())
+        """Rewrite the days that appends have scattered over several folders, and no others."""
+        per_day = Counter(folder.day for folder in self.folders)
+        scattered = [one for one in self.folders if one.day is None or per_day[one.day] > 1]
+        return self._exchange(scattered, self._scan(scattered), None) if scattered else 0
+
+    def obsolete_folders(self) -> list[str]:
+        """The table's own folders that this version doesn't use, for an operator to clear away.
+
+        Deleted rows remain in them. Folders of writes that may still be under way aren't listed.
+        """
+        live = {folder.path for folder in self.folders}
+        partly_live = {folder.path.rpartition("/")[0] for folder in self.folders if folder.day}
+        data, found = Location(self.spark, f"{self.path}/data"), []
+        for name in data.names():
+            if f"data/{name}" in partly_live:
+                found += [f"data/{name}/{day}" for day in (data / name).names()]
+            elif int(name.partition("-")[0]) <= self.version:
+                found.append(f"data/{name}")
+        return [f"{self.path}/{path}" for path in found if path not in live]
 
     def _day(self) -> Column:
         return F.col(self.spec.day).cast("date")

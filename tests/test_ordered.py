@@ -41,7 +41,7 @@ def test_a_hot_key_is_cut_even_where_its_timestamps_are_equal(spark):
     key = F.when(number % 3 == 0, -1).otherwise(number % 5000)
     rows = spark.range(count).select("id", key.alias("key"), F.lit(0).alias("at"))
     groups = OrderedGroups.of(rows, ["key"], ["at", "id"])
-    sizes = rows.groupBy("key", groups.block()).count()
+    sizes = groups.with_block(rows, "block").groupBy("key", "block").count()
     assert sizes.agg(F.max("count")).first()[0] < count / 16
     assert len({cut[0] for cut in groups.cuts}) == 1
 

@@ -76,12 +76,17 @@ def test_the_nightly_job_can_be_rerun_and_keeps_days_without_readings(spark, lak
 
 
 def test_an_incremental_refresh_can_be_rerun_and_touches_only_its_days(spark, lake, as_if_large):
-    table = lake.table(READINGS)
-    rolled_up_to = table.last_id
-    table.append(frame(spark, READINGS, [reading(1, "2007-01-01T09:00:00", 8.0, reading_id=99)]))
+    rollup.refresh_newly_ingested(lake)
+    assert figures(lake) == ROLLED_UP
+    before = set(tuples(lake.table(ANALYTICS_DAILY).read()))
+
+    late = reading(1, "2007-01-01T09:00:00", 8.0, reading_id=99)
+    lake.table(READINGS).append(frame(spark, READINGS, [late]))
     for _ in range(2):
-        rollup.refresh_since(lake, rolled_up_to)
-        assert figures(lake) == [(1, FIRST, 4.0, 3)]
+        rollup.refresh_newly_ingested(lake)
+        after = tuples(lake.table(ANALYTICS_DAILY).read())
+        assert len(after) == len(before)
+        assert [row[:3] for row in after if row not in before] == [(1, FIRST, 4.0)]
 
 
 def test_deletes_reach_the_rollup_only_through_the_repair(spark, lake, as_if_large):

@@ -52,6 +52,19 @@ def test_a_growing_table_changes_to_day_folders(spark, lake, configure):
     assert stored(lake) == [(1, FIRST, 1.0), (1, SECOND, 2.0)]
 
 
+def test_compaction_rewrites_only_scattered_days_and_removes_nothing(spark, lake, as_if_large):
+    table = lake.table(ANALYTICS_DAILY)
+    table.append(days(spark, (1, FIRST), (1, SECOND)))
+    table.append(days(spark, (2, SECOND)))
+    before, (_, shared_write, own_write) = stored(lake), table.folders
+
+    assert [table.compact(), table.compact()] == [2, 0]
+    assert stored(lake) == before
+    unused = [shared_write.path, Path(own_write.path).parent]
+    assert table.obsolete_folders() == [f"{table.path}/{path}" for path in unused]
+    assert all(Path(path).is_dir() for path in table.obsolete_folders())
+
+
 def test_a_failed_write_changes_nothing(spark, lake):
     table = lake.table(ANALYTICS_DAILY)
     table.append(days(spark, (1, FIRST, 1.0)))
