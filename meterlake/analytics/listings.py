@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from meterlake.days import DayRange
 from meterlake.functions.dates import iso_timestamp_text
+from meterlake.operators.joins import lookup_join
 from meterlake.operators.ordered import with_position
 from meterlake.operators.pages import DEFAULT_PAGE_SIZE, TIME_ORDER, all_pages, one_page
 from meterlake.operators.readings import expect_rows, of_meter
@@ -27,7 +28,10 @@ from meterlake.sources.inputs import read_input
 def look_up(requests: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     """One row per request: whether its ``key`` is ``found`` in ``rows``, and the row that has it."""
     values = [name for name in rows.columns if name != key]
-    matched = requests.select("request_id", key).join(rows.withColumn("found", F.lit(True)), key, "left")
+    # An outer join can't broadcast the requests. The semi join can, if they are few enough.
+    asked_for = rows.join(requests.select(key).distinct(), key, "left_semi")
+    marked = asked_for.withColumn("found", F.lit(True))
+    matched = lookup_join(requests.select("request_id", key), marked, key, "left")
     return matched.select("request_id", key, F.col("found").isNotNull().alias("found"), *values)
 
 
@@ -43,9 +47,7 @@ def reading_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored reading for each ``fetch`` request."""
     fetches = read_input(spark, data_dir, READING_REQUESTS).where(F.col("op") == "fetch")
     readings = read_input(spark, data_dir, READINGS).select(*READING_COLUMNS)
-    # An outer join can't broadcast the requests. This one can, if they are few enough.
-    asked_for = readings.join(fetches.select("reading_id").distinct(), "reading_id", "left_semi")
-    return look_up(fetches, asked_for, "reading_id")
+    return look_up(fetches, readings, "reading_id")
 
 
 def consumption_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

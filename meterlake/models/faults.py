@@ -94,9 +94,7 @@ def meter_traits(readings: DataFrame, rollup: DataFrame) -> DataFrame:
 def learn_normal(lake: Lake, traits: DataFrame) -> dict[str, tuple[float, float]]:
     """The median and spread of each trait that some meter has. The quantiles behind them are saved."""
     quantiles = traits.agg(*[F.percentile_approx(name, [0.1, 0.5, 0.9]).alias(name) for name in TRAITS])
-    path = lake.output_path("models", "normal_meter")
-    quantiles.write.parquet(path)
-    learnt = lake.spark.read.schema(quantiles.schema).parquet(path).first().asDict()
+    learnt = lake.save(lake.output_path("models", "normal_meter"), quantiles).first().asDict()
     return {
         name: (deciles[1], max((deciles[2] - deciles[0]) / _DECILE_RANGE, TRAITS[name]))
         for name, deciles in learnt.items()

@@ -78,7 +78,7 @@ def train_heater_model(lake: Lake, labelled: DataFrame) -> HeaterModel:
         return (on + prior * PRIOR_READINGS) / (seen + PRIOR_READINGS)
 
     in_band = Window.partitionBy("band")
-    share = labelled.agg(F.coalesce(F.avg(F.col("heater_on").cast("int")), F.lit(0.5))).scalar()
+    share = counts.agg(F.coalesce(F.sum("on") / F.sum("samples"), F.lit(0.5))).scalar()
     of_band = leaning_on(F.col("share"), F.sum("on").over(in_band), F.sum("samples").over(in_band))
     trained = Observation()
     cells = (
@@ -89,8 +89,7 @@ def train_heater_model(lake: Lake, labelled: DataFrame) -> HeaterModel:
         .observe(trained, F.max("share").alias("share"))
     )
     path = lake.output_path("models", "heater_disaggregation")
-    cells.write.parquet(path)
-    return HeaterModel(lake.spark.read.schema(cells.schema).parquet(path), path, trained.get["share"])
+    return HeaterModel(lake.save(path, cells), path, trained.get["share"])
 
 
 def assess(predicted: DataFrame, training_share: float) -> Quality | None:

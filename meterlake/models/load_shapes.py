@@ -27,8 +27,8 @@ def cluster_load_shapes(lake: Lake, readings: DataFrame) -> DataFrame:
     shapes, count = staged_and_counted(load_shapes(readings))
     assigned = _assign(shapes, count)
     centre = F.array(*[F.avg(F.col("shape")[hour]) for hour in range(HOURS_PER_DAY)])
-    typical = lake.save_report(
-        "load_shapes",
+    typical = lake.save(
+        lake.output_path("models", "load_shapes"),
         assigned.groupBy("cluster_no").agg(F.count("*").alias("meter_count"), centre.alias("centre")),
     )
     squares = F.zip_with("shape", "centre", lambda own, mean: (own - mean) * (own - mean))

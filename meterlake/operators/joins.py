@@ -2,14 +2,23 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterlake.session import shuffle_partitions
+from meterlake.sources.scratch import staged
+
+# A key with more requests than this is salted, as each request may match many rows.
+REQUESTS_PER_SALT = 256
+
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, on: str | list[str] | Column, how: str = "inner"
+    rows: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "inner"
 ) -> DataFrame:
-    """Join ``rows``, which may have hot keys, to an aggregate with few rows per key.
+    """Join ``rows``, which may have hot keys, to an aggregate with one row per key.
 
     Adaptive execution broadcasts ``lookup`` if its measured size allows, and otherwise splits the
     hot partitions of ``rows``. It can't split them while the join reuses the partitioning of the
@@ -18,6 +27,67 @@ def lookup_join(
     return rows.join(lookup.hint("rebalance"), on, how)
 
 
+def salted_join(
+    left: DataFrame,
+    right: DataFrame,
+    on: list[str],
+    left_limit: int,
+    right_limit: int | None = None,
+    condition: Column | None = None,
+    how: str = "inner",
+) -> DataFrame:
+    """Join many rows to many, when a key may have too many on either side for one task.
+
+    Adaptive execution judges a task by its input, and misses one that multiplies little input into
+    a huge output. So the rows of a key that exceeds its side's limit are dealt out over as many
+    salts as it takes, and their partners are repeated for each salt. A left join needs a right
+    side that has few rows per key anyway, and no ``right_limit``.
+    """
+    if right_limit and how != "inner":
+        raise ValueError("only an inner join can repeat its left side")
+    hot_left = _hot_keys(left, on, left_limit)
+    hot_right = _hot_keys(right, on, right_limit) if right_limit else None
+
+    salts = []
+    if hot_left is not None:
+        salts.append("_left_salt")
+        left, right = _salt(left, right, hot_left, on, salts[-1])
+    if hot_right is not None:
+        salts.append("_right_salt")
+        right, left = _salt(right, left, hot_right, on, salts[-1])
+    if salts:
+        tasks = shuffle_partitions(left.sparkSession)
+        left, right = (side.repartition(tasks, *on, *salts).hint("merge") for side in (left, right))
+
+    renamed = {key: f"_other_{key}" for key in (*on, *salts)}
+    matches = [F.col(key) == F.col(other) for key, other in renamed.items()]
+    matches += [] if condition is None else [condition]
+    joined = left.join(right.withColumnsRenamed(renamed), matches, how)
+    return joined.drop(*renamed.values(), *salts)
+
+
+def _hot_keys(rows: DataFrame, on: list[str], limit: int) -> DataFrame | None:
+    """The keys with more than ``limit`` rows and how many salts each needs, if there are any."""
+    salts = F.ceil(F.count("*") / limit).alias("_salts")
+    hot = rows.groupBy(*on).agg(salts).where(F.col("_salts") > 1)
+    return None if hot.isEmpty() else staged(hot)
+
+
+def _salt(
+    rows: DataFrame, partners: DataFrame, hot: DataFrame, on: list[str], name: str
+) -> tuple[DataFrame, DataFrame]:
+    salts = F.coalesce("_salts", F.lit(1))
+    # Rows with a null key match nothing, so they may go anywhere.
+    scatter = F.xxhash64(*rows.columns)
+    has_key = reduce(and_, (F.col(key).isNotNull() for key in on))
+    dealt = F.when(has_key, F.pmod(scatter, salts)).otherwise(scatter)
+    repeated = F.explode(F.sequence(F.lit(0), salts - 1))
+    return (
+        rows.join(hot, on, "left").withColumn(name, dealt).drop("_salts"),
+        partners.join(hot, on, "left").withColumn(name, repeated).drop("_salts"),
+    )
+
+
 def join_days(
     ranges: DataFrame, daily: DataFrame, key: str, day: str, how: str = "inner"
 ) -> DataFrame:
@@ -26,8 +96,5 @@ def join_days(
     ``daily`` has one row per key and ``day``, so the calendar limits what a range is compared
     with, however much data its key has and even if the range is open.
     """
-    matches = (F.col(key) == F.col("_daily_key")) & F.col(day).between(
-        F.col("first_day"), F.col("last_day")
-    )
-    renamed = daily.withColumnRenamed(key, "_daily_key")
-    return lookup_join(ranges, renamed, matches, how).drop("_daily_key")
+    within = F.col(day).between(F.col("first_day"), F.col("last_day"))
+    return salted_join(ranges, daily, [key], REQUESTS_PER_SALT, condition=within, how=how)

@@ -1,12 +1,14 @@
 """Exact groups of owners that have many items in common, without listing pairs of owners.
 
 Joining owners on a shared item gives k * k rows for an item with k owners, and copies make k
-huge. Two steps avoid that:
+huge. Three steps avoid that:
 
 * Owners with exactly the same shared items are twins, and one of them stands for all.
 * The others are numbered and cut into tiles. Only tiles are joined. A task counts the overlaps
   between two tiles by matrix multiplication, and returns no more than a link count per owner and
   a spanning forest.
+* The few most widespread items can't make a link by themselves. They are counted only for tiles
+  that some other item brings together.
 """
 
 from __future__ import annotations
@@ -36,9 +38,8 @@ def overlap_groups(holdings: DataFrame, min_shared: int, tile_size: int = TILE_S
     has one row per linked ``owner``, with ``group_id`` (the group's lowest owner), ``group_size``
     and ``direct_links``.
     """
-    item = [name for name in holdings.columns if name != "owner"]
-    shared = staged(_shared_holdings(holdings, item))
-    owners = staged(_signatures(shared, item).where(F.col("signature.items") >= min_shared))
+    shared = staged(_shared_holdings(holdings))
+    owners = staged(_signatures(shared).where(F.col("signature.items") >= min_shared))
 
     # Sorting by the lowest fellow owner puts owners that overlap into the same tile.
     twins, count = staged_and_counted(
@@ -48,7 +49,9 @@ def overlap_groups(holdings: DataFrame, min_shared: int, tile_size: int = TILE_S
     )
     nodes = staged(with_position(twins, [], ["anchor", "owner"], "node", count))
     held = shared.join(nodes.select("owner", "node", "twins"), "owner")
-    links = staged(_link_tiles(held, item, min_shared, tile_size))
+    tiles = _tiles(held, tile_size)
+    meetings = _meetings(tiles, min_shared - 1) if count >= tile_size else _face_to_face(tiles)
+    links = staged(_link_tiles(meetings, min_shared, tile_size))
 
     components = connected_components(links.where(F.col("node") != F.col("other")))
     linked = (
@@ -66,35 +69,57 @@ def overlap_groups(holdings: DataFrame, min_shared: int, tile_size: int = TILE_S
     return owners.join(by_signature, "signature").select("owner", *figures)
 
 
-def _shared_holdings(holdings: DataFrame, item: list[str]) -> DataFrame:
-    """The distinct holdings of items with several owners, each with the item's lowest owner."""
+def _shared_holdings(holdings: DataFrame) -> DataFrame:
+    """The distinct holdings of each ``item`` with several owners, with its lowest owner."""
+    item = [name for name in holdings.columns if name != "owner"]
     spans = holdings.groupBy(*item).agg(F.min("owner").alias("anchor"), F.max("owner").alias("top"))
-    shared_items = spans.where(F.col("anchor") != F.col("top")).drop("top")
-    return lookup_join(holdings, shared_items, item).repartition(*item, "owner").distinct()
+    shared = lookup_join(holdings, spans.where(F.col("anchor") != F.col("top")), item)
+    return shared.select(F.struct(*item).alias("item"), "owner", "anchor").distinct()
 
 
-def _signatures(shared: DataFrame, item: list[str]) -> DataFrame:
+def _signatures(shared: DataFrame) -> DataFrame:
     """For each owner, the number of its items and a 128-bit hash of their set."""
-    halves = [F.bit_xor(F.xxhash64(F.lit(half), *item)).alias(half) for half in ("left", "right")]
-    signature = F.struct(F.count("*").alias("items"), *halves)
-    return shared.groupBy("owner").agg(signature.alias("signature"), F.min("anchor").alias("anchor"))
+    halves = [F.bit_xor(F.xxhash64(F.lit(half), "item")).alias(half) for half in ("left", "right")]
+    signature = F.struct(F.count("*").alias("items"), *halves).alias("signature")
+    return shared.groupBy("owner").agg(signature, F.min("anchor").alias("anchor"))
+
+
+def _tiles(held: DataFrame, tile_size: int) -> DataFrame:
+    """Per item and ``tile``, the ``members`` of that tile that hold the item."""
+    tile = F.call_function("div", "node", F.lit(tile_size)).alias("tile")
+    member = F.struct((F.col("node") % tile_size).alias("slot"), "twins")
+    return held.groupBy("item", tile).agg(F.sort_array(F.collect_list(member)).alias("members"))
+
+
+def _as_far(tiles: DataFrame) -> DataFrame:
+    return tiles.withColumnsRenamed({"tile": "far_tile", "members": "far_members"})
+
 
+def _face_to_face(tiles: DataFrame) -> DataFrame:
+    return tiles.join(_as_far(tiles), "item").where(F.col("tile") <= F.col("far_tile"))
 
-def _link_tiles(held: DataFrame, item: list[str], min_shared: int, tile_size: int) -> DataFrame:
+
+def _meetings(tiles: DataFrame, harmless: int) -> DataFrame:
+    """One row per item and two tiles that hold it, leaving out tiles that can't be linked.
+
+    Those are tiles that have nothing in common but the ``harmless`` most widespread items.
+    """
+    tiles = staged(tiles)
+    reach = tiles.groupBy("item").count()
+    widespread = F.broadcast(staged(reach.orderBy(F.desc("count")).limit(harmless)))
+    meetings = _face_to_face(tiles.join(widespread, "item", "left_anti"))
+    common = tiles.join(widespread, "item", "left_semi")
+    met = meetings.select("tile", "far_tile").distinct()
+    return meetings.unionByName(met.join(common, "tile").join(_as_far(common), ["far_tile", "item"]))
+
+
+def _link_tiles(meetings: DataFrame, min_shared: int, tile_size: int) -> DataFrame:
     """Per pair of tiles and ``node``: how many owners it ``links`` to, and a connected ``other``.
 
     A node counts as linked to its own twins, itself included.
     """
-    member = F.struct((F.col("node") % tile_size).alias("slot"), "twins")
-    tiles = held.groupBy(*item, F.call_function("div", "node", F.lit(tile_size)).alias("tile")).agg(
-        F.sort_array(F.collect_list(member)).alias("members")
-    )
-    facing = tiles.withColumnsRenamed({"tile": "far_tile", "members": "far_members"})
-    patterns = (
-        tiles.join(facing, item)
-        .where(F.col("tile") <= F.col("far_tile"))
-        .groupBy("tile", "far_tile", "members", "far_members")
-        .agg(F.count("*").alias("items"))
+    patterns = meetings.groupBy("tile", "far_tile", "members", "far_members").agg(
+        F.count("*").alias("items")
     )
 
     def link(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,7 +135,7 @@ def _link_tiles(held: DataFrame, item: list[str], min_shared: int, tile_size: in
                 yield pa.record_batch([far_start + far, far_roots, twins[near] @ linked], _LINKS)
 
     # The work lies in the multiplications, so few input bytes must not mean few tasks.
-    dealt = patterns.repartition(shuffle_partitions(held.sparkSession), "tile", "far_tile")
+    dealt = patterns.repartition(shuffle_partitions(meetings.sparkSession), "tile", "far_tile")
     return dealt.groupBy("tile", "far_tile").applyInArrow(link, "node long, other long, links long")
 
 

@@ -12,11 +12,14 @@ from pyspark.sql import functions as F
 from meterlake.days import DATA_WINDOW
 from meterlake.functions.clock import day_literal
 from meterlake.functions.dates import at_time, is_bad_date, is_time, iso_date
-from meterlake.operators.joins import join_days
+from meterlake.operators.joins import REQUESTS_PER_SALT, join_days, salted_join
 from meterlake.schemas import EVENT_TYPES, READING_MEASURES
+from meterlake.sources.scratch import staged
 
 DEFAULT_START = DATA_WINDOW.first
 DEFAULT_DAYS_AFTER_START = 10
+RECORDS_PER_SALT = 4_096
+_DAY = ["dataset_id", "rec_date"]
 
 
 def replay_ranges(requests: DataFrame) -> DataFrame:
@@ -46,16 +49,16 @@ def replay_readings(requests: DataFrame, consumption: DataFrame) -> DataFrame:
     Records with an unreadable time are dropped, and missing measures become 0. Ranges are first
     expanded to the days that have records, so the large join is on equal keys.
     """
-    days = consumption.select("dataset_id", "rec_date").distinct()
-    wanted = join_days(replay_ranges(requests), days, "dataset_id", "rec_date")
+    days = consumption.select(*_DAY).distinct()
+    matched = join_days(replay_ranges(requests), days, *_DAY)
+    wanted = staged(matched.select("request_id", "meter_id", *_DAY))
     records = consumption.where(is_time(F.col("rec_time"))).select(
-        "dataset_id",
-        "rec_date",
+        *_DAY,
         "record_id",
         at_time(F.col("rec_date"), F.col("rec_time")).alias("reading_ts"),
         *[F.coalesce(measure, F.lit(0.0)).alias(measure) for measure in READING_MEASURES],
     )
-    replayed = records.join(wanted, ["dataset_id", "rec_date"])
+    replayed = salted_join(wanted, records, _DAY, REQUESTS_PER_SALT, RECORDS_PER_SALT)
     return replayed.select("request_id", "record_id", *EVENT_TYPES)
 
 
@@ -68,11 +71,11 @@ def count_replays(requests: DataFrame, consumption: DataFrame) -> DataFrame:
         "records_dropped": ~is_sent,
         "records_filled": is_sent & has_gap,
     }
-    daily = consumption.groupBy("dataset_id", "rec_date").agg(
+    daily = consumption.groupBy(*_DAY).agg(
         *[F.count_if(condition).alias(name) for name, condition in counts.items()]
     )
     return (
-        join_days(replay_ranges(requests), daily, "dataset_id", "rec_date", "left")
+        join_days(replay_ranges(requests), daily, *_DAY, "left")
         .groupBy(
             "request_id",
             "status",

@@ -38,12 +38,14 @@ class MergeResult:
     inserted: DataFrame
 
 
-def merge_changes(lake: Lake, requests: DataFrame, batch: Batch | None = None) -> MergeResult:
+def merge_changes(lake: Lake, requests: DataFrame, batch: Batch | None = None) -> MergeResult | None:
     """Apply a log of inserts, patches and deletes to the consumption table in one step.
 
-    With ``batch``, a log that was merged already doesn't change the table again.
+    With ``batch``, a log that was merged already is skipped and gives None.
     """
     table = lake.table(CONSUMPTION)
+    if table.has(batch):
+        return None
     outcomes = lake.save_report("consumption_requests", judge_changes(requests, table.read()))
     edits, inserted = net_edits(outcomes), inserted_records(outcomes, table.last_id)
     table.rewrite(

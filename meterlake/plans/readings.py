@@ -12,9 +12,16 @@ from meterlake.days import DayRange
 from meterlake.operators.ordered import BLOCK, OrderedGroups
 from meterlake.operators.pages import TIME_ORDER
 from meterlake.operators.readings import DELETE_OPS, first_per_moment, mark_deletions, of_meter
-from meterlake.schemas import ANALYTICS_DAILY, READING_COLUMNS, READING_REQUESTS, READINGS
+from meterlake.schemas import (
+    ANALYTICS_DAILY,
+    READING_COLUMNS,
+    READING_MEASURES,
+    READING_REQUESTS,
+    READINGS,
+)
 from meterlake.sources.inputs import read_input
 from meterlake.sources.lake import Lake
+from meterlake.sources.scratch import cached
 from meterlake.sources.table import Table
 
 log = logging.getLogger(__name__)
@@ -56,11 +63,13 @@ def purge_readings(lake: Lake) -> int:
 
 
 def deduplicate_readings(lake: Lake) -> DataFrame:
-    """Keep the first reading of each meter and timestamp, and tell what each kept one stood for."""
+    """Keep the first reading of each meter and timestamp, and report the ones that had repeats."""
     table = lake.table(READINGS)
-    firsts = first_per_moment(table.read(), carried=["message_id"])
-    log.info("%d readings are left after de-duplication", table.overwrite(firsts))
-    return firsts.drop("message_id")
+    with cached(first_per_moment(table.read(), carried=["message_id"])) as firsts:
+        kept = table.overwrite(firsts)
+        log.info("%d readings are left after de-duplication", kept)
+        repeated = firsts.where(F.col("copies") > 1).select("reading_id", "copies", "conflicting")
+        return lake.save_report("repeated_readings", repeated)
 
 
 def export_readings(table: Table, path: str, days: DayRange, meter_id: int | None = None) -> DataFrame:
@@ -98,7 +107,12 @@ def readings_purge_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def readings_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings that de-duplication keeps, with the number of copies of each."""
-    return deduplicate_readings(Lake.working_copy(spark, data_dir, READINGS))
+    lake = Lake.working_copy(spark, data_dir, READINGS)
+    repeated = deduplicate_readings(lake)
+    kept = lake.table(READINGS).read().join(repeated, "reading_id", "left")
+    return kept.fillna({"copies": 1, "conflicting": False}).select(
+        "meter_id", "reading_ts", "reading_id", *READING_MEASURES, "copies", "conflicting"
+    )
 
 
 def readings_range_export(

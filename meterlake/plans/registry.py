@@ -44,13 +44,15 @@ def register_meters(lake: Lake, requests: DataFrame) -> RegistryChange:
     return RegistryChange(outcomes, created)
 
 
-def apply_meter_requests(lake: Lake, requests: DataFrame, batch: Batch | None = None) -> RegistryChange:
+def apply_meter_requests(lake: Lake, requests: DataFrame, batch: Batch | None = None) -> RegistryChange | None:
     """Apply a log of ``register``, ``rename`` and ``delete`` requests as if one at a time.
 
     Only the registry changes; ``delete_meters`` also removes a meter's readings. With ``batch``,
-    a log that was applied already doesn't change the registry again.
+    a log that was applied already is skipped and gives None.
     """
     table = lake.table(METERS)
+    if table.has(batch):
+        return None
     stored = table.read()
     outcomes = lake.save_report("meter_requests", judge_requests(requests, stored))
     created = new_meters(outcomes, table.last_id)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 from dataclasses import dataclass
 
@@ -15,6 +16,8 @@ from meterlake.sources.scratch import shared_folder
 from meterlake.sources.table import Table
 from meterlake.sources.topic import FolderTopic
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Lake:
@@ -37,7 +40,9 @@ class Lake:
     @classmethod
     def scratch(cls, spark: SparkSession) -> Lake:
         """A new, empty lake in the shared folder."""
-        return cls(spark, f"{shared_folder(spark)}/meterlake-{uuid.uuid4().hex}")
+        lake = cls(spark, f"{shared_folder(spark)}/meterlake-{uuid.uuid4().hex}")
+        log.info("working in %s", lake.root)
+        return lake
 
     def table(self, spec: TableSpec) -> Table:
         """Open the current version of a table. One that was never written is empty."""
@@ -59,6 +64,10 @@ class Lake:
 
     def save_report(self, name: str, rows: DataFrame) -> DataFrame:
         """Keep ``rows`` as this run's report of that name, and return them as stored."""
-        path = self.output_path("reports", name)
+        return self.save(self.output_path("reports", name), rows)
+
+    def save(self, path: str, rows: DataFrame) -> DataFrame:
+        """Write ``rows`` to a new ``output_path``, and return them as stored."""
         rows.write.parquet(path)
+        log.info("saved %s", path)
         return self.spark.read.schema(rows.schema).parquet(path)

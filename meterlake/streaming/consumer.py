@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from concurrent.futures import Future
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,13 +50,13 @@ class Consumer:
         crash. ``store`` passes the ``Batch`` on to its tables, which ignore one they already have.
         """
         written = 0
+        # The query's id lasts as long as the progress folder, and so do its batch numbers.
+        query_id: Future[str] = Future()
 
         def store_batch(rows: DataFrame, number: int) -> None:
             nonlocal written
-            # The query id lasts as long as the progress folder, and so do the batch numbers.
-            query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             with cached(rows):
-                count = store(rows, Batch(query_id, number))
+                count = store(rows, Batch(query_id.result(), number))
                 if output_mode != "append" and not count:
                     # Spark's state advances only if the batch is computed, even a repeated one.
                     rows.count()
@@ -70,6 +71,7 @@ class Consumer:
             .foreachBatch(store_batch)
             .start()
         )
+        query_id.set_result(query.id)
         try:
             query.awaitTermination()
         finally:

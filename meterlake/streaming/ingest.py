@@ -75,10 +75,11 @@ def ingest_distinct(consumer: Consumer, lake: Lake) -> int:
     """
 
     def store(events: DataFrame, batch: Batch) -> int:
-        table = lake.table(DISTINCT_READINGS)
+        table, key = lake.table(DISTINCT_READINGS), list(DISTINCT_READINGS.key)
+        # Narrowing the stored days to the batch's keys first spares a small batch their shuffle.
+        seen = table.read_around(events).join(events.select(*key).distinct(), key, "left_semi")
         firsts = first_per_moment(events, arrival="message_id")
-        unseen = firsts.join(table.read_around(events), list(DISTINCT_READINGS.key), "left_anti")
-        return table.append(unseen, batch)
+        return table.append(firsts.join(seen, key, "left_anti"), batch)
 
     return consumer.run(consumer.events().select(*DISTINCT_READINGS.columns), store)
 

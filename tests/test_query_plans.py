@@ -9,10 +9,11 @@ from meterlake.analytics.fleet import top_consumers_monthly
 from meterlake.analytics.listings import consumption_page
 from meterlake.analytics.usage import daily_averages
 from meterlake.operators.events import valid_events
-from meterlake.operators.joins import lookup_join
+from meterlake.operators.joins import lookup_join, salted_join
 from meterlake.operators.replay import replay_readings
 from meterlake.schemas import CONSUMPTION, READING_MESSAGES, REPLAY_REQUESTS
 from meterlake.sources.inputs import read_input
+from tests.comparing import assert_same_rows
 
 
 @pytest.fixture
@@ -58,3 +59,16 @@ def test_a_lookup_that_is_too_large_to_broadcast_splits_the_hot_key(spark, confi
     joined = lookup_join(rows, rows.groupBy("key").count(), "key").agg(F.sum(F.col("id") * F.col("count")))
     joined.collect()
     assert "skew=true" in plan_of(joined)
+
+
+@pytest.mark.parametrize(("how", "right_limit"), [("inner", 20), ("left", None)])
+def test_a_salted_join_gives_the_plain_joins_rows_in_balanced_tasks(spark, how, right_limit):
+    key = F.when(F.col("id") % 3 == 0, -1).when(F.col("id") % 7 > 0, F.col("id") % 50).alias("key")
+    left, right = (spark.range(600).select(key, F.col("id").alias(name)) for name in ("a", "b"))
+    condition = (F.col("a") + F.col("b")) % 5 > 0
+    salted = salted_join(left, right, ["key"], 4, right_limit, condition, how)
+
+    plain = left.join(right.toDF("other", "b"), (F.col("key") == F.col("other")) & condition, how)
+    assert_same_rows(salted, plain.drop("other"))
+    tasks = [row["count"] for row in salted.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(tasks) < sum(tasks) / 3
