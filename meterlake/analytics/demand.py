@@ -109,10 +109,12 @@ def load_duration_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def voltage_load_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per meter, the least-squares line of voltage against power. A steep one is a weak connection."""
+    """Each meter's least-squares line of voltage against power; steep means a weak connection."""
     power, voltage = F.col(POWER), F.col("voltage")
     is_flat = F.min(voltage) == F.max(voltage)
-    slope = F.when(is_flat, 0.0).otherwise(F.try_divide(F.covar_pop(power, voltage), F.var_pop(power)))
+    slope = F.when(is_flat, 0.0).otherwise(
+        F.try_divide(F.covar_pop(power, voltage), F.var_pop(power))
+    )
     explained = F.try_divide(slope * slope * F.var_pop(power), F.var_pop(voltage))
     return (
         read_input(spark, data_dir, READINGS)

@@ -53,8 +53,11 @@ def voltage_excursions(spark: SparkSession, data_dir: str) -> DataFrame:
     # many slots without any excursion need no sorting.
     troubled = slotted.where(is_sag | is_swell).select("meter_id", "slot").distinct()
     nearby, count = staged_and_counted(slotted.join(staged(troubled), ["meter_id", "slot"]))
-    readings = nearby.withColumn("kind", F.when(is_sag, "sag").when(is_swell, "swell").otherwise(""))
+    readings = nearby.withColumn(
+        "kind", F.when(is_sag, "sag").when(is_swell, "swell").otherwise("")
+    )
     series = OrderedGroups.of(readings, ["meter_id"], TIME_ORDER, count)
+    extreme = F.when(kind == "sag", F.min(voltage)).otherwise(F.max(voltage))
     return (
         label_runs(readings, series, {"first_reading_id": kind}, MAX_GAP_MINUTES)
         .where(kind != "")
@@ -63,7 +66,7 @@ def voltage_excursions(spark: SparkSession, data_dir: str) -> DataFrame:
             F.min("reading_ts").alias("episode_start"),
             F.max("reading_ts").alias("episode_end"),
             samples(),
-            F.when(kind == "sag", F.min(voltage)).otherwise(F.max(voltage)).alias("extreme_voltage"),
+            extreme.alias("extreme_voltage"),
         )
     )
 

@@ -26,7 +26,7 @@ HEAVY_KEY_PERCENT = 1
 
 
 def hourly_loads(readings: DataFrame) -> DataFrame:
-    """Each meter's mean power per clock hour, so that one that reports more often weighs no more."""
+    """Each meter's mean power per clock hour, so that reporting more often adds no weight."""
     hours = readings.groupBy("meter_id", reading_day(), hour_of_day())
     return hours.agg(F.avg(POWER).alias("meter_kw"))
 
@@ -63,7 +63,10 @@ def coincident_peak_shares(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("highest", F.max(fleet_kw).over(Window.partitionBy("reading_day")))
         .where(fleet_kw >= F.col("highest") - PEAK_TOLERANCE_KW)
         .groupBy("reading_day")
-        .agg(F.min("hour_of_day").alias("peak_hour"), F.min_by(fleet_kw, "hour_of_day").alias("fleet_kw"))
+        .agg(
+            F.min("hour_of_day").alias("peak_hour"),
+            F.min_by(fleet_kw, "hour_of_day").alias("fleet_kw"),
+        )
     )
     at_peak = F.when(F.col("hour_of_day") == F.col("peak_hour"), meter_kw)
     return (
@@ -99,7 +102,9 @@ def top_consumers_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .join(read_input(spark, data_dir, METERS), "meter_id")
     )
-    place = F.row_number().over(Window.partitionBy("month_start").orderBy(F.desc("rank"), "meter_id"))
+    place = F.row_number().over(
+        Window.partitionBy("month_start").orderBy(F.desc("rank"), "meter_id")
+    )
     top = months.withColumn("place", place).where(F.col("place") <= TOP_PLACES)
     return top.select("month_start", "place", "meter_id", "meter_name", "avg_power", "samples")
 
@@ -111,7 +116,9 @@ def approx_power_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
         read_input(spark, data_dir, READINGS)
         .where(~is_zero_filled())
         .groupBy(hour_of_day())
-        .agg(samples(), *[estimates[place].alias(name) for place, name in enumerate(POWER_QUANTILES)])
+        .agg(
+            samples(), *[estimates[place].alias(name) for place, name in enumerate(POWER_QUANTILES)]
+        )
     )
 
 

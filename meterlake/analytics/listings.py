@@ -26,7 +26,7 @@ from meterlake.sources.inputs import read_input
 
 
 def look_up(requests: DataFrame, rows: DataFrame, key: str) -> DataFrame:
-    """One row per request: whether its ``key`` is ``found`` in ``rows``, and the row that has it."""
+    """Per request, whether its ``key`` is ``found`` in ``rows``, and the row that has it."""
     values = [name for name in rows.columns if name != key]
     # An outer join can't broadcast the requests. The semi join can, if they are few enough.
     asked_for = rows.join(requests.select(key).distinct(), key, "left_semi")
@@ -51,14 +51,14 @@ def reading_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def consumption_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored record that each ``patch`` or ``delete`` aims at, to review before a merge."""
+    """The stored record that each ``patch`` or ``delete`` aims at, to check beforehand."""
     requests = read_input(spark, data_dir, CONSUMPTION_REQUESTS)
     aimed = requests.where(F.col("op").isin("patch", "delete"))
     return look_up(aimed, read_input(spark, data_dir, CONSUMPTION), "record_id")
 
 
 def meter_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored meter that each ``rename`` or ``delete`` aims at, to review before it is applied."""
+    """The stored meter that each ``rename`` or ``delete`` aims at, to check beforehand."""
     requests = read_input(spark, data_dir, METER_REQUESTS)
     aimed = requests.where(F.col("op").isin("rename", "delete"))
     return look_up(aimed, read_input(spark, data_dir, METERS), "meter_id")
@@ -75,7 +75,9 @@ def readings_page(
 ) -> DataFrame:
     """One page of readings in time order."""
     readings = read_input(spark, data_dir, READINGS, DayRange.from_iso(start, end))
-    return one_page(of_meter(readings, meter_id).select(*READING_COLUMNS), TIME_ORDER, limit, offset)
+    return one_page(
+        of_meter(readings, meter_id).select(*READING_COLUMNS), TIME_ORDER, limit, offset
+    )
 
 
 def consumption_page(
@@ -121,7 +123,9 @@ def rollup_listing(
 def meter_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """All registered meters, numbered in id order, with their activity so that silent ones show."""
     last_power = F.max_by(POWER, F.struct(*TIME_ORDER)).alias("last_power")
-    activity = read_input(spark, data_dir, READINGS).groupBy("meter_id").agg(*_activity(), last_power)
+    activity = read_input(spark, data_dir, READINGS).groupBy("meter_id").agg(
+        *_activity(), last_power
+    )
     listed = with_position(read_input(spark, data_dir, METERS), [], ["meter_id"], "list_no")
     return listed.join(activity, "meter_id", "left").select(
         "meter_id",

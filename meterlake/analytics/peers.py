@@ -1,4 +1,4 @@
-"""Meters that resemble each other: by the shape of their day, or because they carry the same data."""
+"""Meters that resemble each other, by the shape of their day or by carrying the same data."""
 
 from __future__ import annotations
 
@@ -28,16 +28,24 @@ def load_shapes(readings: DataFrame) -> DataFrame:
         .agg(F.avg(POWER).alias("kw"))
         .groupBy("meter_id")
         .agg(F.sort_array(F.collect_list(F.struct("hour_of_day", "kw")))["kw"].alias("hours"))
-        .withColumn("mean_power", F.aggregate("hours", F.lit(0.0), lambda a, b: a + b) / HOURS_PER_DAY)
+        .withColumn(
+            "mean_power", F.aggregate("hours", F.lit(0.0), lambda a, b: a + b) / HOURS_PER_DAY
+        )
         .where((F.size("hours") == HOURS_PER_DAY) & (mean_power > 0) & (mean_power < float("inf")))
-        .select("meter_id", "mean_power", F.transform("hours", lambda kw: kw / mean_power).alias("shape"))
+        .select(
+            "meter_id",
+            "mean_power",
+            F.transform("hours", lambda kw: kw / mean_power).alias("shape"),
+        )
     )
 
 
 def similar_meters(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each meter, five peers with nearly the same load shape to compare it with."""
     shapes = load_shapes(read_input(spark, data_dir, READINGS))
-    peers = nearest_neighbours(shapes.withColumnsRenamed({"meter_id": "id", "shape": "vector"}), PEERS)
+    peers = nearest_neighbours(
+        shapes.withColumnsRenamed({"meter_id": "id", "shape": "vector"}), PEERS
+    )
     return peers.toDF("meter_id", "peer_no", "peer_id", "shape_distance")
 
 

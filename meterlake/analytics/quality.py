@@ -40,7 +40,9 @@ def readings_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     by_arrival = OrderedGroups.of(readings, ["meter_id"], ["reading_id"])
     return (
-        by_arrival.running(readings.withColumns(faults), previous_ts=nearest_before(F.col("reading_ts")))
+        by_arrival.running(
+            readings.withColumns(faults), previous_ts=nearest_before(F.col("reading_ts"))
+        )
         .groupBy("meter_id")
         .agg(
             samples(),
@@ -88,7 +90,9 @@ def daily_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     days = (
         read_input(spark, data_dir, READINGS, DATA_WINDOW)
         .groupBy("meter_id", reading_day(), hour_of_day())
-        .agg(samples(), F.bit_or(F.when(is_zero_filled(), 0).otherwise(minute_bit)).alias("minutes"))
+        .agg(
+            samples(), F.bit_or(F.when(is_zero_filled(), 0).otherwise(minute_bit)).alias("minutes")
+        )
         .groupBy("meter_id", "reading_day")
         .agg(
             F.sum("samples").alias("samples"),
@@ -155,7 +159,9 @@ def consumption_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     measured = F.when(F.col("power").isNotNull(), F.struct("record_id", "at", "power"))
     in_time = OrderedGroups.of(records, ["dataset_id"], ["at", "record_id"], consumption.count())
-    flanked = in_time.running(records, before=nearest_before(measured), after=nearest_after(measured))
+    flanked = in_time.running(
+        records, before=nearest_before(measured), after=nearest_after(measured)
+    )
 
     before, after = F.col("before"), F.col("after")
     way = F.coalesce(F.try_divide(F.col("at") - before.at, after.at - before.at), F.lit(0.5))

@@ -63,6 +63,8 @@ def check_requests(requests: DataFrame, *kinds: str) -> DataFrame:
         .when(is_paged & ~limit.between(1, MAX_PAGE_SIZE), "bad_limit")
         .when(is_paged & (offset < 0), "bad_offset")
     )
+    first_day = F.coalesce(iso_date(start), day_literal(date.min))
+    last_day = F.coalesce(iso_date(end), day_literal(date.max))
     is_accepted = F.col("cause").isNull()
     return (
         requests.where(F.col("kind").isin(*kinds))
@@ -71,8 +73,8 @@ def check_requests(requests: DataFrame, *kinds: str) -> DataFrame:
             "request_id",
             "kind",
             "meter_id",
-            F.when(is_accepted, F.coalesce(iso_date(start), day_literal(date.min))).alias("first_day"),
-            F.when(is_accepted, F.coalesce(iso_date(end), day_literal(date.max))).alias("last_day"),
+            F.when(is_accepted, first_day).alias("first_day"),
+            F.when(is_accepted, last_day).alias("last_day"),
             limit.alias("page_limit"),
             offset.alias("page_offset"),
             "cause",
@@ -89,8 +91,10 @@ def _with_status(responses: DataFrame, answer: str) -> DataFrame:
     return responses.withColumn("status", status)
 
 
-def _deliver(lake: Lake, name: str, responses: DataFrame, order: str, columns: Sequence[str]) -> Responses:
-    """Keep all ``responses`` as one report. A request without answer has a row with a null ``order``."""
+def _deliver(
+    lake: Lake, name: str, responses: DataFrame, order: str, columns: Sequence[str]
+) -> Responses:
+    """Keep all ``responses`` as one report. An unanswered request's row has a null ``order``."""
     status, tally = F.col("status"), Observation()
     counts = [F.count_if(status == outcome).alias(outcome) for outcome in ("invalid", "not_found")]
     labelled = _with_status(responses, order).select("request_id", "status", "cause", *columns)
@@ -163,7 +167,8 @@ def answer_peaks_and_categories(requests: DataFrame, readings: DataFrame) -> Dat
     """One row per ``peaks`` or ``categories`` request, with its ``status`` and its answer."""
     peaks = answer_peaks(check_requests(requests, "peaks"), readings)
     categories = answer_categories(check_requests(requests, "categories"), readings)
-    answers = peaks.unionByName(categories, allowMissingColumns=True).withColumn("found", F.lit(True))
+    both = peaks.unionByName(categories, allowMissingColumns=True)
+    answers = both.withColumn("found", F.lit(True))
     responses = check_requests(requests, "peaks", "categories").join(answers, "request_id", "left")
     return _with_status(responses, "found").select(
         "request_id", "kind", "status", "peak_hour", "avg_power", *SUB_METERS

@@ -57,7 +57,8 @@ def week_over_week(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("meter_id", week_start(F.col("reading_day")).alias("week_start"))
         .agg(F.count("*").cast("int").alias("day_count"), weighted_avg_power())
     )
-    week_before = Window.partitionBy("meter_id").orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
+    in_order = Window.partitionBy("meter_id").orderBy(F.unix_date("week_start"))
+    week_before = in_order.rangeBetween(-7, -7)
     compared = weeks.withColumn("previous_power", F.max("avg_power").over(week_before))
     return compared.withColumn("power_ratio", F.try_divide("avg_power", "previous_power"))
 
@@ -107,7 +108,7 @@ def segment_starts(values: np.ndarray) -> np.ndarray:
 
 
 def load_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each meter's history in stretches of steady use, which shows moves, new appliances and faults."""
+    """Each meter's stretches of steady use, which show moves, new appliances and faults."""
 
     @F.arrow_udf("array<int>")
     def segments(histories: pa.Array) -> pa.Array:

@@ -47,7 +47,9 @@ def best_hour(hours: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.col("hour_of_day").alias("peak_hour"),
         four_decimals(power, count).alias("avg_power"),
     )
-    best = hours.select(*keys, candidate.alias("hour")).groupBy(*keys).agg(F.min("hour").alias("best"))
+    best = hours.select(*keys, candidate.alias("hour")).groupBy(*keys).agg(
+        F.min("hour").alias("best")
+    )
     return best.select(*keys, "best.peak_hour", "best.avg_power")
 
 
@@ -58,7 +60,9 @@ def peak_hour_by_meter(readings: DataFrame) -> DataFrame:
 
 def energy_by_category(readings: DataFrame) -> DataFrame:
     """Wh per meter in each sub-metered category, to four decimals."""
-    totals = [four_decimals(sum_millionths(column)).alias(name) for name, column in SUB_METERS.items()]
+    totals = [
+        four_decimals(sum_millionths(column)).alias(name) for name, column in SUB_METERS.items()
+    ]
     return readings.groupBy("meter_id").agg(*totals)
 
 
@@ -148,4 +152,5 @@ def category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = months.unpivot(
         ["meter_id", "month_start", "total_wh"], [*SUB_METERS, "other"], "category", "energy_wh"
     )
-    return parts.withColumn("energy_share", F.when(total > 0, F.col("energy_wh") / total)).drop("total_wh")
+    share = F.when(total > 0, F.col("energy_wh") / total)
+    return parts.withColumn("energy_share", share).drop("total_wh")

@@ -16,7 +16,15 @@ from meterlake import schemas
 from meterlake.catalog import QUERIES
 from meterlake.days import DayRange
 from meterlake.errors import InvalidArgument, MeterlakeError
-from meterlake.plans import consumption, datasets, end_to_end, publishing, readings, registry, rollup
+from meterlake.plans import (
+    consumption,
+    datasets,
+    end_to_end,
+    publishing,
+    readings,
+    registry,
+    rollup,
+)
 from meterlake.session import build_session
 from meterlake.sources.files import Location
 from meterlake.sources.inputs import input_path, read_parquet
@@ -81,6 +89,7 @@ ARGUMENTS = {
     "--output": {"help": "new folder for the whole result (default: show its first rows)"},
     "--format": {"choices": ("parquet", "csv", "json"), "default": "parquet"},
 }
+DAYS = ("--start", "--end")
 COMMANDS: dict[str, tuple[Callable[[Namespace], object], Sequence[str]]] = {}
 
 
@@ -121,14 +130,14 @@ def queries(args: Namespace) -> None:
         print(f"{name:30}{inspect.getdoc(function).splitlines()[0]}")
 
 
-@command(
-    "query", "data_dir", "--start", "--end", "--meter-id", "--limit", "--offset", "--output", "--format"
-)
+@command("query", "data_dir", *DAYS, "--meter-id", "--limit", "--offset", "--output", "--format")
 def query(args: Namespace) -> None:
-    """Run a ready-made query on a data folder or a lake, which stays unchanged."""
+    """Run a ready-made query on a data folder, which stays unchanged. Analyses take a lake too."""
     function = QUERIES[args.query]
     accepted = inspect.signature(function).parameters
-    options = {name: getattr(args, name) for name in ("start", "end", "meter_id", "limit", "offset")}
+    options = {
+        name: getattr(args, name) for name in ("start", "end", "meter_id", "limit", "offset")
+    }
     options = {name: value for name, value in options.items() if value is not None}
     if unknown := sorted(options.keys() - accepted.keys()):
         raise InvalidArgument(f"{args.query} takes no {' or '.join(unknown)}")
@@ -188,7 +197,7 @@ def upload(args: Namespace) -> int:
     return publishing.publish_uploads(_lake(args), _topic(args), uploads).events
 
 
-@command("lake", "--topic", "--start", "--end")
+@command("lake", "--topic", *DAYS)
 def republish(args: Namespace) -> int:
     """Publish stored readings to another topic, to feed a new consumer."""
     if not args.topic:
@@ -205,7 +214,7 @@ def consume(args: Namespace) -> int:
     return STREAMS[args.stream](consumer, lake)
 
 
-@command("lake", "--start", "--end")
+@command("lake", *DAYS)
 def roll_up(args: Namespace) -> rollup.RollupReport:
     """Recompute and verify the daily rollup. This is the nightly job."""
     return rollup.refresh_rollup(_lake(args), DayRange.from_iso(args.start, args.end))
@@ -217,7 +226,7 @@ def roll_up_new(args: Namespace) -> None:
     rollup.refresh_newly_ingested(_lake(args))
 
 
-@command("lake", "--start", "--end")
+@command("lake", *DAYS)
 def resample(args: Namespace) -> int:
     """Recompute the quarter-hour table."""
     lake = _lake(args)

@@ -92,8 +92,10 @@ def meter_traits(readings: DataFrame, rollup: DataFrame) -> DataFrame:
 
 
 def learn_normal(lake: Lake, traits: DataFrame) -> dict[str, tuple[float, float]]:
-    """The median and spread of each trait that some meter has. The quantiles behind them are saved."""
-    quantiles = traits.agg(*[F.percentile_approx(name, [0.1, 0.5, 0.9]).alias(name) for name in TRAITS])
+    """The median and spread of each trait that some meter has. Saves the quantiles behind them."""
+    quantiles = traits.agg(
+        *[F.percentile_approx(name, [0.1, 0.5, 0.9]).alias(name) for name in TRAITS]
+    )
     learnt = lake.save(lake.output_path("models", "normal_meter"), quantiles).first().asDict()
     return {
         name: (deciles[1], max((deciles[2] - deciles[0]) / _DECILE_RANGE, TRAITS[name]))
@@ -102,20 +104,26 @@ def learn_normal(lake: Lake, traits: DataFrame) -> dict[str, tuple[float, float]
     }
 
 
-def score_meters(lake: Lake, readings: DataFrame, rollup: DataFrame, meters: DataFrame) -> DataFrame:
+def score_meters(
+    lake: Lake, readings: DataFrame, rollup: DataFrame, meters: DataFrame
+) -> DataFrame:
     """Every meter that is registered or has readings, ranked from the most suspect on.
 
     ``fault_score`` is the distance from normal over all traits, in spreads, and ``main_reason`` is
     the trait that adds most to it.
     """
-    known = meter_traits(readings, rollup).join(meters.select("meter_id", "meter_name"), "meter_id", "full")
+    known = meter_traits(readings, rollup).join(
+        meters.select("meter_id", "meter_name"), "meter_id", "full"
+    )
     traits, count = staged_and_counted(known)
     deviations = {
         name: F.coalesce(F.abs(F.col(name) - median) / spread, F.lit(0.0))
         for name, (median, spread) in learn_normal(lake, traits).items()
     }
     deviations["no_readings"] = F.when(F.col("samples").isNull(), SILENT_SCORE).otherwise(0.0)
-    reasons = [F.struct(size.alias("size"), F.lit(name).alias("name")) for name, size in deviations.items()]
+    reasons = [
+        F.struct(size.alias("size"), F.lit(name).alias("name")) for name, size in deviations.items()
+    ]
     scored = traits.select(
         "meter_id",
         "meter_name",
@@ -123,7 +131,8 @@ def score_meters(lake: Lake, readings: DataFrame, rollup: DataFrame, meters: Dat
         F.sqrt(sum(size**2 for size in deviations.values())).alias("fault_score"),
         F.array_max(F.array(*reasons))["name"].alias("main_reason"),
     ).withColumn("urgency", -F.col("fault_score"))
-    return with_position(scored, [], ["urgency", "meter_id"], "inspection_rank", count).drop("urgency")
+    ranked = with_position(scored, [], ["urgency", "meter_id"], "inspection_rank", count)
+    return ranked.drop("urgency")
 
 
 def faulty_meter_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,7 +45,7 @@ def with_history(rollup: DataFrame) -> DataFrame:
     """Each day that has an earlier one, with ``features`` from its meter's earlier days only."""
     power = F.col("avg_power")
     in_order = Window.partitionBy("meter_id").orderBy("reading_day")
-    of_kind = Window.partitionBy("meter_id", is_weekend(F.col("reading_day"))).orderBy("reading_day")
+    of_kind = in_order.partitionBy("meter_id", is_weekend(F.col("reading_day")))
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
     def recent(window: WindowSpec, days: int) -> Column:
@@ -70,14 +70,16 @@ def with_history(rollup: DataFrame) -> DataFrame:
     is_held_out = (F.col("day_count") >= MIN_DAYS_TO_HOLD_OUT) & (
         F.col("day_no") > F.col("day_count") - HELD_OUT_DAYS
     )
-    return days.where(F.col("naive_power").isNotNull()).select(
+    usable = days.where(F.col("naive_power").isNotNull())
+    return usable.select(
         "meter_id",
         "reading_day",
         "actual_power",
         "naive_power",
         features.alias("history"),
+        array_to_vector(features).alias("features"),
         is_held_out.alias("is_held_out"),
-    ).withColumn("features", array_to_vector("history"))
+    )
 
 
 def backtest_forecast(lake: Lake, rollup: DataFrame) -> Backtest:

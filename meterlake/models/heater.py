@@ -34,7 +34,7 @@ _CELL = ["band", "hour_of_day"]
 
 @dataclass(frozen=True)
 class HeaterModel:
-    """``on_probability`` per band and hour, as saved at ``path``, and the share seen in training."""
+    """``on_probability`` per band and hour, as saved at ``path``, and the share in training."""
 
     cells: DataFrame
     path: str
@@ -69,7 +69,9 @@ def with_label(readings: DataFrame) -> DataFrame:
 
 def train_heater_model(lake: Lake, labelled: DataFrame) -> HeaterModel:
     """Learn the model from labelled readings and save it."""
-    counts = labelled.groupBy(_band(), hour_of_day()).agg(samples(), F.count_if("heater_on").alias("on"))
+    counts = labelled.groupBy(_band(), hour_of_day()).agg(
+        samples(), F.count_if("heater_on").alias("on")
+    )
     grid = lake.spark.range(BANDS, numPartitions=1).select(
         F.col("id").alias("band"), F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour_of_day")
     )
@@ -96,7 +98,8 @@ def assess(predicted: DataFrame, training_share: float) -> Quality | None:
     """How well predictions match their labels; None unless both labels occur."""
     is_on = F.col("heater_on")
     # There is at most one distinct probability per cell of the model.
-    scores = predicted.groupBy("on_probability").agg(F.count_if(is_on), F.count_if(~is_on)).collect()
+    counted = predicted.groupBy("on_probability").agg(F.count_if(is_on), F.count_if(~is_on))
+    scores = counted.collect()
     probability, on, off = np.array(sorted(scores)).reshape(-1, 3).T
     if not (on.sum() and off.sum()):
         return None
@@ -109,9 +112,11 @@ def assess(predicted: DataFrame, training_share: float) -> Quality | None:
 
 
 def heater_disaggregation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each reading of the last month, how likely the heater is on, learnt from earlier months."""
+    """How likely the heater is on in each reading of the last month, learnt from earlier ones."""
     training = with_label(read_input(spark, data_dir, READINGS, TRAINING_DAYS))
     model = train_heater_model(Lake.scratch(spark), training)
     predicted = model.predict(with_label(read_input(spark, data_dir, READINGS, TEST_DAYS)))
-    log.info("heater model %s on unseen days: %s", model.path, assess(predicted, model.training_share))
+    log.info(
+        "heater model %s on unseen days: %s", model.path, assess(predicted, model.training_share)
+    )
     return predicted.select("reading_id", "meter_id", "heater_on", "on_probability")

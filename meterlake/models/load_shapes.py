@@ -29,7 +29,9 @@ def cluster_load_shapes(lake: Lake, readings: DataFrame) -> DataFrame:
     centre = F.array(*[F.avg(F.col("shape")[hour]) for hour in range(HOURS_PER_DAY)])
     typical = lake.save(
         lake.output_path("models", "load_shapes"),
-        assigned.groupBy("cluster_no").agg(F.count("*").alias("meter_count"), centre.alias("centre")),
+        assigned.groupBy("cluster_no").agg(
+            F.count("*").alias("meter_count"), centre.alias("centre")
+        ),
     )
     squares = F.zip_with("shape", "centre", lambda own, mean: (own - mean) * (own - mean))
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda a, b: a + b))
@@ -43,7 +45,9 @@ def _assign(shapes: DataFrame, count: int) -> DataFrame:
     clusters = len(shapes.select("shape").distinct().head(CLUSTERS))
     if clusters < 2:
         return shapes.withColumn("cluster_no", F.lit(0))
-    learner = KMeans(k=clusters, initSteps=clusters, maxIter=100, tol=1e-3, predictionCol="cluster_no")
+    learner = KMeans(
+        k=clusters, initSteps=clusters, maxIter=100, tol=1e-3, predictionCol="cluster_no"
+    )
 
     # The random start depends on where each row lies, so a rerun must lay them out the same way.
     vectors = shapes.withColumn("features", array_to_vector("shape"))

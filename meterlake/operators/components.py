@@ -48,7 +48,9 @@ def _lowest_neighbours(edges: DataFrame, step: int) -> DataFrame:
 
 
 def _contract(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    relabelled = edges.join(labels.toDF("node", "one"), "node").join(labels.toDF("other", "two"), "other")
+    relabelled = edges.join(labels.toDF("node", "one"), "node").join(
+        labels.toDF("other", "two"), "other"
+    )
     return (
         relabelled.where(F.col("one") != F.col("two"))
         .select(F.least("one", "two").alias("node"), F.greatest("one", "two").alias("other"))

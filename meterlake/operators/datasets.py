@@ -125,7 +125,9 @@ def as_records(parsed: DataFrame, files: DataFrame, file_count: int, last_id: in
         files, ids_before=sum_before(span)
     )
     placed = lookup_join(
-        parsed.where("is_data"), ranges.select("dataset_id", "first_line", "ids_before"), "dataset_id"
+        parsed.where("is_data"),
+        ranges.select("dataset_id", "first_line", "ids_before"),
+        "dataset_id",
     )
     record_id = F.col("line_no") - F.col("first_line") + F.col("ids_before") + (last_id + 1)
     return placed.withColumn("record_id", record_id).select(*CONSUMPTION.columns)

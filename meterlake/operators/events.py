@@ -63,7 +63,7 @@ def _first_null(values: Iterable[Column]) -> Column:
 
 
 def _checked(texts: Column) -> Column:
-    """The fields of a parsed object as a reading, with a ``reason`` and ``bad_field`` if invalid."""
+    """A parsed object as a ``reading``, with a ``reason`` and ``bad_field`` if it is invalid."""
     missing = _first_null(texts[key] for key in EVENT_KEYS.values())
 
     def judged(typed: Column) -> Column:

@@ -25,7 +25,7 @@ _CODE_BITS = 62
 def nearest_neighbours(
     points: DataFrame, k: int, leaf_size: int = LEAF_SIZE, trees: int = TREES
 ) -> DataFrame:
-    """For each point (``id``, ``vector``), ``k`` others as ``rank``, ``neighbour`` and ``distance``.
+    """Give each point (``id``, ``vector``) ``k`` others: ``rank``, ``neighbour``, ``distance``.
 
     With fewer than ``k`` other points, all of them are returned. ``leaf_size`` must exceed ``k``.
     """
@@ -53,7 +53,9 @@ def _plant_forest(points: DataFrame, count: int, leaves: int, trees: int) -> Dat
     # Each hyperplane lies halfway between two sampled points, so it follows the data.
     sample = points.orderBy(F.xxhash64("id"), "id").limit(2 * _CODE_BITS).collect()
     pivots = np.array([row.vector for row in sample])
-    shuffles = np.array([np.random.default_rng(tree).permutation(2 * _CODE_BITS) for tree in range(trees)])
+    shuffles = np.array(
+        [np.random.default_rng(tree).permutation(2 * _CODE_BITS) for tree in range(trees)]
+    )
     one, other = pivots[shuffles.reshape(-1, 2).T % len(pivots)]
     normals = one - other
     offsets = (normals * (one + other) / 2).sum(axis=1)

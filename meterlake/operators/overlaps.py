@@ -110,7 +110,9 @@ def _meetings(tiles: DataFrame, harmless: int) -> DataFrame:
     meetings = _face_to_face(tiles.join(widespread, "item", "left_anti"))
     common = tiles.join(widespread, "item", "left_semi")
     met = meetings.select("tile", "far_tile").distinct()
-    return meetings.unionByName(met.join(common, "tile").join(_as_far(common), ["far_tile", "item"]))
+    return meetings.unionByName(
+        met.join(common, "tile").join(_as_far(common), ["far_tile", "item"])
+    )
 
 
 def _link_tiles(meetings: DataFrame, min_shared: int, tile_size: int) -> DataFrame:
@@ -151,7 +153,7 @@ def _count_overlaps(batches: Iterator[pa.RecordBatch], tile_size: int) -> tuple[
 
 
 def _incidence(members: pa.ListArray, twins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The slots in ``members`` and a 0/1 matrix of rows by those slots. Fills in their ``twins``."""
+    """The slots in ``members`` and a 0/1 matrix of rows by those slots. Fills in ``twins``."""
     entries = pc.list_flatten(members)
     slots = entries.field("slot").to_numpy()
     twins[slots] = entries.field("twins").to_numpy()

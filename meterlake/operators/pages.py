@@ -1,4 +1,4 @@
-"""Pages of an ordered table: one page, all pages, or the pages that a batch of requests asks for."""
+"""Pages of an ordered table: one page, all pages, or those that a batch of requests asks for."""
 
 from __future__ import annotations
 
@@ -70,7 +70,9 @@ def requested_pages(requests: DataFrame, readings: DataFrame) -> DataFrame:
         )
     )
     ranked = with_position(needed, ["scope", "reading_day"], TIME_ORDER, "position", count)
-    dealt = slices.drop("meter_id").repartition(shuffle_partitions(slices.sparkSession), "request_id")
+    dealt = slices.drop("meter_id").repartition(
+        shuffle_partitions(slices.sparkSession), "request_id"
+    )
     wanted = dealt.withColumn("position", F.explode(F.sequence("first", "last")))
     row_no = (F.col("position") - F.col("skip")).cast("int").alias("row_no")
     # Spark underestimates exploded rows. An outer join keeps it from broadcasting them.

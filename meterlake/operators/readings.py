@@ -34,7 +34,7 @@ def expect_rows(rows: DataFrame, description: str, required: bool) -> DataFrame:
 
 
 def first_deletions(requests: DataFrame, op: str) -> DataFrame:
-    """For each id that requests with ``op`` name, the first such request, in a column named ``op``."""
+    """For each id that requests with ``op`` name, the first of them, in a column named ``op``."""
     target = DELETE_OPS[op]
     named = requests.where((F.col("op") == op) & F.col(target).isNotNull())
     return named.groupBy(target).agg(F.min("request_id").alias(op))

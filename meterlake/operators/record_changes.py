@@ -51,10 +51,14 @@ def parse_changes(requests: DataFrame) -> DataFrame:
         f"has_{column}": F.array_contains("keys", field) for column, field in RECORD_FIELDS.items()
     }
     needs_value = {
-        f"needs_{column}": body[field].isNotNull() if column in RECORD_MEASURES else flags[f"has_{column}"]
+        f"needs_{column}": body[field].isNotNull() if column in RECORD_MEASURES else flags[
+            f"has_{column}"
+        ]
         for column, field in RECORD_FIELDS.items()
     }
-    typed = select_once(opened, kept, {"is_object": body.isNotNull(), **values, **flags, **needs_value})
+    typed = select_once(
+        opened, kept, {"is_object": body.isNotNull(), **values, **flags, **needs_value}
+    )
 
     bad_field = F.coalesce(
         *[
@@ -94,7 +98,9 @@ def judge_changes(requests: DataFrame, consumption: DataFrame) -> DataFrame:
     return (
         lookup_join(parse_changes(requests), targets, "record_id", "left")
         .withColumn("status", status)
-        .withColumn("fields_set", F.when(F.col("status").isin("created", "updated"), given).otherwise(0))
+        .withColumn(
+            "fields_set", F.when(F.col("status").isin("created", "updated"), given).otherwise(0)
+        )
         .drop("is_stored", "deleted_by")
     )
 
@@ -117,7 +123,9 @@ def apply_edits(records: DataFrame, edits: DataFrame) -> DataFrame:
         column: F.when(_given(column), F.col(f"new_{column}")).otherwise(F.col(column))
         for column in RECORD_FIELDS
     }
-    remaining = records.join(edits, "record_id", "left").where(~F.col("is_deleted").eqNullSafe(True))
+    remaining = records.join(edits, "record_id", "left").where(
+        ~F.col("is_deleted").eqNullSafe(True)
+    )
     return remaining.withColumns(patched).select(*CONSUMPTION.columns)
 
 

@@ -41,14 +41,18 @@ def judge_registrations(requests: DataFrame, meters: DataFrame) -> DataFrame:
     return judged.withColumn("status", F.coalesce("status", verdict)).drop("winner")
 
 
-def judge_requests(requests: DataFrame, meters: DataFrame, walk_limit: int = WALK_LIMIT) -> DataFrame:
+def judge_requests(
+    requests: DataFrame, meters: DataFrame, walk_limit: int = WALK_LIMIT
+) -> DataFrame:
     """The ``register``, ``rename`` and ``delete`` requests with their ``status``.
 
     ``stored_name`` is the name that the addressed meter had before the log.
     """
     op, request_id = F.col("op"), F.col("request_id")
     is_new = op == "register"
-    deletions = requests.where(op == "delete").groupBy("meter_id").agg(F.min(request_id).alias("end"))
+    deletions = requests.where(op == "delete").groupBy("meter_id").agg(
+        F.min(request_id).alias("end")
+    )
     lifetimes = meters.join(deletions, "meter_id", "left").select(
         "meter_id",
         F.col("meter_name").alias("stored_name"),
@@ -65,6 +69,7 @@ def judge_requests(requests: DataFrame, meters: DataFrame, walk_limit: int = WAL
     )
 
     stored_owner = F.concat(F.lit("meter "), "meter_id")
+    new_owner = F.concat(F.lit("request "), request_id)
     held = lifetimes.select(
         F.lit(BEGINNING).alias("at"),
         stored_owner.alias("owner"),
@@ -74,7 +79,7 @@ def judge_requests(requests: DataFrame, meters: DataFrame, walk_limit: int = WAL
     )
     asked = checked.where(F.col("status").isNull()).select(
         request_id.alias("at"),
-        F.when(is_new, F.concat(F.lit("request "), request_id)).otherwise(stored_owner).alias("owner"),
+        F.when(is_new, new_owner).otherwise(stored_owner).alias("owner"),
         F.col("meter_name").alias("name"),
         F.lit(None).alias("granted"),
         F.when(is_new, NEVER).otherwise(F.col("until")).alias("until"),
@@ -102,7 +107,7 @@ def with_name_after(judged: DataFrame) -> DataFrame:
 
 
 def new_meters(judged: DataFrame, last_id: int) -> DataFrame:
-    """The created meters with their ``request_id``. Their ids follow ``last_id`` in request order."""
+    """The created meters with their ``request_id``. Ids follow ``last_id`` in request order."""
     created = with_position(judged.where(F.col("status") == "created"), [], ["request_id"], "place")
     return created.select(
         (F.col("place") + last_id).alias("meter_id"),

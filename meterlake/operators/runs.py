@@ -36,7 +36,9 @@ def label_runs(
         return F.when(has_changed | is_after_gap, F.col("reading_id"))
 
     opened = compared.withColumns({name: opening(name) for name in states})
-    traced = series.running(opened, **{f"_open_{name}": nearest_before(F.col(name)) for name in states})
+    traced = series.running(
+        opened, **{f"_open_{name}": nearest_before(F.col(name)) for name in states}
+    )
     return traced.select(
         *readings.columns, *[F.coalesce(name, f"_open_{name}").alias(name) for name in states]
     )

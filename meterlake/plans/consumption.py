@@ -22,7 +22,10 @@ from meterlake.sources.table import Batch
 
 # The consumption table as it was before rec_date became a date: day-first text.
 LEGACY_CONSUMPTION = replace(
-    CONSUMPTION, name="legacy_consumption", types={**CONSUMPTION.types, "rec_date": "string"}, day=None
+    CONSUMPTION,
+    name="legacy_consumption",
+    types={**CONSUMPTION.types, "rec_date": "string"},
+    day=None,
 )
 
 
@@ -38,7 +41,9 @@ class MergeResult:
     inserted: DataFrame
 
 
-def merge_changes(lake: Lake, requests: DataFrame, batch: Batch | None = None) -> MergeResult | None:
+def merge_changes(
+    lake: Lake, requests: DataFrame, batch: Batch | None = None
+) -> MergeResult | None:
     """Apply a log of inserts, patches and deletes to the consumption table in one step.
 
     With ``batch``, a log that was merged already is skipped and gives None.

@@ -65,7 +65,9 @@ def publish_uploads(lake: Lake, topic: Topic, uploads: DataFrame) -> Publication
     """Send the readings of every upload in which all the readings are valid."""
     origin = ["upload_id", "item_no"]
     with cached(decode_uploads(uploads)) as decoded:
-        items = decoded.where(F.col("reason").isNull()).select("upload_id", F.posexplode("readings"))
+        items = decoded.where(F.col("reason").isNull()).select(
+            "upload_id", F.posexplode("readings")
+        )
         readings = items.select("upload_id", (F.col("pos") + 1).alias("item_no"), "col.*")
         events = topic.publish(readings, order=origin, origin=origin)
         report = lake.save_report("uploads", upload_outcomes(decoded))

@@ -72,7 +72,9 @@ def deduplicate_readings(lake: Lake) -> DataFrame:
         return lake.save_report("repeated_readings", repeated)
 
 
-def export_readings(table: Table, path: str, days: DayRange, meter_id: int | None = None) -> DataFrame:
+def export_readings(
+    table: Table, path: str, days: DayRange, meter_id: int | None = None
+) -> DataFrame:
     """Write all the readings of ``days`` to the new folder ``path``, and return them as written.
 
     ``row_no`` numbers them in time order, and the files sort by path into that same order.

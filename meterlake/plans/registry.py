@@ -44,7 +44,9 @@ def register_meters(lake: Lake, requests: DataFrame) -> RegistryChange:
     return RegistryChange(outcomes, created)
 
 
-def apply_meter_requests(lake: Lake, requests: DataFrame, batch: Batch | None = None) -> RegistryChange | None:
+def apply_meter_requests(
+    lake: Lake, requests: DataFrame, batch: Batch | None = None
+) -> RegistryChange | None:
     """Apply a log of ``register``, ``rename`` and ``delete`` requests as if one at a time.
 
     Only the registry changes; ``delete_meters`` also removes a meter's readings. With ``batch``,
@@ -56,7 +58,9 @@ def apply_meter_requests(lake: Lake, requests: DataFrame, batch: Batch | None =
     stored = table.read()
     outcomes = lake.save_report("meter_requests", judge_requests(requests, stored))
     created = new_meters(outcomes, table.last_id)
-    table.overwrite(surviving_meters(outcomes, stored).unionByName(created.drop("request_id")), batch)
+    table.overwrite(
+        surviving_meters(outcomes, stored).unionByName(created.drop("request_id")), batch
+    )
     return RegistryChange(outcomes, created)
 
 
@@ -84,7 +88,11 @@ def delete_meters(lake: Lake, requests: DataFrame) -> DataFrame:
     facts = (
         readings_before.groupBy("meter_id")
         .count()
-        .join(meters_before.select("meter_id", F.lit(True).alias("was_registered")), "meter_id", "full")
+        .join(
+            meters_before.select("meter_id", F.lit(True).alias("was_registered")),
+            "meter_id",
+            "full",
+        )
         .join(named.withColumn("is_named", F.lit(True)), "meter_id", "full")
         .fillna({"count": 0, "was_registered": False, "is_named": False})
     )

@@ -68,7 +68,9 @@ class RollupReport:
     meter_count: int
 
 
-def _store(lake: Lake, figures: DataFrame, readings: DataFrame, batch: Batch | None = None) -> datetime:
+def _store(
+    lake: Lake, figures: DataFrame, readings: DataFrame, batch: Batch | None = None
+) -> datetime:
     computed_at = now()
     rows = figures.withColumn("computed_at", moment(computed_at))
     lake.table(ANALYTICS_DAILY).upsert(rows, batch, around=readings.select(reading_day()))
@@ -135,7 +137,9 @@ def repair_for_deletes(lake: Lake, requests: DataFrame) -> DataFrame:
             "samples",
         ),
     )
-    fresh = repairs.where(is_left).select(*KEY, *FIGURES, "samples", moment(now()).alias("computed_at"))
+    fresh = repairs.where(is_left).select(
+        *KEY, *FIGURES, "samples", moment(now()).alias("computed_at")
+    )
     table.rewrite(lambda stored: stored.join(repairs, KEY, "left_anti").unionByName(fresh), repairs)
     return repairs
 

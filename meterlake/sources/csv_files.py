@@ -40,7 +40,9 @@ def read_dataset_lines(spark: SparkSession, location: str) -> DataFrame:
             F.col("value").alias("line_text"),
         )
     )
-    files = lines.groupBy("dataset_id").agg(F.min("file").alias("one"), F.max("file").alias("other"))
+    files = lines.groupBy("dataset_id").agg(
+        F.min("file").alias("one"), F.max("file").alias("other")
+    )
     if clash := files.where(F.col("one") != F.col("other")).first():
         raise InvalidArgument(f"{clash.one} and {clash.other} are both dataset {clash.dataset_id}")
     numbered = with_position(lines, ["dataset_id"], ["split", "place"], "line_no")

@@ -42,7 +42,9 @@ class Location:
         if not self.exists():
             return []
         # A long listing is fetched in one call, as the text "{folder/name,folder/name}".
-        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._fs.listStatus(self._path))
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(
+            self._fs.listStatus(self._path)
+        )
         if not len(paths):
             return []
         listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)

@@ -156,7 +156,7 @@ class Table:
         return self.rewrite(prefer_new, rows if around is None else around, batch)
 
     def accumulate(self, rows: DataFrame, merge: list[Column], batch: Batch | None = None) -> int:
-        """Fold summaries with distinct keys into the stored ones, using the aggregates ``merge``."""
+        """Fold summaries with distinct keys into the stored ones, by the aggregates ``merge``."""
 
         def fold(stored: DataFrame) -> DataFrame:
             return stored.unionByName(rows).groupBy(*self.spec.key).agg(*merge)
@@ -218,7 +218,9 @@ class Table:
         by_day = self._is_by_day()
         if by_day:
             clustered = rows.withColumn(_DAY, self._day()).hint("rebalance", _DAY)
-            in_order = clustered.observe(written, *figures).sortWithinPartitions(_DAY, *self.spec.sort)
+            in_order = clustered.observe(written, *figures).sortWithinPartitions(
+                _DAY, *self.spec.sort
+            )
             in_order.write.partitionBy(_DAY).parquet(target.path)
             fresh = [Folder(f"{name}/{part}", part.partition("=")[2]) for part in target.names()]
         else:

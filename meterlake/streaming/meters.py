@@ -106,7 +106,9 @@ def raise_peak_alerts(consumer: Consumer, lake: Lake) -> int:
         records.accumulate(peaks, highest, batch)
         return raised
 
-    return consumer.run(consumer.events().select("message_id", "meter_id", "reading_ts", POWER), store)
+    return consumer.run(
+        consumer.events().select("message_id", "meter_id", "reading_ts", POWER), store
+    )
 
 
 def merge_sessions(spans: DataFrame) -> DataFrame:

@@ -45,6 +45,7 @@ def watch_topic_health(consumer: Consumer, lake: Lake) -> int:
 
     A valid message is miskeyed if its key is not its meter id, which breaks that meter's order.
     """
+    has_own_key = message_key().eqNullSafe(F.col("msg_key"))
     counts = (
         consumer.messages()
         .groupBy("topic_partition", F.col("produced_at").cast("date").alias("produced_day"))
@@ -52,7 +53,7 @@ def watch_topic_health(consumer: Consumer, lake: Lake) -> int:
             F.count("*").alias("message_count"),
             F.count_if(is_valid()).alias("valid_count"),
             F.count_if(~is_valid()).alias("rejected_count"),
-            F.count_if(is_valid() & ~message_key().eqNullSafe(F.col("msg_key"))).alias("miskeyed_count"),
+            F.count_if(is_valid() & ~has_own_key).alias("miskeyed_count"),
             F.max("message_id").alias("last_message_id"),
         )
     )

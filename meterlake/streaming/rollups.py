@@ -5,7 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.functions.clock import MICROS_PER_MINUTE, from_micros, moment, now, slot_micros, slot_start
+from meterlake.functions.clock import (
+    MICROS_PER_MINUTE,
+    from_micros,
+    moment,
+    now,
+    slot_micros,
+    slot_start,
+)
 from meterlake.functions.readings import merged_rollup_figures, samples, weighted_avg_power
 from meterlake.operators.rollup import roll_up
 from meterlake.schemas import ANALYTICS_DAILY, EVENT_TYPES, POWER, TableSpec, doubles

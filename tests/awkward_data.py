@@ -31,7 +31,16 @@ REQUEST_DATES = (
 NAMES = ("hot", "hot", "hot", "a", "A", " a\t", "b", "\xa0c", "d", "", " ", None, "x" * 101)
 HEADER = list(schemas.RECORD_FIELDS.values())
 NUMBER_TEXTS = ("1.5", "0", "-.5", "2.5e0", " 7 ", "+3.", "?", "", "NaN", "2.5d", '"1,25"', '"4"')
-TIME_TEXTS = ("7:05:00", " 07:05:00", "02:30:00", "23:59:59", "0:0:1", "12:00:00", "24:00:00", "noon")
+TIME_TEXTS = (
+    "7:05:00",
+    " 07:05:00",
+    "02:30:00",
+    "23:59:59",
+    "0:0:1",
+    "12:00:00",
+    "24:00:00",
+    "noon",
+)
 
 
 def _stretches(random: Random, count: int) -> list[dict]:
@@ -73,7 +82,9 @@ def _event_text(random: Random, row: dict, spoil: float) -> str | None:
             "timestamp": fields["timestamp"].replace("T", " ") + random.choice(("Z", "+02:00")),
             "extra": {"meter_id": None, "note": "],{"},
         }
-        return random.choice((compact(fields), compact(fields), json.dumps(restyled, sort_keys=True)))
+        return random.choice(
+            (compact(fields), compact(fields), json.dumps(restyled, sort_keys=True))
+        )
     name = random.choice(list(fields))
     return random.choice(
         (
@@ -143,9 +154,13 @@ def _consumption(random: Random) -> list[tuple]:
     rows = []
     for number in range(300):
         missing = random.choice((0, 0, 0.3, 1))
-        measures = [None if random.random() < missing else random.choice((0.0, 1.5, 3.25)) for _ in range(7)]
+        measures = [
+            None if random.random() < missing else random.choice((0.0, 1.5, 3.25)) for _ in range(7)
+        ]
         dataset_id = random.choice((1, 1, 2, 4, 6, 20))
-        rows.append((5 + 2 * number, dataset_id, random.choice(days), random.choice(TIME_TEXTS), *measures))
+        rows.append(
+            (5 + 2 * number, dataset_id, random.choice(days), random.choice(TIME_TEXTS), *measures)
+        )
     return rows
 
 
@@ -156,7 +171,9 @@ def _change_body(random: Random) -> str | None:
         **dict.fromkeys(HEADER[2:], (1.5, 2, "3.5", None) * 9 + ("?", False, [1])),
         "voltage": ("ignored",),
     }
-    fields = {name: random.choice(options) for name, options in values.items() if random.random() < 0.7}
+    fields = {
+        name: random.choice(options) for name, options in values.items() if random.random() < 0.7
+    }
     return random.choice((json.dumps(fields),) * 12 + ("{}", "[]", None, json.dumps(fields)[:-1]))
 
 
@@ -166,7 +183,9 @@ def _rollup(random: Random) -> list[tuple]:
         level = 1.0
         for offset in range(75 if meter_id else 5):
             level = random.choice((level,) * 25 + (0.5, 4.0))
-            power = 1.25 if meter_id == 3 else random.choice((level + random.random() / 5,) * 20 + (0, 30))
+            power = 1.25 if meter_id == 3 else random.choice(
+                (level + random.random() / 5,) * 20 + (0, 30)
+            )
             if random.random() < 0.85 and not 30 <= offset < 39:
                 day = date(2006, 12, 29) + timedelta(offset)
                 rows.append(rollup_day(meter_id, day, power, 0 if meter_id == 8 else 24))
@@ -179,7 +198,9 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
     readings = _readings(random)
 
     def requests(count: int, **columns: tuple | range) -> list[dict]:
-        return [{name: random.choice(values) for name, values in columns.items()} for _ in range(count)]
+        return [
+            {name: random.choice(values) for name, values in columns.items()} for _ in range(count)
+        ]
 
     dates = {"start_date": REQUEST_DATES, "end_date": REQUEST_DATES}
     changes = requests(
@@ -200,7 +221,9 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
             (meter_id, name, NEW_YEAR + timedelta(microseconds=meter_id * 1500))
             for meter_id, name in zip((0, 1, 2, 3, 7, 50), ("a", "b", "e", "f", "g", "h"))
         ],
-        "replay_requests": requests(40, meter_id=METER_IDS, dataset_id=(1, 1, 2, 3, 4, 99), **dates),
+        "replay_requests": requests(
+            40, meter_id=METER_IDS, dataset_id=(1, 1, 2, 3, 4, 99), **dates
+        ),
         "analysis_requests": requests(
             400,
             kind=("averages", "peaks", "categories", "daily", "readings", "readings", "Daily"),

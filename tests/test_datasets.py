@@ -104,7 +104,11 @@ def test_patches_win_field_by_field_and_a_repeated_log_adds_nothing(spark, lake)
 
 
 def test_text_dates_are_upgraded_all_or_not_at_all(spark, lake):
-    legacy = [(1, 1, "5/3/07", "a", 1.0), (2, 1, "6/3/2007", "b", 2.0), (3, 1, "31/12/99", "c", 3.0)]
+    legacy = [
+        (1, 1, "5/3/07", "a", 1.0),
+        (2, 1, "6/3/2007", "b", 2.0),
+        (3, 1, "31/12/99", "c", 3.0),
+    ]
     with pytest.raises(LoadFailed, match="record 4"):
         upgrade_dates(lake, frame(spark, LEGACY_CONSUMPTION, [*legacy, (4, 1, "2007-03-07", "d")]))
     assert lake.table(CONSUMPTION).version == 0
@@ -112,4 +116,8 @@ def test_text_dates_are_upgraded_all_or_not_at_all(spark, lake):
     assert upgrade_dates(lake, frame(spark, LEGACY_CONSUMPTION, legacy)) == 3
     assert records(lake, 1)[2] == (date(1999, 12, 31), "c", 3.0)
     back = downgrade_dates(lake.table(CONSUMPTION).read())
-    assert tuples(back, "record_id", "rec_date") == [(1, "5/3/2007"), (2, "6/3/2007"), (3, "31/12/1999")]
+    assert tuples(back, "record_id", "rec_date") == [
+        (1, "5/3/2007"),
+        (2, "6/3/2007"),
+        (3, "31/12/1999"),
+    ]

@@ -31,7 +31,9 @@ def test_power_quantiles_are_close_in_rank(spark, data_dir):
     measured = run_sql(MEASURED, data_dir).to_pandas()
     hours = dict(list(measured.groupby(measured.reading_ts.dt.hour)[POWER]))
     estimates = approx_power_quantiles(spark, data_dir).collect()
-    assert {row.hour_of_day: row.samples for row in estimates} == {h: len(v) for h, v in hours.items()}
+    assert {row.hour_of_day: row.samples for row in estimates} == {
+        h: len(v) for h, v in hours.items()
+    }
     for row in estimates:
         for name, share in POWER_QUANTILES.items():
             assert (hours[row.hour_of_day] < row[name]).sum() <= (share + 0.002) * row.samples + 1
@@ -68,7 +70,9 @@ def segments_by_brute_force(days):
 
 
 def assert_segmented_like_brute_force(spark, data_dir):
-    rows = tuples(read_input(spark, data_dir, ANALYTICS_DAILY), "meter_id", "reading_day", "avg_power")
+    rows = tuples(
+        read_input(spark, data_dir, ANALYTICS_DAILY), "meter_id", "reading_day", "avg_power"
+    )
     expected = [
         (meter_id, *segment)
         for meter_id in sorted({row[0] for row in rows})
@@ -135,7 +139,8 @@ def test_the_forecast_beats_repeating_the_day_before(spark, lake, sample_dir):
     assert_same_rows(backtest.forecasts.drop("forecast_power"), held_out)
 
     days = backtest.forecasts.toArrow().to_pandas()
-    assert (days.forecast_power - days.actual_power).abs().mean() == pytest.approx(backtest.model_error)
+    errors = (days.forecast_power - days.actual_power).abs()
+    assert errors.mean() == pytest.approx(backtest.model_error)
     assert backtest.model_error <= 0.8 * backtest.naive_error
     assert LinearRegressionModel.load(backtest.model_path).numFeatures > 0
 
@@ -193,4 +198,6 @@ def test_planted_faults_rank_first_and_are_named(spark, lake, sample_dir):
         spoiled = F.when(F.col("meter_id") == meter_id, wrong).otherwise(F.col(column))
         readings = readings.withColumn(column, spoiled)
     top = faults.score_meters(lake, readings, rollup, meters).where("inspection_rank <= 3")
-    assert dict(tuples(top, "meter_id", "main_reason")) == {id_: row[0] for id_, row in planted.items()}
+    assert dict(tuples(top, "meter_id", "main_reason")) == {
+        id_: row[0] for id_, row in planted.items()
+    }

@@ -52,7 +52,9 @@ def decode_slowly(text):
 def assert_decodes_like_python(spark, texts):
     messages = frame(spark, READING_MESSAGES, [{"msg_value": text} for text in texts])
     for row in decode_messages(messages).collect():
-        found = (row.reason, row.bad_field) if row.reason else tuple(row[name] for name in EVENT_TYPES)
+        found = (row.reason, row.bad_field) if row.reason else tuple(
+            row[name] for name in EVENT_TYPES
+        )
         assert found == decode_slowly(row.msg_value), row.msg_value
 
 
@@ -67,9 +69,15 @@ def test_hand_picked_messages(spark):
         GOOD.replace("}", ',"more":{"voltage":null,"k":1,"k":"%s"}}' % ("x" * 20_000)),
         GOOD.replace("voltage", "Voltage"),
         GOOD.replace("voltage", "volt" + "\\" + "u0061ge"),
-        *(GOOD.replace("1.5", junk) for junk in ("NaN", "-Infinity", "01.5", "+1.5", "1.", '" 1.5"')),
+        *(
+            GOOD.replace("1.5", junk)
+            for junk in ("NaN", "-Infinity", "01.5", "+1.5", "1.", '" 1.5"')
+        ),
         *(GOOD.replace("1.5", junk) for junk in ('{"k":1,"k":2}', "true", '"1.5\t"', "15e-1")),
-        *(GOOD.replace(":17,", f":{id_},") for id_ in ('"17"', "17.0", "17.5", -3, 2**63 - 1, 2**63)),
+        *(
+            GOOD.replace(":17,", f":{id_},")
+            for id_ in ('"17"', "17.0", "17.5", -3, 2**63 - 1, 2**63)
+        ),
         *(GOOD.replace(".250000", end) for end in ("Z", ".1234567", "+05:30", ".", " ")),
         *(GOOD.replace("08:30:00", time) for time in ("24:00:00", "08:30:60", "8:30:00")),
     ]
@@ -117,5 +125,7 @@ def test_an_upload_stands_or_falls_as_a_whole(spark):
         None: ("not_events", None, None),
     }
     decoded = decode_uploads(frame(spark, READING_UPLOADS, [{"body": body} for body in bodies]))
-    found = tuples(decoded.withColumn("n", F.array_size("readings")), "upload_id", "reason", "bad_item", "n")
+    found = tuples(
+        decoded.withColumn("n", F.array_size("readings")), "upload_id", "reason", "bad_item", "n"
+    )
     assert [row[1:] for row in found] == list(bodies.values())

@@ -31,7 +31,9 @@ def test_trimming_takes_unicode_white_space_and_nothing_else(spark):
 
 def test_numbers(spark):
     good = {"7": 7.0, "-.5": -0.5, "2.5e0": 2.5, " +3. ": 3.0, "1E-2": 0.01}
-    bad = dict.fromkeys(["?", "NaN", "inf", "1,25", "2.5d", "1f", "0x10", "", ".", "1e", "1 2", None])
+    bad = dict.fromkeys(
+        ["?", "NaN", "inf", "1,25", "2.5d", "1f", "0x10", "", ".", "1e", "1 2", None]
+    )
     assert_maps(spark, text.number, good | bad)
 
 
@@ -58,7 +60,9 @@ def test_flexible_dates(spark):
         "1/1/69": date(1969, 1, 1),
         "29/2/00": date(2000, 2, 29),
     }
-    bad = dict.fromkeys(["31/2/2007", "1/13/07", "1/1/007", "2007/1/1", "2007-01-01 00:00", "", None])
+    bad = dict.fromkeys(
+        ["31/2/2007", "1/13/07", "1/1/007", "2007/1/1", "2007-01-01 00:00", "", None]
+    )
     assert_maps(spark, dates.flexible_date, good | bad)
 
 
@@ -68,7 +72,10 @@ def test_iso_dates_allow_nothing_around_them(spark):
 
 
 def test_times_of_day_even_in_an_hour_that_the_session_zone_skips(spark):
-    good = {" 2:5:7 ": datetime(2007, 3, 11, 2, 5, 7), "23:59:59": datetime(2007, 3, 11, 23, 59, 59)}
+    good = {
+        " 2:5:7 ": datetime(2007, 3, 11, 2, 5, 7),
+        "23:59:59": datetime(2007, 3, 11, 23, 59, 59),
+    }
     bad = dict.fromkeys(["24:00:00", "1:60:00", "12:00", "12:00:00.5", "?"])
     day = clock.day_literal(date(2007, 3, 11))
     assert_maps(spark, lambda time: dates.at_time(day, time), good | bad)

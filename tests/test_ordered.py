@@ -16,14 +16,28 @@ ROWS = TableSpec("rows", {"id": "bigint", "key": "string", "at": "bigint", "valu
 def test_running_aggregates_are_exact_across_blocks(spark, as_if_large):
     random = Random(5)
     rows = [
-        (n, random.choice("hhhhhiiijkl"), random.randrange(4), random.choice([n % 17] + [None] * 25))
+        (
+            n,
+            random.choice("hhhhhiiijkl"),
+            random.randrange(4),
+            random.choice([n % 17] + [None] * 25),
+        )
         for n in range(600)
     ]
     table = frame(spark, ROWS, rows)
     groups = OrderedGroups.of(table, ["key"], ["at", "id"])
     assert len(groups.cuts) > 10
-    names = ("sum_before", "sum_after", "max_before", "min_after", "nearest_before", "nearest_after")
-    result = groups.running(table, **{name: getattr(ordered, name)(F.col("value")) for name in names})
+    names = (
+        "sum_before",
+        "sum_after",
+        "max_before",
+        "min_after",
+        "nearest_before",
+        "nearest_after",
+    )
+    result = groups.running(
+        table, **{name: getattr(ordered, name)(F.col("value")) for name in names}
+    )
 
     known = sorted((at, n, key, value) for n, key, at, value in rows if value is not None)
     expected = []

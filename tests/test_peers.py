@@ -12,7 +12,7 @@ from meterlake.operators.components import connected_components
 from meterlake.operators.neighbours import nearest_neighbours
 from meterlake.operators.overlaps import overlap_groups
 from meterlake.plain_sql import statement
-from meterlake.schemas import READINGS, TableSpec
+from meterlake.schemas import POWER, READINGS, TableSpec
 from meterlake.sources.inputs import read_input
 from tests.building import frame, tuples
 from tests.comparing import run_sql
@@ -26,7 +26,11 @@ def groups_by_brute_force(holdings, min_shared):
     for owner, *item in holdings:
         items[owner].add(tuple(item))
     links = {
-        one: {other for other in items if other != one and len(items[one] & items[other]) >= min_shared}
+        one: {
+            other
+            for other in items
+            if other != one and len(items[one] & items[other]) >= min_shared
+        }
         for one in items
     }
     rows = []
@@ -51,7 +55,7 @@ def test_overlaps_across_tiles_with_twins_chains_and_an_item_that_everyone_has(s
 
 
 def test_copy_groups_of_the_sample(spark, sample_dir):
-    sql = "SELECT meter_id, reading_ts, global_active_power, voltage FROM readings WHERE voltage <> 0"
+    sql = f"SELECT meter_id, reading_ts, {POWER}, voltage FROM readings WHERE voltage <> 0"
     expected = groups_by_brute_force(zip(*run_sql(sql, sample_dir).to_pydict().values()), 10)
     assert expected and tuples(meter_copy_groups(spark, sample_dir)) == expected
 
@@ -68,13 +72,17 @@ def share_with_good_neighbours(found, ids, vectors, k, slack):
     """Checks ranks and distances, and tells how many points got neighbours near the best."""
     place = {id_: n for n, id_ in enumerate(ids)}
     rows = tuples(found)
-    assert [row[:2] for row in rows] == [(id_, rank) for id_ in sorted(ids) for rank in range(1, k + 1)]
+    assert [row[:2] for row in rows] == [
+        (id_, rank) for id_ in sorted(ids) for rank in range(1, k + 1)
+    ]
     good = 0
     for start in range(0, len(rows), k):
         (id_, *_), _, neighbours, distances = zip(*rows[start : start + k])
         true = np.linalg.norm(vectors - vectors[place[id_]], axis=1)
         assert len({id_, *neighbours}) == k + 1 and list(distances) == sorted(distances)
-        np.testing.assert_allclose(distances, true[[place[other] for other in neighbours]], atol=1e-9)
+        np.testing.assert_allclose(
+            distances, true[[place[other] for other in neighbours]], atol=1e-9
+        )
         good += all(distances <= slack * np.sort(true)[1 : k + 1] + 1e-9)
     return good / len(ids)
 
@@ -102,4 +110,5 @@ def test_shapes_and_peers_of_the_sample(spark, sample_dir):
     ids, vectors = expected["meter_id"], np.array(expected["shape"])
     shapes = tuples(load_shapes(read_input(spark, sample_dir, READINGS)), "meter_id", "shape")
     np.testing.assert_allclose([shape for _, shape in shapes], vectors)
-    assert share_with_good_neighbours(similar_meters(spark, sample_dir), ids, vectors, 5, slack=1) == 1
+    peers = similar_meters(spark, sample_dir)
+    assert share_with_good_neighbours(peers, ids, vectors, 5, slack=1) == 1

@@ -45,7 +45,9 @@ def test_a_replay_joins_on_equal_keys_only(spark, sample_dir, plan_of, as_if_lar
 
 
 def test_a_ranking_is_cut_before_its_shuffle(spark, sample_dir, plan_of):
-    assert re.search(r"row_number\(\), 10, Partial", plan_of(top_consumers_monthly(spark, sample_dir)))
+    assert re.search(
+        r"row_number\(\), 10, Partial", plan_of(top_consumers_monthly(spark, sample_dir))
+    )
 
 
 def test_a_lookup_that_is_too_large_to_broadcast_splits_the_hot_key(spark, configure, plan_of):
@@ -56,7 +58,9 @@ def test_a_lookup_that_is_too_large_to_broadcast_splits_the_hot_key(spark, confi
     configure("spark.sql.shuffle.partitions", 40)
     key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 1000)
     rows = spark.range(300_000, numPartitions=8).withColumn("key", key)
-    joined = lookup_join(rows, rows.groupBy("key").count(), "key").agg(F.sum(F.col("id") * F.col("count")))
+    joined = lookup_join(rows, rows.groupBy("key").count(), "key").agg(
+        F.sum(F.col("id") * F.col("count"))
+    )
     joined.collect()
     assert "skew=true" in plan_of(joined)
 

@@ -31,11 +31,16 @@ def stored_readings(spark, lake):
 
 
 def figures(lake):
-    return tuples(lake.table(ANALYTICS_DAILY).read(), "meter_id", "reading_day", "avg_power", "samples")
+    return tuples(
+        lake.table(ANALYTICS_DAILY).read(), "meter_id", "reading_day", "avg_power", "samples"
+    )
 
 
 def test_the_three_basic_analyses(spark, lake):
-    assert tuples(usage.daily_averages(spark, lake.root, meter_id=1)) == [(1, FIRST, 2.0), (1, SECOND, 5.0)]
+    assert tuples(usage.daily_averages(spark, lake.root, meter_id=1)) == [
+        (1, FIRST, 2.0),
+        (1, SECOND, 5.0),
+    ]
     assert tuples(usage.peak_hour(spark, lake.root, meter_id=1)) == [(1, 20, 4.0)]
     assert tuples(usage.category_totals(spark, lake.root, meter_id=1)) == [(1, 3.0, 3.0, 6.0)]
 
@@ -45,7 +50,8 @@ def test_a_tie_goes_to_the_hour_seen_first(spark, lake):
 
 
 def test_the_end_day_counts_to_its_last_microsecond(spark, lake):
-    assert tuples(usage.daily_averages(spark, lake.root, None, "2007-01-01", 0)) == [(0, FIRST, 7.0)]
+    averages = usage.daily_averages(spark, lake.root, end="2007-01-01", meter_id=0)
+    assert tuples(averages) == [(0, FIRST, 7.0)]
 
 
 def test_an_empty_selection_is_reported(spark, lake, caplog):
@@ -56,7 +62,11 @@ def test_an_empty_selection_is_reported(spark, lake, caplog):
 
 
 def test_requests_without_an_answer_are_reported(spark, lake):
-    asked = [(1, "averages", 1, "", ""), (2, "averages", 9, "", ""), (3, "averages", 1, "1/1/07", "")]
+    asked = [
+        (1, "averages", 1, "", ""),
+        (2, "averages", 9, "", ""),
+        (3, "averages", 1, "1/1/07", ""),
+    ]
     responses = serving.serve_daily_averages(
         lake, frame(spark, ANALYSIS_REQUESTS, asked), lake.table(READINGS).read()
     )
@@ -96,7 +106,8 @@ def test_deletes_reach_the_rollup_only_through_the_repair(spark, lake, as_if_lar
     repaired = [(1, FIRST, 3.0, 1), (1, SECOND, 5.0, 1)]
     assert figures(lake) == repaired
 
-    assert tuples(maintenance.delete_readings(lake, requests), "request_id", "deleted") == [(1, 1), (2, 2)]
+    outcomes = maintenance.delete_readings(lake, requests)
+    assert tuples(outcomes, "request_id", "deleted") == [(1, 1), (2, 2)]
     assert tuples(lake.table(READINGS).read(), "reading_id") == [(2,), (3,)]
     assert [maintenance.purge_readings(lake) for _ in range(2)] == [2, 0]
     assert figures(lake) == repaired

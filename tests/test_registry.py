@@ -38,8 +38,12 @@ def walk(requests, meters):
 
 
 def assert_judged_like_a_walk(spark, requests, meters, **options):
-    judged = judge_requests(frame(spark, METER_REQUESTS, requests), frame(spark, METERS, meters), **options)
-    expected = [(request_id, status) for request_id, (status, _) in walk(requests, meters)[0].items()]
+    judged = judge_requests(
+        frame(spark, METER_REQUESTS, requests), frame(spark, METERS, meters), **options
+    )
+    expected = [
+        (request_id, status) for request_id, (status, _) in walk(requests, meters)[0].items()
+    ]
     assert tuples(judged, "request_id", "status") == expected
 
 
@@ -81,7 +85,9 @@ def test_a_chain_of_a_thousand_renames_stands_or_falls_with_the_first(spark, fir
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
 def given(request, spark):
     data_dir = request.getfixturevalue(request.param)
-    return data_dir, *(tuples(read_input(spark, data_dir, spec)) for spec in (METER_REQUESTS, METERS))
+    return data_dir, *(
+        tuples(read_input(spark, data_dir, spec)) for spec in (METER_REQUESTS, METERS)
+    )
 
 
 def test_the_final_registry(spark, given):
@@ -98,18 +104,25 @@ def test_renames_alone(spark, given):
     data_dir, requests, meters = given
     renames = [row for row in requests if row[1] == "rename"]
     outcomes, _ = walk(renames, meters)
-    expected = [(request_id, meter_id, *outcomes[request_id]) for request_id, _, meter_id, *_ in renames]
+    expected = [
+        (request_id, meter_id, *outcomes[request_id]) for request_id, _, meter_id, *_ in renames
+    ]
     assert tuples(registry.meter_rename(spark, data_dir)) == expected
 
 
 def test_outcomes_without_a_change(spark, given):
     data_dir, requests, meters = given
-    expected = [(request_id, status) for request_id, (status, _) in walk(requests, meters)[0].items()]
-    assert tuples(registry.meter_request_outcomes(spark, data_dir), "request_id", "status") == expected
+    expected = [
+        (request_id, status) for request_id, (status, _) in walk(requests, meters)[0].items()
+    ]
+    outcomes = registry.meter_request_outcomes(spark, data_dir)
+    assert tuples(outcomes, "request_id", "status") == expected
 
 
 def test_registering_the_same_names_again_creates_nothing(spark, lake):
-    requests = frame(spark, METER_REQUESTS, [(n, "register", None, " a ", NEW_YEAR) for n in (1, 2)])
+    requests = frame(
+        spark, METER_REQUESTS, [(n, "register", None, " a ", NEW_YEAR) for n in (1, 2)]
+    )
     runs = [tuples(registry.register_meters(lake, requests).outcomes, "status") for _ in range(2)]
     assert runs == [[("created",), ("duplicate",)], [("duplicate",), ("duplicate",)]]
     assert tuples(lake.table(METERS).read()) == [(1, "a", NEW_YEAR)]
@@ -117,7 +130,9 @@ def test_registering_the_same_names_again_creates_nothing(spark, lake):
 
 def test_a_meter_goes_even_if_its_readings_cant_and_a_rerun_cleans_up(spark, lake, monkeypatch):
     lake.table(METERS).append(frame(spark, METERS, [(5, "a"), (6, "b")]))
-    lake.table(READINGS).append(frame(spark, READINGS, [reading(id_, NEW_YEAR) for id_ in (5, 5, 6)]))
+    lake.table(READINGS).append(
+        frame(spark, READINGS, [reading(id_, NEW_YEAR) for id_ in (5, 5, 6)])
+    )
     requests = frame(spark, METER_REQUESTS, [(1, "delete", 5)])
 
     def fail(*args, **kwargs):
@@ -127,4 +142,5 @@ def test_a_meter_goes_even_if_its_readings_cant_and_a_rerun_cleans_up(spark, lak
         patch.setattr(Table, "rewrite", fail)
         assert tuples(registry.delete_meters(lake, requests))[0] == (5, "deleted", 0, 2, False)
     assert tuples(registry.delete_meters(lake, requests))[0] == (5, "not_found", 2, 0, False)
-    assert [tuples(lake.table(spec).read(), "meter_id") for spec in (METERS, READINGS)] == [[(6,)]] * 2
+    for spec in (METERS, READINGS):
+        assert tuples(lake.table(spec).read(), "meter_id") == [(6,)]

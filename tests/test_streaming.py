@@ -30,7 +30,7 @@ JOBS = {
 
 
 def crash_after_writing(patch, spec):
-    """Make the stream die right after it has changed this table, before its progress is recorded."""
+    """Make the stream die right after it changes this table, before its progress is recorded."""
     commit = Table._commit
 
     def commit_then_crash(table, *args):
@@ -90,7 +90,9 @@ def test_a_late_event_bridges_two_sessions_across_days(spark, lake, as_if_large)
     consumer = Consumer(lake.topic(), lake.progress("sessions"))
     counts = []
     for times in (["2007-01-01T22:00:00", "2007-01-02T01:00:00"], ["2007-01-01T23:30:00"]):
-        lake.topic().publish(frame(spark, READINGS, [reading(1, at) for at in times]), ["reading_ts"])
+        lake.topic().publish(
+            frame(spark, READINGS, [reading(1, at) for at in times]), ["reading_ts"]
+        )
         meters.track_sessions(consumer, lake)
         counts.append(tuples(lake.table(meters.REPORTING_SESSIONS).read(), "samples"))
     assert counts == [[(1,), (1,)], [(3,)]]

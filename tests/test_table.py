@@ -74,8 +74,16 @@ def test_a_failed_write_changes_nothing(spark, lake):
 
 
 def test_a_repeated_batch_is_ignored_but_another_writers_is_not(spark, lake):
-    batches = [Batch("one", 0), Batch("one", 0), Batch("other", 0), Batch("one", 1), Batch("one", 0)]
-    written = [lake.table(ANALYTICS_DAILY).append(days(spark, (1, FIRST)), batch) for batch in batches]
+    batches = [
+        Batch("one", 0),
+        Batch("one", 0),
+        Batch("other", 0),
+        Batch("one", 1),
+        Batch("one", 0),
+    ]
+    written = [
+        lake.table(ANALYTICS_DAILY).append(days(spark, (1, FIRST)), batch) for batch in batches
+    ]
     assert written == [1, 0, 1, 1, 0]
 
 

@@ -11,14 +11,18 @@ from tests.building import NEW_YEAR, frame, reading, tuples
 
 
 def backwards(spark, count):
-    return frame(spark, READINGS, [reading(n % 7, NEW_YEAR - timedelta(minutes=n)) for n in range(count)])
+    return frame(
+        spark, READINGS, [reading(n % 7, NEW_YEAR - timedelta(minutes=n)) for n in range(count)]
+    )
 
 
 def test_publications_continue_the_ids_and_keep_each_key_in_one_partition(spark, lake, as_if_large):
     topic = lake.topic()
     assert [topic.publish(backwards(spark, n), ["reading_ts"]) for n in (60, 0, 30)] == [60, 0, 30]
 
-    events = tuples(valid_events(topic.read()), "message_id", "msg_key", "topic_partition", "reading_ts")
+    events = tuples(
+        valid_events(topic.read()), "message_id", "msg_key", "topic_partition", "reading_ts"
+    )
     assert [row[0] for row in events] == list(range(1, 91))
     assert len({row[1:3] for row in events}) == 7
     for key in "0123456":
@@ -59,4 +63,6 @@ def test_kafka_records_carry_readings_there_and_back(spark):
     assert dict(messages.dtypes) == READING_MESSAGES.types
     assert messages.first().produced_at == datetime(1970, 1, 1, 0, 1)
     by_arrival = tuples(valid_events(messages), "meter_id", "message_id", "reading_ts")
-    assert [(meter, at) for meter, _, at in by_arrival] == tuples(readings, "meter_id", "reading_ts")
+    assert [(meter, at) for meter, _, at in by_arrival] == tuples(
+        readings, "meter_id", "reading_ts"
+    )
