@@ -175,6 +175,15 @@ def answer_peaks_and_categories(requests: DataFrame, readings: DataFrame) -> Dat
     )
 
 
+def serve_all(lake: Lake, requests: DataFrame) -> None:
+    """Answer requests of every kind from the lake's tables, and keep the responses as reports."""
+    readings = lake.table(READINGS).read()
+    serve_daily_figures(lake, requests, lake.table(ANALYTICS_DAILY).read())
+    serve_daily_averages(lake, requests, readings)
+    serve_pages(lake, requests, readings)
+    lake.save_report("peak_and_category_responses", answer_peaks_and_categories(requests, readings))
+
+
 def rollup_serve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored daily figures for each request that asks for them."""
     requests = read_input(spark, data_dir, ANALYSIS_REQUESTS)

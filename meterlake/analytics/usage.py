@@ -40,17 +40,14 @@ def best_hour(hours: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     A tie goes to the hour that holds the earliest reading.
     """
-    power, count = F.col("power"), F.col("samples")
-    candidate = F.struct(
-        mean_rank(-power, count).alias("rank"),
-        "first_ts",
-        F.col("hour_of_day").alias("peak_hour"),
-        four_decimals(power, count).alias("avg_power"),
+    rank = mean_rank(-F.col("power"), F.col("samples")).alias("rank")
+    candidate = F.struct(rank, "first_ts", "hour_of_day", "power", "samples")
+    best = hours.groupBy(*keys).agg(F.min(candidate).alias("best"))
+    return best.select(
+        *keys,
+        F.col("best.hour_of_day").alias("peak_hour"),
+        four_decimals(F.col("best.power"), F.col("best.samples")).alias("avg_power"),
     )
-    best = hours.select(*keys, candidate.alias("hour")).groupBy(*keys).agg(
-        F.min("hour").alias("best")
-    )
-    return best.select(*keys, "best.peak_hour", "best.avg_power")
 
 
 def peak_hour_by_meter(readings: DataFrame) -> DataFrame:

@@ -11,11 +11,13 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from meterlake import schemas
+from meterlake.analytics.requests import serve_all
 from meterlake.catalog import QUERIES
 from meterlake.days import DayRange
-from meterlake.errors import InvalidArgument, MeterlakeError
+from meterlake.errors import InvalidArgument, MeterlakeError, NothingFound
 from meterlake.plans import (
     consumption,
     datasets,
@@ -67,6 +69,7 @@ TABLES = {
         monitoring.METER_LATENESS,
     )
 }
+ENTITIES = {"meter": schemas.METERS, "reading": schemas.READINGS, "record": schemas.CONSUMPTION}
 ARGUMENTS = {
     "lake": {"help": "folder of the lake"},
     "data_dir": {"help": "folder with one <table>.parquet per table"},
@@ -74,6 +77,9 @@ ARGUMENTS = {
     "requests": {"help": "Parquet table of requests"},
     "uploads": {"help": "Parquet table of uploaded bodies"},
     "legacy": {"help": "Parquet table of consumption records with text dates"},
+    "target": {"help": "new folder to write to"},
+    "entity": {"choices": ENTITIES},
+    "id": {"type": int},
     "query": {"choices": QUERIES, "metavar": "query", "help": "see the command 'queries'"},
     "stream": {"choices": STREAMS},
     "table": {"choices": TABLES, "metavar": "table", "help": "name of a table in the lake"},
@@ -183,6 +189,13 @@ def upgrade_dates(args: Namespace) -> int:
     return consumption.upgrade_dates(_lake(args), legacy)
 
 
+@command("lake", "target")
+def downgrade_dates(args: Namespace) -> None:
+    """Write the consumption table with day-first text dates."""
+    records = _lake(args).table(schemas.CONSUMPTION).read()
+    consumption.downgrade_dates(records).write.parquet(args.target)
+
+
 @command("lake", "requests", "--topic")
 def replay(args: Namespace) -> int:
     """Publish stretches of the loaded datasets as meter readings."""
@@ -241,6 +254,29 @@ def run_all(args: Namespace) -> end_to_end.StageCounts:
     return end_to_end.run_all_stages(_lake(args), _topic(args), args.files, requests)
 
 
+@command("lake", "requests")
+def serve(args: Namespace) -> None:
+    """Answer a table of analysis requests, with one report per kind of request."""
+    serve_all(_lake(args), _read(args.requests, schemas.ANALYSIS_REQUESTS))
+
+
+@command("lake", "entity", "id")
+def get(args: Namespace) -> dict:
+    """Show one meter, reading or consumption record."""
+    spec = ENTITIES[args.entity]
+    row = _lake(args).table(spec).read().where(F.col(spec.serial) == args.id).first()
+    if row is None:
+        raise NothingFound(f"there is no {args.entity} {args.id}")
+    return row.asDict()
+
+
+@command("lake", "target", *DAYS, "--meter-id")
+def export(args: Namespace) -> None:
+    """Write the readings of a range of days, complete and in time order."""
+    table, days = _lake(args).table(schemas.READINGS), DayRange.from_iso(args.start, args.end)
+    readings.export_readings(table, args.target, days, args.meter_id)
+
+
 @command("lake", "requests", "--batch")
 def change_meters(args: Namespace) -> None:
     """Apply a log of register, rename and delete requests to the registry."""

@@ -35,13 +35,15 @@ def salted_join(
     right_limit: int | None = None,
     condition: Column | None = None,
     how: str = "inner",
+    tasks: int | None = None,
 ) -> DataFrame:
     """Join many rows to many, when a key may have too many on either side for one task.
 
     Adaptive execution judges a task by its input, and misses one that multiplies little input into
     a huge output. So the rows of a key that exceeds its side's limit are dealt out over as many
     salts as it takes, and their partners are repeated for each salt. A left join needs a right
-    side that has few rows per key anyway, and no ``right_limit``.
+    side that has few rows per key anyway, and no ``right_limit``. ``tasks`` spreads the join over
+    that many tasks even if no key is hot.
     """
     if right_limit and how != "inner":
         raise ValueError("only an inner join can repeat its left side")
@@ -55,8 +57,8 @@ def salted_join(
     if hot_right is not None:
         salts.append("_right_salt")
         right, left = _salt(right, left, hot_right, on, salts[-1])
-    if salts:
-        tasks = shuffle_partitions(left.sparkSession)
+    if salts or tasks:
+        tasks = shuffle_partitions(left.sparkSession) if salts else tasks
         left, right = (side.repartition(tasks, *on, *salts).hint("merge") for side in (left, right))
 
     renamed = {key: f"_other_{key}" for key in (*on, *salts)}

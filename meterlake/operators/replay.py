@@ -14,11 +14,13 @@ from meterlake.functions.clock import day_literal
 from meterlake.functions.dates import at_time, is_bad_date, is_time, iso_date
 from meterlake.operators.joins import REQUESTS_PER_SALT, join_days, salted_join
 from meterlake.schemas import EVENT_TYPES, READING_MEASURES
-from meterlake.sources.scratch import staged
+from meterlake.session import shuffle_partitions
+from meterlake.sources.scratch import staged_and_counted
 
 DEFAULT_START = DATA_WINDOW.first
 DEFAULT_DAYS_AFTER_START = 10
 RECORDS_PER_SALT = 4_096
+_MIN_DAYS_PER_TASK = 250
 _DAY = ["dataset_id", "rec_date"]
 
 
@@ -51,14 +53,15 @@ def replay_readings(requests: DataFrame, consumption: DataFrame) -> DataFrame:
     """
     days = consumption.select(*_DAY).distinct()
     matched = join_days(replay_ranges(requests), days, *_DAY)
-    wanted = staged(matched.select("request_id", "meter_id", *_DAY))
+    wanted, day_count = staged_and_counted(matched.select("request_id", "meter_id", *_DAY))
     records = consumption.where(is_time(F.col("rec_time"))).select(
         *_DAY,
         "record_id",
         at_time(F.col("rec_date"), F.col("rec_time")).alias("reading_ts"),
         *[F.coalesce(measure, F.lit(0.0)).alias(measure) for measure in READING_MEASURES],
     )
-    replayed = salted_join(wanted, records, _DAY, REQUESTS_PER_SALT, RECORDS_PER_SALT)
+    tasks = min(shuffle_partitions(requests.sparkSession), day_count // _MIN_DAYS_PER_TASK + 1)
+    replayed = salted_join(wanted, records, _DAY, REQUESTS_PER_SALT, RECORDS_PER_SALT, tasks=tasks)
     return replayed.select("request_id", "record_id", *EVENT_TYPES)
 
 

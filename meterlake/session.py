@@ -20,6 +20,15 @@ RECOMMENDED_CONF = {
     "spark.sql.files.openCostInBytes": "1m",
     # Recording the call site of every expression doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streams and iterative jobs go through more generated classes than Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+# For a session on a single machine, where many short tasks share one heap.
+LOCAL_CONF = {
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+    "spark.buffer.pageSize": "4m",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.days import ALL_DAYS, DayRange
-from meterlake.schemas import TableSpec
+from meterlake.schemas import STORED_TABLES, TableSpec
 from meterlake.session import task_slots
 from meterlake.sources.files import Location
-from meterlake.sources.table import Table
+from meterlake.sources.table import TABLES_FOLDER, Table
 
 _ROW_GROUP_BYTES = 128 << 20
 # Less compressed text than this isn't worth a task of its own.
@@ -29,9 +29,8 @@ def read_input(
     spark: SparkSession, data_dir: str, spec: TableSpec, days: DayRange = ALL_DAYS
 ) -> DataFrame:
     """Scan one table of a data folder, or of a lake, optionally for some days only."""
-    table = Table(spark, data_dir, spec)
-    if table.version:
-        return table.read(days)
+    if spec in STORED_TABLES and Location(spark, f"{data_dir}/{TABLES_FOLDER}").exists():
+        return Table(spark, data_dir, spec).read(days)
     rows = read_parquet(spark, input_path(data_dir, spec), spec)
     return rows if days == ALL_DAYS else rows.where(days.holds_row(spec))
 

@@ -26,6 +26,7 @@ from meterlake.schemas import TableSpec
 from meterlake.session import DAILY_LAYOUT_BYTES
 from meterlake.sources.files import Location
 
+TABLES_FOLDER = "tables"
 _DAY = "day"
 
 
@@ -63,7 +64,7 @@ class Table:
 
     def __init__(self, spark: SparkSession, root: str, spec: TableSpec) -> None:
         self.spark = spark
-        self.path = f"{root}/tables/{spec.name}"
+        self.path = f"{root}/{TABLES_FOLDER}/{spec.name}"
         self.spec = spec
         self._manifests = Location(spark, f"{self.path}/manifests")
         self._manifest = Manifest()

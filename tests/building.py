@@ -13,7 +13,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.schemas import READINGS, TableSpec
+from meterlake.session import DAILY_LAYOUT_BYTES, MIN_BLOCK_ROWS
 
+# Makes small inputs take the paths of large ones: cut groups, day folders, no broadcasts.
+LARGE_DATA_CONF = {
+    MIN_BLOCK_ROWS.key: 3,
+    DAILY_LAYOUT_BYTES.key: 0,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+}
 NEW_YEAR = datetime(2007, 1, 1)
 _ARROW_TYPES = {
     "bigint": pa.int64(),

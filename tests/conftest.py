@@ -6,8 +6,10 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from meterlake.session import DAILY_LAYOUT_BYTES, MIN_BLOCK_ROWS, build_session
+from meterlake.session import LOCAL_CONF, build_session
 from meterlake.sources.lake import Lake
+from tests.awkward_data import write_awkward_tables
+from tests.building import LARGE_DATA_CONF
 
 pytest.register_assert_rewrite("tests.comparing")
 
@@ -17,8 +19,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = build_session(
         "local[*]",
         {
+            **LOCAL_CONF,
             "spark.sql.shuffle.partitions": "8",
-            "spark.ui.showConsoleProgress": "false",
+            "spark.driver.memory": "4g",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             # A zone whose clocks change within the data shows any result that depends on it.
             "spark.sql.session.timeZone": "America/New_York",
@@ -36,8 +39,6 @@ def sample_dir() -> str:
 
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
-    from tests.awkward_data import write_awkward_tables
-
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
 
 
@@ -65,7 +66,5 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
 
 @pytest.fixture
 def as_if_large(configure: Callable[[str, object], None]) -> None:
-    """Make small inputs take the paths of large ones: cut groups, day folders, no broadcasts."""
-    configure(MIN_BLOCK_ROWS.key, 3)
-    configure(DAILY_LAYOUT_BYTES.key, 0)
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    for key, value in LARGE_DATA_CONF.items():
+        configure(key, value)

@@ -1,9 +1,12 @@
 """Every query that SQL can state gives the same rows as its statement does in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from meterlake.catalog import QUERIES
 from meterlake.plain_sql import has_statement, statement
+from tests.building import LARGE_DATA_CONF
 from tests.comparing import assert_same_rows, run_sql
 
 # Queries with one column that SQL can't foretell: the statement for the rest, and that column.
@@ -13,22 +16,32 @@ PARTLY_STATED = {
     "stream_ingest": ("ingested_values", "reading_id"),
 }
 STATED = [name for name in QUERIES if has_statement(name) or name in PARTLY_STATED]
+# The streams get the awkward data in several batches, in test_streaming.
+CASES = [("sample", name) for name in STATED] + [
+    ("awkward", name) for name in STATED if not name.startswith("stream_")
+]
 
 
-def check(spark, name, data_dir):
-    sql_name, *open_columns = PARTLY_STATED.get(name, (name,))
-    result = QUERIES[name](spark, data_dir).drop(*open_columns)
-    expected = run_sql(statement(sql_name), data_dir)
-    assert expected.num_rows > 0
-    assert_same_rows(result, expected)
+@pytest.fixture(scope="module")
+def results(request, spark, sample_dir, awkward_dir):
+    """The selected cases, computed a few at a time because one small query can't fill the cores."""
+    as_if_large = spark.newSession()
+    for key, value in LARGE_DATA_CONF.items():
+        as_if_large.conf.set(key, value)
+    inputs = {"sample": (spark, sample_dir), "awkward": (as_if_large, awkward_dir)}
 
+    def compute(data, name):
+        return QUERIES[name](*inputs[data]).toArrow()
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_sample_data(spark, sample_dir, name):
-    check(spark, name, sample_dir)
+    selected = [item for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {item.name: pool.submit(compute, **item.callspec.params) for item in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-# The streams get the awkward data in several batches, in test_streaming.
-@pytest.mark.parametrize("name", [name for name in STATED if not name.startswith("stream_")])
-def test_on_awkward_data_with_the_plans_of_large_tables(spark, awkward_dir, as_if_large, name):
-    check(spark, name, awkward_dir)
+@pytest.mark.parametrize(("data", "name"), CASES)
+def test_query_matches_its_statement(request, results, data, name):
+    sql_name, *open_columns = PARTLY_STATED.get(name, (name,))
+    expected = run_sql(statement(sql_name), request.getfixturevalue(f"{data}_dir"))
+    assert expected.num_rows > 0
+    assert_same_rows(results[request.node.name].result().drop_columns(open_columns), expected)
