@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.functions.clock import slot_micros
-from meterlake.functions.readings import APPLIANCE_ON_WH, HIGHEST_VOLTAGE, LOWEST_VOLTAGE, samples
+from meterlake.functions.readings import APPLIANCE_ON_WH, HIGHEST_VOLTAGE, LOWEST_VOLTAGE
 from meterlake.operators.ordered import OrderedGroups
-from meterlake.operators.pages import TIME_ORDER
 from meterlake.operators.readings import first_per_moment
-from meterlake.operators.runs import label_runs
-from meterlake.schemas import POWER, READINGS, SUB_METERS
+from meterlake.operators.runs import Track, find_runs
+from meterlake.schemas import POWER, READINGS, SUB_METERS, TIME_ORDER
 from meterlake.sources.inputs import read_input
 from meterlake.sources.scratch import staged, staged_and_counted
 
@@ -23,19 +22,9 @@ def stuck_meter_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long runs of exactly the same power and voltage. Redelivered readings don't lengthen one."""
     readings = read_input(spark, data_dir, READINGS)
     series = OrderedGroups.of(readings, ["meter_id"], ["reading_ts"])
-    labelled = label_runs(first_per_moment(readings), series, {"run": F.struct(POWER, "voltage")})
-    return (
-        labelled.groupBy("meter_id", "run")
-        .agg(
-            F.min("reading_ts").alias("run_start"),
-            F.max("reading_ts").alias("run_end"),
-            samples(),
-            F.max(POWER).alias(POWER),
-            F.max("voltage").alias("voltage"),
-        )
-        .where(F.col("samples") >= MIN_STUCK_READINGS)
-        .drop("run")
-    )
+    tracks = {"values": Track(F.struct(POWER, "voltage"), F.col(POWER))}
+    runs = find_runs(first_per_moment(readings), series, tracks, min_samples=MIN_STUCK_READINGS)
+    return runs.select("meter_id", "run_start", "run_end", "samples", "state.*")
 
 
 def voltage_excursions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +32,7 @@ def voltage_excursions(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A voltage of 0 means that it is missing, so such readings neither start nor end an episode.
     """
-    voltage, kind = F.col("voltage"), F.col("kind")
+    voltage = F.col("voltage")
     is_sag, is_swell = voltage < LOWEST_VOLTAGE, voltage > HIGHEST_VOLTAGE
     measured = read_input(spark, data_dir, READINGS).where(voltage != 0)
     slotted = measured.select(
@@ -53,21 +42,18 @@ def voltage_excursions(spark: SparkSession, data_dir: str) -> DataFrame:
     # many slots without any excursion need no sorting.
     troubled = slotted.where(is_sag | is_swell).select("meter_id", "slot").distinct()
     nearby, count = staged_and_counted(slotted.join(staged(troubled), ["meter_id", "slot"]))
-    readings = nearby.withColumn(
-        "kind", F.when(is_sag, "sag").when(is_swell, "swell").otherwise("")
-    )
-    series = OrderedGroups.of(readings, ["meter_id"], TIME_ORDER, count)
-    extreme = F.when(kind == "sag", F.min(voltage)).otherwise(F.max(voltage))
-    return (
-        label_runs(readings, series, {"first_reading_id": kind}, MAX_GAP_MINUTES)
-        .where(kind != "")
-        .groupBy("first_reading_id", "meter_id", "kind")
-        .agg(
-            F.min("reading_ts").alias("episode_start"),
-            F.max("reading_ts").alias("episode_end"),
-            samples(),
-            extreme.alias("extreme_voltage"),
-        )
+
+    series = OrderedGroups.of(nearby, ["meter_id"], TIME_ORDER, count)
+    tracks = {"band": Track(F.when(is_sag, "sag").when(is_swell, "swell"), voltage)}
+    extreme = F.when(F.col("state") == "sag", F.col("lowest")).otherwise(F.col("highest"))
+    return find_runs(nearby, series, tracks, MAX_GAP_MINUTES).select(
+        "first_reading_id",
+        "meter_id",
+        F.col("state").alias("kind"),
+        F.col("run_start").alias("episode_start"),
+        F.col("run_end").alias("episode_end"),
+        "samples",
+        extreme.alias("extreme_voltage"),
     )
 
 
@@ -75,21 +61,15 @@ def appliance_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """When kitchen, laundry or water heater was on without a break, and the energy it used."""
     readings = read_input(spark, data_dir, READINGS)
     series = OrderedGroups.of(readings, ["meter_id"], ["reading_ts"])
-    is_on = {name: F.col(column) >= APPLIANCE_ON_WH for name, column in SUB_METERS.items()}
-    categories = [
-        F.struct(F.lit(name).alias("category"), F.col(name).alias("run"), F.col(column).alias("wh"))
-        for name, column in SUB_METERS.items()
-    ]
-    return (
-        label_runs(first_per_moment(readings), series, is_on, MAX_GAP_MINUTES)
-        .select("meter_id", "reading_ts", F.inline(F.array(*categories)))
-        .where(F.col("wh") >= APPLIANCE_ON_WH)
-        .groupBy("meter_id", "category", "run")
-        .agg(
-            F.min("reading_ts").alias("run_start"),
-            F.max("reading_ts").alias("run_end"),
-            samples(),
-            F.sum("wh").alias("energy_wh"),
-        )
-        .drop("run")
+    tracks = {
+        category: Track(F.when(F.col(column) >= APPLIANCE_ON_WH, True), F.col(column))
+        for category, column in SUB_METERS.items()
+    }
+    return find_runs(first_per_moment(readings), series, tracks, MAX_GAP_MINUTES).select(
+        "meter_id",
+        F.col("track").alias("category"),
+        "run_start",
+        "run_end",
+        "samples",
+        F.col("total").alias("energy_wh"),
     )

@@ -9,7 +9,7 @@ from meterlake.days import DayRange
 from meterlake.functions.dates import iso_timestamp_text
 from meterlake.operators.joins import lookup_join
 from meterlake.operators.ordered import with_position
-from meterlake.operators.pages import DEFAULT_PAGE_SIZE, TIME_ORDER, all_pages, one_page
+from meterlake.operators.pages import DEFAULT_PAGE_SIZE, all_pages, one_page
 from meterlake.operators.readings import expect_rows, of_meter
 from meterlake.schemas import (
     ANALYTICS_DAILY,
@@ -21,6 +21,7 @@ from meterlake.schemas import (
     READING_COLUMNS,
     READING_REQUESTS,
     READINGS,
+    TIME_ORDER,
 )
 from meterlake.sources.inputs import read_input
 

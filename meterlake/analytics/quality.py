@@ -55,14 +55,14 @@ def readings_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def reading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outages: pauses of at least twice a meter's step, which is its most frequent pause."""
     times = read_input(spark, data_dir, READINGS, DATA_WINDOW).select(
-        "meter_id", to_micros("reading_ts").alias("at")
+        "meter_id", "reading_id", to_micros("reading_ts").alias("at")
     )
     at, pause, step = F.col("at"), F.col("pause"), F.col("step")
     pauses = (
-        OrderedGroups.of(times, ["meter_id"], ["at"])
-        .running(times.distinct(), previous=max_before(at))
+        OrderedGroups.of(times, ["meter_id"], ["at", "reading_id"])
+        .running(times, previous=max_before(at))
         .withColumn("pause", at - F.col("previous"))
-        .where(pause.isNotNull())
+        .where(pause > 0)
     )
     steps = (
         pauses.groupBy("meter_id", "pause")

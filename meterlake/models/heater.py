@@ -43,6 +43,7 @@ class HeaterModel:
     def predict(self, readings: DataFrame) -> DataFrame:
         """Add ``on_probability``, from each reading's power and time alone."""
         placed = readings.select("*", _band(), hour_of_day())
+        # One row per band and hour of day.
         cells = F.broadcast(self.cells.select(*_CELL, "on_probability"))
         return placed.join(cells, _CELL, "left").drop(*_CELL)
 

@@ -23,7 +23,7 @@ _METERS_PER_TASK = 50_000
 
 
 def cluster_load_shapes(lake: Lake, readings: DataFrame) -> DataFrame:
-    """Assign each meter to a typical shape, and keep those shapes as the ``load_shapes`` report."""
+    """Assign each meter to a typical shape, and save those shapes with their meter counts."""
     shapes, count = staged_and_counted(load_shapes(readings))
     assigned = _assign(shapes, count)
     centre = F.array(*[F.avg(F.col("shape")[hour]) for hour in range(HOURS_PER_DAY)])
@@ -42,7 +42,8 @@ def cluster_load_shapes(lake: Lake, readings: DataFrame) -> DataFrame:
 
 
 def _assign(shapes: DataFrame, count: int) -> DataFrame:
-    clusters = len(shapes.select("shape").distinct().head(CLUSTERS))
+    outline = F.transform("shape", lambda value: F.rint(value * 1e6))
+    clusters = len(shapes.select(outline).distinct().head(CLUSTERS))
     if clusters < 2:
         return shapes.withColumn("cluster_no", F.lit(0))
     learner = KMeans(

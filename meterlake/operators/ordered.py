@@ -146,23 +146,20 @@ class OrderedGroups:
             searched = searched.withColumn(name, F.when(is_past, further).otherwise(passed))
         return searched.drop("_point")
 
+    def in_blocks(self, rows: DataFrame) -> DataFrame:
+        """Add the column ``BLOCK``, ready for windows over the keys and that column."""
+        blocked = self.with_block(rows, BLOCK)
+        # Without this, Spark would keep rows in place that are already divided by key alone.
+        return blocked.repartition(*self.keys, BLOCK) if self.cuts else blocked
+
     def running(self, rows: DataFrame, **columns: Running) -> DataFrame:
-        """Add running aggregates as columns. ``order`` must be unique within a group.
-
-        The result keeps the column ``BLOCK``, through which a further call needs no new shuffle.
-        """
-        within = [*self.keys, BLOCK]
-        blocked = arranged = rows
-        if BLOCK not in rows.columns:
-            blocked = self.with_block(rows, BLOCK)
-            # Without this, Spark would keep rows in place that are already divided by key alone.
-            arranged = blocked.repartition(*within) if self.cuts else blocked
-
-        result = arranged.withColumns(
+        """Add ``BLOCK`` and running aggregates. ``order`` must be unique within a group."""
+        within, blocked = [*self.keys, BLOCK], self.in_blocks(rows)
+        result = blocked.withColumns(
             {f"_local_{name}": one.over(within, self.order) for name, one in columns.items()}
         )
         if self.cuts:
-            result = result.join(F.broadcast(self._carried(blocked, columns)), within, "left")
+            result = result.join(F.broadcast(self._carried(rows, columns)), within, "left")
 
         def whole(name: str, one: Running) -> Column:
             carried = F.col(f"_carried_{name}") if self.cuts else F.lit(None)
@@ -181,10 +178,10 @@ class OrderedGroups:
             return F.lit(True)
         return _group_hash(self.keys).isin(sorted({cut[0] for cut in self.cuts}))
 
-    def _carried(self, blocked: DataFrame, columns: dict[str, Running]) -> DataFrame:
+    def _carried(self, rows: DataFrame, columns: dict[str, Running]) -> DataFrame:
         """For each block of a cut group, the aggregates over the blocks before or after it."""
         summary = (
-            blocked.where(self._is_cut())
+            self.with_block(rows.where(self._is_cut()), BLOCK)
             .groupBy(*self.keys, BLOCK)
             .agg(*[one.of_block(self.order).alias(name) for name, one in columns.items()])
         )

@@ -11,13 +11,12 @@ from meterlake.errors import InvalidArgument
 from meterlake.functions.readings import reading_day
 from meterlake.operators.joins import join_days, lookup_join
 from meterlake.operators.ordered import with_position
-from meterlake.schemas import READING_COLUMNS
+from meterlake.schemas import READING_COLUMNS, TIME_ORDER
 from meterlake.session import shuffle_partitions
 from meterlake.sources.scratch import staged, staged_and_counted
 
 DEFAULT_PAGE_SIZE = 1_000
 MAX_PAGE_SIZE = 100_000
-TIME_ORDER = ("reading_ts", "reading_id")
 _FLEET = "fleet"
 
 

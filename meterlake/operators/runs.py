@@ -1,44 +1,125 @@
-"""Runs: maximal sequences of a meter's consecutive readings that share a state."""
+"""Runs: maximal sequences of a meter's consecutive readings that share a state.
+
+Runs are first found within each block of a meter's series. Only the pieces at the two ends of a
+block can go on in another one, so only those are brought together per meter and joined up.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from meterlake.functions.clock import MICROS_PER_MINUTE, to_micros
-from meterlake.operators.ordered import OrderedGroups, max_before, nearest_before
+from meterlake.functions.clock import MICROS_PER_MINUTE, from_micros, to_micros
+from meterlake.operators.ordered import BLOCK, OrderedGroups
+
+
+class Track(NamedTuple):
+    """Something to follow through the readings. While its ``state`` is null, there is no run."""
 
+    state: Column
+    value: Column
 
-def label_runs(
+
+def find_runs(
     readings: DataFrame,
     series: OrderedGroups,
-    states: Mapping[str, Column],
+    tracks: Mapping[str, Track],
     max_gap_minutes: int | None = None,
+    min_samples: int = 1,
 ) -> DataFrame:
-    """For each named state, add a column with the ``reading_id`` at which a reading's run began.
+    """One row per run of each track. All the tracks share one shuffle and one sort.
 
-    States must not be null. A run ends when its state changes, or when the next reading is more
-    than ``max_gap_minutes`` away. All the states share one shuffle and one sort.
+    A run ends when its state changes, or when the next reading is more than ``max_gap_minutes``
+    away. It has ``meter_id``, ``track``, ``state``, ``first_reading_id``, ``run_start``,
+    ``run_end``, ``samples``, and the ``total``, ``lowest`` and ``highest`` of the track's value.
     """
-    now = {f"_now_{name}": state for name, state in states.items()}
-    looking_back = {f"_was_{name}": nearest_before(F.col(f"_now_{name}")) for name in states}
-    is_after_gap = F.lit(False)
-    if max_gap_minutes is not None:
-        now["_at"] = to_micros("reading_ts")
-        looking_back["_was_at"] = max_before(F.col("_at"))
-        is_after_gap = F.col("_at") - F.col("_was_at") > max_gap_minutes * MICROS_PER_MINUTE
-    compared = series.running(readings.withColumns(now), **looking_back)
-
-    def opening(name: str) -> Column:
-        has_changed = ~F.col(f"_now_{name}").eqNullSafe(F.col(f"_was_{name}"))
-        return F.when(has_changed | is_after_gap, F.col("reading_id"))
-
-    opened = compared.withColumns({name: opening(name) for name in states})
-    traced = series.running(
-        opened, **{f"_open_{name}": nearest_before(F.col(name)) for name in states}
+    max_gap = None if max_gap_minutes is None else max_gap_minutes * MICROS_PER_MINUTE
+    is_edge = F.col("opens_block") | F.col("closes_block")
+    is_long = F.col("samples") >= min_samples
+
+    pieces = _pieces(readings, series, tracks, max_gap)
+    if series.cuts:
+        sides = pieces.where(is_edge | is_long).withColumn("inside", F.when(~is_edge, F.col(BLOCK)))
+        pieces = _join_up(sides, max_gap)
+    runs = pieces.where(F.col("state").isNotNull() & is_long)
+    return runs.withColumns({f"run_{end}": from_micros(F.col(end)) for end in ("start", "end")})
+
+
+def _goes_on(state: str, start: str, end: str, window: WindowSpec, max_gap: int | None) -> Column:
+    """Whether a reading or piece continues the one before it."""
+    is_same = F.col(state) == F.lag(state).over(window)
+    if max_gap is None:
+        return is_same
+    return is_same & (F.col(start) - F.lag(end).over(window) <= max_gap)
+
+
+def _latest(name: str, window: WindowSpec) -> Column:
+    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return F.last(name, ignorenulls=True).over(so_far)
+
+
+def _pieces(
+    readings: DataFrame, series: OrderedGroups, tracks: Mapping[str, Track], max_gap: int | None
+) -> DataFrame:
+    """The runs within each block, and its first and last reading even if they are in no run."""
+    in_block = Window.partitionBy("meter_id", BLOCK).orderBy(*series.order)
+    rows = series.in_blocks(readings).withColumns(
+        {"at": to_micros("reading_ts"), **{f"{name}_state": t.state for name, t in tracks.items()}}
+    )
+
+    def opener(name: str) -> Column:
+        goes_on = _goes_on(f"{name}_state", "at", "at", in_block, max_gap)
+        return F.when(goes_on, None).otherwise(F.col("reading_id"))
+
+    marked = rows.withColumns(
+        {
+            "opens_block": F.lag("at").over(in_block).isNull(),
+            "closes_block": F.lead("at").over(in_block).isNull(),
+            **{f"{name}_run": opener(name) for name in tracks},
+        }
+    ).withColumns({f"{name}_run": _latest(f"{name}_run", in_block) for name in tracks})
+    per_track = [
+        F.struct(
+            F.lit(name).alias("track"),
+            F.col(f"{name}_state").alias("state"),
+            F.col(f"{name}_run").alias("first_reading_id"),
+            track.value.alias("value"),
+        )
+        for name, track in tracks.items()
+    ]
+    return (
+        marked.select("*", F.inline(F.array(*per_track)))
+        .where(F.col("state").isNotNull() | F.col("opens_block") | F.col("closes_block"))
+        .groupBy("meter_id", BLOCK, "track", "state", "first_reading_id")
+        .agg(
+            F.min("at").alias("start"),
+            F.max("at").alias("end"),
+            F.count("*").alias("samples"),
+            F.sum("value").alias("total"),
+            F.min("value").alias("lowest"),
+            F.max("value").alias("highest"),
+            *[F.bool_or(edge).alias(edge) for edge in ("opens_block", "closes_block")],
+        )
     )
-    return traced.select(
-        *readings.columns, *[F.coalesce(name, f"_open_{name}").alias(name) for name in states]
+
+
+def _join_up(pieces: DataFrame, max_gap: int | None) -> DataFrame:
+    """Merge each block's first piece into the last one before it, where it continues that run.
+
+    Pieces from the ``inside`` of a block stay with their block and pass through unchanged.
+    """
+    along = Window.partitionBy("meter_id", "track", "inside").orderBy(BLOCK, "closes_block")
+    goes_on = F.col("opens_block") & _goes_on("state", "start", "end", along, max_gap)
+    return (
+        pieces.withColumn("opener", F.when(goes_on, None).otherwise(F.col("first_reading_id")))
+        .withColumn("first_reading_id", _latest("opener", along))
+        .groupBy("meter_id", "track", "inside", "state", "first_reading_id")
+        .agg(
+            *[F.min(name).alias(name) for name in ("start", "lowest")],
+            *[F.max(name).alias(name) for name in ("end", "highest")],
+            *[F.sum(name).alias(name) for name in ("samples", "total")],
+        )
     )

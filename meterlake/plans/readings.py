@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from meterlake.days import DayRange
 from meterlake.operators.ordered import BLOCK, OrderedGroups
-from meterlake.operators.pages import TIME_ORDER
 from meterlake.operators.readings import DELETE_OPS, first_per_moment, mark_deletions, of_meter
 from meterlake.schemas import (
     ANALYTICS_DAILY,
@@ -18,6 +17,7 @@ from meterlake.schemas import (
     READING_MEASURES,
     READING_REQUESTS,
     READINGS,
+    TIME_ORDER,
 )
 from meterlake.sources.inputs import read_input
 from meterlake.sources.lake import Lake
