@@ -101,7 +101,8 @@ def backtest_forecast(lake: Lake, rollup: DataFrame) -> Backtest:
         if held_out.isEmpty():
             predicted = held_out.withColumn("forecast_power", F.col("naive_power"))
         else:
-            model = learner.fit(days.where(~F.col("is_held_out")).withColumn("weight", size**-2))
+            training = days.where(~F.col("is_held_out") & (size < float("inf")))
+            model = learner.fit(training.withColumn("weight", size**-2))
             model_path = lake.output_path("models", "next_day_forecast")
             model.save(model_path)
             predicted = model.transform(held_out)
