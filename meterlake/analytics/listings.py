@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from meterlake.days import DayRange
 from meterlake.functions.dates import iso_timestamp_text
-from meterlake.operators.joins import lookup_join
+from meterlake.operators.joins import narrowed
 from meterlake.operators.ordered import with_position
 from meterlake.operators.pages import DEFAULT_PAGE_SIZE, all_pages, one_page
 from meterlake.operators.readings import expect_rows, of_meter
@@ -29,10 +29,8 @@ from meterlake.sources.inputs import read_input
 def look_up(requests: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     """Per request, whether its ``key`` is ``found`` in ``rows``, and the row that has it."""
     values = [name for name in rows.columns if name != key]
-    # An outer join can't broadcast the requests. The semi join can, if they are few enough.
-    asked_for = rows.join(requests.select(key).distinct(), key, "left_semi")
-    marked = asked_for.withColumn("found", F.lit(True))
-    matched = lookup_join(requests.select("request_id", key), marked, key, "left")
+    marked = narrowed(rows, requests, [key]).withColumn("found", F.lit(True))
+    matched = requests.select("request_id", key).join(marked, key, "left")
     return matched.select("request_id", key, F.col("found").isNotNull().alias("found"), *values)
 
 

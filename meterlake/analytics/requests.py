@@ -19,7 +19,7 @@ from meterlake.functions.clock import day_literal
 from meterlake.functions.dates import is_bad_date, iso_date
 from meterlake.functions.exact import four_decimals, sum_millionths
 from meterlake.functions.readings import hour_of_day, reading_day
-from meterlake.operators.joins import join_days
+from meterlake.operators.joins import join_days, narrowed
 from meterlake.operators.pages import DEFAULT_PAGE_SIZE, MAX_PAGE_SIZE, requested_pages
 from meterlake.operators.rollup import FIGURES
 from meterlake.schemas import (
@@ -116,7 +116,8 @@ def serve_daily_figures(lake: Lake, requests: DataFrame, rollup: DataFrame) -> R
 def serve_daily_averages(lake: Lake, requests: DataFrame, readings: DataFrame) -> Responses:
     """Answer the ``averages`` requests from raw readings."""
     checked = check_requests(requests, "averages")
-    days = join_days(checked, average_by_day(readings), "meter_id", "reading_day", "left")
+    averages = average_by_day(narrowed(readings, checked, ["meter_id"]))
+    days = join_days(checked, averages, "meter_id", "reading_day", "left")
     columns = ["meter_id", "reading_day", "avg_power"]
     return _deliver(lake, "averages_responses", days, "reading_day", columns)
 
@@ -133,7 +134,8 @@ def answer_peaks(requests: DataFrame, readings: DataFrame) -> DataFrame:
     """The peak hour for each checked request that finds readings."""
     hour = F.struct("hour_of_day", "power", "samples", "first_ts")
     daily = (
-        readings.groupBy("meter_id", reading_day(), hour_of_day())
+        narrowed(readings, requests, ["meter_id"])
+        .groupBy("meter_id", reading_day(), hour_of_day())
         .agg(*hour_totals())
         .groupBy("meter_id", "reading_day")
         .agg(F.collect_list(hour).alias("hours"))
@@ -153,8 +155,10 @@ def answer_peaks(requests: DataFrame, readings: DataFrame) -> DataFrame:
 
 def answer_categories(requests: DataFrame, readings: DataFrame) -> DataFrame:
     """The energy per category for each checked request that finds readings."""
-    daily = readings.groupBy("meter_id", reading_day()).agg(
-        *[sum_millionths(column).alias(name) for name, column in SUB_METERS.items()]
+    daily = (
+        narrowed(readings, requests, ["meter_id"])
+        .groupBy("meter_id", reading_day())
+        .agg(*[sum_millionths(column).alias(name) for name, column in SUB_METERS.items()])
     )
     return (
         join_days(requests, daily, "meter_id", "reading_day")

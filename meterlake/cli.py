@@ -10,6 +10,7 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -347,7 +348,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     function, _ = COMMANDS[args.command]
     try:
         outcome = function(args)
-    except MeterlakeError as error:
+    except (MeterlakeError, AnalysisException) as error:
         log.error("%s", error)
         return 1
     if outcome is not None:

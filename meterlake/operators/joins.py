@@ -13,6 +13,19 @@ from meterlake.sources.scratch import staged
 
 # A key with more requests than this is salted, as each request may match many rows.
 REQUESTS_PER_SALT = 256
+MAX_BROADCAST_KEYS = 500_000
+
+
+def narrowed(rows: DataFrame, wanted: DataFrame, on: list[str]) -> DataFrame:
+    """At least those of ``rows`` whose key occurs in ``wanted``, without shuffling ``rows``.
+
+    Few keys are broadcast and filter the scan. With more, all rows are returned, because the
+    shuffle would cost more than it saves. So use it only before a step that does the real match.
+    """
+    keys = wanted.select(*on).distinct()
+    if keys.count() > MAX_BROADCAST_KEYS:
+        return rows
+    return rows.join(F.broadcast(keys), on, "left_semi")
 
 
 def lookup_join(

@@ -159,6 +159,7 @@ class OrderedGroups:
             {f"_local_{name}": one.over(within, self.order) for name, one in columns.items()}
         )
         if self.cuts:
+            # At most two rows per cut, and so at most 2 * _MAX_BLOCKS.
             result = result.join(F.broadcast(self._carried(rows, columns)), within, "left")
 
         def whole(name: str, one: Running) -> Column:
@@ -180,13 +181,16 @@ class OrderedGroups:
 
     def _carried(self, rows: DataFrame, columns: dict[str, Running]) -> DataFrame:
         """For each block of a cut group, the aggregates over the blocks before or after it."""
+        figures = [one.of_block(self.order).alias(name) for name, one in columns.items()]
         summary = (
             self.with_block(rows.where(self._is_cut()), BLOCK)
             .groupBy(*self.keys, BLOCK)
-            .agg(*[one.of_block(self.order).alias(name) for name, one in columns.items()])
+            .agg(F.max(_group_hash(self.keys)).alias(_GROUP), *figures)
         )
+        # Even without keys there is a group, or Spark would warn about this small window.
+        group = [_GROUP, *self.keys]
         carried = [
-            one._replace(value=F.col(name)).over(self.keys, [BLOCK]).alias(f"_carried_{name}")
+            one._replace(value=F.col(name)).over(group, [BLOCK]).alias(f"_carried_{name}")
             for name, one in columns.items()
         ]
         return summary.select(*self.keys, BLOCK, *carried)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions.readings import reading_day, rollup_figures
+from meterlake.operators.joins import narrowed
 from meterlake.operators.readings import mark_deletions
 from meterlake.schemas import ANALYTICS_DAILY, ENERGY_COLUMNS, EVENT_TYPES, READING_MEASURES
 
@@ -27,12 +28,12 @@ def roll_up(readings: DataFrame) -> DataFrame:
 
 def roll_up_touched(earlier: DataFrame, new: DataFrame) -> DataFrame:
     """The figures, over ``earlier`` and ``new`` readings, of the meter-days that have a new one."""
-    both = earlier.select(*EVENT_TYPES, F.lit(False).alias("is_new")).unionByName(
-        new.select(*EVENT_TYPES, F.lit(True).alias("is_new"))
-    )
-    figures = both.groupBy("meter_id", reading_day()).agg(
-        *rollup_figures(), F.bool_or("is_new").alias("is_touched")
+    earlier, new = (
+        rows.select(*EVENT_TYPES, reading_day(), F.lit(is_new).alias("is_new"))
+        for rows, is_new in ((earlier, False), (new, True))
     )
+    both = narrowed(earlier, new, KEY).unionByName(new)
+    figures = both.groupBy(*KEY).agg(*rollup_figures(), F.bool_or("is_new").alias("is_touched"))
     return figures.where("is_touched").drop("is_touched")
 
 

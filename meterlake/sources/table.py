@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.days import ALL_DAYS, DayRange
+from meterlake.errors import InvalidArgument
 from meterlake.schemas import TableSpec
 from meterlake.session import DAILY_LAYOUT_BYTES
 from meterlake.sources.files import Location
@@ -108,22 +109,24 @@ class Table:
         return self._scan(self._folders_around(rows))
 
     def adopt(self, path: str) -> None:
-        """Make existing Parquet files part of the table, where they are and without a copy."""
+        """Start the table from existing Parquet files, where they are and without a copy."""
         source = Location(self.spark, path)
-        folder = Folder(source.uri, size=source.size())
-        if folder in self.folders:
+        folders = [Folder(source.uri, size=source.size())]
+        if folders == self.folders:
             return
+        if self.version:
+            raise InvalidArgument(f"{self.path} is in use, so it can't start from {path}")
         serial = self.spec.serial
-        top_id = self._scan([folder]).agg(F.max(serial)).first()[0] if serial else None
-        self._commit([*self.folders, folder], top_id, None)
+        top_id = self._scan(folders).agg(F.max(serial)).first()[0] if serial else None
+        self._commit(folders, top_id, None)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> int:
         """Add ``rows``."""
-        return 0 if self.has(batch) else self._exchange([], rows, batch)
+        return 0 if self.has(batch) else self._swap([], rows, batch)
 
     def overwrite(self, rows: DataFrame, batch: Batch | None = None) -> int:
         """Make ``rows`` the whole table. They may be derived from the table itself."""
-        return 0 if self.has(batch) else self._exchange(self.folders, rows, batch)
+        return 0 if self.has(batch) else self._swap(self.folders, rows, batch)
 
     def rewrite(
         self,
@@ -135,7 +138,7 @@ class Table:
         if self.has(batch):
             return 0
         folders = self._folders_around(around)
-        return self._exchange(folders, change(self._scan(folders)), batch)
+        return self._swap(folders, change(self._scan(folders)), batch)
 
     def upsert(
         self, rows: DataFrame, batch: Batch | None = None, around: DataFrame | None = None
@@ -168,7 +171,7 @@ class Table:
         """Rewrite the days that appends have scattered over several folders, and no others."""
         per_day = Counter(folder.day for folder in self.folders)
         scattered = [one for one in self.folders if one.day is None or per_day[one.day] > 1]
-        return self._exchange(scattered, self._scan(scattered), None) if scattered else 0
+        return self._swap(scattered, self._scan(scattered), None) if scattered else 0
 
     def obsolete_folders(self) -> list[str]:
         """The table's own folders that this version doesn't use, for an operator to clear away.
@@ -205,29 +208,14 @@ class Table:
         if not folders:
             nulls = [F.lit(None).cast(kind).alias(name) for name, kind in self.spec.types.items()]
             return self.spark.range(1).select(*nulls).limit(0)
+        # Adopted folders have a full URI, the table's own a path relative to it.
         paths = [one.path if ":" in one.path else f"{self.path}/{one.path}" for one in folders]
         return self.spark.read.schema(self.spec.ddl).parquet(*paths)
 
-    def _exchange(self, outdated: list[Folder], rows: DataFrame, batch: Batch | None) -> int:
+    def _swap(self, outdated: list[Folder], rows: DataFrame, batch: Batch | None) -> int:
         """Write ``rows`` to a new folder and commit it in place of the ``outdated`` ones."""
-        name = f"data/{self.version + 1:010d}-{uuid.uuid4().hex[:12]}"
-        target = Location(self.spark, f"{self.path}/{name}")
-        rows = rows.select(*[F.col(column).cast(kind) for column, kind in self.spec.types.items()])
-        written = Observation()
-        figures = F.count("*").alias("rows"), F.max(self.spec.serial or F.lit(0)).alias("top_id")
-
-        by_day = self._is_by_day()
-        if by_day:
-            clustered = rows.withColumn(_DAY, self._day()).hint("rebalance", _DAY)
-            in_order = clustered.observe(written, *figures).sortWithinPartitions(
-                _DAY, *self.spec.sort
-            )
-            in_order.write.partitionBy(_DAY).parquet(target.path)
-            fresh = [Folder(f"{name}/{part}", part.partition("=")[2]) for part in target.names()]
-        else:
-            rows.observe(written, *figures).write.parquet(target.path)
-            fresh = [Folder(name, size=target.size())] if written.get["rows"] else []
-
+        by_day, written = self._is_by_day(), Observation()
+        fresh = self._write(rows, by_day, written)
         gone = set(outdated)
         kept = [folder for folder in self.folders if folder not in gone]
         self._commit(kept + fresh, written.get["top_id"], batch)
@@ -235,6 +223,21 @@ class Table:
             self.compact()
         return written.get["rows"]
 
+    def _write(self, rows: DataFrame, by_day: bool, written: Observation) -> list[Folder]:
+        name = f"data/{self.version + 1:010d}-{uuid.uuid4().hex[:12]}"
+        target = Location(self.spark, f"{self.path}/{name}")
+        rows = rows.select(*[F.col(column).cast(kind) for column, kind in self.spec.types.items()])
+        figures = F.count("*").alias("rows"), F.max(self.spec.serial or F.lit(0)).alias("top_id")
+        if not by_day:
+            rows.observe(written, *figures).write.parquet(target.path)
+            return [Folder(name, size=target.size())] if written.get["rows"] else []
+
+        # Rebalancing gives a small day one file and spreads a large day over many tasks.
+        days = rows.withColumn(_DAY, self._day()).hint("rebalance", _DAY).observe(written, *figures)
+        in_order = days.sortWithinPartitions(_DAY, *self.spec.sort)
+        in_order.write.partitionBy(_DAY).parquet(target.path)
+        return [Folder(f"{name}/{part}", part.partition("=")[2]) for part in target.names()]
+
     def _commit(self, folders: list[Folder], top_id: int | None, batch: Batch | None) -> None:
         manifest = replace(
             self._manifest,

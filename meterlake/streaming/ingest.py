@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.operators.events import is_valid
+from meterlake.operators.joins import narrowed
 from meterlake.operators.ordered import with_position
 from meterlake.operators.readings import first_per_moment
 from meterlake.schemas import (
@@ -76,10 +77,10 @@ def ingest_distinct(consumer: Consumer, lake: Lake) -> int:
 
     def store(events: DataFrame, batch: Batch) -> int:
         table, key = lake.table(DISTINCT_READINGS), list(DISTINCT_READINGS.key)
-        # Narrowing the stored days to the batch's keys first spares a small batch their shuffle.
-        seen = table.read_around(events).join(events.select(*key).distinct(), key, "left_semi")
         firsts = first_per_moment(events, arrival="message_id")
-        return table.append(firsts.join(seen, key, "left_anti"), batch)
+        if table.folders:
+            firsts = firsts.join(narrowed(table.read_around(events), events, key), key, "left_anti")
+        return table.append(firsts, batch)
 
     return consumer.run(consumer.events().select(*DISTINCT_READINGS.columns), store)
 

@@ -61,6 +61,7 @@ def keep_meter_state(consumer: Consumer, lake: Lake) -> int:
     """Keep each meter's latest reading in ``meter_state``, labelled with its registered name.
 
     Events dated outside the data window are ignored, so that a wrong clock can't freeze a meter.
+    A new name shows once the meter reports again.
     """
     latest = F.max(F.struct("reading_ts", "message_id", POWER, "voltage")).alias("latest")
     states = (

@@ -9,7 +9,7 @@ from meterlake.analytics.fleet import top_consumers_monthly
 from meterlake.analytics.listings import consumption_page
 from meterlake.analytics.usage import daily_averages
 from meterlake.operators.events import valid_events
-from meterlake.operators.joins import lookup_join, salted_join
+from meterlake.operators.joins import MAX_BROADCAST_KEYS, lookup_join, narrowed, salted_join
 from meterlake.operators.replay import replay_readings
 from meterlake.schemas import CONSUMPTION, READING_MESSAGES, REPLAY_REQUESTS
 from meterlake.sources.inputs import read_input
@@ -76,3 +76,9 @@ def test_a_salted_join_gives_the_plain_joins_rows_in_balanced_tasks(spark, how,
     assert_same_rows(salted, plain.drop("other"))
     tasks = [row["count"] for row in salted.groupBy(F.spark_partition_id()).count().collect()]
     assert max(tasks) < sum(tasks) / 3
+
+
+def test_keys_are_broadcast_only_up_to_a_limit(spark, plan_of):
+    rows = spark.range(-5, 5)
+    assert narrowed(rows, spark.range(3), ["id"]).count() == 3
+    assert "Join" not in plan_of(narrowed(rows, spark.range(MAX_BROADCAST_KEYS + 1), ["id"]))

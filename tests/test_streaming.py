@@ -1,5 +1,8 @@
 """A stream's result depends neither on where its batches are cut nor on a crash among them."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -96,3 +99,20 @@ def test_a_late_event_bridges_two_sessions_across_days(spark, lake, as_if_large)
         meters.track_sessions(consumer, lake)
         counts.append(tuples(lake.table(meters.REPORTING_SESSIONS).read(), "samples"))
     assert counts == [[(1,), (1,)], [(3,)]]
+
+
+def test_a_running_stream_picks_up_later_publications(spark, lake):
+    consumer = Consumer(lake.topic(), lake.progress("ingest"), interval="200 milliseconds")
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(ingest.ingest, consumer, lake)
+        try:
+            for count in (1, 2):
+                lake.topic().publish(frame(spark, READINGS, [reading(1, NEW_YEAR)]), ["reading_id"])
+                while not (spark.streams.active or running.done()):
+                    time.sleep(0.1)
+                spark.streams.active[0].processAllAvailable()
+                assert lake.table(READINGS).read().count() == count
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert running.result() == 2

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterlake.days import DayRange
-from meterlake.errors import WriteConflict
+from meterlake.errors import InvalidArgument, WriteConflict
 from meterlake.schemas import ANALYTICS_DAILY, METERS
 from meterlake.session import DAILY_LAYOUT_BYTES
 from meterlake.sources.inputs import input_path, read_input
@@ -106,6 +106,8 @@ def test_adopted_files_stay_untouched_and_their_ids_stay_taken(lake, tmp_path):
 
     assert (lake.table(METERS).last_id, lake.table(METERS).read().count()) == (41, 0)
     assert Path(path).read_bytes() == original
+    with pytest.raises(InvalidArgument, match="in use"):
+        table.adopt(path)
 
 
 def test_lineage_is_cut_in_the_shared_folder(spark):

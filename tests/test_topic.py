@@ -1,9 +1,12 @@
 import json
 from datetime import datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
+from meterlake.errors import DeliveryFailed
 from meterlake.operators.events import valid_events
+from meterlake.operators.ordered import OrderedGroups
 from meterlake.plans.publishing import publish_replays
 from meterlake.schemas import CONSUMPTION, READING_MESSAGES, READINGS, REPLAY_REQUESTS
 from meterlake.sources.topic import from_kafka_records, to_kafka_records
@@ -30,6 +33,14 @@ def test_publications_continue_the_ids_and_keep_each_key_in_one_partition(spark,
         assert times == sorted(times)
 
 
+def test_a_publication_that_loses_a_message_fails_and_shows_nothing(spark, lake, monkeypatch):
+    numbered = OrderedGroups.numbered
+    monkeypatch.setattr(OrderedGroups, "numbered", lambda *args: numbered(*args).limit(4))
+    with pytest.raises(DeliveryFailed, match="4 of 5"):
+        lake.topic().publish(backwards(spark, 5), ["reading_ts"])
+    assert lake.topic().read().isEmpty()
+
+
 def test_a_replay_defaults_to_eleven_days_and_fills_gaps_with_zeros(spark, lake):
     records = [
         {"dataset_id": 1, "rec_date": NEW_YEAR.date() + timedelta(n), "rec_time": "0:01:00"}
