@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from meterlake.functions.once import select_once
 from meterlake.session import MIN_BLOCK_ROWS, shuffle_partitions
 
 BLOCK = "_block"
@@ -144,7 +145,8 @@ class OrderedGroups:
             further = passed + (1 << bit)
             is_past = F.get(starts, further - 1) <= F.col("_point")
             searched = searched.withColumn(name, F.when(is_past, further).otherwise(passed))
-        return searched.drop("_point")
+        # An optimizer rule that traced the block through all the steps would triple it in each.
+        return select_once(searched, rows.columns, {name: passed})
 
     def in_blocks(self, rows: DataFrame) -> DataFrame:
         """Add the column ``BLOCK``, ready for windows over the keys and that column."""

@@ -60,6 +60,15 @@ def test_a_hot_key_is_cut_even_where_its_timestamps_are_equal(spark):
     assert len({cut[0] for cut in groups.cuts}) == 1
 
 
+def test_as_many_cuts_as_a_large_cluster_makes_can_still_be_planned(spark, as_if_large, configure):
+    rows = spark.range(30_000)
+    configure("spark.sql.shuffle.partitions", 2_500)
+    groups = OrderedGroups.of(rows, [], ["id"])
+    configure("spark.sql.shuffle.partitions", 8)
+    assert len(groups.cuts) > 2**13
+    assert groups.numbered(rows, "position").where("position = id + 1").count() == 30_000
+
+
 def test_positions_without_keys_have_no_gaps(spark, as_if_large):
     numbered = with_position(spark.range(0, -1500, -3), [], ["id"], "position")
     assert [position for _, position in tuples(numbered)] == list(range(1, 501))
