@@ -6,6 +6,7 @@ The exit status is 0 on success and 1 if a job fails for a reason that it can na
 from __future__ import annotations
 
 import inspect
+import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -262,13 +263,13 @@ def serve(args: Namespace) -> None:
 
 
 @command("lake", "entity", "id")
-def get(args: Namespace) -> dict:
-    """Show one meter, reading or consumption record."""
+def get(args: Namespace) -> str:
+    """Show one meter, reading or consumption record as JSON."""
     spec = ENTITIES[args.entity]
     row = _lake(args).table(spec).read().where(F.col(spec.serial) == args.id).first()
     if row is None:
         raise NothingFound(f"there is no {args.entity} {args.id}")
-    return row.asDict()
+    return json.dumps(row.asDict(), default=str)
 
 
 @command("lake", "target", *DAYS, "--meter-id")

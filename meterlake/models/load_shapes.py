@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
@@ -52,7 +53,7 @@ def _assign(shapes: DataFrame, count: int) -> DataFrame:
 
     # The random start depends on where each row lies, so a rerun must lay them out the same way.
     vectors = shapes.withColumn("features", array_to_vector("shape"))
-    laid_out = vectors.repartition(-(-count // _METERS_PER_TASK), "meter_id")
+    laid_out = vectors.repartition(math.ceil(count / _METERS_PER_TASK), "meter_id")
     with cached(laid_out.sortWithinPartitions("meter_id")) as training:
         fits = [partial(learner.fit, training, {learner.seed: seed}) for seed in SEEDS]
         models = side_by_side(shapes.sparkSession, *fits)

@@ -10,6 +10,7 @@ exact.
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import groupby
@@ -25,10 +26,11 @@ from meterlake.session import MIN_BLOCK_ROWS, shuffle_partitions
 
 BLOCK = "_block"
 _GROUP = "_group"
+# Blocks reach their tasks by hash, which evens out only if each task gets several.
 _BLOCKS_PER_TASK = 4
-_SAMPLES_PER_BLOCK = 20
+_SAMPLES_PER_BLOCK = 50
 # Bounds the sample, the list of cuts and the broadcast summary, whatever the size of the data.
-_MAX_BLOCKS = 50_000
+_MAX_BLOCKS = 20_000
 
 
 class Running(NamedTuple):
@@ -116,18 +118,21 @@ class OrderedGroups:
         """Cut each group that exceeds one task's share of ``rows``. Pass ``count`` if known."""
         spark = rows.sparkSession
         count = rows.count() if count is None else count
-        blocks = min(_BLOCKS_PER_TASK * shuffle_partitions(spark), _MAX_BLOCKS)
-        block_rows = max(MIN_BLOCK_ROWS.of(spark), -(-count // blocks))
+        blocks = shuffle_partitions(spark) * (_BLOCKS_PER_TASK if keys else 1)
+        block_rows = max(MIN_BLOCK_ROWS.of(spark), math.ceil(count / min(blocks, _MAX_BLOCKS)))
+        uncut_rows = _BLOCKS_PER_TASK * (block_rows if keys else MIN_BLOCK_ROWS.of(spark))
         points = rows.select(_group_hash(keys).alias(_GROUP), *order)
 
         cuts = set()
-        if count > _BLOCKS_PER_TASK * block_rows:
+        if count > uncut_rows:
             stride = min(_SAMPLES_PER_BLOCK, block_rows)
-            sample = sorted(map(tuple, points.sample(stride / block_rows, seed=0).collect()))
+            rate = stride / block_rows
+            sample = sorted(map(tuple, points.sample(rate, seed=0).collect()))
             for _, members in groupby(sample, itemgetter(0)):
                 group = list(members)
-                if len(group) > _BLOCKS_PER_TASK * stride:
-                    cuts.update(group[stride::stride])
+                if len(group) > uncut_rows * rate:
+                    parts = round(len(group) / stride)
+                    cuts.update(group[len(group) * part // parts] for part in range(1, parts))
         return cls(keys, order, sorted(cuts), points.schema)
 
     def with_block(self, rows: DataFrame, name: str, *order: Column) -> DataFrame:
@@ -146,13 +151,20 @@ class OrderedGroups:
             is_past = F.get(starts, further - 1) <= F.col("_point")
             searched = searched.withColumn(name, F.when(is_past, further).otherwise(passed))
         # An optimizer rule that traced the block through all the steps would triple it in each.
-        return select_once(searched, rows.columns, {name: passed})
+        return select_once(searched, rows.columns, {name: passed - 1})
 
     def in_blocks(self, rows: DataFrame) -> DataFrame:
-        """Add the column ``BLOCK``, ready for windows over the keys and that column."""
+        """Add the column ``BLOCK``, ready for windows over the keys and that column.
+
+        Without keys, task n gets block n, so the tasks and the files they write are in order.
+        """
         blocked = self.with_block(rows, BLOCK)
-        # Without this, Spark would keep rows in place that are already divided by key alone.
-        return blocked.repartition(*self.keys, BLOCK) if self.cuts else blocked
+        if not self.cuts:
+            return blocked
+        if not self.keys:
+            return blocked.repartitionById(len(self.cuts) + 1, BLOCK)
+        # Left to itself, Spark would keep rows in place that are already divided by key alone.
+        return blocked.repartition(*self.keys, BLOCK)
 
     def running(self, rows: DataFrame, **columns: Running) -> DataFrame:
         """Add ``BLOCK`` and running aggregates. ``order`` must be unique within a group."""

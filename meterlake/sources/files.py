@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from py4j.java_gateway import JavaClass
@@ -61,6 +62,12 @@ class Location:
         folder._fs.deleteOnExit(folder._path)
         return folder
 
+    def date_files_by_name(self) -> None:
+        """Give the files in this folder modification times that rise with their names."""
+        names = self.names()
+        for millis, name in enumerate(names, time.time_ns() // 1_000_000 - len(names)):
+            self._fs.setTimes((self / name)._path, millis, -1)
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:

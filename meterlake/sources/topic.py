@@ -45,8 +45,8 @@ class Topic(Protocol):
 class FolderTopic:
     """A topic in a folder, with one publisher at a time. Each publication appears as a whole.
 
-    ``files_per_batch`` limits the size of a stream's batches. A publication's files are then taken
-    in no particular order, so leave it unset for jobs that depend on the order of messages.
+    ``files_per_batch`` limits the size of a stream's batches. Files are then taken oldest first,
+    which is message order for those that ``publish`` wrote.
     """
 
     spark: SparkSession
@@ -83,12 +83,13 @@ class FolderTopic:
             moment(now()).alias("produced_at"),
             *origin,
         )
-        draft = folder / f"_draft-{uuid.uuid4().hex}"
+        draft = folder / f"_drafts/{uuid.uuid4().hex}"
         messages.write.parquet(draft.path)
 
-        delivered = self.spark.read.schema(messages.schema).parquet(f"{draft.path}/part-*").count()
+        delivered = self.spark.read.schema(messages.schema).parquet(draft.path).count()
         if delivered != count:
             raise DeliveryFailed(f"{delivered} of {count} messages were written to {self.path}")
+        draft.date_files_by_name()
         if self._last_message_id() != last_id:
             raise WriteConflict(f"another publisher wrote to {self.path} in the meantime")
         draft.publish_as(folder / f"segment-{last_id + 1:019d}-{last_id + count:019d}")

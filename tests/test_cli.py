@@ -1,12 +1,14 @@
 """The commands, run one after the other as an operator would. The CSV file is made up."""
 
+import json
+
 import pandas as pd
 
 from meterlake import schemas
 from meterlake.catalog import QUERIES
 from meterlake.cli import main
 from meterlake.sources.inputs import input_path
-from tests.building import tuples, write_table
+from tests.building import NEW_YEAR, tuples, write_table
 
 
 def test_from_a_csv_file_to_a_report(spark, lake, tmp_path, capsys):
@@ -44,6 +46,24 @@ def test_maintaining_an_adopted_folder(spark, lake, awkward_dir, tmp_path):
     assert len(moments) == len(set(moments)) == len(pd.read_parquet(tmp_path / "copy"))
 
 
+def test_changing_and_fetching_meters_and_records(spark, lake, tmp_path, capsys):
+    write_table(tmp_path, schemas.METER_REQUESTS, [(1, "register", None, " Attic ", NEW_YEAR)])
+    insert = (1, "insert", None, 3, '{"Date": "5/3/07", "Time": "7:00:00"}')
+    write_table(tmp_path, schemas.CONSUMPTION_REQUESTS, [insert])
+    commands = [
+        f"change-meters {lake.root} {tmp_path}/meter_requests.parquet",
+        *[f"change-records {lake.root} {tmp_path}/consumption_requests.parquet --batch 1"] * 2,
+        f"downgrade-dates {lake.root} {tmp_path}/legacy",
+        f"upgrade-dates {lake.root} {tmp_path}/legacy",
+        f"get {lake.root} meter 1",
+        f"get {lake.root} record 1",
+    ]
+    assert [main(command.split()) for command in commands] == [0] * 7
+    meter, record = map(json.loads, capsys.readouterr().out.splitlines()[-2:])
+    assert (meter["meter_name"], record["rec_date"]) == ("Attic", "2007-03-05")
+    assert main(f"get {lake.root} record 2".split()) == 1
+
+
 def test_every_query_is_listed_with_a_description(capsys):
     assert main(["queries"]) == 0
     listed = [line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines()]

@@ -61,9 +61,9 @@ def test_a_hot_key_is_cut_even_where_its_timestamps_are_equal(spark):
 
 
 def test_as_many_cuts_as_a_large_cluster_makes_can_still_be_planned(spark, as_if_large, configure):
-    rows = spark.range(30_000)
+    rows = spark.range(30_000).withColumn("key", F.col("id") >= 0)
     configure("spark.sql.shuffle.partitions", 2_500)
-    groups = OrderedGroups.of(rows, [], ["id"])
+    groups = OrderedGroups.of(rows, ["key"], ["id"])
     configure("spark.sql.shuffle.partitions", 8)
     assert len(groups.cuts) > 2**13
     assert groups.numbered(rows, "position").where("position = id + 1").count() == 30_000

@@ -1,4 +1,5 @@
 import json
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 import pytest
@@ -10,6 +11,7 @@ from meterlake.operators.ordered import OrderedGroups
 from meterlake.plans.publishing import publish_replays
 from meterlake.schemas import CONSUMPTION, READING_MESSAGES, READINGS, REPLAY_REQUESTS
 from meterlake.sources.topic import from_kafka_records, to_kafka_records
+from meterlake.streaming.consumer import Consumer
 from tests.building import NEW_YEAR, frame, reading, tuples
 
 
@@ -33,6 +35,20 @@ def test_publications_continue_the_ids_and_keep_each_key_in_one_partition(spark,
         assert times == sorted(times)
 
 
+def test_limited_batches_take_a_publication_in_message_order(spark, lake, as_if_large):
+    lake.topic().publish(backwards(spark, 200), ["reading_ts"])
+    consumer = Consumer(replace(lake.topic(), files_per_batch=3), lake.progress("job"))
+    batches = []
+
+    def note(messages, batch):
+        batches.append(tuples(messages, "message_id"))
+        return len(batches[-1])
+
+    assert consumer.run(consumer.topic.read_stream(), note) == 200
+    assert len(batches) == 3
+    assert [id_ for batch in batches for (id_,) in batch] == list(range(1, 201))
+
+
 def test_a_publication_that_loses_a_message_fails_and_shows_nothing(spark, lake, monkeypatch):
     numbered = OrderedGroups.numbered
     monkeypatch.setattr(OrderedGroups, "numbered", lambda *args: numbered(*args).limit(4))
