@@ -1,4 +1,5 @@
-SELECT dataset_id, count(*) AS record_count, min(rec_date) AS first_date, max(rec_date) AS last_date,
+SELECT dataset_id, count(*) AS record_count,
+    min(rec_date) AS first_date, max(rec_date) AS last_date,
     count(*) FILTER (NOT $in_data_window(rec_date)) AS outside_window,
     count(*) - count(moment) AS bad_times,
     count(moment) - count(DISTINCT moment) AS repeated_times,

@@ -28,6 +28,7 @@ from meterlake.session import shuffle_partitions
 from meterlake.sources.scratch import staged, staged_and_counted
 
 TILE_SIZE = 512
+_FIGURES = ("group_id", "group_size", "direct_links")
 _LINKS = pa.schema([("node", pa.int64()), ("other", pa.int64()), ("links", pa.int64())])
 
 
@@ -52,7 +53,11 @@ def overlap_groups(holdings: DataFrame, min_shared: int, tile_size: int = TILE_S
     tiles = _tiles(held, tile_size)
     meetings = _meetings(tiles, min_shared - 1) if count >= tile_size else _face_to_face(tiles)
     links = staged(_link_tiles(meetings, min_shared, tile_size))
+    return owners.join(_groups(nodes, links), "signature").select("owner", *_FIGURES)
 
+
+def _groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """The figures that hold for every owner behind each linked node, by its ``signature``."""
     components = connected_components(links.where(F.col("node") != F.col("other")))
     linked = (
         nodes.join(links.groupBy("node").agg(F.sum("links").alias("links")), "node")
@@ -64,9 +69,7 @@ def overlap_groups(holdings: DataFrame, min_shared: int, tile_size: int = TILE_S
     groups = linked.groupBy("component").agg(
         F.min("owner").alias("group_id"), F.sum("twins").alias("group_size")
     )
-    figures = ["group_id", "group_size", "direct_links"]
-    by_signature = lookup_join(linked, groups, "component").select("signature", *figures)
-    return owners.join(by_signature, "signature").select("owner", *figures)
+    return lookup_join(linked, groups, "component").select("signature", *_FIGURES)
 
 
 def _shared_holdings(holdings: DataFrame) -> DataFrame:

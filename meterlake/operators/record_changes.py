@@ -6,9 +6,6 @@ records that were stored before it can be patched or deleted.
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import add
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,37 +26,36 @@ def _given(column: str) -> Column:
     return F.col(f"has_{column}")
 
 
-def parse_changes(requests: DataFrame) -> DataFrame:
-    """Read the bodies of the log.
-
-    Each field gives a value and a flag ``has_<column>``, because an explicit null clears a measure
-    while an absent one leaves it alone. ``fault`` tells why a request is invalid.
-    """
-    body, op = F.col("parsed"), F.col("op")
-    kept = ["request_id", "op", "record_id", "dataset_id"]
-    opened = requests.where(op.isin("insert", "patch", "delete")).withColumns(
-        {"parsed": json_object(F.col("body"), _BODY_FIELDS), "keys": F.json_object_keys("body")}
-    )
+def _read_bodies(requests: DataFrame) -> DataFrame:
+    """Per field its value, whether the body ``has_`` it, and whether it then ``needs_`` a value."""
+    body = F.col("parsed")
     time = body["Time"].cast("string")
     is_time = (F.schema_of_variant(body["Time"]) == "STRING") & (F.length(time) <= MAX_TIME_LENGTH)
-    values = {
+    columns = {
+        "is_object": body.isNotNull(),
         "rec_date": flexible_date(body["Date"]),
         "rec_time": F.when(is_time, time),
         **{measure: number(body[RECORD_FIELDS[measure]]) for measure in RECORD_MEASURES},
     }
-    flags = {
-        f"has_{column}": F.array_contains("keys", field) for column, field in RECORD_FIELDS.items()
-    }
-    needs_value = {
-        f"needs_{column}": body[field].isNotNull() if column in RECORD_MEASURES else flags[
-            f"has_{column}"
-        ]
-        for column, field in RECORD_FIELDS.items()
-    }
-    typed = select_once(
-        opened, kept, {"is_object": body.isNotNull(), **values, **flags, **needs_value}
+    for column, field in RECORD_FIELDS.items():
+        is_given = F.array_contains("keys", field)
+        may_be_null = column in RECORD_MEASURES
+        columns[f"has_{column}"] = is_given
+        columns[f"needs_{column}"] = body[field].isNotNull() if may_be_null else is_given
+
+    opened = requests.withColumns(
+        {"parsed": json_object(F.col("body"), _BODY_FIELDS), "keys": F.json_object_keys("body")}
     )
+    return select_once(opened, ["request_id", "op", "record_id", "dataset_id"], columns)
+
+
+def parse_changes(requests: DataFrame) -> DataFrame:
+    """Read and check the bodies of the log.
 
+    Each field gives a value and a flag ``has_<column>``, because an explicit null clears a measure
+    while an absent one leaves it alone. ``fault`` tells why a request is invalid.
+    """
+    op = F.col("op")
     bad_field = F.coalesce(
         *[
             F.when(F.col(f"needs_{column}") & F.col(column).isNull(), f"bad {field}")
@@ -74,7 +70,11 @@ def parse_changes(requests: DataFrame) -> DataFrame:
     fault = F.when(~F.col("is_object"), "body is no JSON object").otherwise(
         F.coalesce(bad_field, F.when(op == "insert", lacking))
     )
-    return typed.select(*kept, *values, *flags, F.when(op != "delete", fault).alias("fault"))
+    return (
+        _read_bodies(requests.where(op.isin("insert", "patch", "delete")))
+        .withColumn("fault", F.when(op != "delete", fault))
+        .drop("is_object", *[f"needs_{column}" for column in RECORD_FIELDS])
+    )
 
 
 def judge_changes(requests: DataFrame, consumption: DataFrame) -> DataFrame:
@@ -94,13 +94,12 @@ def judge_changes(requests: DataFrame, consumption: DataFrame) -> DataFrame:
         .when(op == "patch", "updated")
         .otherwise("deleted")
     )
-    given = reduce(add, (_given(column).cast("int") for column in RECORD_FIELDS))
+    given = sum(_given(column).cast("int") for column in RECORD_FIELDS)
+    fields_set = F.when(F.col("status").isin("created", "updated"), given).otherwise(0)
     return (
         lookup_join(parse_changes(requests), targets, "record_id", "left")
         .withColumn("status", status)
-        .withColumn(
-            "fields_set", F.when(F.col("status").isin("created", "updated"), given).otherwise(0)
-        )
+        .withColumn("fields_set", fields_set)
         .drop("is_stored", "deleted_by")
     )
 
@@ -123,9 +122,8 @@ def apply_edits(records: DataFrame, edits: DataFrame) -> DataFrame:
         column: F.when(_given(column), F.col(f"new_{column}")).otherwise(F.col(column))
         for column in RECORD_FIELDS
     }
-    remaining = records.join(edits, "record_id", "left").where(
-        ~F.col("is_deleted").eqNullSafe(True)
-    )
+    is_deleted = F.col("is_deleted").eqNullSafe(True)
+    remaining = records.join(edits, "record_id", "left").where(~is_deleted)
     return remaining.withColumns(patched).select(*CONSUMPTION.columns)
 
 

@@ -11,7 +11,8 @@ WITH texts AS (
             THEN TRY_CAST($number_text(t[1]) AS BIGINT) END AS meter_id,
         TRY_CAST(regexp_extract(
             t[2],
-            '^(\d{4}-\d\d-\d\d[T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?)(Z|[+-]\d\d(:?\d\d)?)?$',
+            '^(\d{4}-\d\d-\d\d[T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?)'
+                || '(Z|[+-]\d\d(:?\d\d)?)?$',
             1
         ) AS TIMESTAMP) AS reading_ts,
         $number(t[3]) AS global_active_power,

@@ -84,15 +84,17 @@ def delete_meters(lake: Lake, requests: DataFrame) -> DataFrame:
         is_cleaned = False
         log.exception("the readings of deleted meters could not be removed")
     meters.overwrite(meters_before.join(named, "meter_id", "left_anti"))
+    return _deletion_report(named, meters_before, readings_before, is_cleaned)
 
+
+def _deletion_report(
+    named: DataFrame, meters: DataFrame, readings: DataFrame, is_cleaned: bool
+) -> DataFrame:
+    registered = meters.select("meter_id", F.lit(True).alias("was_registered"))
     facts = (
-        readings_before.groupBy("meter_id")
+        readings.groupBy("meter_id")
         .count()
-        .join(
-            meters_before.select("meter_id", F.lit(True).alias("was_registered")),
-            "meter_id",
-            "full",
-        )
+        .join(registered, "meter_id", "full")
         .join(named.withColumn("is_named", F.lit(True)), "meter_id", "full")
         .fillna({"count": 0, "was_registered": False, "is_named": False})
     )

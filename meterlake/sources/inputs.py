@@ -17,7 +17,7 @@ _MIN_TASK_BYTES = 64 << 10
 
 def input_path(data_dir: str, spec: TableSpec) -> str:
     """Where a data folder keeps a table."""
-    return f"{data_dir.rstrip('/')}/{spec.name}.parquet"
+    return f"{data_dir}/{spec.name}.parquet"
 
 
 def read_parquet(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
