@@ -8,7 +8,7 @@ from operator import and_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from meterlake.schemas import POWER, READING_MEASURES, SUB_METERS
+from meterlake.schemas import ENERGY_COLUMNS, POWER, READING_MEASURES, SUB_METERS
 
 # The tolerated supply voltage: 230 V plus or minus 10%.
 LOWEST_VOLTAGE = 207
@@ -68,11 +68,13 @@ def weighted_avg_power() -> Column:
     return F.try_divide(weighted, F.sum("samples")).alias("avg_power")
 
 
+def merged_power_figures() -> list[Column]:
+    """Aggregates over summaries: mean power, peak power and count of the readings behind them."""
+    peak, count = F.max("peak_power").alias("peak_power"), F.sum("samples").alias("samples")
+    return [weighted_avg_power(), peak, count]
+
+
 def merged_rollup_figures() -> list[Column]:
     """Aggregates over rollup rows: the figures of all the readings behind them."""
-    return [
-        weighted_avg_power(),
-        F.max("peak_power").alias("peak_power"),
-        *[F.sum(f"{category}_wh").alias(f"{category}_wh") for category in SUB_METERS],
-        F.sum("samples").alias("samples"),
-    ]
+    mean, peak, count = merged_power_figures()
+    return [mean, peak, *[F.sum(name).alias(name) for name in ENERGY_COLUMNS], count]

@@ -51,10 +51,15 @@ DAILY_LAYOUT_BYTES = Setting("spark.meterlake.dailyLayoutBytes", 1 << 30)
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start or fetch a session with the recommended settings. Results don't depend on them."""
-    builder = SparkSession.builder.appName("meterlake")
+    builder = SparkSession.builder.appName("meterlake").config(map=RECOMMENDED_CONF)
     if master:
-        builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_CONF, **(conf or {})}).getOrCreate()
+        builder = builder.master(master).config(map=LOCAL_CONF if is_local(master) else {})
+    return builder.config(map=dict(conf or {})).getOrCreate()
+
+
+def is_local(master: str) -> bool:
+    """Whether this master runs everything in one process."""
+    return master.partition("[")[0] == "local"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -28,6 +28,8 @@ from meterlake.session import DAILY_LAYOUT_BYTES
 from meterlake.sources.files import Location
 
 TABLES_FOLDER = "tables"
+# More layers of summaries make a write cheaper and a read dearer.
+MAX_LAYERS = 24
 _DAY = "day"
 
 
@@ -159,19 +161,21 @@ class Table:
 
         return self.rewrite(prefer_new, rows if around is None else around, batch)
 
-    def accumulate(self, rows: DataFrame, merge: list[Column], batch: Batch | None = None) -> int:
-        """Fold summaries with distinct keys into the stored ones, by the aggregates ``merge``."""
+    def accumulate(self, rows: DataFrame, batch: Batch | None = None) -> int:
+        """Upsert summaries with distinct keys, combining them with stored ones by ``spec.folds``.
 
-        def fold(stored: DataFrame) -> DataFrame:
-            return stored.unionByName(rows).groupBy(*self.spec.key).agg(*merge)
-
-        return self.rewrite(fold, rows, batch) if self.folders else self.append(rows, batch)
+        This costs only as much as ``rows``: they are stored as they are and combined on reading.
+        A day is rewritten only once several such layers have piled up on it.
+        """
+        written = self.append(rows, batch)
+        self.compact(MAX_LAYERS)
+        return written
 
-    def compact(self) -> int:
-        """Rewrite the days that appends have scattered over several folders, and no others."""
-        per_day = Counter(folder.day for folder in self.folders)
-        scattered = [one for one in self.folders if one.day is None or per_day[one.day] > 1]
-        return self._swap(scattered, self._scan(scattered), None) if scattered else 0
+    def compact(self, layers: int = 2) -> int:
+        """Rewrite the days that lie in at least ``layers`` folders, and no others."""
+        per_day, by_day = Counter(folder.day for folder in self.folders), self._is_by_day()
+        due = [one for one in self.folders if per_day[one.day] >= layers or by_day and not one.day]
+        return self._swap(due, self._scan(due), None) if due else 0
 
     def obsolete_folders(self) -> list[str]:
         """The table's own folders that this version doesn't use, for an operator to clear away.
@@ -205,6 +209,17 @@ class Table:
         return [folder for folder in self.folders if folder.day in days]
 
     def _scan(self, folders: list[Folder]) -> DataFrame:
+        """The rows in ``folders``, with summaries combined wherever a key may occur twice."""
+        per_day = Counter(folder.day for folder in folders)
+        single = [] if None in per_day else [one for one in folders if per_day[one.day] == 1]
+        layered = sorted(set(folders) - set(single))
+        if not self.spec.folds or len(layered) < 2:
+            return self._files(folders)
+        folds = [F.expr(fold).alias(name) for name, fold in self.spec.folds.items()]
+        combined = self._files(layered).groupBy(*self.spec.key).agg(*folds)
+        return self._files(single).unionByName(combined)
+
+    def _files(self, folders: list[Folder]) -> DataFrame:
         if not folders:
             nulls = [F.lit(None).cast(kind).alias(name) for name, kind in self.spec.types.items()]
             return self.spark.range(1).select(*nulls).limit(0)

@@ -1,6 +1,6 @@
 """Structured Streaming jobs on the topic of reading events.
 
-No event is ever dropped for being late, so there are no watermarks. State with a fixed size per
-meter or partition lives in Spark's state store. State that grows with time lives in the target
-table instead, where a batch touches only the days that its events fall on.
+No event is ever dropped for being late, so there are no watermarks. Small running totals live in
+Spark's state store. State that grows with meters and time, or that depends on the order of a hot
+meter's events, lives in the target table instead, where a batch writes only what it changes.
 """

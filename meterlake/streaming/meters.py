@@ -9,12 +9,13 @@ from meterlake.days import DATA_WINDOW
 from meterlake.functions.clock import slot_micros
 from meterlake.functions.readings import samples
 from meterlake.operators.ordered import OrderedGroups, max_before
-from meterlake.schemas import ANALYTICS_DAILY, METERS, POWER, TableSpec, doubles
+from meterlake.schemas import ANALYTICS_DAILY, METERS, POWER, TableSpec, doubles, folded
 from meterlake.sources.lake import Lake
 from meterlake.sources.table import Batch
 from meterlake.streaming.consumer import Consumer, trial_run
 
 SESSION_GAP_MINUTES = 90
+_LATEST = ("reading_ts", "message_id", POWER, "voltage")
 
 METER_STATE = TableSpec(
     "meter_state",
@@ -27,9 +28,14 @@ METER_STATE = TableSpec(
         "event_count": "bigint",
     },
     key=("meter_id",),
+    # Of two states of a meter, the one that has seen more events is the newer.
+    folds=folded("max_by({}, event_count)", "meter_name", *_LATEST, "event_count"),
 )
 POWER_RECORDS = TableSpec(
-    "power_records", {"meter_id": "bigint", "peak_power": "double"}, key=("meter_id",)
+    "power_records",
+    {"meter_id": "bigint", "peak_power": "double"},
+    key=("meter_id",),
+    folds=folded("max({})", "peak_power"),
 )
 PEAK_ALERTS = TableSpec(
     "peak_alerts",
@@ -63,7 +69,7 @@ def keep_meter_state(consumer: Consumer, lake: Lake) -> int:
     Events dated outside the data window are ignored, so that a wrong clock can't freeze a meter.
     A new name shows once the meter reports again.
     """
-    latest = F.max(F.struct("reading_ts", "message_id", POWER, "voltage")).alias("latest")
+    latest = F.max(F.struct(*_LATEST)).alias("latest")
     states = (
         consumer.events()
         .where(DATA_WINDOW.holds_time())
@@ -74,7 +80,7 @@ def keep_meter_state(consumer: Consumer, lake: Lake) -> int:
 
     def store(changed: DataFrame, batch: Batch) -> int:
         named = changed.join(lake.table(METERS).read(), "meter_id", "left")
-        return lake.table(METER_STATE).upsert(named, batch)
+        return lake.table(METER_STATE).accumulate(named, batch)
 
     return consumer.run(states, store, output_mode="update")
 
@@ -86,10 +92,9 @@ def raise_peak_alerts(consumer: Consumer, lake: Lake) -> int:
     record with its first event. Records are written after the alerts, so a repeated batch is
     never judged against itself.
     """
-    highest = [F.max("peak_power").alias("peak_power")]
     if not lake.table(POWER_RECORDS).version:
-        known_peaks = lake.table(ANALYTICS_DAILY).read().groupBy("meter_id").agg(*highest)
-        lake.table(POWER_RECORDS).overwrite(known_peaks)
+        days = lake.table(ANALYTICS_DAILY).read().groupBy("meter_id")
+        lake.table(POWER_RECORDS).overwrite(days.agg(F.max("peak_power").alias("peak_power")))
 
     def store(events: DataFrame, batch: Batch) -> int:
         records, power = lake.table(POWER_RECORDS), F.col(POWER)
@@ -104,7 +109,7 @@ def raise_peak_alerts(consumer: Consumer, lake: Lake) -> int:
         )
         raised = lake.table(PEAK_ALERTS).append(alerts, batch)
         peaks = events.groupBy("meter_id").agg(F.max(power).alias("peak_power"))
-        records.accumulate(peaks, highest, batch)
+        records.accumulate(peaks, batch)
         return raised
 
     return consumer.run(

@@ -9,23 +9,24 @@ from meterlake.days import DATA_WINDOW
 from meterlake.functions.clock import MICROS_PER_SECOND, to_micros
 from meterlake.operators.events import is_valid, message_key
 from meterlake.operators.ordered import OrderedGroups, max_before
-from meterlake.schemas import TableSpec, doubles
+from meterlake.schemas import TableSpec, doubles, folded
 from meterlake.sources.lake import Lake
 from meterlake.sources.table import Batch
 from meterlake.streaming.consumer import Consumer, trial_run
 
+_HEALTH_FIGURES = (
+    "message_count",
+    "valid_count",
+    "rejected_count",
+    "miskeyed_count",
+    "last_message_id",
+)
 TOPIC_HEALTH = TableSpec(
     "topic_health",
-    {
-        "topic_partition": "int",
-        "produced_day": "date",
-        "message_count": "bigint",
-        "valid_count": "bigint",
-        "rejected_count": "bigint",
-        "miskeyed_count": "bigint",
-        "last_message_id": "bigint",
-    },
+    {"topic_partition": "int", "produced_day": "date", **dict.fromkeys(_HEALTH_FIGURES, "bigint")},
     key=("topic_partition", "produced_day"),
+    # The stream delivers running totals, which only ever rise.
+    folds=folded("max({})", *_HEALTH_FIGURES),
 )
 METER_LATENESS = TableSpec(
     "meter_lateness",
@@ -37,6 +38,10 @@ METER_LATENESS = TableSpec(
         "latest_micros": "bigint",
     },
     key=("meter_id",),
+    folds={
+        **folded("sum({})", "event_count", "behind_count"),
+        **folded("max({})", "max_behind_seconds", "max_delay_seconds", "latest_micros"),
+    },
 )
 
 
@@ -59,7 +64,7 @@ def watch_topic_health(consumer: Consumer, lake: Lake) -> int:
     )
 
     def store(changed: DataFrame, batch: Batch) -> int:
-        return lake.table(TOPIC_HEALTH).upsert(changed, batch)
+        return lake.table(TOPIC_HEALTH).accumulate(changed, batch)
 
     return consumer.run(counts, store, output_mode="update")
 
@@ -77,11 +82,6 @@ def measure_lateness(consumer: Consumer, lake: Lake) -> int:
         .withColumn("at", to_micros("reading_ts"))
         .select("meter_id", "message_id", at, (to_micros("produced_at") - at).alias("delay"))
     )
-    merge = [
-        *[F.sum(name).alias(name) for name in ("event_count", "behind_count")],
-        *[F.max(name).alias(name) for name in ("max_behind_seconds", "max_delay_seconds")],
-        F.max("latest_micros").alias("latest_micros"),
-    ]
 
     def store(rows: DataFrame, batch: Batch) -> int:
         table = lake.table(METER_LATENESS)
@@ -99,7 +99,7 @@ def measure_lateness(consumer: Consumer, lake: Lake) -> int:
                 F.max(at).alias("latest_micros"),
             )
         )
-        return table.accumulate(figures, merge, batch)
+        return table.accumulate(figures, batch)
 
     return consumer.run(events, store)
 

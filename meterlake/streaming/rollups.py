@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.functions.clock import (
@@ -13,9 +13,17 @@ from meterlake.functions.clock import (
     slot_micros,
     slot_start,
 )
-from meterlake.functions.readings import merged_rollup_figures, samples, weighted_avg_power
+from meterlake.functions.readings import merged_power_figures, samples
 from meterlake.operators.rollup import roll_up
-from meterlake.schemas import ANALYTICS_DAILY, EVENT_TYPES, POWER, TableSpec, doubles
+from meterlake.schemas import (
+    ANALYTICS_DAILY,
+    EVENT_TYPES,
+    POWER,
+    POWER_FOLDS,
+    TableSpec,
+    doubles,
+    folded,
+)
 from meterlake.sources.lake import Lake
 from meterlake.sources.scratch import cached
 from meterlake.sources.table import Batch
@@ -38,6 +46,7 @@ ANALYTICS_HOURLY = TableSpec(
     key=("meter_id", "hour_start"),
     day="hour_start",
     sort=("meter_id", "hour_start"),
+    folds=POWER_FOLDS | folded("sum({})", "late_samples"),
 )
 LATE_EVENTS = TableSpec(
     "late_events",
@@ -54,7 +63,7 @@ FLEET_WINDOWS = TableSpec(
         **doubles("avg_power", "peak_power"),
     },
     key=("window_start",),
-    day="window_start",
+    folds=POWER_FOLDS | folded("sum({})", "meter_count"),
 )
 FLEET_WINDOW_METERS = TableSpec(
     "fleet_window_meters",
@@ -64,14 +73,6 @@ FLEET_WINDOW_METERS = TableSpec(
 )
 
 
-def _merged_power() -> list[Column]:
-    return [
-        F.sum("samples").alias("samples"),
-        weighted_avg_power(),
-        F.max("peak_power").alias("peak_power"),
-    ]
-
-
 def keep_daily_rollup(consumer: Consumer, lake: Lake) -> int:
     """Fold every batch into the meter-days of ``analytics_daily`` that it touches.
 
@@ -81,8 +82,7 @@ def keep_daily_rollup(consumer: Consumer, lake: Lake) -> int:
 
     def store(events: DataFrame, batch: Batch) -> int:
         figures = roll_up(events).withColumn("computed_at", moment(now()))
-        merge = [*merged_rollup_figures(), F.max("computed_at").alias("computed_at")]
-        return lake.table(ANALYTICS_DAILY).accumulate(figures, merge, batch)
+        return lake.table(ANALYTICS_DAILY).accumulate(figures, batch)
 
     return consumer.run(consumer.events().select(*EVENT_TYPES), store)
 
@@ -108,8 +108,7 @@ def close_hours(consumer: Consumer, lake: Lake) -> int:
             F.count_if("is_late").alias("late_samples"),
         )
         lake.table(LATE_EVENTS).append(rows.where("is_late"), batch)
-        merge = [*_merged_power(), F.sum("late_samples").alias("late_samples")]
-        return lake.table(ANALYTICS_HOURLY).accumulate(hours, merge, batch)
+        return lake.table(ANALYTICS_HOURLY).accumulate(hours, batch)
 
     return consumer.run(events, store)
 
@@ -124,7 +123,7 @@ def _meter_windows(events: DataFrame) -> DataFrame:
         for minutes in range(0, WINDOW_MINUTES, SLIDE_MINUTES)
     ]
     windows = slots.withColumn("start", F.explode(F.array(*starts)))
-    figures = windows.groupBy("start", "meter_id").agg(*_merged_power())
+    figures = windows.groupBy("start", "meter_id").agg(*merged_power_figures())
     return figures.withColumn("window_start", from_micros(F.col("start"))).drop("start")
 
 
@@ -142,10 +141,9 @@ def track_fleet_load(consumer: Consumer, lake: Lake) -> int:
         is_new = F.col("was_counted").isNull()
         with cached(figures.join(counted, list(FLEET_WINDOW_METERS.key), "left")) as marked:
             windows = marked.groupBy("window_start").agg(
-                *_merged_power(), F.count_if(is_new).alias("meter_count")
+                *merged_power_figures(), F.count_if(is_new).alias("meter_count")
             )
-            merge = [*_merged_power(), F.sum("meter_count").alias("meter_count")]
-            written = lake.table(FLEET_WINDOWS).accumulate(windows, merge, batch)
+            written = lake.table(FLEET_WINDOWS).accumulate(windows, batch)
             members.append(marked.where(is_new), batch)
         return written
 

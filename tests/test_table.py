@@ -65,6 +65,24 @@ def test_compaction_rewrites_only_scattered_days_and_removes_nothing(spark, lake
     assert all(Path(path).is_dir() for path in table.obsolete_folders())
 
 
+@pytest.mark.parametrize("layout_bytes", [0, 1 << 30])
+def test_summaries_add_up_before_and_after_their_layers_are_merged(
+    spark, lake, configure, monkeypatch, layout_bytes
+):
+    configure(DAILY_LAYOUT_BYTES.key, layout_bytes)
+    monkeypatch.setattr("meterlake.sources.table.MAX_LAYERS", 3)
+    table = lake.table(ANALYTICS_DAILY)
+    table.accumulate(days(spark, (1, FIRST, 1.0, 2), (1, SECOND, 7.0)))
+    compact_size = len(table.folders)
+    for power, samples, mean, layers in ((3.0, 2, 2.0, 2), (5.0, 4, 3.5, 1), (0.5, 8, 2.0, 2)):
+        assert table.accumulate(days(spark, (1, FIRST, power, samples))) == 1
+        assert stored(lake) == [(1, FIRST, mean), (1, SECOND, 7.0)]
+        assert len(table.folders) == compact_size + layers - 1
+
+    table.upsert(days(spark, (1, FIRST, 9.0)))
+    assert stored(lake) == [(1, FIRST, 9.0), (1, SECOND, 7.0)]
+
+
 def test_a_failed_write_changes_nothing(spark, lake):
     table = lake.table(ANALYTICS_DAILY)
     table.append(days(spark, (1, FIRST, 1.0)))
