@@ -247,9 +247,10 @@ class Table:
             rows.observe(written, *figures).write.parquet(target.path)
             return [Folder(name, size=target.size())] if written.get["rows"] else []
 
-        # Rebalancing gives a small day one file and spreads a large day over many tasks.
-        days = rows.withColumn(_DAY, self._day()).hint("rebalance", _DAY).observe(written, *figures)
-        in_order = days.sortWithinPartitions(_DAY, *self.spec.sort)
+        # Ranges spread a large day over many tasks, and let a read for one meter skip most files.
+        order = list(dict.fromkeys((_DAY, *self.spec.sort, *self.spec.key)))
+        ranges = rows.withColumn(_DAY, self._day()).repartitionByRange(*order)
+        in_order = ranges.observe(written, *figures).sortWithinPartitions(*order)
         in_order.write.partitionBy(_DAY).parquet(target.path)
         return [Folder(f"{name}/{part}", part.partition("=")[2]) for part in target.names()]
 

@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 
 from meterlake.days import DayRange
 from meterlake.errors import InvalidArgument, WriteConflict
-from meterlake.schemas import ANALYTICS_DAILY, METERS
+from meterlake.schemas import ANALYTICS_DAILY, METERS, READINGS
 from meterlake.session import DAILY_LAYOUT_BYTES
 from meterlake.sources.inputs import input_path, read_input
 from meterlake.sources.scratch import shared_folder, staged_and_counted
 from meterlake.sources.table import Batch
-from tests.building import NEW_YEAR, frame, rollup_day, tuples, write_table
+from tests.building import NEW_YEAR, frame, reading, rollup_day, tuples, write_table
 
 FIRST, SECOND, THIRD = (date(2007, 1, day) for day in (1, 2, 3))
 
@@ -83,6 +83,13 @@ def test_summaries_add_up_before_and_after_their_layers_are_merged(
     assert stored(lake) == [(1, FIRST, 9.0), (1, SECOND, 7.0)]
 
 
+def test_a_day_full_of_copies_is_written_by_many_tasks(spark, lake, as_if_large, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    table = lake.table(READINGS)
+    assert table.append(frame(spark, READINGS, [reading(1, NEW_YEAR)] * 400)) == 400
+    assert (len(table.folders), len(table.read().inputFiles())) == (1, 8)
+
+
 def test_a_failed_write_changes_nothing(spark, lake):
     table = lake.table(ANALYTICS_DAILY)
     table.append(days(spark, (1, FIRST, 1.0)))
