@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterlake.functions.once import with_value
 from meterlake.llm.text import number_array
 from meterlake.sources.scratch import staged_and_counted
 
@@ -39,8 +40,14 @@ class BloomFilter:
 
     def may_hold(self, key: Column) -> Column:
         """True for every key that was encoded, and seldom for another of the same type."""
+        return self._test(number_array(self.words, "bigint"), key)
+
+    def sieve(self, keys: Column) -> Column:
+        """Those of an array of keys that the filter may hold."""
         words = number_array(self.words, "bigint")
+        return with_value(words, lambda own: F.filter(keys, lambda key: self._test(own, key)))
 
+    def _test(self, words: Column, key: Column) -> Column:
         def is_set(salt: Column) -> Column:
             word, bit = self._place(key, salt)
             return F.getbit(F.get(words, word), bit) == 1

@@ -120,7 +120,7 @@ def _contained(docs: DataFrame, benchmark: DataFrame, rule: Containment) -> Data
         hashes = F.transform(own, _hash)
         return with_value(
             F.greatest(nothing, nothing, *depths),
-            lambda depth: F.filter(hashes, lambda one: (one <= depth) & in_index.may_hold(one)),
+            lambda depth: in_index.sieve(F.filter(hashes, lambda one: one <= depth)),
         )
 
     hashes = F.array_distinct(with_value(rule.shingles("text"), sketch))

@@ -36,9 +36,8 @@ class LikelihoodRatio:
 
     def score(self, text: Column | str) -> Column:
         """The mean log ratio of the text's n-grams, or 0 if it has none."""
-        table = number_array(self.log_ratios, "double")
 
-        def mean(tokens: Column) -> Column:
+        def mean(table: Column, tokens: Column) -> Column:
             def add(total: Column, at: Column) -> Column:
                 unigram, bigram = _buckets(tokens, at, len(self.log_ratios))
                 return total + F.get(table, unigram) + F.get(table, bigram)
@@ -46,7 +45,10 @@ class LikelihoodRatio:
             total = F.aggregate(indexes(F.size(tokens)), F.lit(0.0), add)
             return total / F.greatest(2 * F.size(tokens), F.lit(1))
 
-        return with_value(matches(text, _TOKEN), mean)
+        return with_value(
+            number_array(self.log_ratios, "double"),
+            lambda table: with_value(matches(text, _TOKEN), lambda tokens: mean(table, tokens)),
+        )
 
 
 def fit_likelihood_ratio(

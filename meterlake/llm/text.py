@@ -48,5 +48,8 @@ def joined(*words: Column) -> Column:
 
 
 def number_array(numbers: Iterable[float], kind: str) -> Column:
-    """A constant array of this element type. It reaches Spark in one call, however long it is."""
+    """A constant array of this element type. It reaches Spark in one call, however long it is.
+
+    Keep it out of loops over a text: on rows held in the plan itself, Spark builds it at each use.
+    """
     return F.split(F.lit(",".join(map(str, numbers))), ",").cast(f"array<{kind}>")
