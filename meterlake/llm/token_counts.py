@@ -33,6 +33,8 @@ TOKEN_TOTALS = TableSpec(
 )
 # How byte-level BPE vocabularies split a text before they merge its bytes.
 BYTE_BPE_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# The same split, but white space is taken in strides, so a huge run can't overflow the matcher.
+_SAFE_PATTERN = BYTE_BPE_PATTERN.replace(r"\s+(?!\S)", r"(?:\s{256})*\s+(?!\S)")
 
 
 def tokenizer_version(path: str) -> str:
@@ -123,7 +125,7 @@ def _count(path: str) -> Column:
 
     def count_byte_tokens(texts: pa.Array) -> pa.Array:
         encoding = tiktoken.Encoding(
-            "ranks", pat_str=BYTE_BPE_PATTERN, mergeable_ranks=ranks, special_tokens={}
+            "ranks", pat_str=_SAFE_PATTERN, mergeable_ranks=ranks, special_tokens={}
         )
         return pa.array([len(encoding.encode_ordinary(text)) for text in texts.to_pylist()], "i8")
 
