@@ -12,10 +12,11 @@ _SETTLED = 0.01
 
 
 class Feature(NamedTuple):
-    """The rows in which an input isn't zero, and its values there."""
+    """The rows in which an input isn't zero, its values there, and the least weight it may get."""
 
     rows: np.ndarray
     values: np.ndarray
+    floor: float = -np.inf
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
@@ -34,7 +35,7 @@ def fit_logistic(
     targets = np.where(used, targets, 0.0)
     bias = float(np.log((targets.sum() + 0.01) / (used.sum() - targets.sum() + 1)))
     weights, logits = np.zeros(len(features)), np.full(len(targets), bias)
-    features = [Feature(rows[used[rows]], values[used[rows]]) for rows, values in features]
+    features = [Feature(at[used[at]], values[used[at]], floor) for at, values, floor in features]
     everywhere = Feature(np.flatnonzero(used), np.ones(used.sum()))
 
     def slopes(feature: Feature) -> tuple[float, float]:
@@ -50,7 +51,7 @@ def fit_logistic(
             gradient, curvature = slopes(features[at])
             pull = curvature * weights[at] - gradient
             best = np.sign(pull) * max(abs(pull) - l1, 0) / (curvature + l2)
-            step = min(max(best - weights[at], -1.0), 1.0)
+            step = min(max(max(best, features[at].floor) - weights[at], -1.0), 1.0)
             weights[at] += step
             logits[features[at].rows] += step * features[at].values
         gradient, curvature = slopes(everywhere)

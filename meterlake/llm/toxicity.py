@@ -174,7 +174,8 @@ class _Sample:
         cues = self._cues(used & (targets == 1), used)
         postings = [self.rows[self.starts[cue] : self.starts[cue + 1]] for cue in cues]
         features = [Feature(np.arange(len(targets)), chances) for chances in earlier]
-        features += [Feature(rows, np.ones(len(rows))) for rows in postings]
+        # No term may count against a category, or padding a text with it would hide the rest.
+        features += [Feature(rows, np.ones(len(rows)), floor=0.0) for rows in postings]
         weights, bias = fit_logistic(features, targets, used, _L1, _L2)
 
         logits = np.full(len(targets), bias)
