@@ -18,15 +18,19 @@ MIN_STUCK_READINGS = 10
 MAX_GAP_MINUTES = 60
 
 
-def stuck_meter_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def stuck_runs(readings: DataFrame) -> DataFrame:
     """Long runs of exactly the same power and voltage. Redelivered readings don't lengthen one."""
-    readings = read_input(spark, data_dir, READINGS)
     series = OrderedGroups.of(readings, ["meter_id"], ["reading_ts"])
     tracks = {"values": Track(F.struct(POWER, "voltage"), F.col(POWER))}
     runs = find_runs(first_per_moment(readings), series, tracks, min_samples=MIN_STUCK_READINGS)
     return runs.select("meter_id", "run_start", "run_end", "samples", "state.*")
 
 
+def stuck_meter_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches in which a meter froze on one power and voltage."""
+    return stuck_runs(read_input(spark, data_dir, READINGS))
+
+
 def voltage_excursions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sags and swells: unbroken stretches below or above the tolerated voltage.
 

@@ -10,8 +10,9 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.analytics.usage import average_by_day, best_hour, hour_totals
@@ -29,11 +30,15 @@ from meterlake.schemas import (
     READINGS,
     SUB_METERS,
 )
+from meterlake.session import side_by_side
 from meterlake.sources.inputs import read_input
 from meterlake.sources.lake import Lake
 
 log = logging.getLogger(__name__)
 
+# The kinds of request that are answered from raw readings.
+_RAW_KINDS = ("averages", "peaks", "categories", "readings")
+
 
 @dataclass(frozen=True)
 class Responses:
@@ -130,62 +135,95 @@ def serve_pages(lake: Lake, requests: DataFrame, readings: DataFrame) -> Respons
     return _deliver(lake, "page_responses", responses, "row_no", ["row_no", *READING_COLUMNS])
 
 
-def answer_peaks(requests: DataFrame, readings: DataFrame) -> DataFrame:
-    """The peak hour for each checked request that finds readings."""
-    hour = F.struct("hour_of_day", "power", "samples", "first_ts")
+def answer_peaks_and_categories(requests: DataFrame, readings: DataFrame) -> DataFrame:
+    """One row per ``peaks`` or ``categories`` request, with its ``status`` and its answer.
+
+    Both kinds are answered from one summary of the readings per meter, day and hour.
+    """
+    checked = check_requests(requests, "peaks", "categories")
+    energies = [sum_millionths(column).alias(name) for name, column in SUB_METERS.items()]
+    hour = F.struct("hour_of_day", "power", "samples", "first_ts", *SUB_METERS)
     daily = (
-        narrowed(readings, requests, ["meter_id"])
+        narrowed(readings, checked, ["meter_id"])
         .groupBy("meter_id", reading_day(), hour_of_day())
-        .agg(*hour_totals())
+        .agg(*hour_totals(), *energies)
         .groupBy("meter_id", "reading_day")
         .agg(F.collect_list(hour).alias("hours"))
     )
+    sums = [F.sum(name).cast("decimal(30,0)").alias(name) for name in ("power", *SUB_METERS)]
     hours = (
-        join_days(requests, daily, "meter_id", "reading_day")
+        join_days(checked, daily, "meter_id", "reading_day")
         .select("request_id", F.inline("hours"))
         .groupBy("request_id", "hour_of_day")
-        .agg(
-            F.sum("power").cast("decimal(30,0)").alias("power"),
-            F.sum("samples").alias("samples"),
-            F.min("first_ts").alias("first_ts"),
-        )
+        .agg(*sums, F.sum("samples").alias("samples"), F.min("first_ts").alias("first_ts"))
     )
-    return best_hour(hours, ["request_id"])
+    totals = {name: four_decimals(F.sum(name)) for name in SUB_METERS}
+    responses = checked.join(best_hour(hours, ["request_id"], **totals), "request_id", "left")
+    answers = [
+        F.when(F.col("kind") == kind, F.col(name)).alias(name)
+        for kind, names in (("peaks", ("peak_hour", "avg_power")), ("categories", SUB_METERS))
+        for name in names
+    ]
+    return _with_status(responses, "peak_hour").select("request_id", "kind", "status", *answers)
 
 
-def answer_categories(requests: DataFrame, readings: DataFrame) -> DataFrame:
-    """The energy per category for each checked request that finds readings."""
-    daily = (
-        narrowed(readings, requests, ["meter_id"])
-        .groupBy("meter_id", reading_day())
-        .agg(*[sum_millionths(column).alias(name) for name, column in SUB_METERS.items()])
+def serve_all(lake: Lake, requests: DataFrame) -> DataFrame:
+    """Answer requests of every kind, keep the responses as reports, and return the status log.
+
+    Stored days that no valid request covers aren't read. The log tells per request how many stored
+    rows it matched, and how many rows its written answer has.
+    """
+    readings = lake.table(READINGS).read_requested(check_requests(requests, *_RAW_KINDS))
+    rollup = lake.table(ANALYTICS_DAILY).read_requested(check_requests(requests, "daily"))
+
+    def serve_single_rows() -> DataFrame:
+        responses = answer_peaks_and_categories(requests, readings)
+        return lake.save_report("peak_and_category_responses", responses).where("status = 'ok'")
+
+    answers = side_by_side(
+        lake.spark,
+        lambda: serve_daily_figures(lake, requests, rollup).answers,
+        lambda: serve_daily_averages(lake, requests, readings).answers,
+        lambda: serve_pages(lake, requests, readings).answers,
+        serve_single_rows,
     )
-    return (
-        join_days(requests, daily, "meter_id", "reading_day")
-        .groupBy("request_id")
-        .agg(*[four_decimals(F.sum(name)).alias(name) for name in SUB_METERS])
+    written = reduce(DataFrame.union, [rows.select("request_id") for rows in answers])
+    sizes = written.groupBy("request_id").agg(F.count("*").alias("answer_rows"))
+    log_rows = _count_matches(requests, readings, rollup).join(sizes, "request_id", "left")
+    return lake.save_report("request_log", log_rows.fillna(0, ["matched_rows", "answer_rows"]))
+
+
+def _count_matches(requests: DataFrame, readings: DataFrame, rollup: DataFrame) -> DataFrame:
+    """Each request's ``status`` and its ``matched_rows``, from counts per table, meter and day."""
+
+    def scope(table: Column) -> Column:
+        return F.concat_ws(" ", table, "meter_id").alias("scope")
+
+    raw, rolled_up = F.lit(READINGS.name), F.lit(ANALYTICS_DAILY.name)
+    counts = (
+        readings.groupBy("meter_id", reading_day())
+        .count()
+        .select(F.explode(F.array(scope(raw), raw)).alias("scope"), "reading_day", "count")
+        .groupBy("scope", "reading_day")
+        .agg(F.sum("count").alias("count"))
+        .union(rollup.select(scope(rolled_up), "reading_day", F.lit(1)))
     )
-
-
-def answer_peaks_and_categories(requests: DataFrame, readings: DataFrame) -> DataFrame:
-    """One row per ``peaks`` or ``categories`` request, with its ``status`` and its answer."""
-    peaks = answer_peaks(check_requests(requests, "peaks"), readings)
-    categories = answer_categories(check_requests(requests, "categories"), readings)
-    both = peaks.unionByName(categories, allowMissingColumns=True)
-    answers = both.withColumn("found", F.lit(True))
-    responses = check_requests(requests, "peaks", "categories").join(answers, "request_id", "left")
-    return _with_status(responses, "found").select(
-        "request_id", "kind", "status", "peak_hour", "avg_power", *SUB_METERS
+    table = F.when(F.col("kind") == "daily", rolled_up).otherwise(raw)
+    checked = check_requests(requests, "daily", *_RAW_KINDS).select("*", scope(table))
+    matches = (
+        join_days(checked, counts, "scope", "reading_day", "left")
+        .groupBy("request_id", "kind", "cause")
+        .agg(F.sum("count").alias("count"))
+        .withColumn("matched_rows", F.coalesce("count", F.when(F.col("kind") == "readings", 0)))
     )
+    judged = _with_status(matches, "matched_rows")
+    return judged.select("request_id", "kind", "status", "matched_rows")
 
 
-def serve_all(lake: Lake, requests: DataFrame) -> None:
-    """Answer requests of every kind from the lake's tables, and keep the responses as reports."""
-    readings = lake.table(READINGS).read()
-    serve_daily_figures(lake, requests, lake.table(ANALYTICS_DAILY).read())
-    serve_daily_averages(lake, requests, readings)
-    serve_pages(lake, requests, readings)
-    lake.save_report("peak_and_category_responses", answer_peaks_and_categories(requests, readings))
+def request_batch_serve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The status and answer size of each request, after serving a mixed batch in one run."""
+    lake = Lake.working_copy(spark, data_dir, READINGS, ANALYTICS_DAILY)
+    return serve_all(lake, read_input(spark, data_dir, ANALYSIS_REQUESTS))
 
 
 def rollup_serve(spark: SparkSession, data_dir: str) -> DataFrame:

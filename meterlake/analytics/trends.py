@@ -6,8 +6,6 @@ however many readings it sends.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -133,32 +131,32 @@ def load_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _smooth(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Holt's linear smoothing over rows that arrive by meter and day, with constant memory."""
-    meter = level = trend = None
-    for batch in batches:
-        steps = []
-        for meter_id, power in zip(batch["meter_id"].to_pylist(), batch["avg_power"].to_pylist()):
-            if meter_id != meter:
-                meter, expected, level, trend = meter_id, None, power, 0.0
-            else:
-                expected, previous = level + trend, level
-                level = expected + LEVEL_WEIGHT * (power - expected)
-                trend += TREND_WEIGHT * (level - previous - trend)
-            steps.append((expected, level, level + trend))
-        smoothed = batch.select(["meter_id", "reading_day"])
-        for name, values in zip(("expected_kw", "level_kw", "next_kw"), zip(*steps)):
-            smoothed = smoothed.append_column(name, pa.array(values, pa.float64()))
-        yield smoothed
+def _smooth(series: pa.Array) -> pa.Array:
+    """Holt's linear smoothing of each list of daily powers. A step takes one day of all meters."""
+    power, offsets = series.flatten().to_numpy(), series.offsets.to_numpy()
+    offsets = offsets - offsets[0]
+    starts, lengths = offsets[:-1], np.diff(offsets)
+    level, trend, expected = power.copy(), np.zeros_like(power), np.zeros_like(power)
+    for step in range(1, lengths.max(initial=0)):
+        at = starts[lengths > step] + step
+        expected[at] = level[at - 1] + trend[at - 1]
+        level[at] = expected[at] + LEVEL_WEIGHT * (power[at] - expected[at])
+        trend[at] = trend[at - 1] + TREND_WEIGHT * (level[at] - level[at - 1] - trend[at - 1])
+    is_first = np.isin(np.arange(len(power)), starts)
+    columns = [pa.array(expected, mask=is_first), pa.array(level), pa.array(level + trend)]
+    steps = pa.StructArray.from_arrays(columns, ["expected_kw", "level_kw", "next_kw"])
+    return pa.ListArray.from_arrays(offsets, steps)
 
 
 def smoothed_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each meter's smoothed level of daily power, with a forecast for its next recorded day."""
-    schema = "meter_id long, reading_day date, expected_kw double, level_kw double, next_kw double"
+    steps = "array<struct<expected_kw double, level_kw double, next_kw double>>"
+    history = F.sort_array(F.collect_list(F.struct("reading_day", "avg_power"))).alias("day")
     return (
         read_input(spark, data_dir, ANALYTICS_DAILY)
-        .select("meter_id", "reading_day", "avg_power")
-        .repartition("meter_id")
-        .sortWithinPartitions("meter_id", "reading_day")
-        .mapInArrow(_smooth, schema)
+        .groupBy("meter_id")
+        .agg(history)
+        .withColumn("step", F.arrow_udf(_smooth, steps)("day.avg_power"))
+        .select("meter_id", F.inline(F.arrays_zip("day", "step")))
+        .select("meter_id", "day.reading_day", "step.*")
     )

@@ -35,18 +35,20 @@ def hour_totals() -> list[Column]:
     return [sum_millionths(POWER).alias("power"), samples(), F.min("reading_ts").alias("first_ts")]
 
 
-def best_hour(hours: DataFrame, keys: Sequence[str]) -> DataFrame:
+def best_hour(hours: DataFrame, keys: Sequence[str], **others: Column) -> DataFrame:
     """Per key, the ``hour_of_day`` with the highest exact mean, given its ``hour_totals``.
 
-    A tie goes to the hour that holds the earliest reading.
+    A tie goes to the hour that holds the earliest reading. ``others`` are further aggregates.
     """
     rank = mean_rank(-F.col("power"), F.col("samples")).alias("rank")
     candidate = F.struct(rank, "first_ts", "hour_of_day", "power", "samples")
-    best = hours.groupBy(*keys).agg(F.min(candidate).alias("best"))
+    further = [column.alias(name) for name, column in others.items()]
+    best = hours.groupBy(*keys).agg(F.min(candidate).alias("best"), *further)
     return best.select(
         *keys,
         F.col("best.hour_of_day").alias("peak_hour"),
         four_decimals(F.col("best.power"), F.col("best.samples")).alias("avg_power"),
+        *others,
     )
 
 

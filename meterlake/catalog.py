@@ -22,9 +22,11 @@ from meterlake.plans import (
     consumption,
     datasets,
     end_to_end,
+    hourly_energy,
     publishing,
     readings,
     registry,
+    retention,
     rollup,
     topic_audit,
 )
@@ -38,6 +40,7 @@ _FUNCTIONS = (
     consumption.consumption_change_outcomes,
     publishing.replay_publish,
     publishing.replay_report,
+    publishing.replay_corrections,
     publishing.upload_publish,
     publishing.upload_report,
     publishing.readings_republish,
@@ -53,6 +56,8 @@ _FUNCTIONS = (
     readings.readings_purge_all,
     readings.readings_dedup,
     readings.readings_range_export,
+    retention.readings_retention,
+    hourly_energy.validated_hourly_energy,
     registry.meter_register,
     registry.meter_rename,
     registry.meter_registry_apply,
@@ -60,6 +65,7 @@ _FUNCTIONS = (
     registry.meter_delete_cascade,
     end_to_end.files_to_daily_rollup,
     ingest.stream_ingest,
+    ingest.ingest_with_meter_deletes,
     ingest.stream_dedup,
     rollups.stream_daily_rollup,
     rollups.stream_hourly_close,
@@ -78,6 +84,7 @@ _FUNCTIONS = (
     requests.request_daily_averages,
     requests.request_peaks_and_categories,
     requests.readings_page_requests,
+    requests.request_batch_serve,
     listings.reading_lookup,
     listings.consumption_lookup,
     listings.meter_lookup,

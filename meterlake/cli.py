@@ -10,8 +10,10 @@ import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
+from datetime import date
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,14 +21,17 @@ from meterlake import schemas
 from meterlake.analytics.requests import serve_all
 from meterlake.catalog import QUERIES
 from meterlake.days import DayRange
-from meterlake.errors import InvalidArgument, MeterlakeError, NothingFound
+from meterlake.errors import CleanupFailed, InvalidArgument, MeterlakeError, NothingFound
 from meterlake.plans import (
     consumption,
     datasets,
     end_to_end,
+    erasure,
+    hourly_energy,
     publishing,
     readings,
     registry,
+    retention,
     rollup,
 )
 from meterlake.session import build_session
@@ -58,7 +63,11 @@ TABLES = {
         *schemas.STORED_TABLES,
         schemas.MESSAGE_REJECTS,
         rollup.QUARTER_HOURS,
+        retention.READINGS_ARCHIVE,
+        hourly_energy.HOURLY_ENERGY,
+        erasure.ERASURES,
         ingest.DISTINCT_READINGS,
+        rollups.LIVE_DAILY,
         rollups.ANALYTICS_HOURLY,
         rollups.LATE_EVENTS,
         rollups.FLEET_WINDOWS,
@@ -77,6 +86,8 @@ ARGUMENTS = {
     "data_dir": {"help": "folder with one <table>.parquet per table"},
     "files": {"help": "CSV file, or folder of CSV files"},
     "requests": {"help": "Parquet table of requests"},
+    "replays": {"help": "Parquet table of the replay requests that were published"},
+    "cutoff": {"type": date.fromisoformat, "help": "first day that stays in the live table"},
     "uploads": {"help": "Parquet table of uploaded bodies"},
     "legacy": {"help": "Parquet table of consumption records with text dates"},
     "target": {"help": "new folder to write to"},
@@ -88,6 +99,11 @@ ARGUMENTS = {
     "--topic": {"help": "folder or kafka://servers/name (default: the lake's own topic)"},
     "--progress": {"help": "folder for the stream's progress (default: inside the lake)"},
     "--every": {"help": "keep running, with a batch at this interval, such as '1 minute'"},
+    "--batch-bytes": {"type": int, "help": "most bytes of a folder topic in one batch"},
+    "--batch-messages": {"type": int, "help": "most messages of a Kafka topic in one batch"},
+    "--kafka-option": {"action": "append", "metavar": "KEY=VALUE", "help": "for the connector"},
+    "--accept-stragglers": {"action": "store_true", "help": "go on if messages come out of order"},
+    "--in-place": {"action": "store_true", "help": "use the files as they are, not sorted by day"},
     "--batch": {"type": int, "help": "rising number of this log; a repeated one changes nothing"},
     "--start": {"help": "first day"},
     "--end": {"help": "last day, included"},
@@ -98,6 +114,8 @@ ARGUMENTS = {
     "--format": {"choices": ("parquet", "csv", "json"), "default": "parquet"},
 }
 DAYS = ("--start", "--end")
+TOPIC = ("--topic", "--kafka-option")
+PACE = ("--every", "--batch-bytes", "--batch-messages")
 COMMANDS: dict[str, tuple[Callable[[Namespace], object], Sequence[str]]] = {}
 
 
@@ -115,12 +133,19 @@ def _lake(args: Namespace) -> Lake:
     return Lake(build_session(), args.lake)
 
 
-def _topic(args: Namespace) -> Topic:
-    if not args.topic:
-        return _lake(args).topic()
-    if args.topic.startswith("kafka://"):
-        return KafkaTopic(build_session(), *args.topic.removeprefix("kafka://").split("/", 1))
-    return FolderTopic(build_session(), args.topic)
+def _topic(
+    args: Namespace, batch_bytes: int | None = None, batch_messages: int | None = None
+) -> Topic:
+    if args.topic and args.topic.startswith("kafka://"):
+        if batch_bytes:
+            raise InvalidArgument("the batches of a Kafka topic are bounded by --batch-messages")
+        address = args.topic.removeprefix("kafka://").split("/", 1)
+        options = dict(option.partition("=")[::2] for option in args.kafka_option or ())
+        return KafkaTopic(build_session(), *address, batch_messages=batch_messages, options=options)
+    if batch_messages:
+        raise InvalidArgument("the batches of a folder topic are bounded by --batch-bytes")
+    folder = FolderTopic(build_session(), args.topic) if args.topic else _lake(args).topic()
+    return replace(folder, batch_bytes=batch_bytes)
 
 
 def _read(path: str, spec: schemas.TableSpec) -> DataFrame:
@@ -159,14 +184,16 @@ def query(args: Namespace) -> None:
         result.show(truncate=False)
 
 
-@command("lake", "data_dir")
+@command("lake", "data_dir", "--in-place")
 def adopt(args: Namespace) -> list[str]:
-    """Start a lake from the tables of a data folder, without copying them."""
+    """Start a lake from the tables of a data folder, which stays unchanged."""
     lake, adopted = _lake(args), []
     for spec in schemas.STORED_TABLES:
         path = input_path(args.data_dir, spec)
         if Location(lake.spark, path).exists():
             lake.table(spec).adopt(path)
+            if not args.in_place:
+                lake.table(spec).compact()
             adopted.append(spec.name)
     return adopted
 
@@ -198,21 +225,28 @@ def downgrade_dates(args: Namespace) -> None:
     consumption.downgrade_dates(records).write.parquet(args.target)
 
 
-@command("lake", "requests", "--topic")
+@command("lake", "requests", *TOPIC)
 def replay(args: Namespace) -> int:
     """Publish stretches of the loaded datasets as meter readings."""
     requests = _read(args.requests, schemas.REPLAY_REQUESTS)
     return publishing.publish_replays(_lake(args), _topic(args), requests).events
 
 
-@command("lake", "uploads", "--topic")
+@command("lake", "replays", "requests")
+def list_corrections(args: Namespace) -> None:
+    """Report the replayed events that a log of record changes is about to alter."""
+    changes = _read(args.requests, schemas.CONSUMPTION_REQUESTS)
+    publishing.list_corrections(_lake(args), _read(args.replays, schemas.REPLAY_REQUESTS), changes)
+
+
+@command("lake", "uploads", *TOPIC)
 def upload(args: Namespace) -> int:
     """Publish the readings of the valid uploads."""
     uploads = _read(args.uploads, schemas.READING_UPLOADS)
     return publishing.publish_uploads(_lake(args), _topic(args), uploads).events
 
 
-@command("lake", "--topic", *DAYS)
+@command("lake", *TOPIC, *DAYS)
 def republish(args: Namespace) -> int:
     """Publish stored readings to another topic, to feed a new consumer."""
     if not args.topic:
@@ -221,11 +255,12 @@ def republish(args: Namespace) -> int:
     return publishing.republish(_topic(args), stored)
 
 
-@command("stream", "lake", "--topic", "--progress", "--every")
+@command("stream", "lake", *TOPIC, "--progress", *PACE, "--accept-stragglers")
 def consume(args: Namespace) -> int:
     """Run one of the streaming jobs on the topic."""
-    lake = _lake(args)
-    consumer = Consumer(_topic(args), args.progress or lake.progress(args.stream), args.every)
+    lake, topic = _lake(args), _topic(args, args.batch_bytes, args.batch_messages)
+    progress = args.progress or lake.progress(args.stream)
+    consumer = Consumer(topic, progress, args.every, args.accept_stragglers)
     return STREAMS[args.stream](consumer, lake)
 
 
@@ -249,7 +284,13 @@ def resample(args: Namespace) -> int:
     return rollup.resample_quarter_hours(lake, stored)
 
 
-@command("lake", "files", "requests", "--topic")
+@command("lake")
+def build_hourly_energy(args: Namespace) -> int:
+    """Recompute the gapless hourly energy table."""
+    return hourly_energy.build_hourly_energy(_lake(args))
+
+
+@command("lake", "files", "requests", *TOPIC)
 def run_all(args: Namespace) -> end_to_end.StageCounts:
     """Load, replay, ingest and roll up in one go."""
     requests = _read(args.requests, schemas.REPLAY_REQUESTS)
@@ -258,7 +299,7 @@ def run_all(args: Namespace) -> end_to_end.StageCounts:
 
 @command("lake", "requests")
 def serve(args: Namespace) -> None:
-    """Answer a table of analysis requests, with one report per kind of request."""
+    """Answer a table of analysis requests, with one report per kind and a status log."""
     serve_all(_lake(args), _read(args.requests, schemas.ANALYSIS_REQUESTS))
 
 
@@ -290,7 +331,21 @@ def change_meters(args: Namespace) -> None:
 def delete_meters(args: Namespace) -> None:
     """Delete meters together with their readings."""
     lake, requests = _lake(args), _read(args.requests, schemas.METER_REQUESTS)
-    lake.save_report("meter_deletions", registry.delete_meters(lake, requests))
+    report = lake.save_report("meter_deletions", registry.delete_meters(lake, requests))
+    if left := report.where("status != 'kept'").agg(F.sum("readings_left")).first()[0]:
+        raise CleanupFailed(f"{left} readings of the deleted meters are left")
+
+
+@command("lake", "requests")
+def erase_meters(args: Namespace) -> None:
+    """Delete meters with all they sent up to the request, even what is still on the topic."""
+    erasure.erase_meters(_lake(args), _read(args.requests, schemas.METER_REQUESTS))
+
+
+@command("lake", "cutoff")
+def archive(args: Namespace) -> retention.RetentionReport:
+    """Move the readings before a day to the archive, and keep their daily figures."""
+    return retention.archive_readings(_lake(args), args.cutoff)
 
 
 @command("lake", "requests")
@@ -349,7 +404,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     function, _ = COMMANDS[args.command]
     try:
         outcome = function(args)
-    except (MeterlakeError, AnalysisException) as error:
+    except (MeterlakeError, AnalysisException, StreamingQueryException) as error:
         log.error("%s", error)
         return 1
     if outcome is not None:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date, datetime, time
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.errors import InvalidArgument
@@ -69,10 +69,28 @@ class DayRange:
         is_date = spec.types[spec.day] == "date"
         return self.holds_day(spec.day) if is_date else self.holds_time(spec.day)
 
+    def __contains__(self, iso_day: str) -> bool:
+        return self.first.isoformat() <= iso_day <= self.last.isoformat()
+
     def __str__(self) -> str:
         return f"{self.first} to {self.last}"
 
 
+def merged_ranges(requests: DataFrame) -> list[DayRange]:
+    """The days from any request's ``first_day`` to its ``last_day``, as ranges in order.
+
+    One row per first day is collected, so the calendar bounds it for any number of requests.
+    """
+    spans = requests.where("first_day <= last_day").groupBy("first_day").agg(F.max("last_day"))
+    merged: list[DayRange] = []
+    for first, last in sorted(spans.collect()):
+        if merged and (first - merged[-1].last).days <= 1:
+            merged[-1] = DayRange(merged[-1].first, max(merged[-1].last, last))
+        else:
+            merged.append(DayRange(first, last))
+    return merged
+
+
 ALL_DAYS = DayRange()
 # The period that the household datasets cover. A date outside it points to a wrong clock.
 DATA_WINDOW = DayRange(date(2007, 1, 1), date(2007, 6, 30))

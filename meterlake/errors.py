@@ -1,5 +1,11 @@
 """The failures that a caller or a scheduler is expected to act on."""
 
+from collections.abc import Callable
+from contextlib import suppress
+from typing import TypeVar
+
+_Result = TypeVar("_Result")
+
 
 class MeterlakeError(Exception):
     """Base class of every error raised on purpose by this package."""
@@ -21,5 +27,21 @@ class DeliveryFailed(MeterlakeError):
     """A topic did not receive every message that was sent to it."""
 
 
+class OutOfOrder(MeterlakeError):
+    """A topic delivered a message after later ones of its partition."""
+
+
+class CleanupFailed(MeterlakeError):
+    """Meters were deleted, but some of their readings are left. A rerun removes them."""
+
+
 class WriteConflict(MeterlakeError):
     """Another writer changed the target first. Nothing was changed, so the job can be rerun."""
+
+
+def retry_on_conflict(change: Callable[[], _Result], attempts: int = 5) -> _Result:
+    """Run ``change``, which opens its tables anew, again if another writer gets in its way."""
+    for _ in range(attempts - 1):
+        with suppress(WriteConflict):
+            return change()
+    return change()

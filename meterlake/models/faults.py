@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterlake.analytics.episodes import stuck_runs
 from meterlake.days import DATA_WINDOW
 from meterlake.functions.readings import (
     HIGHEST_VOLTAGE,
@@ -32,7 +33,7 @@ TRAITS = {
     "sub_meters_exceed": 0.005,
     "voltage_out_of_band": 0.005,
     "wrong_clock": 0.002,
-    "frozen": 0.02,
+    "frozen": 0.002,
     "silent_days": 0.05,
     "uneven_rhythm": 0.05,
     "spikes": 0.1,
@@ -42,8 +43,6 @@ TRAITS = {
 }
 # The score of a registered meter that has never sent a reading.
 SILENT_SCORE = 5.0
-# A day with at least this many readings that are all the same is frozen.
-_MIN_FROZEN_READINGS = 10
 # The distance from the 10% to the 90% quantile of a normal distribution, in standard deviations.
 _DECILE_RANGE = 2.563
 _POWER_FLOOR_KW = 0.05
@@ -66,7 +65,6 @@ def meter_traits(readings: DataFrame, rollup: DataFrame) -> DataFrame:
     days = readings.groupBy("meter_id", reading_day()).agg(
         samples(),
         *[F.count_if(flaw).alias(name) for name, flaw in flaws.items()],
-        ((F.min(power) == F.max(power)) & (F.min(voltage) == F.max(voltage))).alias("is_flat"),
         F.avg(power).alias("avg_power"),
         F.max(power).alias("peak_power"),
         F.avg(voltage).alias("avg_voltage"),
@@ -74,11 +72,9 @@ def meter_traits(readings: DataFrame, rollup: DataFrame) -> DataFrame:
 
     is_dated_right = F.col("wrong_clock") == 0
     day, day_count = F.when(is_dated_right, F.col("reading_day")), F.when(is_dated_right, count)
-    frozen = F.when(F.col("is_flat") & (count >= _MIN_FROZEN_READINGS), count).otherwise(0)
     traits = days.groupBy("meter_id").agg(
         F.sum(count).alias("samples"),
         *[(F.sum(name) / F.sum(count)).alias(name) for name in flaws],
-        (F.sum(frozen) / F.sum(count)).alias("frozen"),
         (1 - F.count(day) / (F.date_diff(F.max(day), F.min(day)) + 1)).alias("silent_days"),
         (F.stddev_pop(day_count) / F.avg(day_count)).alias("uneven_rhythm"),
         (_log_kw(F.max("peak_power")) - _log_kw(weighted_avg_power())).alias("spikes"),
@@ -86,9 +82,15 @@ def meter_traits(readings: DataFrame, rollup: DataFrame) -> DataFrame:
         F.avg("avg_voltage").alias("voltage_level"),
     )
     history = rollup.groupBy("meter_id").agg(_log_kw(weighted_avg_power()).alias("past_level"))
-    compared = traits.join(history, "meter_id", "left")
-    change = F.col("power_level") - F.col("past_level")
-    return compared.withColumn("change_from_history", change).drop("past_level")
+    # A run of zeros is missing data, which is a trait of its own.
+    runs = stuck_runs(readings).where((power != 0) | voltage.isNotNull())
+    stuck = runs.groupBy("meter_id").agg(F.sum(count).alias("stuck"))
+    compared = {
+        "change_from_history": F.col("power_level") - F.col("past_level"),
+        "frozen": F.coalesce("stuck", F.lit(0)) / count,
+    }
+    joined = traits.join(history, "meter_id", "left").join(stuck, "meter_id", "left")
+    return joined.withColumns(compared).drop("past_level", "stuck")
 
 
 def learn_normal(lake: Lake, traits: DataFrame) -> dict[str, tuple[float, float]]:

@@ -24,7 +24,8 @@ EVENT_KEYS = {
     "reading_ts": "timestamp",
     **{measure: measure for measure in READING_MEASURES},
 }
-_TEXT_FIELDS = ddl(dict.fromkeys(EVENT_KEYS.values(), "string"))
+# A number that is read as a string passes through a double. As a variant it keeps all its digits.
+_TEXT_FIELDS = ddl({**dict.fromkeys(EVENT_KEYS.values(), "string"), "meter_id": "variant"})
 _READERS = {
     "meter_id": whole_number,
     "reading_ts": iso_timestamp,
@@ -62,18 +63,27 @@ def _first_null(values: Iterable[Column]) -> Column:
     return F.coalesce(*[F.when(v.isNull(), key) for key, v in zip(EVENT_KEYS.values(), values)])
 
 
-def _checked(texts: Column) -> Column:
+def _id_text(value: Column) -> Column:
+    """A variant as text. A number with an exponent is a double, and is refused unless exact."""
+    is_double = F.schema_of_variant(value) == "DOUBLE"
+    is_inexact = is_double & (F.abs(value.try_cast("double")) >= 2**53)
+    return F.when(is_inexact, "inexact").otherwise(value.cast("string"))
+
+
+def _checked(parsed: Column) -> Column:
     """A parsed object as a ``reading``, with a ``reason`` and ``bad_field`` if it is invalid."""
+    texts = {key: parsed[key] for key in EVENT_KEYS.values()}
+    texts["meter_id"] = _id_text(texts["meter_id"])
     missing = _first_null(texts[key] for key in EVENT_KEYS.values())
 
     def judged(typed: Column) -> Column:
         unreadable = _first_null(typed[name] for name in EVENT_KEYS)
         reason = (
-            F.when(texts.isNull(), "not_object")
+            F.when(parsed.isNull(), "not_object")
             .when(missing.isNotNull(), "missing_field")
             .when(unreadable.isNotNull(), "bad_value")
         )
-        bad_field = F.when(texts.isNotNull(), F.coalesce(missing, unreadable))
+        bad_field = F.when(parsed.isNotNull(), F.coalesce(missing, unreadable))
         return _struct({"reading": typed, "reason": reason, "bad_field": bad_field})
 
     typed = {name: read(texts[EVENT_KEYS[name]]) for name, read in _READERS.items()}

@@ -9,23 +9,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.session import shuffle_partitions
-from meterlake.sources.scratch import staged
+from meterlake.sources.scratch import staged_and_counted
 
 # A key with more requests than this is salted, as each request may match many rows.
 REQUESTS_PER_SALT = 256
-MAX_BROADCAST_KEYS = 500_000
+# No more than this many whole numbers are broadcast to filter a scan.
+KEY_BUCKETS = 1 << 23
 
 
 def narrowed(rows: DataFrame, wanted: DataFrame, on: list[str]) -> DataFrame:
     """At least those of ``rows`` whose key occurs in ``wanted``, without shuffling ``rows``.
 
-    Few keys are broadcast and filter the scan. With more, all rows are returned, because the
-    shuffle would cost more than it saves. So use it only before a step that does the real match.
+    This is a semi-join on hash buckets of the key, so the broadcast is bounded for any number of
+    keys. A row may pass by sharing a bucket, so use it only before a step that does the real match.
+    The key columns must have the same types on both sides.
     """
-    keys = wanted.select(*on).distinct()
-    if keys.count() > MAX_BROADCAST_KEYS:
-        return rows
-    return rows.join(F.broadcast(keys), on, "left_semi")
+    bucket = F.pmod(F.hash(*on), F.lit(KEY_BUCKETS))
+    buckets = wanted.select(bucket.alias("_bucket")).distinct()
+    return rows.join(F.broadcast(buckets), bucket == F.col("_bucket"), "left_semi")
 
 
 def lookup_join(
@@ -48,15 +49,14 @@ def salted_join(
     right_limit: int | None = None,
     condition: Column | None = None,
     how: str = "inner",
-    tasks: int | None = None,
 ) -> DataFrame:
     """Join many rows to many, when a key may have too many on either side for one task.
 
     Adaptive execution judges a task by its input, and misses one that multiplies little input into
     a huge output. So the rows of a key that exceeds its side's limit are dealt out over as many
     salts as it takes, and their partners are repeated for each salt. A left join needs a right
-    side that has few rows per key anyway, and no ``right_limit``. ``tasks`` spreads the join over
-    that many tasks even if no key is hot.
+    side that has few rows per key anyway, and no ``right_limit``. Without a hot key, this is a
+    plain join, and Spark chooses how to run it.
     """
     if right_limit and how != "inner":
         raise ValueError("only an inner join can repeat its left side")
@@ -70,8 +70,8 @@ def salted_join(
     if hot_right is not None:
         salts.append("_right_salt")
         right, left = _salt(right, left, hot_right, on, salts[-1])
-    if salts or tasks:
-        tasks = shuffle_partitions(left.sparkSession) if salts else tasks
+    if salts:
+        tasks = shuffle_partitions(left.sparkSession)
         left, right = (side.repartition(tasks, *on, *salts).hint("merge") for side in (left, right))
 
     renamed = {key: f"_other_{key}" for key in (*on, *salts)}
@@ -84,8 +84,8 @@ def salted_join(
 def _hot_keys(rows: DataFrame, on: list[str], limit: int) -> DataFrame | None:
     """The keys with more than ``limit`` rows and how many salts each needs, if there are any."""
     salts = F.ceil(F.count("*") / limit).alias("_salts")
-    hot = rows.groupBy(*on).agg(salts).where(F.col("_salts") > 1)
-    return None if hot.isEmpty() else staged(hot)
+    hot, count = staged_and_counted(rows.groupBy(*on).agg(salts).where(F.col("_salts") > 1))
+    return hot if count else None
 
 
 def _salt(

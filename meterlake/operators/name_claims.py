@@ -7,7 +7,8 @@ a chain of earlier verdicts.
 Instead of walking the log in order, each pass decides in parallel all the claims whose outcome is
 the same however the undecided ones before them turn out. The earliest undecided claim is always
 among them, and so are all the losers of a contest for one name. Names without undecided claims
-leave the work set. Once that is small, one task walks through what is left of the chains.
+leave the work set. What remains are true chains. They fall into groups that share neither an owner
+nor a name, and the groups are walked through in parallel.
 """
 
 from __future__ import annotations
@@ -19,18 +20,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterlake.operators.components import connected_components
 from meterlake.operators.joins import lookup_join
 from meterlake.operators.ordered import OrderedGroups, max_before, min_after
+from meterlake.session import shuffle_partitions
 from meterlake.sources.scratch import staged, staged_and_counted
 
 BEGINNING = -(1 << 63)
 NEVER = (1 << 63) - 1
 CLAIM_COLUMNS = ("at", "owner", "name", "granted", "until")
-# The most claims that one task is given to walk through.
-WALK_LIMIT = 500_000
+# The first pass gives a much-wanted name to its winner, and the second turns all the others away.
+_PASSES = 2
 
 
-def refused_claims(claims: DataFrame, walk_limit: int = WALK_LIMIT) -> DataFrame:
+def refused_claims(claims: DataFrame) -> DataFrame:
     """The times ``at`` of the claims that find their name taken.
 
     A claim is an ``owner`` asking for a ``name`` at the unique time ``at``; ``until`` is when that
@@ -44,18 +47,30 @@ def refused_claims(claims: DataFrame, walk_limit: int = WALK_LIMIT) -> DataFrame
 
     refusals = []
     contested = _contested(claims, by_owner)
-    while True:
+    for _ in range(_PASSES):
         judged = staged(_judge(contested, by_name))
         refusals.append(judged.where(is_refused).select("at"))
         contested, count = staged_and_counted(_contested(judged.where(~is_refused), by_owner))
-        if count <= walk_limit:
+        if not count:
             break
-    if count:
-        in_order = contested.coalesce(1).sortWithinPartitions("at").select(*CLAIM_COLUMNS)
-        refusals.append(staged(in_order.mapInArrow(_walk, "at bigint")))
+    else:
+        refusals.append(staged(independent_groups(contested).mapInArrow(_walk, "at bigint")))
     return reduce(DataFrame.union, refusals)
 
 
+def independent_groups(claims: DataFrame) -> DataFrame:
+    """The claims with their ``component``, each of which lies in one task and in time order."""
+    node, other = (F.xxhash64(F.lit(end), end) for end in ("owner", "name"))
+    edges = claims.withColumns({"node": node, "other": other})
+    components = connected_components(edges.select("node", "other"))
+    return (
+        lookup_join(edges, components, "node")
+        .repartition(shuffle_partitions(claims.sparkSession), "component")
+        .sortWithinPartitions("component", "at")
+        .select("component", *CLAIM_COLUMNS)
+    )
+
+
 def _contested(claims: DataFrame, by_owner: OrderedGroups) -> DataFrame:
     """The claims that still matter, with bounds on how long each would hold its name.
 
@@ -95,11 +110,13 @@ def _judge(contested: DataFrame, by_name: OrderedGroups) -> DataFrame:
 
 
 def _walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Decide claims that arrive in time order, and yield the times of the refused ones."""
-    last_taker, name_of = {}, {}
+    """Yield the times of the refused claims. Within a group, each verdict needs the one before."""
+    current, last_taker, name_of = None, {}, {}
     for batch in batches:
         refused = []
-        for at, owner, name, granted, until in zip(*batch.to_pydict().values()):
+        for component, at, owner, name, granted, until in zip(*batch.to_pydict().values()):
+            if component != current:
+                current, last_taker, name_of = component, {}, {}
             taker, taken_until = last_taker.get(name, (owner, at))
             if granted or taker == owner or taken_until <= at or name_of[taker] != name:
                 last_taker[name], name_of[owner] = (owner, until), name

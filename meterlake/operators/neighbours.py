@@ -17,8 +17,8 @@ from meterlake.operators.ordered import with_position
 from meterlake.session import shuffle_partitions
 from meterlake.sources.scratch import staged, staged_and_counted
 
-LEAF_SIZE = 1_024
-TREES = 8
+LEAF_SIZE = 192
+TREES = 16
 _CODE_BITS = 62
 
 
@@ -30,12 +30,7 @@ def nearest_neighbours(
     With fewer than ``k`` other points, all of them are returned. ``leaf_size`` must exceed ``k``.
     """
     points, count = staged_and_counted(points.select("id", "vector"))
-    leaves = count // leaf_size
-    if leaves > 1:
-        placed = _plant_forest(points, count, leaves, trees)
-    else:
-        placed = points.withColumns({"tree": F.lit(0), "leaf": F.lit(0)})
-
+    placed = _plant_forest(points, count, max(1, count // leaf_size), trees)
     found = placed.groupBy("tree", "leaf").applyInArrow(
         lambda leaf: _search_leaf(leaf, k), "id long, neighbour long, distance double"
     )
@@ -52,7 +47,7 @@ def _plant_forest(points: DataFrame, count: int, leaves: int, trees: int) -> Dat
     """One row per point and ``tree``, with the ``leaf`` that the point falls into."""
     # Each hyperplane lies halfway between two sampled points, so it follows the data.
     sample = points.orderBy(F.xxhash64("id"), "id").limit(2 * _CODE_BITS).collect()
-    pivots = np.array([row.vector for row in sample])
+    pivots = np.array([row.vector for row in sample] or [[0.0]])
     shuffles = np.array(
         [np.random.default_rng(tree).permutation(2 * _CODE_BITS) for tree in range(trees)]
     )
@@ -73,7 +68,7 @@ def _plant_forest(points: DataFrame, count: int, leaves: int, trees: int) -> Dat
     # Equal vectors stay next to each other among the many that may share a code.
     coded = coded.withColumn("likeness", F.xxhash64("tree", "vector"))
     in_order = with_position(coded, ["tree"], ["code", "likeness", "id"], "position", count * trees)
-    leaf = F.floor((F.col("position") - 1) / count * leaves).alias("leaf")
+    leaf = F.floor((F.col("position") - 1) / max(count, 1) * leaves).alias("leaf")
     tasks = shuffle_partitions(points.sparkSession)
     return in_order.select("id", "vector", "tree", leaf).repartition(tasks, "tree", "leaf")
 

@@ -7,8 +7,8 @@ huge. Three steps avoid that:
 * The others are numbered and cut into tiles. Only tiles are joined. A task counts the overlaps
   between two tiles by matrix multiplication, and returns no more than a link count per owner and
   a spanning forest.
-* The few most widespread items can't make a link by themselves. They are counted only for tiles
-  that some other item brings together.
+* Each owner's few most widespread items can't make a link by themselves. They are counted only
+  for tiles that some other item brings together.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.operators.components import connected_components
@@ -28,6 +28,8 @@ from meterlake.session import shuffle_partitions
 from meterlake.sources.scratch import staged, staged_and_counted
 
 TILE_SIZE = 512
+# An item in no more tiles than this brings so few of them together that it isn't set aside.
+_FEW_TILES = 3
 _FIGURES = ("group_id", "group_size", "direct_links")
 _LINKS = pa.schema([("node", pa.int64()), ("other", pa.int64()), ("links", pa.int64())])
 
@@ -50,9 +52,8 @@ def overlap_groups(holdings: DataFrame, min_shared: int, tile_size: int = TILE_S
     )
     nodes = staged(with_position(twins, [], ["anchor", "owner"], "node", count))
     held = shared.join(nodes.select("owner", "node", "twins"), "owner")
-    tiles = _tiles(held, tile_size)
-    meetings = _meetings(tiles, min_shared - 1) if count >= tile_size else _face_to_face(tiles)
-    links = staged(_link_tiles(meetings, min_shared, tile_size))
+    tiles = staged(_tiles(held, tile_size, harmless=min_shared - 1))
+    links = staged(_link_tiles(_meetings(tiles), min_shared, tile_size))
     return owners.join(_groups(nodes, links), "signature").select("owner", *_FIGURES)
 
 
@@ -87,35 +88,41 @@ def _signatures(shared: DataFrame) -> DataFrame:
     return shared.groupBy("owner").agg(signature, F.min("anchor").alias("anchor"))
 
 
-def _tiles(held: DataFrame, tile_size: int) -> DataFrame:
-    """Per item and ``tile``, the ``members`` of that tile that hold the item."""
-    tile = F.call_function("div", "node", F.lit(tile_size)).alias("tile")
-    member = F.struct((F.col("node") % tile_size).alias("slot"), "twins")
-    return held.groupBy("item", tile).agg(F.sort_array(F.collect_list(member)).alias("members"))
-
-
-def _as_far(tiles: DataFrame) -> DataFrame:
-    return tiles.withColumnsRenamed({"tile": "far_tile", "members": "far_members"})
+def _tiles(held: DataFrame, tile_size: int, harmless: int) -> DataFrame:
+    """Per item and ``tile``, the ``members`` of that tile that hold it, and if it ``attracts``.
 
+    Each owner sets aside its ``harmless`` most widespread items. Two owners that share more than
+    that many can't have set aside the least widespread of those, so they still attract each other.
+    """
+    held = held.withColumn("tile", F.call_function("div", "node", F.lit(tile_size)))
+    reach = held.groupBy("item").agg(F.count_distinct("tile").alias("reach"))
+    widest_first = Window.partitionBy("node").orderBy(F.desc("reach"), "item")
+    aside = (
+        lookup_join(held, reach.where(F.col("reach") > _FEW_TILES), "item")
+        .withColumn("place", F.row_number().over(widest_first))
+        .where(F.col("place") <= harmless)
+        .groupBy("item", "tile")
+        .count()
+    )
+    member = F.struct((F.col("node") % tile_size).alias("slot"), "twins")
+    tiles = held.groupBy("item", "tile").agg(F.sort_array(F.collect_list(member)).alias("members"))
+    attracts = F.size("members") > F.coalesce("count", F.lit(0))
+    marked = tiles.join(aside, ["item", "tile"], "left")
+    return marked.select("item", "tile", "members", attracts.alias("attracts"))
 
-def _face_to_face(tiles: DataFrame) -> DataFrame:
-    return tiles.join(_as_far(tiles), "item").where(F.col("tile") <= F.col("far_tile"))
 
+def _meetings(tiles: DataFrame) -> DataFrame:
+    """One row per item and two tiles that hold it, for the tiles that attract each other."""
 
-def _meetings(tiles: DataFrame, harmless: int) -> DataFrame:
-    """One row per item and two tiles that hold it, leaving out tiles that can't be linked.
+    def far(rows: DataFrame) -> DataFrame:
+        return rows.withColumnsRenamed({"tile": "far_tile", "members": "far_members"})
 
-    Those are tiles that have nothing in common but the ``harmless`` most widespread items.
-    """
-    tiles = staged(tiles)
-    reach = tiles.groupBy("item").count()
-    widespread = F.broadcast(staged(reach.orderBy(F.desc("count")).limit(harmless)))
-    meetings = _face_to_face(tiles.join(widespread, "item", "left_anti"))
-    common = tiles.join(widespread, "item", "left_semi")
-    met = meetings.select("tile", "far_tile").distinct()
-    return meetings.unionByName(
-        met.join(common, "tile").join(_as_far(common), ["far_tile", "item"])
-    )
+    active, aside = (tiles.where(test).drop("attracts") for test in ("attracts", "NOT attracts"))
+    direct = active.join(far(active), "item").where(F.col("tile") <= F.col("far_tile"))
+    met = direct.select("tile", "far_tile").distinct()
+    near_aside = met.join(aside, "tile").join(far(tiles.drop("attracts")), ["far_tile", "item"])
+    far_aside = met.join(far(aside), "far_tile").join(active, ["tile", "item"])
+    return direct.unionByName(near_aside).unionByName(far_aside)
 
 
 def _link_tiles(meetings: DataFrame, min_shared: int, tile_size: int) -> DataFrame:

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.errors import NothingFound
-from meterlake.operators.joins import lookup_join
+from meterlake.operators.joins import lookup_join, narrowed
 from meterlake.schemas import READING_MEASURES
+from meterlake.sources.scratch import staged
 
 log = logging.getLogger(__name__)
 
@@ -33,18 +34,21 @@ def expect_rows(rows: DataFrame, description: str, required: bool) -> DataFrame:
     return rows
 
 
-def first_deletions(requests: DataFrame, op: str) -> DataFrame:
-    """For each id that requests with ``op`` name, the first of them, in a column named ``op``."""
-    target = DELETE_OPS[op]
-    named = requests.where((F.col("op") == op) & F.col(target).isNotNull())
-    return named.groupBy(target).agg(F.min("request_id").alias(op))
+def doomed_readings(readings: DataFrame, requests: DataFrame) -> DataFrame:
+    """The id, meter and time of each reading that a request deletes, by id or by meter.
 
-
-def mark_deletions(readings: DataFrame, requests: DataFrame) -> DataFrame:
-    """Add ``deleted_by``: the first request that deletes a reading by id or by meter, or null."""
-    marked = lookup_join(readings, first_deletions(requests, "delete_by_meter"), "meter_id", "left")
-    marked = marked.join(first_deletions(requests, "delete"), "reading_id", "left")
-    return marked.select(*readings.columns, F.least(*DELETE_OPS).alias("deleted_by"))
+    ``deleted_by`` is the first such request. The other readings are dropped at the scan, and the
+    result is staged, so it can be used many times.
+    """
+    facts = ["reading_id", "meter_id", "reading_ts"]
+    matches = []
+    for op, target in DELETE_OPS.items():
+        named = requests.where((F.col("op") == op) & F.col(target).isNotNull())
+        firsts = named.groupBy(target).agg(F.min("request_id").alias("deleted_by"))
+        suspects = narrowed(readings.select(*facts), named, [target])
+        matches.append(lookup_join(suspects, firsts, target))
+    both = reduce(DataFrame.unionByName, matches)
+    return staged(both.groupBy(*facts).agg(F.min("deleted_by").alias("deleted_by")))
 
 
 def first_per_moment(

@@ -14,7 +14,7 @@ from meterlake.functions.once import select_once
 from meterlake.functions.strict_json import json_object
 from meterlake.functions.text import number
 from meterlake.operators.datasets import MAX_TIME_LENGTH
-from meterlake.operators.joins import lookup_join
+from meterlake.operators.joins import lookup_join, narrowed
 from meterlake.operators.ordered import with_position
 from meterlake.schemas import CONSUMPTION, RECORD_FIELDS, RECORD_MEASURES, ddl
 
@@ -127,6 +127,23 @@ def apply_edits(records: DataFrame, edits: DataFrame) -> DataFrame:
     return remaining.withColumns(patched).select(*CONSUMPTION.columns)
 
 
+def changed_records(judged: DataFrame, records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The records that the log touches, before and after it, by ``origin`` and ``origin_id``.
+
+    A ``stored`` record goes by its own id, and an ``inserted`` one by that of its request.
+    """
+
+    def named(rows: DataFrame, origin: str, id_column: str) -> DataFrame:
+        identity = F.lit(origin).alias("origin"), F.col(id_column).alias("origin_id")
+        return rows.select(*identity, *CONSUMPTION.columns[1:])
+
+    edits = net_edits(judged)
+    before = narrowed(records, edits, ["record_id"]).join(edits, "record_id", "left_semi")
+    after = named(apply_edits(before, edits), "stored", "record_id")
+    inserted = named(judged.where(F.col("status") == "created"), "inserted", "request_id")
+    return named(before, "stored", "record_id"), after.union(inserted)
+
+
 def inserted_records(judged: DataFrame, last_id: int) -> DataFrame:
     """The new records with their ``request_id``. Their ids follow ``last_id`` in request order."""
     created = with_position(judged.where(F.col("status") == "created"), [], ["request_id"], "place")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.text import trimmed
 from meterlake.operators.joins import lookup_join
-from meterlake.operators.name_claims import BEGINNING, NEVER, WALK_LIMIT, refused_claims
+from meterlake.operators.name_claims import BEGINNING, NEVER, refused_claims
 from meterlake.operators.ordered import OrderedGroups, nearest_before, with_position
 from meterlake.schemas import METERS
 
@@ -41,9 +41,7 @@ def judge_registrations(requests: DataFrame, meters: DataFrame) -> DataFrame:
     return judged.withColumn("status", F.coalesce("status", verdict)).drop("winner")
 
 
-def judge_requests(
-    requests: DataFrame, meters: DataFrame, walk_limit: int = WALK_LIMIT
-) -> DataFrame:
+def judge_requests(requests: DataFrame, meters: DataFrame) -> DataFrame:
     """The ``register``, ``rename`` and ``delete`` requests with their ``status``.
 
     ``stored_name`` is the name that the addressed meter had before the log.
@@ -84,7 +82,7 @@ def judge_requests(
         F.lit(None).alias("granted"),
         F.when(is_new, NEVER).otherwise(F.col("until")).alias("until"),
     )
-    refused = refused_claims(held.unionByName(asked), walk_limit).select(
+    refused = refused_claims(held.unionByName(asked)).select(
         F.col("at").alias("request_id"), F.lit("duplicate").alias("refusal")
     )
     status = F.coalesce("status", "refusal", F.when(is_new, "created").otherwise("updated"))

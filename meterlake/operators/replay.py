@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 from functools import reduce
 from operator import or_
@@ -12,15 +13,14 @@ from pyspark.sql import functions as F
 from meterlake.days import DATA_WINDOW
 from meterlake.functions.clock import day_literal
 from meterlake.functions.dates import at_time, is_bad_date, is_time, iso_date
-from meterlake.operators.joins import REQUESTS_PER_SALT, join_days, salted_join
+from meterlake.functions.once import select_once
+from meterlake.operators.joins import REQUESTS_PER_SALT, join_days, narrowed, salted_join
 from meterlake.schemas import EVENT_TYPES, READING_MEASURES
-from meterlake.session import shuffle_partitions
-from meterlake.sources.scratch import staged_and_counted
+from meterlake.sources.scratch import staged
 
 DEFAULT_START = DATA_WINDOW.first
 DEFAULT_DAYS_AFTER_START = 10
 RECORDS_PER_SALT = 4_096
-_MIN_DAYS_PER_TASK = 250
 _DAY = ["dataset_id", "rec_date"]
 
 
@@ -45,24 +45,53 @@ def replay_ranges(requests: DataFrame) -> DataFrame:
     )
 
 
-def replay_readings(requests: DataFrame, consumption: DataFrame) -> DataFrame:
-    """One reading per request and record in its range, however many there are.
+def replay_readings(
+    requests: DataFrame, consumption: DataFrame, carried: Sequence[str] = ("record_id",)
+) -> DataFrame:
+    """One reading per request and record in its range, with the record's columns ``carried``.
 
     Records with an unreadable time are dropped, and missing measures become 0. Ranges are first
-    expanded to the days that have records, so the large join is on equal keys.
+    expanded to the days that have records. Those filter the scan, so other records are neither
+    parsed nor shuffled, and the large join is on equal keys.
     """
-    days = consumption.select(*_DAY).distinct()
-    matched = join_days(replay_ranges(requests), days, *_DAY)
-    wanted, day_count = staged_and_counted(matched.select("request_id", "meter_id", *_DAY))
-    records = consumption.where(is_time(F.col("rec_time"))).select(
+    ranges = replay_ranges(requests).where(F.col("status") == "published")
+    days = narrowed(consumption, ranges, ["dataset_id"]).select(*_DAY).distinct()
+    wanted = staged(join_days(ranges, days, *_DAY).select("request_id", "meter_id", *_DAY))
+    time = F.col("rec_time")
+    records = narrowed(consumption, wanted, _DAY).select(
         *_DAY,
-        "record_id",
-        at_time(F.col("rec_date"), F.col("rec_time")).alias("reading_ts"),
+        *carried,
+        F.when(is_time(time), at_time(F.col("rec_date"), time)).alias("timed"),
         *[F.coalesce(measure, F.lit(0.0)).alias(measure) for measure in READING_MEASURES],
     )
-    tasks = min(shuffle_partitions(requests.sparkSession), day_count // _MIN_DAYS_PER_TASK + 1)
-    replayed = salted_join(wanted, records, _DAY, REQUESTS_PER_SALT, RECORDS_PER_SALT, tasks=tasks)
-    return replayed.select("request_id", "record_id", *EVENT_TYPES)
+    replayed = salted_join(wanted, records, _DAY, REQUESTS_PER_SALT, RECORDS_PER_SALT)
+    timed = select_once(replayed, replayed.columns, {"reading_ts": F.col("timed")})
+    return timed.where(F.col("reading_ts").isNotNull()).select("request_id", *carried, *EVENT_TYPES)
+
+
+def replay_differences(requests: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """The events that are ``added``, ``removed`` or ``changed`` between two versions of records.
+
+    ``origin`` and ``origin_id`` identify a record. A row has the former event's time as ``old_ts``
+    and the new event's values. Records that yield equal events in both versions give no row.
+    """
+    record = ["origin", "origin_id"]
+    versions = before.withColumn("is_new", F.lit(False)).unionByName(
+        after.withColumn("is_new", F.lit(True))
+    )
+    event, old, new = F.struct("reading_ts", *READING_MEASURES), F.col("old"), F.col("new")
+    kind = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
+    return (
+        replay_readings(requests, staged(versions), [*record, "is_new"])
+        .groupBy("request_id", *record, "meter_id")
+        .agg(
+            F.max(F.when(~F.col("is_new"), event)).alias("old"),
+            F.max(F.when(F.col("is_new"), event)).alias("new"),
+        )
+        .where(~old.eqNullSafe(new))
+        .withColumns({"change_kind": kind, "old_ts": old["reading_ts"]})
+        .select("request_id", *record, "meter_id", "change_kind", "old_ts", "new.*")
+    )
 
 
 def count_replays(requests: DataFrame, consumption: DataFrame) -> DataFrame:
@@ -74,7 +103,8 @@ def count_replays(requests: DataFrame, consumption: DataFrame) -> DataFrame:
         "records_dropped": ~is_sent,
         "records_filled": is_sent & has_gap,
     }
-    daily = consumption.groupBy(*_DAY).agg(
+    requested = narrowed(consumption, requests, ["dataset_id"])
+    daily = requested.groupBy(*_DAY).agg(
         *[F.count_if(condition).alias(name) for name, condition in counts.items()]
     )
     return (

@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.readings import reading_day, rollup_figures
 from meterlake.operators.joins import narrowed
-from meterlake.operators.readings import mark_deletions
-from meterlake.schemas import ANALYTICS_DAILY, ENERGY_COLUMNS, EVENT_TYPES, READING_MEASURES
+from meterlake.schemas import ANALYTICS_DAILY, ENERGY_COLUMNS, EVENT_TYPES
 
 KEY = list(ANALYTICS_DAILY.key)
 FIGURES = ("avg_power", "peak_power", *ENERGY_COLUMNS)
@@ -37,18 +36,12 @@ def roll_up_touched(earlier: DataFrame, new: DataFrame) -> DataFrame:
     return figures.where("is_touched").drop("is_touched")
 
 
-def roll_up_survivors(readings: DataFrame, requests: DataFrame) -> DataFrame:
-    """The meter-days that lose readings to delete requests, with the figures of what is left."""
-    survives = F.col("deleted_by").isNull()
-    masked = mark_deletions(readings, requests).withColumns(
-        {measure: F.when(survives, F.col(measure)) for measure in READING_MEASURES}
-    )
-    return (
-        masked.groupBy("meter_id", reading_day())
-        .agg(F.count("deleted_by").alias("deleted"), *rollup_figures())
-        .where(F.col("deleted") > 0)
-        .withColumn("samples", F.col("samples") - F.col("deleted"))
-    )
+def roll_up_survivors(readings: DataFrame, doomed: DataFrame) -> DataFrame:
+    """The meter-days that lose ``doomed`` readings, with the figures of what is left of them."""
+    losses = doomed.groupBy("meter_id", reading_day()).agg(F.count("*").alias("deleted"))
+    affected = narrowed(readings.select("*", reading_day()), losses, KEY)
+    survivors = affected.join(doomed, "reading_id", "left_anti")
+    return losses.join(roll_up(survivors), KEY, "left").fillna({"samples": 0})
 
 
 def summarise_rollup(rollup: DataFrame) -> DataFrame:

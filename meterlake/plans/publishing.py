@@ -5,13 +5,20 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterlake.operators.events import decode_messages, decode_uploads
-from meterlake.operators.replay import count_replays, replay_readings
+from meterlake.operators.record_changes import changed_records, judge_changes
+from meterlake.operators.replay import (
+    count_replays,
+    replay_differences,
+    replay_ranges,
+    replay_readings,
+)
 from meterlake.schemas import (
     CONSUMPTION,
+    CONSUMPTION_REQUESTS,
     EVENT_TYPES,
     READING_COLUMNS,
     READING_MEASURES,
@@ -19,10 +26,11 @@ from meterlake.schemas import (
     READINGS,
     REPLAY_REQUESTS,
 )
+from meterlake.session import side_by_side
 from meterlake.sources.inputs import read_input, read_text_input
 from meterlake.sources.lake import Lake
 from meterlake.sources.scratch import cached, staged
-from meterlake.sources.topic import Topic
+from meterlake.sources.topic import IDS_PER_FILE, Topic
 
 log = logging.getLogger(__name__)
 
@@ -35,19 +43,34 @@ class Publication:
     report: DataFrame
 
 
-def publish_replays(
-    lake: Lake, topic: Topic, requests: DataFrame, consumption: DataFrame | None = None
-) -> Publication:
+def publish_replays(lake: Lake, topic: Topic, requests: DataFrame) -> Publication:
     """Send each requested stretch of a dataset, in record order, as its meter's readings.
 
-    Records come from the lake's consumption table unless others are given.
+    Only the days that some request asks for are read.
     """
-    consumption = lake.table(CONSUMPTION).read() if consumption is None else consumption
+    consumption = lake.table(CONSUMPTION).read_requested(replay_ranges(requests))
     origin = ["request_id", "record_id"]
-    with cached(replay_readings(requests, consumption)) as readings:
-        events = topic.publish(readings, order=origin, origin=origin)
+
+    def send() -> int:
+        with cached(replay_readings(requests, consumption)) as readings:
+            return topic.publish(readings, order=origin, origin=origin)
+
+    def count() -> DataFrame:
+        return staged(count_replays(requests, consumption))
+
+    events, counts = side_by_side(lake.spark, send, count)
     log.info("published %d replayed events", events)
-    return Publication(events, lake.save_report("replays", count_replays(requests, consumption)))
+    return Publication(events, lake.save_report("replays", counts))
+
+
+def list_corrections(lake: Lake, replays: DataFrame, changes: DataFrame) -> DataFrame:
+    """Report the events of earlier ``replays`` that a log of record ``changes`` would alter.
+
+    Run it before the log is merged. Only the records that the log touches are replayed.
+    """
+    stored = lake.table(CONSUMPTION).read()
+    before, after = changed_records(staged(judge_changes(changes, stored)), stored)
+    return lake.save_report("replay_corrections", replay_differences(replays, before, after))
 
 
 def upload_outcomes(decoded: DataFrame) -> DataFrame:
@@ -85,9 +108,8 @@ def republish(topic: Topic, readings: DataFrame) -> int:
 
 def replay_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that the replay requests put on the topic, decoded from the written messages."""
-    lake = Lake.scratch(spark)
-    requests = read_input(spark, data_dir, REPLAY_REQUESTS)
-    publish_replays(lake, lake.topic(), requests, read_input(spark, data_dir, CONSUMPTION))
+    lake = Lake.working_copy(spark, data_dir, CONSUMPTION)
+    publish_replays(lake, lake.topic(), read_input(spark, data_dir, REPLAY_REQUESTS))
     origin = {"request_id": "bigint", "record_id": "bigint"}
     return decode_messages(lake.topic().read(origin)).select(*origin, "msg_key", *EVENT_TYPES)
 
@@ -98,6 +120,13 @@ def replay_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_replays(requests, read_input(spark, data_dir, CONSUMPTION))
 
 
+def replay_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every replayed event to add, withdraw or change because its record is corrected."""
+    lake = Lake.working_copy(spark, data_dir, CONSUMPTION)
+    changes = read_text_input(spark, data_dir, CONSUMPTION_REQUESTS)
+    return list_corrections(lake, read_input(spark, data_dir, REPLAY_REQUESTS), changes)
+
+
 def upload_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that the accepted uploads put on the topic, decoded from the written messages."""
     lake = Lake.scratch(spark)
@@ -116,12 +145,17 @@ def readings_republish(spark: SparkSession, data_dir: str) -> DataFrame:
     topic = Lake.scratch(spark).topic()
     republish(topic, read_input(spark, data_dir, READINGS))
     messages = topic.read({"reading_id": "bigint"})
-    # A meter's messages are sent in one unbroken sequence.
-    starts = staged(messages.groupBy("msg_key").agg(F.min("message_id").alias("first_id")))
-    return decode_messages(messages).join(starts, "msg_key", "left").select(
+    messages = messages.withColumn("file", F.expr(f"(message_id - 1) DIV {IDS_PER_FILE}"))
+    # Within a file, a meter's messages have consecutive ids.
+    stretches = messages.groupBy("msg_key", "file").agg(
+        F.count("*").alias("length"), F.max("message_id").alias("last_id")
+    )
+    last_position = F.sum("length").over(Window.partitionBy("msg_key").orderBy("file"))
+    shifts = stretches.select("msg_key", "file", (last_position - F.col("last_id")).alias("shift"))
+    return decode_messages(messages).join(staged(shifts), ["msg_key", "file"], "left").select(
         "reading_id",
         "msg_key",
-        (F.col("message_id") - F.col("first_id") + 1).alias("key_position"),
+        (F.col("message_id") + F.col("shift")).alias("key_position"),
         "msg_value",
         "reading_ts",
         *READING_MEASURES,

@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.days import DayRange
+from meterlake.errors import retry_on_conflict
 from meterlake.operators.ordered import with_position
-from meterlake.operators.readings import DELETE_OPS, first_per_moment, mark_deletions, of_meter
+from meterlake.operators.readings import DELETE_OPS, doomed_readings, first_per_moment, of_meter
 from meterlake.schemas import (
     ANALYTICS_DAILY,
+    MESSAGE_ORIGIN,
     READING_COLUMNS,
     READING_MEASURES,
     READING_REQUESTS,
@@ -26,19 +27,21 @@ from meterlake.sources.table import Table
 
 log = logging.getLogger(__name__)
 
-READINGS_BY_DAY = replace(READINGS, always_by_day=True)
-
 
 def delete_readings(lake: Lake, requests: DataFrame) -> DataFrame:
     """Apply ``delete`` and ``delete_by_meter`` requests, and tell how many rows each removed.
 
-    A reading counts for the first request that matches it.
+    A reading counts for the first request that matches it. Only days that lose a reading are
+    rewritten, and readings that are ingested meanwhile stay.
     """
-    table = lake.table(READINGS)
-    is_kept = F.col("deleted_by").isNull()
-    doomed = mark_deletions(table.read(), requests).where(~is_kept)
-    table.rewrite(lambda stored: mark_deletions(stored, requests).where(is_kept), around=doomed)
 
+    def delete() -> DataFrame:
+        table = lake.table(READINGS)
+        marked = doomed_readings(table.read(), requests)
+        table.remove(lambda stored: stored.join(marked, "reading_id", "left_anti"), around=marked)
+        return marked
+
+    doomed = retry_on_conflict(delete)
     counts = doomed.groupBy(F.col("deleted_by").alias("request_id")).count()
     is_miss = (F.col("op") == "delete") & F.col("count").isNull()
     return (
@@ -55,9 +58,14 @@ def delete_readings(lake: Lake, requests: DataFrame) -> DataFrame:
 
 def purge_readings(lake: Lake) -> int:
     """Empty the readings table, which stays readable, and return how many rows it held."""
-    table = lake.table(READINGS)
-    deleted = table.read().count()
-    table.overwrite(table.read().limit(0))
+
+    def purge() -> int:
+        table = lake.table(READINGS)
+        count = table.read().count()
+        table.remove(lambda stored: stored.limit(0))
+        return count
+
+    deleted = retry_on_conflict(purge)
     log.info("purged %d readings", deleted)
     return deleted
 
@@ -65,7 +73,7 @@ def purge_readings(lake: Lake) -> int:
 def deduplicate_readings(lake: Lake) -> DataFrame:
     """Keep the first reading of each meter and timestamp, and report the ones that had repeats."""
     table = lake.table(READINGS)
-    with cached(first_per_moment(table.read(), carried=["message_id"])) as firsts:
+    with cached(first_per_moment(table.read(), carried=list(MESSAGE_ORIGIN))) as firsts:
         kept = table.overwrite(firsts)
         log.info("%d readings are left after de-duplication", kept)
         repeated = firsts.where(F.col("copies") > 1).select("reading_id", "copies", "conflicting")
@@ -126,6 +134,6 @@ def readings_range_export(
     """Store all readings by day, then export a range, which reads only that range's folders."""
     days = DayRange.from_iso(start, end)
     lake = Lake.scratch(spark)
-    store = lake.table(READINGS_BY_DAY)
+    store = lake.table(READINGS)
     store.append(read_input(spark, data_dir, READINGS))
     return export_readings(store, lake.output_path("exports", "readings"), days, meter_id)

@@ -8,7 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.operators.joins import lookup_join
+from meterlake.errors import retry_on_conflict
+from meterlake.operators.joins import lookup_join, narrowed
 from meterlake.operators.registry import (
     judge_registrations,
     judge_requests,
@@ -16,7 +17,7 @@ from meterlake.operators.registry import (
     surviving_meters,
     with_name_after,
 )
-from meterlake.schemas import METER_REQUESTS, METERS, READINGS
+from meterlake.schemas import METER_REQUESTS, METERS, READINGS, TableSpec
 from meterlake.sources.inputs import read_input
 from meterlake.sources.lake import Lake
 from meterlake.sources.table import Batch
@@ -40,7 +41,7 @@ def register_meters(lake: Lake, requests: DataFrame) -> RegistryChange:
     table = lake.table(METERS)
     outcomes = lake.save_report("meter_requests", judge_registrations(requests, table.read()))
     created = new_meters(outcomes, table.last_id)
-    table.append(created)
+    table.append(created, alone=True)
     return RegistryChange(outcomes, created)
 
 
@@ -67,23 +68,27 @@ def apply_meter_requests(
 def delete_meters(lake: Lake, requests: DataFrame) -> DataFrame:
     """Delete the meters that ``delete`` requests name, their readings first, and report per meter.
 
-    If the readings can't be removed, the meters are deleted all the same and the report shows the
-    readings as left; a rerun cleans them up. The rollup stays as it is.
+    It can run beside the ingest, whose new rows stay. If the readings can't be removed, the meters
+    are deleted all the same and the report shows the readings as left; a rerun cleans them up. The
+    rollup stays as it is.
     """
     named = requests.where(F.col("op") == "delete").select("meter_id").dropna().distinct()
-    readings, meters = lake.table(READINGS), lake.table(METERS)
-    readings_before, meters_before = readings.read(), meters.read()
 
-    is_cleaned = True
-    try:
-        readings.rewrite(
+    def remove_from(spec: TableSpec) -> DataFrame:
+        table = lake.table(spec)
+        before = table.read()
+        table.remove(
             lambda stored: lookup_join(stored, named, "meter_id", "left_anti"),
-            around=lookup_join(readings_before, named, "meter_id", "left_semi"),
+            around=narrowed(before, named, ["meter_id"]),
         )
+        return before
+
+    try:
+        readings_before, is_cleaned = retry_on_conflict(lambda: remove_from(READINGS)), True
     except Exception:
-        is_cleaned = False
         log.exception("the readings of deleted meters could not be removed")
-    meters.overwrite(meters_before.join(named, "meter_id", "left_anti"))
+        readings_before, is_cleaned = lake.table(READINGS).read(), False
+    meters_before = retry_on_conflict(lambda: remove_from(METERS))
     return _deletion_report(named, meters_before, readings_before, is_cleaned)
 
 

@@ -17,6 +17,7 @@ from meterlake.days import ALL_DAYS, DayRange
 from meterlake.functions.clock import from_micros, moment, now, slot_micros
 from meterlake.functions.readings import reading_day, rollup_figures
 from meterlake.operators.events import valid_events
+from meterlake.operators.readings import doomed_readings
 from meterlake.operators.rollup import (
     FIGURES,
     KEY,
@@ -55,7 +56,6 @@ QUARTER_HOURS = TableSpec(
     key=("meter_id", "slot_start"),
     day="slot_start",
     sort=("meter_id", "slot_start"),
-    always_by_day=True,
 )
 
 
@@ -68,9 +68,10 @@ class RollupReport:
     meter_count: int
 
 
-def _store(
+def store_figures(
     lake: Lake, figures: DataFrame, readings: DataFrame, batch: Batch | None = None
 ) -> datetime:
+    """Upsert ``figures``, which lie on the days of ``readings``, and return their time stamp."""
     computed_at = now()
     rows = figures.withColumn("computed_at", moment(computed_at))
     lake.table(ANALYTICS_DAILY).upsert(rows, batch, around=readings.select(reading_day()))
@@ -83,7 +84,7 @@ def refresh_rollup(lake: Lake, days: DayRange = ALL_DAYS) -> RollupReport:
     Stored days without readings stay, so the rollup outlives deleted raw data.
     """
     readings = lake.table(READINGS).read(days)
-    computed_at = _store(lake, roll_up(readings), readings)
+    computed_at = store_figures(lake, roll_up(readings), readings)
     summary = summarise_rollup(lake.table(ANALYTICS_DAILY).read()).first()
     report = RollupReport(computed_at, summary.aggregate_rows, summary.meter_count)
     log.info("refreshed the rollup: %s", report)
@@ -91,17 +92,21 @@ def refresh_rollup(lake: Lake, days: DayRange = ALL_DAYS) -> RollupReport:
 
 
 def refresh_touched_days(
-    lake: Lake, new_readings: DataFrame, last_earlier_id: int, batch: Batch | None = None
+    lake: Lake,
+    new_readings: DataFrame,
+    last_earlier_id: int | None = None,
+    batch: Batch | None = None,
 ) -> datetime:
     """Recompute only the meter-days of ``new_readings``, however late they are.
 
-    Stored readings count up to the id ``last_earlier_id``, so it doesn't matter whether the new
-    ones have reached the readings table yet. Returns the time stamped on the refreshed rows.
+    If the new readings may have reached the readings table already, ``last_earlier_id`` says up to
+    which id the stored ones count. Returns the time stamped on the refreshed rows.
     """
     with cached(new_readings.select(*EVENT_TYPES)) as new:
-        stored = lake.table(READINGS).read_around(new)
-        earlier = stored.where(F.col("reading_id") <= last_earlier_id)
-        return _store(lake, roll_up_touched(earlier, new), new, batch)
+        earlier = lake.table(READINGS).read_around(new)
+        if last_earlier_id is not None:
+            earlier = earlier.where(F.col("reading_id") <= last_earlier_id)
+        return store_figures(lake, roll_up_touched(earlier, new), new, batch)
 
 
 def refresh_newly_ingested(lake: Lake) -> None:
@@ -110,7 +115,7 @@ def refresh_newly_ingested(lake: Lake) -> None:
     batch = Batch("newly ingested readings", readings.last_id)
     done = lake.table(ANALYTICS_DAILY).last_batch(batch.writer)
     if done is None:
-        _store(lake, roll_up(readings.read()), readings.read(), batch)
+        store_figures(lake, roll_up(readings.read()), readings.read(), batch)
     else:
         refresh_touched_days(lake, readings.read().where(F.col("reading_id") > done), done, batch)
 
@@ -121,10 +126,11 @@ def repair_for_deletes(lake: Lake, requests: DataFrame) -> DataFrame:
     Days that lose all their readings are removed, which the nightly job never does. Run it before
     the readings themselves are deleted, as they tell which days are affected.
     """
-    table = lake.table(ANALYTICS_DAILY)
-    affected = roll_up_survivors(lake.table(READINGS).read(), requests).join(
-        table.read().select(*KEY, "computed_at"), KEY, "left"
-    )
+    table, readings = lake.table(ANALYTICS_DAILY), lake.table(READINGS)
+    doomed = doomed_readings(readings.read(), requests)
+    stored_days = table.read_around(doomed.select(reading_day())).select(*KEY, "computed_at")
+    survivors = roll_up_survivors(readings.read_around(doomed), doomed)
+    affected = survivors.join(stored_days, KEY, "left")
     is_left = F.col("samples") > 0
     repairs = lake.save_report(
         "rollup_repairs",
@@ -171,7 +177,7 @@ def rollup_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rollup table after refreshing the meter-days that the topic's events touch."""
     lake = Lake.working_copy(spark, data_dir, READINGS, ANALYTICS_DAILY)
     events = valid_events(read_text_input(spark, data_dir, READING_MESSAGES))
-    computed_at = refresh_touched_days(lake, events, lake.table(READINGS).last_id)
+    computed_at = refresh_touched_days(lake, events)
     return _as_refreshed(lake, computed_at).drop("computed_at")
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 POWER = "global_active_power"
 # What each sub-meter measures, in Wh per minute.
@@ -36,8 +36,7 @@ class TableSpec:
 
     ``key`` identifies a row, ``day`` is the date or timestamp column that the table is laid out
     by, ``sort`` is the order within a day's files, and ``serial`` is the id column whose values
-    the platform hands out. In a table of summaries, ``folds`` gives for each other column the SQL
-    aggregate that makes one row out of several with the same key.
+    the platform hands out.
     """
 
     name: str
@@ -46,8 +45,6 @@ class TableSpec:
     day: str | None = None
     sort: tuple[str, ...] = ()
     serial: str | None = None
-    always_by_day: bool = False
-    folds: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def columns(self) -> list[str]:
@@ -68,16 +65,6 @@ def doubles(*names: str) -> dict[str, str]:
     return dict.fromkeys(names, "double")
 
 
-def folded(aggregate: str, *names: str) -> dict[str, str]:
-    """``folds`` entries for columns that share an aggregate, in which ``{}`` is the column."""
-    return {name: aggregate.format(name) for name in names}
-
-
-POWER_FOLDS = {
-    "samples": "sum(samples)",
-    "avg_power": "coalesce(try_divide(sum(avg_power * samples), sum(samples)), max(avg_power))",
-    "peak_power": "max(peak_power)",
-}
 EVENT_TYPES = {"meter_id": "bigint", "reading_ts": "timestamp_ntz", **doubles(*READING_MEASURES)}
 READING_COLUMNS = ("reading_id", *EVENT_TYPES)
 TIME_ORDER = ("reading_ts", "reading_id")
@@ -88,10 +75,11 @@ METERS = TableSpec(
     key=("meter_id",),
     serial="meter_id",
 )
-# message_id is null for readings that did not come through the topic.
+# Where a reading came from; null for one that did not come through the topic.
+MESSAGE_ORIGIN = {"message_id": "bigint", "produced_at": "timestamp_ntz"}
 READINGS = TableSpec(
     "readings",
-    {"reading_id": "bigint", **EVENT_TYPES, "message_id": "bigint"},
+    {"reading_id": "bigint", **EVENT_TYPES, **MESSAGE_ORIGIN},
     key=("reading_id",),
     day="reading_ts",
     sort=("meter_id", "reading_ts"),
@@ -109,7 +97,6 @@ ANALYTICS_DAILY = TableSpec(
     key=("meter_id", "reading_day"),
     day="reading_day",
     sort=("meter_id",),
-    folds=POWER_FOLDS | folded("sum({})", *ENERGY_COLUMNS) | folded("max({})", "computed_at"),
 )
 CONSUMPTION = TableSpec(
     "consumption",

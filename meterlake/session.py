@@ -29,6 +29,8 @@ LOCAL_CONF = {
     "spark.buffer.pageSize": "4m",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Listing local day folders is quicker than starting a task for each.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
 }
 
 
@@ -45,8 +47,8 @@ class Setting:
 
 # Ordered groups are never cut into blocks smaller than this many rows.
 MIN_BLOCK_ROWS = Setting("spark.meterlake.minBlockRows", 16_384)
-# A table of at least this many bytes is kept in one folder per day.
-DAILY_LAYOUT_BYTES = Setting("spark.meterlake.dailyLayoutBytes", 1 << 30)
+# With 1, a query's working copy first sorts the tables it starts from by day, as a lake has them.
+WORKING_COPY_BY_DAY = Setting("spark.meterlake.workingCopyByDay", 0)
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:

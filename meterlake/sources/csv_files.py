@@ -6,7 +6,8 @@ order. They are read as text instead, and ``operators.datasets`` matches lines t
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.errors import InvalidArgument
@@ -14,7 +15,7 @@ from meterlake.operators.ordered import with_position
 from meterlake.schemas import DATASET_LINES
 from meterlake.sources.files import Location
 from meterlake.sources.inputs import read_parquet, spread
-from meterlake.sources.scratch import staged
+from meterlake.sources.scratch import staged_and_counted
 
 
 def read_dataset_lines(spark: SparkSession, location: str) -> DataFrame:
@@ -29,21 +30,31 @@ def read_dataset_lines(spark: SparkSession, location: str) -> DataFrame:
     if location.rstrip("/").endswith(".parquet"):
         return spread(read_parquet(spark, location, DATASET_LINES), location)
 
-    file_name = F.url_decode("_metadata.file_name")
-    digits = F.regexp_extract(file_name, r"([0-9]+)[^0-9.]*(?:\.[A-Za-z]\w*)*\z", 1)
-    lines = staged(
-        spark.read.text(location).select(
-            F.concat(F.lit("0"), digits).cast("bigint").alias("dataset_id"),
-            F.col("_metadata.file_path").alias("file"),
+    text = spark.read.text(location)
+    listing = pa.table({"file": pa.array(text.inputFiles(), pa.string())})
+    files = spark.createDataFrame(listing).select(_dataset_id("file"), "file")
+    names = files.groupBy("dataset_id").agg(
+        F.min("file").alias("one"), F.max("file").alias("other")
+    )
+    if clash := names.where(F.col("one") != F.col("other")).first():
+        raise InvalidArgument(f"{clash.one} and {clash.other} are both dataset {clash.dataset_id}")
+
+    lines, count = staged_and_counted(
+        text.select(
+            _dataset_id("_metadata.file_path"),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("place"),
             F.col("value").alias("line_text"),
         )
     )
-    files = lines.groupBy("dataset_id").agg(
-        F.min("file").alias("one"), F.max("file").alias("other")
-    )
-    if clash := files.where(F.col("one") != F.col("other")).first():
-        raise InvalidArgument(f"{clash.one} and {clash.other} are both dataset {clash.dataset_id}")
-    numbered = with_position(lines, ["dataset_id"], ["split", "place"], "line_no")
-    return numbered.select(*DATASET_LINES.columns)
+    numbered = with_position(lines, ["dataset_id"], ["split", "place"], "line_no", count)
+    # A file without a byte gets one blank line, so that it is refused as empty and not overlooked.
+    empty = files.join(lines.select("dataset_id").distinct(), "dataset_id", "left_anti")
+    blanks = empty.select("dataset_id", F.lit(1), F.lit(""))
+    return numbered.select(*DATASET_LINES.columns).union(blanks)
+
+
+def _dataset_id(uri: str) -> Column:
+    name = F.url_decode(F.substring_index(uri, "/", -1))
+    digits = F.regexp_extract(name, r"([0-9]+)[^0-9.]*(?:\.[A-Za-z]\w*)*\z", 1)
+    return F.concat(F.lit("0"), digits).cast("bigint").alias("dataset_id")

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import time
 import uuid
+from collections.abc import Callable
 
 from py4j.java_gateway import JavaClass
 from pyspark.sql import SparkSession
@@ -52,6 +54,15 @@ class Location:
         _, *names = f",{listing[1:-1]}".split(f",{paths[0].getParent().toString()}/")
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def last_numbered(self, name_of: Callable[[int], str]) -> int:
+        """The highest of this folder's files 1, 2, 3 and so on, or 0, found without a listing."""
+        found, step = 0, 1
+        while (self / name_of(found + step)).exists():
+            found, step = found + step, step * 2
+        while step := step // 2:
+            found += step * (self / name_of(found + step)).exists()
+        return found
+
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
@@ -83,12 +94,24 @@ class Location:
             stream.write(text.encode())
         finally:
             stream.close()
-        draft.publish_as(self / name)
+        if not draft._link_as(self / name):
+            draft.publish_as(self / name)
 
     def publish_as(self, target: Location) -> None:
         """Give a finished draft its visible name, unless that name is taken."""
         if target.exists() or not self._fs.rename(self._path, target._path):
             raise WriteConflict(f"{target.path} was created by another writer")
 
+    def _link_as(self, target: Location) -> bool:
+        """Name a local draft file by a hard link, because a local rename would overwrite."""
+        if not self.uri.startswith("file:"):
+            return False
+        try:
+            os.link(self.uri.removeprefix("file:"), target.uri.removeprefix("file:"))
+        except OSError:
+            return False
+        self._fs.delete(self._path, False)
+        return True
+
     def _java(self, class_name: str) -> JavaClass:
         return getattr(self.spark._jvm, class_name)

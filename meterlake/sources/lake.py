@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.functions.clock import now
 from meterlake.schemas import TableSpec
+from meterlake.session import WORKING_COPY_BY_DAY
 from meterlake.sources.files import Location
 from meterlake.sources.inputs import input_path
 from meterlake.sources.scratch import shared_folder
@@ -30,11 +31,14 @@ class Lake:
     def working_copy(cls, spark: SparkSession, data_dir: str, *specs: TableSpec) -> Lake:
         """A new lake in the shared folder that starts out with some tables of a data folder.
 
-        Nothing is copied, and the data folder stays as it is whatever happens to the lake.
+        The data folder stays as it is whatever happens to the lake. Its files are used where they
+        are, unless ``WORKING_COPY_BY_DAY`` is set.
         """
         lake = cls.scratch(spark)
         for spec in specs:
             lake.table(spec).adopt(input_path(data_dir, spec))
+            if WORKING_COPY_BY_DAY.of(spark):
+                lake.table(spec).compact()
         return lake
 
     @classmethod

@@ -2,11 +2,10 @@
 
 Plain Parquet has no transactions, and a job can't overwrite a folder that it is reading. So each
 write goes to a new folder and becomes visible through a small numbered manifest that lists the
-folders making up the table. A job that fails leaves the previous manifest in force. Existing
-files are never changed or removed.
+folders making up the table. Existing files are never changed or removed.
 
-A large table is kept in one folder per day, so that jobs read and rewrite only the days they
-touch. A small one is not, because that would only scatter it over tiny files.
+A table whose spec names a ``day`` lies in one folder per day, whatever its size, so that jobs read
+and rewrite only the days they touch. Adopted files keep their own layout until ``compact``.
 """
 
 from __future__ import annotations
@@ -21,17 +20,16 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.days import ALL_DAYS, DayRange
-from meterlake.errors import InvalidArgument
+from meterlake.days import ALL_DAYS, DayRange, merged_ranges
+from meterlake.errors import InvalidArgument, WriteConflict
 from meterlake.schemas import TableSpec
-from meterlake.session import DAILY_LAYOUT_BYTES
 from meterlake.sources.files import Location
 
 TABLES_FOLDER = "tables"
-# More layers of summaries make a write cheaper and a read dearer.
-MAX_LAYERS = 24
 _DAY = "day"
 
+Change = Callable[[DataFrame], DataFrame]
+
 
 class Batch(NamedTuple):
     """One of a writer's numbered changes. A table takes each number at most once."""
@@ -41,28 +39,29 @@ class Batch(NamedTuple):
 
 
 class Folder(NamedTuple):
-    """Parquet files of one day, or, without a day, of any days and ``size`` bytes."""
+    """Parquet files of one day, or, without a day, of any days."""
 
     path: str
     day: str | None = None
-    size: int = 0
 
 
 @dataclass(frozen=True)
 class Manifest:
-    """One version of a table."""
+    """One version of a table. ``last_id`` is None until adopted files were searched for it."""
 
     version: int = 0
     folders: list[Folder] = field(default_factory=list)
-    last_id: int = 0
+    by_day: bool = False
+    last_id: int | None = 0
     batches: dict[str, int] = field(default_factory=dict)
 
 
 class Table:
-    """A table as of the moment it was opened, plus the changes made through this object.
+    """A table as of the moment it was opened, or of the last change made through this object.
 
-    If another writer commits in the meantime, the next change fails with ``WriteConflict``
-    instead of undoing that writer's work. Writing methods return the number of rows written.
+    ``append``, ``remove`` and ``compact`` go along with other writers, unless both replace the same
+    files or hand out the same ids. The other changes depend on all that they read, and fail with
+    ``WriteConflict`` if anyone commits first. All of them return the number of rows written.
     """
 
     def __init__(self, spark: SparkSession, root: str, spec: TableSpec) -> None:
@@ -70,11 +69,7 @@ class Table:
         self.path = f"{root}/{TABLES_FOLDER}/{spec.name}"
         self.spec = spec
         self._manifests = Location(spark, f"{self.path}/manifests")
-        self._manifest = Manifest()
-        if versions := self._manifests.names():
-            stored = json.loads((self._manifests / versions[-1]).read_text())
-            folders = [Folder(*folder) for folder in stored.pop("folders")]
-            self._manifest = Manifest(folders=folders, **stored)
+        self._manifest = self._latest()
 
     @property
     def version(self) -> int:
@@ -87,6 +82,9 @@ class Table:
     @property
     def last_id(self) -> int:
         """The highest id the table ever held, so that ids of deleted rows aren't used again."""
+        if self._manifest.last_id is None:
+            top_id = self.read().agg(F.max(self.spec.serial)).first()[0]
+            self._manifest = replace(self._manifest, last_id=max(top_id or 0, 0))
         return self._manifest.last_id
 
     def last_batch(self, writer: str) -> int | None:
@@ -100,11 +98,11 @@ class Table:
 
     def read(self, days: DayRange = ALL_DAYS) -> DataFrame:
         """The rows of ``days``. Folders of other days aren't even listed."""
-        if days == ALL_DAYS:
-            return self._scan(self.folders)
-        first, last = days.first.isoformat(), days.last.isoformat()
-        folders = [one for one in self.folders if one.day is None or first <= one.day <= last]
-        return self._scan(folders).where(days.holds_row(self.spec))
+        return self._scan(self.folders) if days == ALL_DAYS else self._scan_days([days])
+
+    def read_requested(self, requests: DataFrame) -> DataFrame:
+        """At least all the rows between the ``first_day`` and ``last_day`` of a request."""
+        return self._scan_days(merged_ranges(requests))
 
     def read_around(self, rows: DataFrame) -> DataFrame:
         """At least all the stored rows that fall on the same days as ``rows``."""
@@ -112,30 +110,27 @@ class Table:
 
     def adopt(self, path: str) -> None:
         """Start the table from existing Parquet files, where they are and without a copy."""
-        source = Location(self.spark, path)
-        folders = [Folder(source.uri, size=source.size())]
+        folders = [Folder(Location(self.spark, path).uri)]
         if folders == self.folders:
             return
         if self.version:
             raise InvalidArgument(f"{self.path} is in use, so it can't start from {path}")
-        serial = self.spec.serial
-        top_id = self._scan(folders).agg(F.max(serial)).first()[0] if serial else None
-        self._commit(folders, top_id, None)
+        self._commit(Manifest(1, folders, last_id=None if self.spec.serial else 0))
+
+    def append(self, rows: DataFrame, batch: Batch | None = None, alone: bool = False) -> int:
+        """Add ``rows``. With ``alone``, only if the table is still as it was read."""
+        return self._swap([], rows, batch, alone)
 
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> int:
-        """Add ``rows``."""
-        return 0 if self.has(batch) else self._swap([], rows, batch)
+    def remove(self, keep: Change, around: DataFrame | None = None) -> int:
+        """Keep only what ``keep`` lets through of ``read_around(around)``, or of all rows."""
+        folders = self.folders if around is None else self._folders_around(around)
+        return self._swap(folders, keep(self._scan(folders)), alone=False) if folders else 0
 
     def overwrite(self, rows: DataFrame, batch: Batch | None = None) -> int:
         """Make ``rows`` the whole table. They may be derived from the table itself."""
-        return 0 if self.has(batch) else self._swap(self.folders, rows, batch)
+        return self._swap(self.folders, rows, batch)
 
-    def rewrite(
-        self,
-        change: Callable[[DataFrame], DataFrame],
-        around: DataFrame,
-        batch: Batch | None = None,
-    ) -> int:
+    def rewrite(self, change: Change, around: DataFrame, batch: Batch | None = None) -> int:
         """Replace what ``read_around(around)`` gives by what ``change`` makes of it."""
         if self.has(batch):
             return 0
@@ -150,7 +145,7 @@ class Table:
         ``around`` may name the days of ``rows`` more cheaply than ``rows`` themselves do.
         """
         if not self.folders:
-            return self.append(rows, batch)
+            return self.overwrite(rows, batch)
         key = list(self.spec.key)
         values = F.struct(*[name for name in self.spec.columns if name not in key])
 
@@ -161,65 +156,41 @@ class Table:
 
         return self.rewrite(prefer_new, rows if around is None else around, batch)
 
-    def accumulate(self, rows: DataFrame, batch: Batch | None = None) -> int:
-        """Upsert summaries with distinct keys, combining them with stored ones by ``spec.folds``.
-
-        This costs only as much as ``rows``: they are stored as they are and combined on reading.
-        A day is rewritten only once several such layers have piled up on it.
-        """
-        written = self.append(rows, batch)
-        self.compact(MAX_LAYERS)
-        return written
-
-    def compact(self, layers: int = 2) -> int:
-        """Rewrite the days that lie in at least ``layers`` folders, and no others."""
-        per_day, by_day = Counter(folder.day for folder in self.folders), self._is_by_day()
-        due = [one for one in self.folders if per_day[one.day] >= layers or by_day and not one.day]
-        return self._swap(due, self._scan(due), None) if due else 0
+    def compact(self, min_folders: int = 2) -> int:
+        """Rewrite the days that lie in at least ``min_folders``, and sort adopted files by day."""
+        by_day, per_day = self.spec.day is not None, Counter(one.day for one in self.folders)
+        self._manifest = replace(self._manifest, by_day=by_day)
+        due = [f for f in self.folders if per_day[f.day] >= min_folders or by_day and not f.day]
+        return self._swap(due, self._scan(due), alone=False) if due else 0
 
     def obsolete_folders(self) -> list[str]:
-        """The table's own folders that this version doesn't use, for an operator to clear away.
+        """The table's own folders that this version doesn't use. Deleted rows remain in them.
 
-        Deleted rows remain in them. Folders of writes that may still be under way aren't listed.
+        A write that is under way looks the same, so clear them away only while no job writes.
         """
         live = {folder.path for folder in self.folders}
         partly_live = {folder.path.rpartition("/")[0] for folder in self.folders if folder.day}
         data, found = Location(self.spark, f"{self.path}/data"), []
         for name in data.names():
-            if f"data/{name}" in partly_live:
-                found += [f"data/{name}/{day}" for day in (data / name).names()]
-            elif int(name.partition("-")[0]) <= self.version:
-                found.append(f"data/{name}")
+            days = (data / name).names() if f"data/{name}" in partly_live else []
+            found += [f"data/{name}/{day}" for day in days] or [f"data/{name}"]
         return [f"{self.path}/{path}" for path in found if path not in live]
 
     def _day(self) -> Column:
         return F.col(self.spec.day).cast("date")
 
-    def _is_by_day(self) -> bool:
-        return self.spec.day is not None and (
-            self.spec.always_by_day
-            or any(folder.day for folder in self.folders)
-            or sum(folder.size for folder in self.folders) >= DAILY_LAYOUT_BYTES.of(self.spark)
-        )
-
     def _folders_around(self, rows: DataFrame) -> list[Folder]:
         if not any(folder.day for folder in self.folders):
             return self.folders
         days = {None, *rows.agg(F.collect_set(self._day()).cast("array<string>")).first()[0]}
         return [folder for folder in self.folders if folder.day in days]
 
+    def _scan_days(self, ranges: list[DayRange]) -> DataFrame:
+        folders = [f for f in self.folders if any(not f.day or f.day in days for days in ranges)]
+        span = DayRange(ranges[0].first, ranges[-1].last) if ranges else ALL_DAYS
+        return self._scan(folders).where(span.holds_row(self.spec))
+
     def _scan(self, folders: list[Folder]) -> DataFrame:
-        """The rows in ``folders``, with summaries combined wherever a key may occur twice."""
-        per_day = Counter(folder.day for folder in folders)
-        single = [] if None in per_day else [one for one in folders if per_day[one.day] == 1]
-        layered = sorted(set(folders) - set(single))
-        if not self.spec.folds or len(layered) < 2:
-            return self._files(folders)
-        folds = [F.expr(fold).alias(name) for name, fold in self.spec.folds.items()]
-        combined = self._files(layered).groupBy(*self.spec.key).agg(*folds)
-        return self._files(single).unionByName(combined)
-
-    def _files(self, folders: list[Folder]) -> DataFrame:
         if not folders:
             nulls = [F.lit(None).cast(kind).alias(name) for name, kind in self.spec.types.items()]
             return self.spark.range(1).select(*nulls).limit(0)
@@ -227,40 +198,64 @@ class Table:
         paths = [one.path if ":" in one.path else f"{self.path}/{one.path}" for one in folders]
         return self.spark.read.schema(self.spec.ddl).parquet(*paths)
 
-    def _swap(self, outdated: list[Folder], rows: DataFrame, batch: Batch | None) -> int:
-        """Write ``rows`` to a new folder and commit it in place of the ``outdated`` ones."""
-        by_day, written = self._is_by_day(), Observation()
-        fresh = self._write(rows, by_day, written)
-        gone = set(outdated)
-        kept = [folder for folder in self.folders if folder not in gone]
-        self._commit(kept + fresh, written.get["top_id"], batch)
-        if not by_day and self._is_by_day():
-            self.compact()
-        return written.get["rows"]
-
-    def _write(self, rows: DataFrame, by_day: bool, written: Observation) -> list[Folder]:
+    def _swap(
+        self, old: list[Folder], rows: DataFrame, batch: Batch | None = None, alone: bool = True
+    ) -> int:
+        """Write ``rows`` to a new folder and commit it in place of the ``old`` ones."""
+        if self.has(batch):
+            return 0
+        gone, known_id = set(old), self.last_id
+        fresh, written = self._write(rows)
+        while not self.has(batch):
+            base = self._manifest
+            folders = [folder for folder in base.folders if folder not in gone] + fresh
+            last_id = max(self.last_id, written["top_id"])
+            batches = base.batches | dict([batch] if batch else [])
+            try:
+                self._commit(Manifest(base.version + 1, folders, base.by_day, last_id, batches))
+                return written["rows"]
+            except WriteConflict:
+                other = self._latest()
+                first_new_id = max(written["low_id"], known_id + 1)
+                shares_ids = first_new_id <= min(written["top_id"], other.last_id or 0)
+                is_stuck = other.version == base.version
+                if alone or is_stuck or shares_ids or not gone <= set(other.folders):
+                    raise
+                self._manifest = replace(other, by_day=other.by_day or base.by_day)
+        return 0
+
+    def _write(self, rows: DataFrame) -> tuple[list[Folder], dict[str, int]]:
         name = f"data/{self.version + 1:010d}-{uuid.uuid4().hex[:12]}"
-        target = Location(self.spark, f"{self.path}/{name}")
+        target, written = Location(self.spark, f"{self.path}/{name}"), Observation()
         rows = rows.select(*[F.col(column).cast(kind) for column, kind in self.spec.types.items()])
-        figures = F.count("*").alias("rows"), F.max(self.spec.serial or F.lit(0)).alias("top_id")
-        if not by_day:
+        serial = self.spec.serial or F.lit(0)
+        figures = (
+            F.count("*").alias("rows"),
+            F.coalesce(F.min(serial), F.lit(0)).alias("low_id"),
+            F.coalesce(F.max(serial), F.lit(0)).alias("top_id"),
+        )
+        if not self._manifest.by_day:
             rows.observe(written, *figures).write.parquet(target.path)
-            return [Folder(name, size=target.size())] if written.get["rows"] else []
+            return [Folder(name)] if written.get["rows"] else [], written.get
 
         # Ranges spread a large day over many tasks, and let a read for one meter skip most files.
         order = list(dict.fromkeys((_DAY, *self.spec.sort, *self.spec.key)))
         ranges = rows.withColumn(_DAY, self._day()).repartitionByRange(*order)
         in_order = ranges.observe(written, *figures).sortWithinPartitions(*order)
         in_order.write.partitionBy(_DAY).parquet(target.path)
-        return [Folder(f"{name}/{part}", part.partition("=")[2]) for part in target.names()]
-
-    def _commit(self, folders: list[Folder], top_id: int | None, batch: Batch | None) -> None:
-        manifest = replace(
-            self._manifest,
-            version=self.version + 1,
-            folders=folders,
-            last_id=max(self.last_id, top_id or 0),
-            batches=self._manifest.batches | ({batch.writer: batch.number} if batch else {}),
-        )
-        self._manifests.create_text(f"{manifest.version:010d}.json", json.dumps(asdict(manifest)))
+        days = [Folder(f"{name}/{part}", part.partition("=")[2]) for part in target.names()]
+        return days, written.get
+
+    def _latest(self) -> Manifest:
+        if not (version := self._manifests.last_numbered(_manifest_name)):
+            return Manifest(by_day=self.spec.day is not None)
+        stored = json.loads((self._manifests / _manifest_name(version)).read_text())
+        return Manifest(folders=[Folder(*one[:2]) for one in stored.pop("folders")], **stored)
+
+    def _commit(self, manifest: Manifest) -> None:
+        self._manifests.create_text(_manifest_name(manifest.version), json.dumps(asdict(manifest)))
         self._manifest = manifest
+
+
+def _manifest_name(version: int) -> str:
+    return f"{version:010d}.json"

@@ -1,37 +1,55 @@
 """Topics of reading events: a folder of Parquet segments, or Kafka.
 
-Both deliver messages in the layout of ``READING_MESSAGES``. A message's key is its meter id, all
-the messages of a key share a partition, and ``message_id`` gives their order.
+Both deliver messages in the layout of ``READING_MESSAGES``, in batches of bounded size. A message's
+key is its meter id, all the messages of a key share a partition, and ``message_id`` gives their
+order.
 """
 
 from __future__ import annotations
 
+import logging
+import math
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import pairwise
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.errors import DeliveryFailed, WriteConflict
 from meterlake.functions.clock import from_micros, moment, now
 from meterlake.operators.events import message_key, message_value
-from meterlake.operators.ordered import OrderedGroups
+from meterlake.operators.ordered import with_position
 from meterlake.schemas import READING_MESSAGES, ddl
 from meterlake.session import task_slots
 from meterlake.sources.files import Location
 from meterlake.sources.inputs import spread
 
+log = logging.getLogger(__name__)
+
 # Kafka counts offsets per partition. Message ids interleave the offsets of this many partitions.
 MAX_KAFKA_PARTITIONS = 4096
+# Unless a batch size is given, a batch has this much work for each task that can run at once.
+BATCH_BYTES_PER_SLOT = 128 << 20
+BATCH_MESSAGES_PER_SLOT = 1_000_000
+# The files of a publication start this many message ids apart, so tasks needn't agree on counts.
+IDS_PER_FILE = 1 << 33
+
+# The least and the most message text in a file of a sorted copy.
+_MIN_FILE_BYTES, _MAX_FILE_BYTES = 4 << 10, 512 << 20
+_RECORDS_PER_PARCEL = 1024
 
 
 class Topic(Protocol):
-    """What the jobs need from a topic."""
+    """What the jobs need from a topic. ``progress`` is the folder of the consumer that asks."""
 
-    def read_stream(self) -> DataFrame:
-        """All messages from the start of the topic, as a stream."""
+    def read_stream(self, progress: str) -> DataFrame:
+        """All messages from the start of the topic, as a stream of batches in message order."""
+
+    def catch_up(self, progress: str) -> None:
+        """Let a running stream see the messages that have come since it began."""
 
     def publish(self, readings: DataFrame, order: Sequence[str], origin: Sequence[str] = ()) -> int:
         """Send one event per reading and return how many were sent, or fail.
@@ -45,84 +63,157 @@ class Topic(Protocol):
 class FolderTopic:
     """A topic in a folder, with one publisher at a time. Each publication appears as a whole.
 
-    ``files_per_batch`` limits the size of a stream's batches. Files are then taken oldest first,
-    which is message order for those that ``publish`` wrote.
+    A stream's batch has at most ``batch_bytes`` of files, or ``files_per_batch`` if that is given.
+    Spark takes files oldest first, which is message order for those that ``publish`` wrote. If a
+    new consumer finds them in another order, as after a parallel write or a copy, or finds a file
+    too large for a batch, it reads a sorted copy that it keeps in its progress folder.
     """
 
     spark: SparkSession
     path: str
     partitions: int = 12
+    batch_bytes: int | None = None
     files_per_batch: int | None = None
 
     def read(self, origin: Mapping[str, str] | None = None) -> DataFrame:
         """All messages so far, with the ``origin`` columns (name to type) they were sent with."""
-        schema = ddl({**READING_MESSAGES.types, **(origin or {})})
-        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
-        return spread(reader.parquet(self.path), self.path)
+        return spread(self._scan(origin), self.path)
 
-    def read_stream(self) -> DataFrame:
-        reader = self.spark.readStream.schema(READING_MESSAGES.ddl)
-        reader = reader.option("recursiveFileLookup", True)
+    def read_stream(self, progress: str) -> DataFrame:
+        copy = Location(self.spark, f"{progress}/sorted/messages")
+        is_new = not Location(self.spark, f"{progress}/offsets").names()
+        if is_new and not copy.exists() and not self._can_be_cut_into_batches():
+            log.info("the files of %s are read through a sorted copy in %s", self.path, copy.path)
+            copy.make_folder()
+        self.catch_up(progress)
+
+        path = copy.path if copy.exists() else self.path
         if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        return spread(reader.parquet(self.path), self.path)
+            return spread(self._stream(path, maxFilesPerTrigger=self.files_per_batch), path)
+        return spread(self._stream(path, maxBytesPerTrigger=self._batch_bytes()), path)
+
+    def catch_up(self, progress: str) -> None:
+        copy = Location(self.spark, f"{progress}/sorted/messages")
+
+        def sort(messages: DataFrame, number: int) -> None:
+            segment = copy / f"arrival-{number:010d}"
+            if not segment.exists():
+                text_bytes = messages.agg(F.sum(F.octet_length("msg_value"))).first()[0] or 1
+                files = math.ceil(text_bytes / min(self._file_bytes(), _MAX_FILE_BYTES))
+                ranges = messages.repartitionByRange(files, "message_id")
+                _write_draft(copy, ranges.sortWithinPartitions("message_id")).publish_as(segment)
+
+        if copy.exists():
+            writer = self._stream(self.path).writeStream.foreachBatch(sort)
+            writer = writer.option("checkpointLocation", f"{progress}/sorted/progress")
+            writer.trigger(availableNow=True).start().awaitTermination()
 
     def publish(self, readings: DataFrame, order: Sequence[str], origin: Sequence[str] = ()) -> int:
-        count = readings.count()
-        if count == 0:
-            return 0
         folder, last_id = Location(self.spark, self.path), self._last_message_id()
         partition = F.pmod(F.hash("meter_id"), F.lit(self.partitions))
-        routed = readings.withColumn("topic_partition", partition)
-        sequence = OrderedGroups.of(routed, [], ["topic_partition", *order], count)
-        messages = sequence.numbered(routed, "position").select(
-            (F.col("position") + last_id).alias("message_id"),
+        sequence, place, sent = ["topic_partition", *order], F.col("place"), Observation()
+        # The order is unique, so a repeated task numbers its rows as it did the first time.
+        numbered = (
+            readings.withColumn("topic_partition", partition)
+            .repartitionByRange(*sequence)
+            .sortWithinPartitions(*sequence)
+            .withColumn("place", F.monotonically_increasing_id())
+            .observe(
+                sent,
+                F.count("*").alias("messages"),
+                F.count(F.when(place % IDS_PER_FILE == 0, True)).alias("files"),
+                F.max(place + last_id + 1).alias("last_id"),
+            )
+        )
+        messages = numbered.select(
+            (place + last_id + 1).alias("message_id"),
             "topic_partition",
             message_key().alias("msg_key"),
             message_value().alias("msg_value"),
             moment(now()).alias("produced_at"),
             *origin,
         )
-        draft = folder / f"_drafts/{uuid.uuid4().hex}"
-        messages.write.parquet(draft.path)
-
-        delivered = self.spark.read.schema(messages.schema).parquet(draft.path).count()
-        if delivered != count:
-            raise DeliveryFailed(f"{delivered} of {count} messages were written to {self.path}")
-        draft.date_files_by_name()
+        draft = _write_draft(folder, messages)
+        if not sent.get["messages"]:
+            return 0
+        if (found := len(draft.names())) < sent.get["files"]:
+            raise DeliveryFailed(f"{found} of {sent.get['files']} files arrived in {self.path}")
         if self._last_message_id() != last_id:
             raise WriteConflict(f"another publisher wrote to {self.path} in the meantime")
-        draft.publish_as(folder / f"segment-{last_id + 1:019d}-{last_id + count:019d}")
-        return count
+        draft.publish_as(folder / f"segment-{last_id + 1:019d}-{sent.get['last_id']:019d}")
+        return sent.get["messages"]
+
+    def _scan(self, origin: Mapping[str, str] | None = None) -> DataFrame:
+        schema = ddl({**READING_MESSAGES.types, **(origin or {})})
+        return self.spark.read.schema(schema).parquet(self.path, recursiveFileLookup=True)
+
+    def _stream(self, path: str, **limit: int) -> DataFrame:
+        reader = self.spark.readStream.schema(READING_MESSAGES.ddl).options(**limit)
+        return reader.parquet(path, recursiveFileLookup=True)
+
+    def _batch_bytes(self) -> int:
+        return self.batch_bytes or BATCH_BYTES_PER_SLOT * task_slots(self.spark)
+
+    def _file_bytes(self) -> int:
+        return max(self._batch_bytes(), _MIN_FILE_BYTES)
+
+    def _can_be_cut_into_batches(self) -> bool:
+        """Whether each file fits a batch, and is newer than all the files with earlier messages."""
+        described = [f"_metadata.file_{fact}" for fact in ("path", "size", "modification_time")]
+        spans = self._scan().groupBy(*described).agg(F.min("message_id"), F.max("message_id"))
+        named = spans.toDF("path", "size", "written", "first", "last")
+        timed = named.withColumn("written", F.unix_millis("written")).drop("path")
+        files = sorted(timed.collect(), key=lambda one: one.first)
+        return all(one.size <= self._file_bytes() for one in files) and all(
+            one.last < other.first and one.written < other.written for one, other in pairwise(files)
+        )
 
     def _last_message_id(self) -> int:
         names = Location(self.spark, self.path).names()
         if all(name.startswith("segment-") for name in names):
             return max((int(name.rpartition("-")[2]) for name in names), default=0)
-        return self.read().agg(F.max("message_id")).first()[0] or 0
+        return self._scan().agg(F.max("message_id")).first()[0] or 0
+
+
+def _write_draft(folder: Location, messages: DataFrame) -> Location:
+    """Write sorted messages to a hidden folder, in files that are newer the later they come."""
+    draft = folder / f"_drafts/{uuid.uuid4().hex}"
+    messages.write.parquet(draft.path)
+    draft.date_files_by_name()
+    return draft
 
 
 @dataclass(frozen=True)
 class KafkaTopic:
     """A Kafka topic. Needs Spark's Kafka connector on the class path.
 
-    ``options`` go to the connector as they are, for security settings or ``maxOffsetsPerTrigger``.
+    A stream's batch has at most ``batch_messages``. ``options`` go to the connector as they are.
     """
 
     spark: SparkSession
     servers: str
     name: str = "meter-readings"
+    batch_messages: int | None = None
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def read_stream(self) -> DataFrame:
-        options = {
+    def source_options(self) -> dict[str, str]:
+        """What the connector is told when it reads."""
+        slots = task_slots(self.spark)
+        return {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": "earliest",
-            "minPartitions": str(task_slots(self.spark)),
+            "minPartitions": str(slots),
+            "maxOffsetsPerTrigger": str(self.batch_messages or BATCH_MESSAGES_PER_SLOT * slots),
             **self.options,
         }
-        return from_kafka_records(self.spark.readStream.format("kafka").options(**options).load())
+
+    def read_stream(self, progress: str) -> DataFrame:
+        reader = self.spark.readStream.format("kafka").options(**self.source_options())
+        return from_kafka_records(reader.load())
+
+    def catch_up(self, progress: str) -> None:
+        """The connector sees new messages by itself."""
 
     def publish(self, readings: DataFrame, order: Sequence[str], origin: Sequence[str] = ()) -> int:
         options = {
@@ -132,36 +223,50 @@ class KafkaTopic:
             "kafka.enable.idempotence": "true",
             **self.options,
         }
-        to_kafka_records(readings, order, origin).write.format("kafka").options(**options).save()
-        return readings.count()
+        count = readings.count()
+        records = to_kafka_records(readings, order, origin, count)
+        records.write.format("kafka").options(**options).save()
+        return count
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """Records of Spark's Kafka source as messages, with the producer's clock in UTC."""
+    too_many = F.raise_error(f"message ids allow no more than {MAX_KAFKA_PARTITIONS} partitions")
+    partition = F.col("partition")
+    checked = F.when(partition < MAX_KAFKA_PARTITIONS, partition).otherwise(too_many)
     return records.select(
-        (F.col("offset") * MAX_KAFKA_PARTITIONS + F.col("partition")).alias("message_id"),
-        F.col("partition").alias("topic_partition"),
+        (F.col("offset") * MAX_KAFKA_PARTITIONS + checked).alias("message_id"),
+        partition.alias("topic_partition"),
         F.col("key").cast("string").alias("msg_key"),
         F.col("value").cast("string").alias("msg_value"),
         from_micros(F.unix_micros("timestamp")).alias("produced_at"),
     )
 
 
-def to_kafka_records(readings: DataFrame, order: Sequence[str], origin: Sequence[str]) -> DataFrame:
+def to_kafka_records(
+    readings: DataFrame, order: Sequence[str], origin: Sequence[str], count: int | None = None
+) -> DataFrame:
     """Readings as records for Spark's Kafka sink.
 
-    Kafka keeps order only per producer, so each meter's records are sent by a single task.
+    Kafka keeps order only per producer, so each meter's records are sent by a single task. They are
+    sorted, encoded and packed into parcels by many tasks, so the sender only has to unpack them.
     """
     headers = [
         F.struct(F.lit(name).alias("key"), F.col(name).cast("string").cast("binary").alias("value"))
         for name in origin
     ]
+    record = F.struct(
+        "position",
+        message_value().alias("value"),
+        F.array(*headers).cast("array<struct<key:string,value:binary>>").alias("headers"),
+    )
+    parcel = F.floor(F.col("position") / _RECORDS_PER_PARCEL).alias("parcel")
     return (
-        readings.repartition("meter_id")
-        .sortWithinPartitions(*order)
-        .select(
-            message_key().alias("key"),
-            message_value().alias("value"),
-            F.array(*headers).cast("array<struct<key:string,value:binary>>").alias("headers"),
-        )
+        with_position(readings, ["meter_id"], order, "position", count)
+        .groupBy(message_key().alias("key"), parcel)
+        .agg(F.sort_array(F.collect_list(record)).alias("records"))
+        .repartition("key")
+        .sortWithinPartitions("parcel")
+        .select("key", F.inline("records"))
+        .drop("position")
     )

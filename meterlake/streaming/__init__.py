@@ -2,5 +2,5 @@
 
 No event is ever dropped for being late, so there are no watermarks. Small running totals live in
 Spark's state store. State that grows with meters and time, or that depends on the order of a hot
-meter's events, lives in the target table instead, where a batch writes only what it changes.
+meter's events, lives in the target table instead, where a batch rewrites the days it touches.
 """

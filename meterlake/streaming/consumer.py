@@ -2,25 +2,32 @@
 
 from __future__ import annotations
 
+import json
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import Future
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from meterlake.errors import OutOfOrder
 from meterlake.operators.events import decode_messages, valid_events
 from meterlake.schemas import READING_MESSAGES, TableSpec
+from meterlake.sources.files import Location
 from meterlake.sources.inputs import input_path
 from meterlake.sources.lake import Lake
 from meterlake.sources.scratch import cached
-from meterlake.sources.table import Batch
+from meterlake.sources.table import Batch, Table
 from meterlake.sources.topic import FolderTopic, Topic
 
 log = logging.getLogger(__name__)
 
 # Writes one batch of rows to the lake, and returns the number of rows written.
 Store = Callable[[DataFrame, Batch], int]
+# The columns that give a message's place in the topic.
+POSITION = ("topic_partition", "message_id")
+_CATCH_UP_SECONDS = 30
 
 
 @dataclass(frozen=True)
@@ -28,20 +35,22 @@ class Consumer:
     """One job's way through a topic.
 
     ``progress`` is the folder that records how far the job has come; a restart resumes from there.
-    Without an ``interval`` such as ``"1 minute"``, the job stops once it has caught up.
+    Without an ``interval`` such as ``"1 minute"``, the job stops once it has caught up. With
+    ``accept_stragglers``, messages that turn up after later ones count as arriving only then.
     """
 
     topic: Topic
     progress: str
     interval: str | None = None
+    accept_stragglers: bool = False
 
     def messages(self) -> DataFrame:
         """The stream of all messages, decoded."""
-        return decode_messages(self.topic.read_stream())
+        return decode_messages(self.topic.read_stream(self.progress))
 
     def events(self) -> DataFrame:
         """The stream of valid events."""
-        return valid_events(self.topic.read_stream())
+        return valid_events(self.topic.read_stream(self.progress))
 
     def run(self, stream: DataFrame, store: Store, output_mode: str = "append") -> int:
         """Hand each batch of ``stream`` to ``store``, and return the total of rows written.
@@ -73,14 +82,55 @@ class Consumer:
         )
         query_id.set_result(query.id)
         try:
-            query.awaitTermination()
+            while not query.awaitTermination(_CATCH_UP_SECONDS):
+                if self.interval:
+                    self.topic.catch_up(self.progress)
         finally:
             query.stop()
         return written
 
+    def run_in_order(self, stream: DataFrame, store: Store) -> int:
+        """Like ``run``, for a job that relies on message order. The stream has the ``POSITION``.
 
-def trial_run(spark: SparkSession, data_dir: str, *specs: TableSpec) -> tuple[Consumer, Lake]:
+        The job stops with ``OutOfOrder`` before it stores a batch that goes back in a partition.
+        """
+
+        def check_and_store(rows: DataFrame, batch: Batch) -> int:
+            self._check_order(rows, batch.number)
+            return store(rows, batch)
+
+        return self.run(stream, check_and_store)
+
+    def _check_order(self, rows: DataFrame, number: int) -> None:
+        marks = Location(rows.sparkSession, f"{self.progress}/highest-ids")
+        before = marks / f"{number - 1}.json"
+        highest = json.loads(before.read_text()) if before.exists() else {}
+        spans = rows.groupBy("topic_partition").agg(F.min("message_id"), F.max("message_id"))
+        for partition, first, last in spans.collect():
+            seen = highest.get(str(partition), first)
+            if first < seen and not self.accept_stragglers:
+                raise OutOfOrder(f"message {first} of partition {partition} came after {seen}")
+            highest[str(partition)] = max(seen, last)
+        if not (marks / f"{number}.json").exists():
+            marks.create_text(f"{number}.json", json.dumps(highest))
+
+
+def add_figures(table: Table, figures: DataFrame, totals: Sequence[Column], batch: Batch) -> int:
+    """Upsert a batch's ``figures``, combined with the stored row of their key by ``totals``.
+
+    Only the days that the batch touches are rewritten, and they hold one row per key afterwards.
+    """
+
+    def combine(stored: DataFrame) -> DataFrame:
+        return stored.unionByName(figures).groupBy(*table.spec.key).agg(*totals)
+
+    return table.rewrite(combine, around=figures, batch=batch)
+
+
+def trial_run(
+    spark: SparkSession, data_dir: str, *specs: TableSpec, batch_bytes: int | None = None
+) -> tuple[Consumer, Lake]:
     """A new consumer of a data folder's topic, and a working copy of ``specs`` to write to."""
     lake = Lake.working_copy(spark, data_dir, *specs)
-    topic = FolderTopic(spark, input_path(data_dir, READING_MESSAGES))
+    topic = FolderTopic(spark, input_path(data_dir, READING_MESSAGES), batch_bytes=batch_bytes)
     return Consumer(topic, lake.progress("trial")), lake

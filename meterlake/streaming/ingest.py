@@ -3,24 +3,35 @@
 from __future__ import annotations
 
 from functools import partial
+from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.operators.events import is_valid
+from meterlake.errors import retry_on_conflict
+from meterlake.operators.events import is_valid, valid_events
 from meterlake.operators.joins import narrowed
 from meterlake.operators.ordered import with_position
 from meterlake.operators.readings import first_per_moment
+from meterlake.plans.erasure import ERASURES, erase_meters, remove_erased_readings, without_erased
 from meterlake.schemas import (
     MESSAGE_REJECTS,
+    METER_REQUESTS,
+    METERS,
     READING_COLUMNS,
     READING_MEASURES,
+    READING_MESSAGES,
     READINGS,
     TableSpec,
     doubles,
 )
+from meterlake.session import side_by_side, task_slots
+from meterlake.sources.files import Location
+from meterlake.sources.inputs import input_path, read_input, read_text_input
 from meterlake.sources.lake import Lake
+from meterlake.sources.scratch import cached
 from meterlake.sources.table import Batch
+from meterlake.sources.topic import BATCH_BYTES_PER_SLOT
 from meterlake.streaming.consumer import Consumer, trial_run
 
 DISTINCT_READINGS = TableSpec(
@@ -35,56 +46,100 @@ DISTINCT_READINGS = TableSpec(
     day="reading_ts",
     sort=("meter_id", "reading_ts"),
 )
-# A batch may use up this many ids per reading to be spared a sort.
-_MAX_IDS_PER_READING = 16
+# Every so many batches, the days that lie in as many folders are rewritten into one.
+COMPACTION_BATCHES = 64
+_TRIAL_BATCHES = 3
 
 
 def ingest(consumer: Consumer, lake: Lake) -> int:
     """Append each valid event to ``readings``, and return how many were written.
 
-    Late, repeated and oddly dated events are all kept. Malformed messages go to
-    ``message_rejects`` with their position and cause, and the stream goes on.
+    Late, repeated and oddly dated events are all kept, unless their meter was erased after they
+    were sent. Malformed messages go to ``message_rejects`` with their position and cause, and the
+    stream goes on.
     """
-    # Only rejects need their text, which is most of a message's size.
-    messages = consumer.messages().withColumn("msg_value", F.when(~is_valid(), F.col("msg_value")))
-    return consumer.run(messages, partial(store_messages, lake))
+    return consumer.run_in_order(_lean_messages(consumer), partial(store_messages, lake))
+
+
+def ingest_while_erasing(consumer: Consumer, lake: Lake, requests: DataFrame) -> int:
+    """Like ``ingest``, and carry out ``delete`` requests beside it once its first batch is in."""
+    under_way = Event()
+
+    def store(messages: DataFrame, batch: Batch) -> int:
+        written = store_messages(lake, messages, batch)
+        under_way.set()
+        return written
+
+    def consume() -> int:
+        try:
+            return consumer.run_in_order(_lean_messages(consumer), store)
+        finally:
+            under_way.set()
+
+    def erase() -> None:
+        under_way.wait()
+        erase_meters(lake, requests)
+
+    return side_by_side(lake.spark, consume, erase)[0]
 
 
 def store_messages(lake: Lake, messages: DataFrame, batch: Batch) -> int:
-    """Store one batch of decoded messages. New reading ids rise with ``message_id``."""
-    total, valid, first, last = messages.agg(
-        F.count("*"), F.count_if(is_valid()), F.min("message_id"), F.max("message_id")
-    ).first()
+    """Store one batch of decoded messages. New reading ids count on in ``message_id`` order."""
+    total, valid = messages.agg(F.count("*"), F.count_if(is_valid())).first()
     if valid < total:
         lake.table(MESSAGE_REJECTS).append(messages.where(~is_valid()), batch)
     if not valid:
         return 0
 
-    events = messages.where(is_valid())
-    if last - first < valid * _MAX_IDS_PER_READING:
-        placed = events.withColumn("place", F.col("message_id") - first + 1)
-    else:
-        placed = with_position(events, [], ["message_id"], "place", valid)
-    table = lake.table(READINGS)
-    return table.append(placed.withColumn("reading_id", F.col("place") + table.last_id), batch)
+    events, erasures = messages.where(is_valid()), lake.table(ERASURES)
+    if erasures.folders:
+        events = without_erased(events, erasures.read())
+    placed = with_position(events, [], ["message_id"], "place", valid)
+
+    def append() -> int:
+        table = lake.table(READINGS)
+        return table.append(placed.withColumn("reading_id", F.col("place") + table.last_id), batch)
+
+    written = retry_on_conflict(append)
+    # An erasure that began during this batch, or during a first try at it, may have missed it.
+    if lake.table(ERASURES).version > (erasures.version if written else 0):
+        remove_erased_readings(lake)
+    if (batch.number + 1) % COMPACTION_BATCHES == 0:
+        for spec in (READINGS, MESSAGE_REJECTS):
+            retry_on_conflict(partial(_compact, lake, spec))
+    return written
 
 
 def ingest_distinct(consumer: Consumer, lake: Lake) -> int:
-    """Append to ``distinct_readings`` only the first event of each meter and timestamp.
+    """Keep in ``distinct_readings`` only the first event of each meter and timestamp.
 
     The table itself is the memory of what was seen, so a repeat is caught however late it comes.
+    New events are appended. Days are rewritten only if an event turns up after its own repeat.
     """
 
     def store(events: DataFrame, batch: Batch) -> int:
         table, key = lake.table(DISTINCT_READINGS), list(DISTINCT_READINGS.key)
-        firsts = first_per_moment(events, arrival="message_id")
-        if table.folders:
-            firsts = firsts.join(narrowed(table.read_around(events), events, key), key, "left_anti")
-        return table.append(firsts, batch)
+        stored = narrowed(table.read_around(events), events, key)
+        compared = first_per_moment(events, arrival="message_id").join(
+            stored.select(*key, F.col("message_id").alias("stored_id")), key, "left"
+        )
+        with cached(compared.where("stored_id IS NULL OR message_id < stored_id")) as firsts:
+            if firsts.where("stored_id IS NOT NULL").isEmpty():
+                return table.append(firsts, batch, alone=True)
+            return table.upsert(firsts, batch)
 
     return consumer.run(consumer.events().select(*DISTINCT_READINGS.columns), store)
 
 
+def _lean_messages(consumer: Consumer) -> DataFrame:
+    """Only rejects need their text, which is most of a message's size."""
+    return consumer.messages().withColumn("msg_value", F.when(~is_valid(), F.col("msg_value")))
+
+
+def _compact(lake: Lake, spec: TableSpec) -> None:
+    lake.table(spec).compact(COMPACTION_BATCHES)
+
+
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that consuming the topic adds to the readings table, as stored."""
     consumer, lake = trial_run(spark, data_dir, READINGS)
@@ -93,6 +148,41 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return from_topic.select("message_id", *READING_COLUMNS)
 
 
+def ingest_with_meter_deletes(
+    spark: SparkSession, data_dir: str, batch_bytes: int | None = None
+) -> DataFrame:
+    """Per meter, what is left after consuming the topic while meters are being deleted.
+
+    Without ``batch_bytes``, batches are small enough for the topic to take several of them.
+    """
+    topic_bytes = Location(spark, input_path(data_dir, READING_MESSAGES)).size()
+    several = min(topic_bytes // _TRIAL_BATCHES + 1, BATCH_BYTES_PER_SLOT * task_slots(spark))
+    consumer, lake = trial_run(
+        spark, data_dir, METERS, READINGS, batch_bytes=batch_bytes or several
+    )
+    ingest_while_erasing(consumer, lake, read_input(spark, data_dir, METER_REQUESTS))
+
+    events = valid_events(read_text_input(spark, data_dir, READING_MESSAGES)).select("meter_id")
+    arrived = read_input(spark, data_dir, READINGS).select("meter_id").union(events)
+    left = lake.table(READINGS).read().groupBy("meter_id").agg(
+        F.count_if(F.col("message_id").isNull()).alias("stored_left"),
+        F.count("message_id").alias("ingested_left"),
+        F.min("message_id").alias("first_message_id"),
+    )
+    registry = lake.table(METERS).read().select("meter_id", F.lit(True).alias("registered"))
+    return (
+        read_input(spark, data_dir, METERS)
+        .join(arrived.groupBy("meter_id").count(), "meter_id", "full")
+        .join(left, "meter_id", "left")
+        .join(registry, "meter_id", "left")
+        .fillna({"count": 0, "stored_left": 0, "ingested_left": 0, "registered": False})
+        .withColumn("removed", F.expr("count - stored_left - ingested_left"))
+        .select(
+            "meter_id", "registered", "stored_left", "ingested_left", "removed", "first_message_id"
+        )
+    )
+
+
 def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic's readings without redeliveries, as stored."""
     consumer, lake = trial_run(spark, data_dir)

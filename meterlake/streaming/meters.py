@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meterlake.days import DATA_WINDOW
+from meterlake.days import DATA_WINDOW, DayRange
 from meterlake.functions.clock import slot_micros
 from meterlake.functions.readings import samples
 from meterlake.operators.ordered import OrderedGroups, max_before
-from meterlake.schemas import ANALYTICS_DAILY, METERS, POWER, TableSpec, doubles, folded
+from meterlake.schemas import ANALYTICS_DAILY, METERS, POWER, TableSpec, doubles
 from meterlake.sources.lake import Lake
 from meterlake.sources.table import Batch
-from meterlake.streaming.consumer import Consumer, trial_run
+from meterlake.streaming.consumer import POSITION, Consumer, add_figures, trial_run
 
 SESSION_GAP_MINUTES = 90
 _LATEST = ("reading_ts", "message_id", POWER, "voltage")
@@ -28,14 +30,9 @@ METER_STATE = TableSpec(
         "event_count": "bigint",
     },
     key=("meter_id",),
-    # Of two states of a meter, the one that has seen more events is the newer.
-    folds=folded("max_by({}, event_count)", "meter_name", *_LATEST, "event_count"),
 )
 POWER_RECORDS = TableSpec(
-    "power_records",
-    {"meter_id": "bigint", "peak_power": "double"},
-    key=("meter_id",),
-    folds=folded("max({})", "peak_power"),
+    "power_records", {"meter_id": "bigint", "peak_power": "double"}, key=("meter_id",)
 )
 PEAK_ALERTS = TableSpec(
     "peak_alerts",
@@ -80,7 +77,7 @@ def keep_meter_state(consumer: Consumer, lake: Lake) -> int:
 
     def store(changed: DataFrame, batch: Batch) -> int:
         named = changed.join(lake.table(METERS).read(), "meter_id", "left")
-        return lake.table(METER_STATE).accumulate(named, batch)
+        return lake.table(METER_STATE).upsert(named, batch)
 
     return consumer.run(states, store, output_mode="update")
 
@@ -109,12 +106,11 @@ def raise_peak_alerts(consumer: Consumer, lake: Lake) -> int:
         )
         raised = lake.table(PEAK_ALERTS).append(alerts, batch)
         peaks = events.groupBy("meter_id").agg(F.max(power).alias("peak_power"))
-        records.accumulate(peaks, batch)
+        add_figures(records, peaks, [F.max("peak_power").alias("peak_power")], batch)
         return raised
 
-    return consumer.run(
-        consumer.events().select("message_id", "meter_id", "reading_ts", POWER), store
-    )
+    events = consumer.events().select(*POSITION, "meter_id", "reading_ts", POWER)
+    return consumer.run_in_order(events, store)
 
 
 def merge_sessions(spans: DataFrame) -> DataFrame:
@@ -156,7 +152,9 @@ def track_sessions(consumer: Consumer, lake: Lake) -> int:
             )
             .select(*REPORTING_SESSIONS.columns)
         )
-        stored = table.read()
+        # Sessions lie in the folder of their last day, and one that ended earlier is out of reach.
+        reach = events.agg(F.min(F.col("reading_ts") - gap).cast("date").cast("string")).first()[0]
+        stored = table.read(DayRange.from_iso(max(reach or "", date.min.isoformat())))
         is_near = (
             (stored.meter_id == spans.meter_id)
             & (spans.session_start <= stored.session_end + gap)

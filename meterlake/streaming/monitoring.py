@@ -9,10 +9,10 @@ from meterlake.days import DATA_WINDOW
 from meterlake.functions.clock import MICROS_PER_SECOND, to_micros
 from meterlake.operators.events import is_valid, message_key
 from meterlake.operators.ordered import OrderedGroups, max_before
-from meterlake.schemas import TableSpec, doubles, folded
+from meterlake.schemas import TableSpec, doubles
 from meterlake.sources.lake import Lake
 from meterlake.sources.table import Batch
-from meterlake.streaming.consumer import Consumer, trial_run
+from meterlake.streaming.consumer import POSITION, Consumer, add_figures, trial_run
 
 _HEALTH_FIGURES = (
     "message_count",
@@ -25,8 +25,6 @@ TOPIC_HEALTH = TableSpec(
     "topic_health",
     {"topic_partition": "int", "produced_day": "date", **dict.fromkeys(_HEALTH_FIGURES, "bigint")},
     key=("topic_partition", "produced_day"),
-    # The stream delivers running totals, which only ever rise.
-    folds=folded("max({})", *_HEALTH_FIGURES),
 )
 METER_LATENESS = TableSpec(
     "meter_lateness",
@@ -38,10 +36,6 @@ METER_LATENESS = TableSpec(
         "latest_micros": "bigint",
     },
     key=("meter_id",),
-    folds={
-        **folded("sum({})", "event_count", "behind_count"),
-        **folded("max({})", "max_behind_seconds", "max_delay_seconds", "latest_micros"),
-    },
 )
 
 
@@ -64,7 +58,7 @@ def watch_topic_health(consumer: Consumer, lake: Lake) -> int:
     )
 
     def store(changed: DataFrame, batch: Batch) -> int:
-        return lake.table(TOPIC_HEALTH).accumulate(changed, batch)
+        return lake.table(TOPIC_HEALTH).upsert(changed, batch)
 
     return consumer.run(counts, store, output_mode="update")
 
@@ -80,8 +74,12 @@ def measure_lateness(consumer: Consumer, lake: Lake) -> int:
         consumer.events()
         .where(DATA_WINDOW.holds_time())
         .withColumn("at", to_micros("reading_ts"))
-        .select("meter_id", "message_id", at, (to_micros("produced_at") - at).alias("delay"))
+        .select("meter_id", *POSITION, at, (to_micros("produced_at") - at).alias("delay"))
     )
+    totals = [
+        (F.sum if name.endswith("_count") else F.max)(name).alias(name)
+        for name in METER_LATENESS.columns[1:]
+    ]
 
     def store(rows: DataFrame, batch: Batch) -> int:
         table = lake.table(METER_LATENESS)
@@ -99,9 +97,9 @@ def measure_lateness(consumer: Consumer, lake: Lake) -> int:
                 F.max(at).alias("latest_micros"),
             )
         )
-        return table.accumulate(figures, batch)
+        return add_figures(table, figures, totals, batch)
 
-    return consumer.run(events, store)
+    return consumer.run_in_order(events, store)
 
 
 def stream_topic_health(spark: SparkSession, data_dir: str) -> DataFrame:

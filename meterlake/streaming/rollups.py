@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,27 +15,21 @@ from meterlake.functions.clock import (
     slot_micros,
     slot_start,
 )
-from meterlake.functions.readings import merged_power_figures, samples
+from meterlake.functions.readings import merged_power_figures, merged_rollup_figures, samples
+from meterlake.operators.joins import narrowed
 from meterlake.operators.rollup import roll_up
-from meterlake.schemas import (
-    ANALYTICS_DAILY,
-    EVENT_TYPES,
-    POWER,
-    POWER_FOLDS,
-    TableSpec,
-    doubles,
-    folded,
-)
+from meterlake.schemas import ANALYTICS_DAILY, EVENT_TYPES, POWER, TableSpec, doubles
 from meterlake.sources.lake import Lake
 from meterlake.sources.scratch import cached
 from meterlake.sources.table import Batch
-from meterlake.streaming.consumer import Consumer, trial_run
+from meterlake.streaming.consumer import Consumer, add_figures, trial_run
 
 # An hour's figures are closed this long after its end.
 GRACE_HOURS = 2
 WINDOW_MINUTES = 60
 SLIDE_MINUTES = 15
 
+LIVE_DAILY = replace(ANALYTICS_DAILY, name="live_daily")
 ANALYTICS_HOURLY = TableSpec(
     "analytics_hourly",
     {
@@ -46,7 +42,6 @@ ANALYTICS_HOURLY = TableSpec(
     key=("meter_id", "hour_start"),
     day="hour_start",
     sort=("meter_id", "hour_start"),
-    folds=POWER_FOLDS | folded("sum({})", "late_samples"),
 )
 LATE_EVENTS = TableSpec(
     "late_events",
@@ -63,7 +58,6 @@ FLEET_WINDOWS = TableSpec(
         **doubles("avg_power", "peak_power"),
     },
     key=("window_start",),
-    folds=POWER_FOLDS | folded("sum({})", "meter_count"),
 )
 FLEET_WINDOW_METERS = TableSpec(
     "fleet_window_meters",
@@ -74,15 +68,16 @@ FLEET_WINDOW_METERS = TableSpec(
 
 
 def keep_daily_rollup(consumer: Consumer, lake: Lake) -> int:
-    """Fold every batch into the meter-days of ``analytics_daily`` that it touches.
+    """Add every batch to the meter-days of ``live_daily`` that it touches.
 
-    This takes the place of the nightly job. Running both would count twice an event that the
-    nightly job sees first.
+    The table has the columns of the nightly rollup, but belongs to this stream alone, so the two
+    jobs can both run and neither counts an event twice.
     """
+    totals = [*merged_rollup_figures(), F.max("computed_at").alias("computed_at")]
 
     def store(events: DataFrame, batch: Batch) -> int:
         figures = roll_up(events).withColumn("computed_at", moment(now()))
-        return lake.table(ANALYTICS_DAILY).accumulate(figures, batch)
+        return add_figures(lake.table(LIVE_DAILY), figures, totals, batch)
 
     return consumer.run(consumer.events().select(*EVENT_TYPES), store)
 
@@ -108,7 +103,8 @@ def close_hours(consumer: Consumer, lake: Lake) -> int:
             F.count_if("is_late").alias("late_samples"),
         )
         lake.table(LATE_EVENTS).append(rows.where("is_late"), batch)
-        return lake.table(ANALYTICS_HOURLY).accumulate(hours, batch)
+        totals = [*merged_power_figures(), F.sum("late_samples").alias("late_samples")]
+        return add_figures(lake.table(ANALYTICS_HOURLY), hours, totals, batch)
 
     return consumer.run(events, store)
 
@@ -137,14 +133,16 @@ def track_fleet_load(consumer: Consumer, lake: Lake) -> int:
     def store(events: DataFrame, batch: Batch) -> int:
         members = lake.table(FLEET_WINDOW_METERS)
         figures = _meter_windows(events)
-        counted = members.read_around(figures).withColumn("was_counted", F.lit(True))
+        touched = narrowed(members.read_around(figures), figures, ["window_start"])
+        counted = touched.withColumn("was_counted", F.lit(True))
         is_new = F.col("was_counted").isNull()
         with cached(figures.join(counted, list(FLEET_WINDOW_METERS.key), "left")) as marked:
             windows = marked.groupBy("window_start").agg(
                 *merged_power_figures(), F.count_if(is_new).alias("meter_count")
             )
-            written = lake.table(FLEET_WINDOWS).accumulate(windows, batch)
-            members.append(marked.where(is_new), batch)
+            totals = [*merged_power_figures(), F.sum("meter_count").alias("meter_count")]
+            written = add_figures(lake.table(FLEET_WINDOWS), windows, totals, batch)
+            members.append(marked.where(is_new), batch, alone=True)
         return written
 
     return consumer.run(consumer.events().select("meter_id", "reading_ts", POWER), store)
@@ -154,7 +152,7 @@ def stream_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily rollup of the topic's events, built batch by batch from an empty table."""
     consumer, lake = trial_run(spark, data_dir)
     keep_daily_rollup(consumer, lake)
-    return lake.table(ANALYTICS_DAILY).read().drop("computed_at")
+    return lake.table(LIVE_DAILY).read().drop("computed_at")
 
 
 def stream_hourly_close(spark: SparkSession, data_dir: str) -> DataFrame:

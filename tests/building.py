@@ -12,13 +12,13 @@ import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.schemas import READINGS, TableSpec
-from meterlake.session import DAILY_LAYOUT_BYTES, MIN_BLOCK_ROWS
+from meterlake.schemas import MESSAGE_ORIGIN, READINGS, TableSpec
+from meterlake.session import MIN_BLOCK_ROWS, WORKING_COPY_BY_DAY
 
 # Makes small inputs take the paths of large ones: cut groups, day folders, no broadcasts.
 LARGE_DATA_CONF = {
     MIN_BLOCK_ROWS.key: 3,
-    DAILY_LAYOUT_BYTES.key: 0,
+    WORKING_COPY_BY_DAY.key: 1,
     "spark.sql.autoBroadcastJoinThreshold": -1,
 }
 NEW_YEAR = datetime(2007, 1, 1)
@@ -49,7 +49,7 @@ def frame(spark: SparkSession, spec: TableSpec, rows: Iterable[dict | tuple]) ->
 def write_table(folder: Path, spec: TableSpec, rows: Iterable[dict | tuple]) -> str:
     """Put a table into a data folder, and return that folder."""
     table = arrow_table(spec, rows)
-    table = table.drop_columns("message_id") if spec is READINGS else table
+    table = table.drop_columns(list(MESSAGE_ORIGIN)) if spec is READINGS else table
     pq.write_table(table, folder / f"{spec.name}.parquet")
     return str(folder)
 

@@ -8,6 +8,7 @@ from meterlake import schemas
 from meterlake.catalog import QUERIES
 from meterlake.cli import main
 from meterlake.sources.inputs import input_path
+from meterlake.sources.table import Table
 from tests.building import NEW_YEAR, tuples, write_table
 
 
@@ -18,7 +19,7 @@ def test_from_a_csv_file_to_a_report(spark, lake, tmp_path, capsys):
     commands = [
         f"load {lake.root} {tmp_path}/home-3.csv",
         f"replay {lake.root} {tmp_path}/replay_requests.parquet",
-        f"consume ingest {lake.root}",
+        f"consume ingest {lake.root} --batch-bytes 1000000",
         f"roll-up {lake.root}",
         f"query rollup_listing {lake.root} --meter-id 42 --output {tmp_path}/out",
     ]
@@ -64,6 +65,22 @@ def test_changing_and_fetching_meters_and_records(spark, lake, tmp_path, capsys)
     assert main(f"get {lake.root} record 2".split()) == 1
 
 
+def test_a_cascade_that_leaves_readings_fails(lake, awkward_dir, monkeypatch):
+    remove = Table.remove
+
+    def spare_readings(table, *args, **kwargs):
+        if table.spec == schemas.READINGS:
+            raise OSError("storage is away")
+        return remove(table, *args, **kwargs)
+
+    delete = f"delete-meters {lake.root} {input_path(awkward_dir, schemas.METER_REQUESTS)}"
+    assert main(f"adopt {lake.root} {awkward_dir} --in-place".split()) == 0
+    with monkeypatch.context() as patch:
+        patch.setattr(Table, "remove", spare_readings)
+        assert main(delete.split()) == 1
+    assert main(delete.split()) == 0
+
+
 def test_every_query_is_listed_with_a_description(capsys):
     assert main(["queries"]) == 0
     listed = [line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines()]

@@ -53,6 +53,14 @@ def test_each_file_is_read_by_its_own_header_and_a_reload_changes_nothing(lake,
         assert [records(lake, dataset_id) for dataset_id in (1, 2, 3)] == [RECORDS, RECORDS, []]
 
 
+def test_a_file_without_a_byte_is_refused_and_not_overlooked(lake, inbox):
+    (inbox / "house-1.csv").write_text(FILE)
+    (inbox / "house 2.csv").touch()
+    assert load_datasets(lake, str(inbox)) == LoadReport(3, 1, 1)
+    with pytest.raises(LoadFailed, match="1 files refused"):
+        load_datasets(lake, str(inbox / "house 2.csv"))
+
+
 def test_one_bad_date_leaves_the_stored_dataset_as_it_was(spark, lake, inbox):
     lake.table(CONSUMPTION).append(frame(spark, CONSUMPTION, [(1, 0, *RECORDS[0])]))
     (inbox / "house.csv").write_text(FILE.replace("29/6", "31/6"))

@@ -201,3 +201,17 @@ def test_planted_faults_rank_first_and_are_named(spark, lake, sample_dir):
     assert dict(tuples(top, "meter_id", "main_reason")) == {
         id_: row[0] for id_, row in planted.items()
     }
+
+
+def test_a_meter_that_froze_for_three_hours_ranks_first(spark, lake):
+    def power(meter_id, quarter):
+        return 1.0 if meter_id == 3 and 100 <= quarter < 112 else 1.0 + quarter % 5 / 10
+
+    rows = [
+        reading(meter_id, NEW_YEAR + timedelta(minutes=15 * quarter), power(meter_id, quarter))
+        for meter_id in range(20)
+        for quarter in range(7 * 96)
+    ]
+    others = (frame(spark, spec, []) for spec in (ANALYTICS_DAILY, METERS))
+    ranking = faults.score_meters(lake, frame(spark, READINGS, rows), *others)
+    assert tuples(ranking, "inspection_rank", "meter_id", "main_reason")[0] == (1, 3, "frozen")

@@ -78,6 +78,10 @@ def test_hand_picked_messages(spark):
             GOOD.replace(":17,", f":{id_},")
             for id_ in ('"17"', "17.0", "17.5", -3, 2**63 - 1, 2**63)
         ),
+        *(
+            GOOD.replace(":17,", f":{id_},")
+            for id_ in (f"{2**53 + 1}.0", f"{2**63 - 1}.0", "17.0000000000000001", "1.7e1", "true")
+        ),
         *(GOOD.replace(".250000", end) for end in ("Z", ".1234567", "+05:30", ".", " ")),
         *(GOOD.replace("08:30:00", time) for time in ("24:00:00", "08:30:60", "8:30:00")),
     ]

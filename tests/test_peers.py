@@ -1,6 +1,7 @@
 """Copy groups, connected components and nearest neighbours against brute force."""
 
 from collections import defaultdict
+from pathlib import Path
 from random import Random
 
 import numpy as np
@@ -9,7 +10,7 @@ import pytest
 
 from meterlake.analytics.peers import load_shapes, meter_copy_groups, similar_meters
 from meterlake.operators.components import connected_components
-from meterlake.operators.neighbours import nearest_neighbours
+from meterlake.operators.neighbours import LEAF_SIZE, nearest_neighbours
 from meterlake.operators.overlaps import overlap_groups
 from meterlake.plain_sql import statement
 from meterlake.schemas import POWER, READINGS, TableSpec
@@ -112,3 +113,11 @@ def test_shapes_and_peers_of_the_sample(spark, sample_dir):
     np.testing.assert_allclose([shape for _, shape in shapes], vectors)
     peers = similar_meters(spark, sample_dir)
     assert share_with_good_neighbours(peers, ids, vectors, 5, slack=1) == 1
+
+
+def test_peers_of_a_fleet_that_fills_several_leaves(spark, sample_dir):
+    data_dir = str(Path(sample_dir).with_name("sf0.1"))
+    expected = run_sql(statement("load_shapes"), data_dir).to_pydict()
+    ids, vectors = expected["meter_id"], np.array(expected["shape"])
+    assert len(ids) >= 4 * LEAF_SIZE
+    assert share_with_good_neighbours(similar_meters(spark, data_dir), ids, vectors, 5, 1.25) >= 0.9

@@ -9,10 +9,11 @@ from meterlake.analytics.fleet import top_consumers_monthly
 from meterlake.analytics.listings import consumption_page
 from meterlake.analytics.usage import daily_averages
 from meterlake.operators.events import valid_events
-from meterlake.operators.joins import MAX_BROADCAST_KEYS, lookup_join, narrowed, salted_join
+from meterlake.operators.joins import lookup_join, narrowed, salted_join
 from meterlake.operators.replay import replay_readings
 from meterlake.schemas import CONSUMPTION, READING_MESSAGES, REPLAY_REQUESTS
 from meterlake.sources.inputs import read_input
+from tests.building import frame
 from tests.comparing import assert_same_rows
 
 
@@ -39,9 +40,18 @@ def test_a_message_is_parsed_once_and_in_the_jvm(spark, sample_dir, plan_of):
     assert plan.count("from_json") == 1 and "Python" not in plan
 
 
-def test_a_replay_joins_on_equal_keys_only(spark, sample_dir, plan_of, as_if_large):
-    tables = (read_input(spark, sample_dir, spec) for spec in (REPLAY_REQUESTS, CONSUMPTION))
-    assert not re.search("Cartesian|Broadcast", plan_of(replay_readings(*tables)))
+@pytest.mark.parametrize("request_count", [1, 1000])
+def test_a_replay_drops_unrequested_records_before_any_shuffle(
+    spark, sample_dir, plan_of, as_if_large, request_count
+):
+    consumption = read_input(spark, sample_dir, CONSUMPTION)
+    first = consumption.first()
+    asked = [(n, n, first.dataset_id, str(first.rec_date), None) for n in range(request_count)]
+    replayed = replay_readings(frame(spark, REPLAY_REQUESTS, asked), consumption)
+    plan = plan_of(replayed)
+    assert not re.search("Cartesian|NestedLoop|SinglePartition", plan)
+    assert re.search(r"BroadcastHashJoin LeftSemi.*\n.*Filter.*\n.*Scan parquet", plan)
+    assert replayed.select("request_id").distinct().count() == request_count
 
 
 def test_a_ranking_is_cut_before_its_shuffle(spark, sample_dir, plan_of):
@@ -78,7 +88,9 @@ def test_a_salted_join_gives_the_plain_joins_rows_in_balanced_tasks(spark, how,
     assert max(tasks) < sum(tasks) / 3
 
 
-def test_keys_are_broadcast_only_up_to_a_limit(spark, plan_of):
-    rows = spark.range(-5, 5)
+def test_a_scan_is_filtered_by_a_bounded_broadcast_for_any_number_of_keys(spark, monkeypatch):
+    rows = spark.range(-5000, 5000)
     assert narrowed(rows, spark.range(3), ["id"]).count() == 3
-    assert "Join" not in plan_of(narrowed(rows, spark.range(MAX_BROADCAST_KEYS + 1), ["id"]))
+    monkeypatch.setattr("meterlake.operators.joins.KEY_BUCKETS", 100)
+    passed = narrowed(rows, spark.range(150), ["id"])
+    assert passed.where("id BETWEEN 0 AND 149").count() == 150 < passed.count() < rows.count()

@@ -1,6 +1,7 @@
 """What the jobs on readings and rollup leave in the lake, and the basic analyses by hand."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,8 +11,9 @@ from meterlake.analytics import usage
 from meterlake.days import DayRange
 from meterlake.errors import NothingFound
 from meterlake.plans import readings as maintenance
-from meterlake.plans import rollup
+from meterlake.plans import retention, rollup
 from meterlake.schemas import ANALYSIS_REQUESTS, ANALYTICS_DAILY, READING_REQUESTS, READINGS
+from meterlake.sources.table import Table
 from tests.building import NEW_YEAR, frame, reading, rollup_day, tuples
 
 FIRST, SECOND, OLD = date(2007, 1, 1), date(2007, 1, 2), date(2006, 12, 1)
@@ -74,6 +76,37 @@ def test_requests_without_an_answer_are_reported(spark, lake):
     assert tuples(responses.unanswered) == [(2, "not_found", None), (3, "invalid", "bad_date")]
 
 
+def test_a_batch_of_requests_opens_only_the_days_it_asks_for(spark, lake):
+    rollup.refresh_rollup(lake)
+    for path in Path(lake.root).rglob("day=2007-01-01/*.parquet"):
+        # Corrupted on purpose, so that any look at this day fails.
+        path.write_text("no Parquet")
+    kinds = ("averages", "peaks", "categories", "daily", "readings")
+    asked = [(n, kind, 1, "2007-01-02", "2007-01-02") for n, kind in enumerate(kinds)]
+    asked += [(5, "peaks", 1, "2006-12-30", "2006-12-31"), (6, "peaks", None, "", "")]
+    statuses = serving.serve_all(lake, frame(spark, ANALYSIS_REQUESTS, asked))
+    assert tuples(statuses) == [
+        *[(n, kind, "ok", 1, 1) for n, kind in enumerate(kinds)],
+        (5, "peaks", "not_found", 0, 0),
+        (6, "peaks", "invalid", 0, 0),
+    ]
+
+
+@pytest.mark.parametrize("failing_step", ["upsert", "remove"])
+def test_archiving_survives_a_failure_and_adds_late_rows(spark, lake, monkeypatch, failing_step):
+    with monkeypatch.context() as patch, pytest.raises(AttributeError, match=failing_step):
+        patch.delattr(Table, failing_step)
+        retention.archive_readings(lake, SECOND)
+    assert retention.archive_readings(lake, SECOND) == retention.RetentionReport(3, 2)
+
+    late = reading(1, "2007-01-01T09:00:00", 8.0, reading_id=99)
+    lake.table(READINGS).append(frame(spark, READINGS, [late]))
+    assert [retention.archive_readings(lake, SECOND).rows_archived for _ in range(2)] == [1, 0]
+    assert figures(lake) == [(0, FIRST, 7.0, 1), (1, FIRST, 4.0, 3)]
+    archived = tuples(lake.table(retention.READINGS_ARCHIVE).read(), "reading_id")
+    assert archived == [(1,), (2,), (4,), (99,)]
+
+
 def test_the_nightly_job_can_be_rerun_and_keeps_days_without_readings(spark, lake):
     earlier = [rollup_day(1, OLD, 9.0), rollup_day(1, FIRST, 9.0)]
     lake.table(ANALYTICS_DAILY).append(frame(spark, ANALYTICS_DAILY, earlier))

@@ -3,7 +3,9 @@
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
+from meterlake.operators import name_claims
 from meterlake.operators.registry import judge_requests
 from meterlake.plans import registry
 from meterlake.schemas import METER_REQUESTS, METERS, READINGS
@@ -37,10 +39,8 @@ def walk(requests, meters):
     return outcomes, names
 
 
-def assert_judged_like_a_walk(spark, requests, meters, **options):
-    judged = judge_requests(
-        frame(spark, METER_REQUESTS, requests), frame(spark, METERS, meters), **options
-    )
+def assert_judged_like_a_walk(spark, requests, meters):
+    judged = judge_requests(frame(spark, METER_REQUESTS, requests), frame(spark, METERS, meters))
     expected = [
         (request_id, status) for request_id, (status, _) in walk(requests, meters)[0].items()
     ]
@@ -63,16 +63,19 @@ def test_long_contests(spark):
     assert_judged_like_a_walk(spark, *contests(seed=6, worlds=60, length=40))
 
 
-def test_parallel_passes_alone_reach_the_same_verdicts(spark):
-    assert_judged_like_a_walk(spark, *contests(seed=7, worlds=150, length=5), walk_limit=0)
+def test_parallel_passes_alone_reach_the_same_verdicts(spark, monkeypatch):
+    monkeypatch.setattr(name_claims, "_PASSES", 20)
+    monkeypatch.delattr(name_claims, "independent_groups")
+    assert_judged_like_a_walk(spark, *contests(seed=7, worlds=150, length=5))
 
 
-def test_a_hot_name_and_a_hot_meter_need_no_walk(spark, as_if_large):
+def test_a_hot_name_and_a_hot_meter_need_no_walk(spark, as_if_large, monkeypatch):
+    monkeypatch.delattr(name_claims, "independent_groups")
     meters = [(n, f"old-{n}") for n in range(300)]
     requests = [(3 * n, "rename", n + 1, "popular") for n in range(299)]
     requests += [(3 * n + 1, "rename", 0, f"mood-{n % 2}") for n in range(300)]
     requests += [(3 * n + 2, "register", None, "popular") for n in range(300)]
-    assert_judged_like_a_walk(spark, requests, meters, walk_limit=0)
+    assert_judged_like_a_walk(spark, requests, meters)
 
 
 @pytest.mark.parametrize("first_name", ["free", "old-999"])
@@ -82,6 +85,21 @@ def test_a_chain_of_a_thousand_renames_stands_or_falls_with_the_first(spark, fir
     assert_judged_like_a_walk(spark, requests, meters)
 
 
+def test_independent_chains_are_walked_by_several_tasks(spark, monkeypatch):
+    meters = [(n, f"old-{n}") for n in range(8000)]
+    requests = [(n, "rename", n, f"old-{n - 1}" if n % 1000 else f"free-{n}") for n in range(8000)]
+    split, shares = name_claims.independent_groups, []
+
+    def note_shares(claims):
+        groups = split(claims)
+        shares.extend(count for _, count in tuples(groups.groupBy(F.spark_partition_id()).count()))
+        return groups
+
+    monkeypatch.setattr(name_claims, "independent_groups", note_shares)
+    assert_judged_like_a_walk(spark, requests, meters)
+    assert max(shares) <= sum(shares) / 2
+
+
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
 def given(request, spark):
     data_dir = request.getfixturevalue(request.param)
@@ -139,8 +157,28 @@ def test_a_meter_goes_even_if_its_readings_cant_and_a_rerun_cleans_up(spark, lak
         raise OSError("storage is away")
 
     with monkeypatch.context() as patch:
-        patch.setattr(Table, "rewrite", fail)
+        patch.setattr(Table, "remove", fail)
         assert tuples(registry.delete_meters(lake, requests))[0] == (5, "deleted", 0, 2, False)
     assert tuples(registry.delete_meters(lake, requests))[0] == (5, "not_found", 2, 0, False)
     for spec in (METERS, READINGS):
         assert tuples(lake.table(spec).read(), "meter_id") == [(6,)]
+
+
+@pytest.mark.parametrize("also_compacts", [False, True])
+def test_a_cascade_beside_the_ingest_removes_the_meter_and_keeps_the_new_rows(
+    spark, lake, monkeypatch, also_compacts
+):
+    lake.table(READINGS).append(frame(spark, READINGS, [reading(id_, NEW_YEAR) for id_ in (5, 6)]))
+    waiting, remove = [reading(7, NEW_YEAR, reading_id=3)], Table.remove
+
+    def ingest_then_remove(table, *args, **kwargs):
+        if waiting:
+            lake.table(READINGS).append(frame(spark, READINGS, [waiting.pop()]))
+            if also_compacts:
+                lake.table(READINGS).compact()
+        return remove(table, *args, **kwargs)
+
+    monkeypatch.setattr(Table, "remove", ingest_then_remove)
+    report = registry.delete_meters(lake, frame(spark, METER_REQUESTS, [(1, "delete", 5)]))
+    assert tuples(report)[0] == (5, "not_found", 1, 0, False)
+    assert tuples(lake.table(READINGS).read(), "meter_id") == [(6,), (7,)]

@@ -1,17 +1,29 @@
-"""A stream's result depends neither on where its batches are cut nor on a crash among them."""
+"""A stream's result depends neither on its batches, nor on the age of files, nor on a crash."""
 
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
+from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from meterlake.plain_sql import statement
-from meterlake.schemas import ANALYTICS_DAILY, MESSAGE_REJECTS, METERS, READING_MESSAGES, READINGS
+from meterlake.plans.erasure import erase_meters
+from meterlake.plans.rollup import refresh_rollup
+from meterlake.schemas import (
+    ANALYTICS_DAILY,
+    MESSAGE_REJECTS,
+    METER_REQUESTS,
+    METERS,
+    READING_MESSAGES,
+    READINGS,
+)
 from meterlake.sources.inputs import input_path, read_input
 from meterlake.sources.table import Table
-from meterlake.sources.topic import FolderTopic
 from meterlake.streaming import ingest, meters, monitoring, rollups
 from meterlake.streaming.consumer import Consumer
 from tests.building import NEW_YEAR, compact, event, frame, reading, tuples
@@ -21,7 +33,7 @@ from tests.comparing import assert_same_rows, run_sql
 JOBS = {
     "ingested_values": (ingest.ingest, READINGS),
     "stream_dedup": (ingest.ingest_distinct, ingest.DISTINCT_READINGS),
-    "stream_daily_rollup": (rollups.keep_daily_rollup, ANALYTICS_DAILY),
+    "stream_daily_rollup": (rollups.keep_daily_rollup, rollups.LIVE_DAILY),
     "stream_hourly_close": (rollups.close_hours, rollups.ANALYTICS_HOURLY),
     "stream_sliding_load": (rollups.track_fleet_load, rollups.FLEET_WINDOWS),
     "stream_meter_state": (meters.keep_meter_state, meters.METER_STATE, METERS),
@@ -44,16 +56,27 @@ def crash_after_writing(patch, spec):
     patch.setattr(Table, "_commit", commit_then_crash)
 
 
+def third_of(messages):
+    return messages.agg(F.sum(F.octet_length("msg_value"))).first()[0] // 3 + 1
+
+
+def deliver(lake, *ids, meter_id=1, sent=NEW_YEAR):
+    """Put one file with a made-up message for each id on the lake's topic."""
+    value = compact(event(reading(meter_id, NEW_YEAR)))
+    messages = frame(lake.spark, READING_MESSAGES, [(id_, 0, "1", value, sent) for id_ in ids])
+    messages.coalesce(1).write.parquet(f"{lake.topic().path}/from-{ids[0]}")
+
+
 @pytest.mark.parametrize("name", JOBS)
-def test_three_batches_and_a_crash(spark, lake, awkward_dir, as_if_large, monkeypatch, name):
+def test_shuffled_files_and_a_crash(spark, lake, awkward_dir, as_if_large, monkeypatch, name):
     job, target, *seeds = JOBS[name]
     for spec in seeds:
         lake.table(spec).adopt(input_path(awkward_dir, spec))
     messages = read_input(spark, awkward_dir, READING_MESSAGES)
-    for first, last in ((0, 299), (300, 799), (800, 10**6)):
+    for first, last in ((800, 10**6), (0, 299), (300, 799)):
         segment = messages.where(F.col("message_id").between(first, last))
         segment.coalesce(1).write.parquet(f"{lake.root}/topic/from-{first}")
-    topic = FolderTopic(spark, f"{lake.root}/topic", files_per_batch=1)
+    topic = replace(lake.topic(), batch_bytes=third_of(messages), files_per_batch=1)
     consumer = Consumer(topic, lake.progress("job"))
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
@@ -61,6 +84,7 @@ def test_three_batches_and_a_crash(spark, lake, awkward_dir, as_if_large, monkey
         job(consumer, lake)
     job(consumer, lake)
 
+    assert len(list(Path(consumer.progress, "commits").glob("[0-9]*"))) >= 3
     expected = run_sql(statement(name), awkward_dir)
     assert_same_rows(lake.table(target).read().select(*expected.column_names), expected)
     if job is ingest.ingest:
@@ -76,17 +100,82 @@ def test_new_reading_ids_rise_whether_message_ids_are_dense_or_sparse(spark, lak
     consumer = Consumer(lake.topic(), lake.progress("ingest"))
     assert ingest.ingest(consumer, lake) == 0
 
-    value = compact(event(reading(1, NEW_YEAR)))
     for ids in ((-2, -1, 1), (10, 2**40, 2**62)):
-        messages = frame(spark, READING_MESSAGES, [(id_, 0, "1", value, NEW_YEAR) for id_ in ids])
-        messages.write.parquet(f"{lake.topic().path}/from-{ids[0]}")
+        deliver(lake, *ids)
         assert ingest.ingest(consumer, lake) == 3
 
     version = lake.table(READINGS).version
     assert ingest.ingest(consumer, lake) == 0
     assert lake.table(READINGS).version == version
     stored = tuples(lake.table(READINGS).read(), "message_id", "reading_id")
-    assert [reading_id for _, reading_id in stored] == [500, 501, 502, 504, 505, 506, 507]
+    assert [reading_id for _, reading_id in stored] == list(range(500, 507))
+
+
+def test_files_with_interleaved_messages_are_sorted_and_later_ones_follow(lake):
+    deliver(lake, 2, 4)
+    deliver(lake, 1, 3)
+    for path in Path(lake.topic().path).rglob("*.parquet"):
+        os.utime(path, (0, 0))
+    consumer = Consumer(replace(lake.topic(), files_per_batch=1), lake.progress("ingest"))
+    assert ingest.ingest(consumer, lake) == 4
+    deliver(lake, 6)
+    deliver(lake, 5)
+    assert ingest.ingest(consumer, lake) == 2
+    stored = tuples(lake.table(READINGS).read(), "message_id", "reading_id")
+    assert stored == [(n, n) for n in range(1, 7)]
+
+
+def test_a_straggler_stops_an_ordered_job_and_replaces_its_stored_repeat(lake):
+    ordered, distinct = (Consumer(lake.topic(), lake.progress(name)) for name in ("one", "other"))
+    deliver(lake, 2)
+    ingest.ingest(ordered, lake)
+    ingest.ingest_distinct(distinct, lake)
+    deliver(lake, 1)
+
+    with pytest.raises(StreamingQueryException, match="message 1 of partition 0 came after 2"):
+        ingest.ingest(ordered, lake)
+    assert ingest.ingest(replace(ordered, accept_stragglers=True), lake) == 1
+    ingest.ingest_distinct(distinct, lake)
+    assert tuples(lake.table(ingest.DISTINCT_READINGS).read(), "message_id") == [(1,)]
+
+
+def test_the_daily_stream_and_the_nightly_job_each_store_one_true_row(spark, lake):
+    for ids in ((1, 2), (3,)):
+        deliver(lake, *ids)
+        ingest.ingest(Consumer(lake.topic(), lake.progress("ingest")), lake)
+        refresh_rollup(lake)
+        rollups.keep_daily_rollup(Consumer(lake.topic(), lake.progress("daily")), lake)
+    for spec in (ANALYTICS_DAILY, rollups.LIVE_DAILY):
+        files = spark.read.parquet(*lake.table(spec).read().inputFiles())
+        assert tuples(files, "samples") == [(3,)]
+
+
+def test_an_erasure_during_a_batch_reaches_it_and_the_later_ones(spark, lake, monkeypatch):
+    requests = frame(spark, METER_REQUESTS, [(1, "delete", 1, None, NEW_YEAR)])
+    consumer, append = Consumer(lake.topic(), lake.progress("ingest")), Table.append
+
+    def erase_then_append(table, *args):
+        erase_meters(lake, requests)
+        return append(table, *args)
+
+    deliver(lake, 1)
+    deliver(lake, 2, meter_id=2)
+    with monkeypatch.context() as patch:
+        patch.setattr(Table, "append", erase_then_append)
+        ingest.ingest(consumer, lake)
+    deliver(lake, 3)
+    deliver(lake, 4, sent=NEW_YEAR + timedelta(seconds=1))
+    assert ingest.ingest(consumer, lake) == 1
+    assert tuples(lake.table(READINGS).read(), "message_id") == [(2,), (4,)]
+
+
+def test_a_long_ingest_keeps_the_number_of_folders_down(lake, monkeypatch):
+    monkeypatch.setattr(ingest, "COMPACTION_BATCHES", 2)
+    deliver(lake, 1)
+    deliver(lake, 2)
+    ingest.ingest(Consumer(replace(lake.topic(), files_per_batch=1), lake.progress("job")), lake)
+    table = lake.table(READINGS)
+    assert (len(table.folders), table.read().count()) == (1, 2)
 
 
 def test_a_late_event_bridges_two_sessions_across_days(spark, lake, as_if_large):

@@ -1,3 +1,4 @@
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
 
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 from meterlake.days import DayRange
 from meterlake.errors import InvalidArgument, WriteConflict
 from meterlake.schemas import ANALYTICS_DAILY, METERS, READINGS
-from meterlake.session import DAILY_LAYOUT_BYTES
+from meterlake.sources.files import Location
 from meterlake.sources.inputs import input_path, read_input
 from meterlake.sources.scratch import shared_folder, staged_and_counted
 from meterlake.sources.table import Batch
@@ -41,15 +42,18 @@ def test_an_upsert_rewrites_only_the_days_it_touches(spark, lake, as_if_large):
     assert files and all("day=2007-01-03" in path for path in files)
 
 
-def test_a_growing_table_changes_to_day_folders(spark, lake, configure):
+def test_adopted_files_keep_their_layout_until_they_are_compacted(spark, lake, tmp_path):
+    data_dir = write_table(tmp_path, ANALYTICS_DAILY, [rollup_day(1, FIRST, 1.0)])
     table = lake.table(ANALYTICS_DAILY)
-    table.append(days(spark, (1, FIRST, 1.0)))
-    (only,) = table.folders
-    configure(DAILY_LAYOUT_BYTES.key, only.size + 1)
+    table.adopt(input_path(data_dir, ANALYTICS_DAILY))
     table.append(days(spark, (1, SECOND, 2.0)))
+    assert [folder.day for folder in table.folders] == [None, None]
 
-    assert [folder.day for folder in (only, *table.folders)] == [None, "2007-01-01", "2007-01-02"]
-    assert stored(lake) == [(1, FIRST, 1.0), (1, SECOND, 2.0)]
+    table.compact()
+    lake.table(ANALYTICS_DAILY).append(days(spark, (1, THIRD, 3.0)))
+    folders = lake.table(ANALYTICS_DAILY).folders
+    assert [folder.day for folder in folders] == ["2007-01-01", "2007-01-02", "2007-01-03"]
+    assert stored(lake) == [(1, FIRST, 1.0), (1, SECOND, 2.0), (1, THIRD, 3.0)]
 
 
 def test_compaction_rewrites_only_scattered_days_and_removes_nothing(spark, lake, as_if_large):
@@ -65,22 +69,16 @@ def test_compaction_rewrites_only_scattered_days_and_removes_nothing(spark, lake
     assert all(Path(path).is_dir() for path in table.obsolete_folders())
 
 
-@pytest.mark.parametrize("layout_bytes", [0, 1 << 30])
-def test_summaries_add_up_before_and_after_their_layers_are_merged(
-    spark, lake, configure, monkeypatch, layout_bytes
-):
-    configure(DAILY_LAYOUT_BYTES.key, layout_bytes)
-    monkeypatch.setattr("meterlake.sources.table.MAX_LAYERS", 3)
+def test_opening_a_table_does_not_list_its_history(spark, lake, monkeypatch):
     table = lake.table(ANALYTICS_DAILY)
-    table.accumulate(days(spark, (1, FIRST, 1.0, 2), (1, SECOND, 7.0)))
-    compact_size = len(table.folders)
-    for power, samples, mean, layers in ((3.0, 2, 2.0, 2), (5.0, 4, 3.5, 1), (0.5, 8, 2.0, 2)):
-        assert table.accumulate(days(spark, (1, FIRST, power, samples))) == 1
-        assert stored(lake) == [(1, FIRST, mean), (1, SECOND, 7.0)]
-        assert len(table.folders) == compact_size + layers - 1
-
-    table.upsert(days(spark, (1, FIRST, 9.0)))
-    assert stored(lake) == [(1, FIRST, 9.0), (1, SECOND, 7.0)]
+    table.append(days(spark, (1, FIRST)))
+    manifests = Path(table.path, "manifests")
+    first = (manifests / f"{1:010d}.json").read_text()
+    monkeypatch.delattr(Location, "names")
+    for version in range(2, 20):
+        text = first.replace('"version": 1', f'"version": {version}')
+        (manifests / f"{version:010d}.json").write_text(text)
+        assert lake.table(ANALYTICS_DAILY).version == version
 
 
 def test_a_day_full_of_copies_is_written_by_many_tasks(spark, lake, as_if_large, configure):
@@ -112,14 +110,41 @@ def test_a_repeated_batch_is_ignored_but_another_writers_is_not(spark, lake):
     assert written == [1, 0, 1, 1, 0]
 
 
-def test_the_slower_of_two_writers_fails_instead_of_undoing_the_other(spark, lake):
+def test_the_slower_of_two_upserts_fails_instead_of_undoing_the_other(spark, lake):
     slow, quick = lake.table(ANALYTICS_DAILY), lake.table(ANALYTICS_DAILY)
-    quick.append(days(spark, (1, FIRST, 1.0)))
+    quick.upsert(days(spark, (1, FIRST, 1.0)))
+    with pytest.raises(WriteConflict):
+        slow.upsert(days(spark, (1, FIRST, 2.0)))
     with pytest.raises(WriteConflict):
-        slow.append(days(spark, (2, FIRST, 1.0)))
+        slow.append(days(spark, (1, FIRST, 2.0)), alone=True)
     assert stored(lake) == [(1, FIRST, 1.0)]
 
 
+def test_simultaneous_appends_all_arrive(spark, lake):
+    tables = [lake.table(ANALYTICS_DAILY) for _ in range(6)]
+    with ThreadPoolExecutor(len(tables)) as pool:
+        list(pool.map(lambda n: tables[n].append(days(spark, (n, FIRST, 1.0))), range(6)))
+    assert stored(lake) == [(n, FIRST, 1.0) for n in range(6)]
+
+
+def test_two_appends_cant_hand_out_the_same_id(spark, lake):
+    slow, quick = lake.table(READINGS), lake.table(READINGS)
+    rows = frame(spark, READINGS, [reading(1, NEW_YEAR, reading_id=slow.last_id + 1)])
+    quick.append(rows)
+    with pytest.raises(WriteConflict):
+        slow.append(rows)
+
+
+def test_a_removal_goes_along_with_an_append_but_not_with_another_removal(spark, lake):
+    lake.table(ANALYTICS_DAILY).append(days(spark, (1, FIRST, 1.0), (2, FIRST, 1.0)))
+    one, other = lake.table(ANALYTICS_DAILY), lake.table(ANALYTICS_DAILY)
+    lake.table(ANALYTICS_DAILY).append(days(spark, (3, FIRST, 1.0)))
+    one.remove(lambda rows: rows.where("meter_id != 1"))
+    with pytest.raises(WriteConflict):
+        other.remove(lambda rows: rows.where("meter_id != 2"))
+    assert stored(lake) == [(2, FIRST, 1.0), (3, FIRST, 1.0)]
+
+
 def test_adopted_files_stay_untouched_and_their_ids_stay_taken(lake, tmp_path):
     path = input_path(write_table(tmp_path, METERS, [(41, "a", NEW_YEAR)]), METERS)
     original = Path(path).read_bytes()

@@ -1,16 +1,24 @@
 import json
 from dataclasses import replace
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from meterlake.errors import DeliveryFailed
 from meterlake.operators.events import valid_events
-from meterlake.operators.ordered import OrderedGroups
 from meterlake.plans.publishing import publish_replays
 from meterlake.schemas import CONSUMPTION, READING_MESSAGES, READINGS, REPLAY_REQUESTS
-from meterlake.sources.topic import from_kafka_records, to_kafka_records
+from meterlake.sources.files import Location
+from meterlake.sources.inputs import input_path
+from meterlake.sources.topic import (
+    MAX_KAFKA_PARTITIONS,
+    FolderTopic,
+    KafkaTopic,
+    from_kafka_records,
+    to_kafka_records,
+)
 from meterlake.streaming.consumer import Consumer
 from tests.building import NEW_YEAR, frame, reading, tuples
 
@@ -35,28 +43,52 @@ def test_publications_continue_the_ids_and_keep_each_key_in_one_partition(spark,
         assert times == sorted(times)
 
 
-def test_limited_batches_take_a_publication_in_message_order(spark, lake, as_if_large):
-    lake.topic().publish(backwards(spark, 200), ["reading_ts"])
-    consumer = Consumer(replace(lake.topic(), files_per_batch=3), lake.progress("job"))
+def batches_of(topic, progress):
     batches = []
 
     def note(messages, batch):
-        batches.append(tuples(messages, "message_id"))
+        batches.append([id_ for (id_,) in tuples(messages, "message_id")])
         return len(batches[-1])
 
-    assert consumer.run(consumer.topic.read_stream(), note) == 200
-    assert len(batches) == 3
-    assert [id_ for batch in batches for (id_,) in batch] == list(range(1, 201))
+    assert Consumer(topic, progress).run(topic.read_stream(progress), note) == topic.read().count()
+    assert [(id_,) for batch in batches for id_ in batch] == tuples(topic.read(), "message_id")
+    return batches
+
+
+def test_limited_batches_take_a_publication_in_message_order(spark, lake, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    lake.topic().publish(backwards(spark, 200), ["reading_ts"])
+    assert len(batches_of(replace(lake.topic(), files_per_batch=3), lake.progress("job"))) == 3
+    assert not Path(lake.progress("job"), "sorted").exists()
+    by_arrival = tuples(valid_events(lake.topic().read()), "meter_id", "message_id", "reading_ts")
+    assert [(meter, at) for meter, _, at in by_arrival] == tuples(
+        backwards(spark, 200), "meter_id", "reading_ts"
+    )
 
 
-def test_a_publication_that_loses_a_message_fails_and_shows_nothing(spark, lake, monkeypatch):
-    numbered = OrderedGroups.numbered
-    monkeypatch.setattr(OrderedGroups, "numbered", lambda *args: numbered(*args).limit(4))
-    with pytest.raises(DeliveryFailed, match="4 of 5"):
+def test_a_file_that_is_too_large_for_a_batch_is_cut(spark, lake, sample_dir):
+    path = input_path(sample_dir, READING_MESSAGES)
+    topic = FolderTopic(spark, path, batch_bytes=Location(spark, path).size() // 3)
+    sizes = [len(batch) for batch in batches_of(topic, lake.progress("job"))]
+    assert max(sizes) <= sum(sizes) / 3
+
+
+def test_a_publication_that_loses_a_file_fails_and_shows_nothing(spark, lake, monkeypatch):
+    def lose_a_file(draft):
+        Path(draft.path, draft.names()[0]).unlink()
+
+    monkeypatch.setattr(Location, "date_files_by_name", lose_a_file)
+    with pytest.raises(DeliveryFailed, match="0 of 1"):
         lake.topic().publish(backwards(spark, 5), ["reading_ts"])
     assert lake.topic().read().isEmpty()
 
 
+def test_kafka_batches_are_bounded_unless_told_otherwise(spark):
+    assert int(KafkaTopic(spark, "broker").source_options()["maxOffsetsPerTrigger"]) > 0
+    chosen = KafkaTopic(spark, "broker", batch_messages=1000)
+    assert chosen.source_options()["maxOffsetsPerTrigger"] == "1000"
+
+
 def test_a_replay_defaults_to_eleven_days_and_fills_gaps_with_zeros(spark, lake):
     records = [
         {"dataset_id": 1, "rec_date": NEW_YEAR.date() + timedelta(n), "rec_time": "0:01:00"}
@@ -93,3 +125,5 @@ def test_kafka_records_carry_readings_there_and_back(spark):
     assert [(meter, at) for meter, _, at in by_arrival] == tuples(
         readings, "meter_id", "reading_ts"
     )
+    with pytest.raises(Exception, match="no more than 4096 partitions"):
+        from_kafka_records(received.withColumn("partition", F.lit(MAX_KAFKA_PARTITIONS))).collect()
