@@ -1,13 +1,15 @@
 WITH split AS (
     SELECT doc_id, coalesce(text, '') AS whole,
         regexp_extract_all(whole, '[^\x20\x09-\x0D]+') AS words,
-        [line FOR line IN string_split(whole, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
+        [line FOR line IN string_split(whole, chr(10))
+            IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
     FROM documents
 ), repeated AS (
     SELECT doc_id, unnest(range(start, start + 8)) AS place
     FROM (
-        SELECT doc_id, unnest([{'start': i, 'run': words[i:i + 7]} FOR i IN range(1, len(words) - 6)],
-            max_depth := 2)
+        SELECT doc_id,
+            unnest(range(1, len(words) - 6)) AS start,
+            unnest([words[i:i + 7] FOR i IN range(1, len(words) - 6)]) AS run
         FROM split
     )
     QUALIFY count(*) OVER (PARTITION BY doc_id, run) > 1
