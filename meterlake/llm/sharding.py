@@ -46,7 +46,8 @@ def jump_hash(key: Column, shards: int) -> Column:
 
     start = walk(F.pmod(key.cast("decimal(20)"), modulus), F.lit(0), F.lit(0))
     jumps = F.sequence(F.lit(1), F.lit(min(shards, _MAX_JUMPS)))
-    return F.aggregate(jumps, start, jump)["shard"].cast("int")
+    # Saying that it is never null keeps a join from computing the shard once more to check.
+    return F.zeroifnull(F.aggregate(jumps, start, jump)["shard"].cast("int"))
 
 
 def shard_of(key: Column | str, shards: int) -> Column:
@@ -60,19 +61,19 @@ def shard_of(key: Column | str, shards: int) -> Column:
 def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id") -> DataFrame:
     """Add each row's ``shard``, and its ``slot`` there, without gaps from 0.
 
-    A shard's rows are in the order of a hash of their key, which shuffles them the same way every
-    time. Rows with equal keys follow each other, ordered by a hash of the whole row. The hash range
-    is cut into blocks that are numbered in parallel, so no task has to hold a whole shard.
+    A shard's rows are in the order of a hash of the whole row, which shuffles them the same way
+    every time and puts repeated rows in consecutive slots. The hash range is cut into blocks that
+    are numbered in parallel, so no task holds a whole shard, or all the rows of a hot key.
     """
     block, first = unused_name(rows, "block"), unused_name(rows, "first")
-    lot = F.xxhash64(F.lit("slot"), F.concat_ws("", key))
+    lot = F.xxhash64(F.to_json(F.struct("*")))
     block_bits = max(1, (_BLOCKS // max(shards, 1)).bit_length() - 1)
     places = {block: F.shiftright(lot, 64 - block_bits), "shard": shard_of(key, shards)}
     placed = rows.withColumns(places)
 
     sizes = placed.groupBy("shard", block).agg(F.count("*").alias(first))
     earlier = F.sum(first).over(Window.partitionBy("shard").orderBy(block)) - F.col(first)
-    order = Window.partitionBy("shard", block).orderBy(lot, F.xxhash64(F.to_json(F.struct("*"))))
+    order = Window.partitionBy("shard", block).orderBy(lot)
     numbered = placed.withColumn("slot", F.row_number().over(order) - 1)
     slotted = numbered.join(sizes.withColumn(first, earlier), ["shard", block])
     kept = [numbered[f"`{name}`"] for name in numbered.columns if name not in (block, "slot")]
