@@ -193,7 +193,7 @@ def adopt(args: Namespace) -> list[str]:
         if Location(lake.spark, path).exists():
             lake.table(spec).adopt(path)
             if not args.in_place:
-                lake.table(spec).compact()
+                lake.table(spec).sort_by_day()
             adopted.append(spec.name)
     return adopted
 
@@ -379,6 +379,12 @@ def compact(args: Namespace) -> int:
     return _lake(args).table(TABLES[args.table]).compact()
 
 
+@command("lake", "table")
+def sort_by_day(args: Namespace) -> int:
+    """Give a table that was adopted in place one folder per day."""
+    return _lake(args).table(TABLES[args.table]).sort_by_day()
+
+
 @command("lake", "table")
 def obsolete(args: Namespace) -> str:
     """List the folders that a table no longer uses. Nothing is removed."""

@@ -33,7 +33,7 @@ TRAITS = {
     "sub_meters_exceed": 0.005,
     "voltage_out_of_band": 0.005,
     "wrong_clock": 0.002,
-    "frozen": 0.002,
+    "frozen": 0.02,
     "silent_days": 0.05,
     "uneven_rhythm": 0.05,
     "spikes": 0.1,
@@ -87,7 +87,8 @@ def meter_traits(readings: DataFrame, rollup: DataFrame) -> DataFrame:
     stuck = runs.groupBy("meter_id").agg(F.sum(count).alias("stuck"))
     compared = {
         "change_from_history": F.col("power_level") - F.col("past_level"),
-        "frozen": F.coalesce("stuck", F.lit(0)) / count,
+        # The root lets a few frozen hours in weeks of readings show.
+        "frozen": F.sqrt(F.coalesce("stuck", F.lit(0)) / count),
     }
     joined = traits.join(history, "meter_id", "left").join(stuck, "meter_id", "left")
     return joined.withColumns(compared).drop("past_level", "stuck")

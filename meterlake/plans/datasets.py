@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +27,8 @@ class LoadReport:
     records_loaded: int
     files_loaded: int
     files_refused: int
+    # The loaded records, and those of other datasets on the days that were rewritten.
+    records_written: int = field(default=0, compare=False)
 
 
 def load_datasets(lake: Lake, location: str) -> LoadReport:
@@ -54,13 +56,14 @@ def load_datasets(lake: Lake, location: str) -> LoadReport:
             raise LoadFailed(f"nothing to load at {location}: {report.files_refused} files refused")
 
         records = as_records(parsed, files, report.files_loaded, last_id)
-        table.rewrite(
+        written = table.rewrite(
             lambda stored: stored.join(files, "dataset_id", "left_anti").unionByName(records),
             around=table.read().join(files, "dataset_id", "left_semi"),
         )
 
     if table.read().where(F.col("record_id") > last_id).isEmpty():
         raise LoadFailed(f"the records loaded from {location} can't be read back")
+    report = replace(report, records_written=written)
     log.info("loaded %s: %s", location, report)
     return report
 
@@ -68,8 +71,10 @@ def load_datasets(lake: Lake, location: str) -> LoadReport:
 def dataset_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The consumption table after loading the waiting files, numbered within each dataset."""
     lake = Lake.working_copy(spark, data_dir, CONSUMPTION)
-    load_datasets(lake, input_path(data_dir, DATASET_LINES))
-    records = with_position(lake.table(CONSUMPTION).read(), ["dataset_id"], ["record_id"], "row_no")
+    report = load_datasets(lake, input_path(data_dir, DATASET_LINES))
+    table = lake.table(CONSUMPTION)
+    count = report.records_written if len(table.folders) == 1 else None
+    records = with_position(table.read(), ["dataset_id"], ["record_id"], "row_no", count)
     return records.select("dataset_id", "row_no", "record_id", *CONSUMPTION.columns[2:])
 
 

@@ -38,7 +38,7 @@ class Lake:
         for spec in specs:
             lake.table(spec).adopt(input_path(data_dir, spec))
             if WORKING_COPY_BY_DAY.of(spark):
-                lake.table(spec).compact()
+                lake.table(spec).sort_by_day()
         return lake
 
     @classmethod

@@ -5,7 +5,7 @@ write goes to a new folder and becomes visible through a small numbered manifest
 folders making up the table. Existing files are never changed or removed.
 
 A table whose spec names a ``day`` lies in one folder per day, whatever its size, so that jobs read
-and rewrite only the days they touch. Adopted files keep their own layout until ``compact``.
+and rewrite only the days they touch. Adopted files keep their own layout until ``sort_by_day``.
 """
 
 from __future__ import annotations
@@ -44,6 +44,11 @@ class Folder(NamedTuple):
     path: str
     day: str | None = None
 
+    @property
+    def is_adopted(self) -> bool:
+        """Adopted folders have a full URI, the table's own a path relative to it."""
+        return ":" in self.path
+
 
 @dataclass(frozen=True)
 class Manifest:
@@ -157,11 +162,17 @@ class Table:
         return self.rewrite(prefer_new, rows if around is None else around, batch)
 
     def compact(self, min_folders: int = 2) -> int:
-        """Rewrite the days that lie in at least ``min_folders``, and sort adopted files by day."""
-        by_day, per_day = self.spec.day is not None, Counter(one.day for one in self.folders)
-        self._manifest = replace(self._manifest, by_day=by_day)
-        due = [f for f in self.folders if per_day[f.day] >= min_folders or by_day and not f.day]
-        return self._swap(due, self._scan(due), alone=False) if due else 0
+        """Rewrite the days that writes have scattered over at least ``min_folders``."""
+        own = [folder for folder in self.folders if not folder.is_adopted]
+        per_day = Counter(folder.day for folder in own)
+        return self._write_anew([folder for folder in own if per_day[folder.day] >= min_folders])
+
+    def sort_by_day(self) -> int:
+        """Give an adopted table one folder per day, if its spec names a day."""
+        if self.spec.day is None:
+            return 0
+        self._manifest = replace(self._manifest, by_day=True)
+        return self._write_anew([folder for folder in self.folders if not folder.day])
 
     def obsolete_folders(self) -> list[str]:
         """The table's own folders that this version doesn't use. Deleted rows remain in them.
@@ -194,10 +205,12 @@ class Table:
         if not folders:
             nulls = [F.lit(None).cast(kind).alias(name) for name, kind in self.spec.types.items()]
             return self.spark.range(1).select(*nulls).limit(0)
-        # Adopted folders have a full URI, the table's own a path relative to it.
-        paths = [one.path if ":" in one.path else f"{self.path}/{one.path}" for one in folders]
+        paths = [one.path if one.is_adopted else f"{self.path}/{one.path}" for one in folders]
         return self.spark.read.schema(self.spec.ddl).parquet(*paths)
 
+    def _write_anew(self, folders: list[Folder]) -> int:
+        return self._swap(folders, self._scan(folders), alone=False) if folders else 0
+
     def _swap(
         self, old: list[Folder], rows: DataFrame, batch: Batch | None = None, alone: bool = True
     ) -> int:

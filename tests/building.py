@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from meterlake.schemas import MESSAGE_ORIGIN, READINGS, TableSpec
 from meterlake.session import MIN_BLOCK_ROWS, WORKING_COPY_BY_DAY
+from meterlake.sources.table import Table
 
 # Makes small inputs take the paths of large ones: cut groups, day folders, no broadcasts.
 LARGE_DATA_CONF = {
@@ -84,6 +85,18 @@ def compact(value: object) -> str:
     return json.dumps(value, separators=(",", ":"))
 
 
+def make_readings_undeletable(patch) -> None:
+    """Let every removal from the readings table fail, as if its storage were away."""
+    remove = Table.remove
+
+    def spare_readings(table, *args, **kwargs):
+        if table.spec == READINGS:
+            raise OSError("storage is away")
+        return remove(table, *args, **kwargs)
+
+    patch.setattr(Table, "remove", spare_readings)
+
+
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     """The rows, or some of their columns, as tuples in ascending order."""
     chosen = rows.select(*columns) if columns else rows

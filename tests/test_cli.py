@@ -8,8 +8,7 @@ from meterlake import schemas
 from meterlake.catalog import QUERIES
 from meterlake.cli import main
 from meterlake.sources.inputs import input_path
-from meterlake.sources.table import Table
-from tests.building import NEW_YEAR, tuples, write_table
+from tests.building import NEW_YEAR, make_readings_undeletable, tuples, write_table
 
 
 def test_from_a_csv_file_to_a_report(spark, lake, tmp_path, capsys):
@@ -66,17 +65,10 @@ def test_changing_and_fetching_meters_and_records(spark, lake, tmp_path, capsys)
 
 
 def test_a_cascade_that_leaves_readings_fails(lake, awkward_dir, monkeypatch):
-    remove = Table.remove
-
-    def spare_readings(table, *args, **kwargs):
-        if table.spec == schemas.READINGS:
-            raise OSError("storage is away")
-        return remove(table, *args, **kwargs)
-
     delete = f"delete-meters {lake.root} {input_path(awkward_dir, schemas.METER_REQUESTS)}"
     assert main(f"adopt {lake.root} {awkward_dir} --in-place".split()) == 0
     with monkeypatch.context() as patch:
-        patch.setattr(Table, "remove", spare_readings)
+        make_readings_undeletable(patch)
         assert main(delete.split()) == 1
     assert main(delete.split()) == 0
 

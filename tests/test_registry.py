@@ -11,7 +11,7 @@ from meterlake.plans import registry
 from meterlake.schemas import METER_REQUESTS, METERS, READINGS
 from meterlake.sources.inputs import read_input
 from meterlake.sources.table import Table
-from tests.building import NEW_YEAR, frame, reading, tuples
+from tests.building import NEW_YEAR, frame, make_readings_undeletable, reading, tuples
 
 
 def walk(requests, meters):
@@ -153,11 +153,8 @@ def test_a_meter_goes_even_if_its_readings_cant_and_a_rerun_cleans_up(spark, lak
     )
     requests = frame(spark, METER_REQUESTS, [(1, "delete", 5)])
 
-    def fail(*args, **kwargs):
-        raise OSError("storage is away")
-
     with monkeypatch.context() as patch:
-        patch.setattr(Table, "remove", fail)
+        make_readings_undeletable(patch)
         assert tuples(registry.delete_meters(lake, requests))[0] == (5, "deleted", 0, 2, False)
     assert tuples(registry.delete_meters(lake, requests))[0] == (5, "not_found", 2, 0, False)
     for spec in (METERS, READINGS):

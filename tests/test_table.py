@@ -42,14 +42,14 @@ def test_an_upsert_rewrites_only_the_days_it_touches(spark, lake, as_if_large):
     assert files and all("day=2007-01-03" in path for path in files)
 
 
-def test_adopted_files_keep_their_layout_until_they_are_compacted(spark, lake, tmp_path):
+def test_adopted_files_keep_their_layout_until_they_are_sorted(spark, lake, tmp_path):
     data_dir = write_table(tmp_path, ANALYTICS_DAILY, [rollup_day(1, FIRST, 1.0)])
     table = lake.table(ANALYTICS_DAILY)
     table.adopt(input_path(data_dir, ANALYTICS_DAILY))
     table.append(days(spark, (1, SECOND, 2.0)))
     assert [folder.day for folder in table.folders] == [None, None]
 
-    table.compact()
+    table.sort_by_day()
     lake.table(ANALYTICS_DAILY).append(days(spark, (1, THIRD, 3.0)))
     folders = lake.table(ANALYTICS_DAILY).folders
     assert [folder.day for folder in folders] == ["2007-01-01", "2007-01-02", "2007-01-03"]
