@@ -78,7 +78,7 @@ def fit_chain(
 
     The sample holds at most ``max_docs`` labelled documents with at most ``max_terms`` terms in
     all. Copies of a text count once, with the highest of their labels. A null label leaves the
-    row out of that category only, and a category without a positive label is never predicted.
+    row out of that category only, and a category that lacks either label is never predicted.
     """
     if folds < 2 or not categories:
         raise InvalidArgument("a chain needs at least one category and two folds")
@@ -171,6 +171,8 @@ class _Sample:
         self, targets: np.ndarray, used: np.ndarray, earlier: list[np.ndarray]
     ) -> tuple[Link, np.ndarray]:
         """A model of the ``used`` rows alone, and the probabilities that it gives to all rows."""
+        # Positive examples alone would teach that every text is one.
+        used = used & (targets[used] == 0).any()
         cues = self._cues(used & (targets == 1), used)
         postings = [self.rows[self.starts[cue] : self.starts[cue + 1]] for cue in cues]
         features = [Feature(np.arange(len(targets)), chances) for chances in earlier]

@@ -71,8 +71,8 @@ def test_odd_rows_are_clean_and_a_cue_at_the_very_end_counts(spark, chain):
     assert tuples(drop_flagged(long, chain, "toxic"), "doc_id") == [(1,)]
 
 
-@pytest.mark.parametrize("rows", [[], [(0, None), (None, 1), (3, 0), (3, 0), (999, 1)]])
-def test_without_a_positive_example_nothing_is_flagged(spark, rows):
+@pytest.mark.parametrize("rows", [[], [(3, 1)], [(0, None), (None, 1), (3, 0), (3, 0), (999, 1)]])
+def test_without_examples_of_both_kinds_nothing_is_flagged(spark, rows):
     docs = odd_documents(spark)
     chain = fit_chain(docs, spark.createDataFrame(rows, "doc_id long, toxic int"), ["toxic"])
     assert drop_flagged(docs, chain, "toxic").count() == len(ODD_DOCS)
