@@ -18,6 +18,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -56,16 +57,29 @@ _TEXT_RATE = 0.02
 
 @dataclass(frozen=True)
 class BitCounts:
-    """A hash table from a context to the zeros and ones after it. Tags tell contexts apart."""
+    """A hash table from a context to the zeros and ones after it. Tags tell contexts apart.
 
+    Only the occupied ``slots`` are kept and sent to the tasks, which lay the table out themselves.
+    """
+
+    size: int
+    slots: np.ndarray
     tags: np.ndarray
     counts: np.ndarray
 
     def after(self, contexts: np.ndarray) -> np.ndarray:
         """The two counts of each context; zeros for one that the table lacks."""
-        slots = contexts & (len(self.tags) - 1)
-        found = self.tags.take(slots) == contexts >> 48
-        return self.counts.take(slots, axis=0) * found[..., None]
+        (tags, counts), slots = self._laid_out, contexts & (self.size - 1)
+        return counts.take(slots, axis=0) * (tags.take(slots) == contexts >> 48)[..., None]
+
+    @cached_property
+    def _laid_out(self) -> tuple[np.ndarray, np.ndarray]:
+        tags, counts = np.zeros(self.size, np.int16), np.zeros((self.size, 2), np.float32)
+        tags[self.slots], counts[self.slots] = self.tags, self.counts
+        return tags, counts
+
+    def __getstate__(self) -> dict[str, object]:
+        return {name: value for name, value in vars(self).items() if name != "_laid_out"}
 
 
 class _Prediction(NamedTuple):
@@ -87,10 +101,11 @@ class ContextMixer:
     def code_lengths(self, texts: pa.Array) -> pa.Array:
         """The ``bits`` that each text takes, and the ``bytes`` that they stand for."""
         grams, offsets = _grams(texts)
-        numbers, distinct = pd.factorize(grams)
-        starts = range(0, len(distinct), _GRAMS_AT_ONCE)
-        support = [self._support(distinct[at : at + _GRAMS_AT_ONCE]) for at in starts]
-        support = np.concatenate([*support, np.zeros_like(support[0][:1])])
+        numbers, distinct = pd.factorize(grams, size_hint=_GRAMS_AT_ONCE)
+        support = np.zeros((len(distinct) + 1, 8, _INPUTS + 1), np.float32)
+        for at in range(0, len(distinct), _GRAMS_AT_ONCE):
+            some = distinct[at : at + _GRAMS_AT_ONCE]
+            support[at : at + len(some)] = self._support(some)
 
         lengths, nats = np.diff(offsets), np.zeros(len(texts))
         longest_first = np.argsort(-lengths, kind="stable")
@@ -110,7 +125,7 @@ class ContextMixer:
 def fit_context_mixer(docs: DataFrame, slot_bits: int = 22) -> ContextMixer:
     """Learn from every byte of every ``text``. Without texts, every bit gets even odds.
 
-    The table has ``2 ** slot_bits`` slots of 10 bytes, which bounds what is collected and sent to
+    The table has ``2 ** slot_bits`` slots, which bounds what is collected and sent to
     the tasks. Of the contexts that fall into one slot, the most frequent keeps it.
     """
 
@@ -200,11 +215,8 @@ def _count_bits(grams: DataFrame, slots: int) -> BitCounts:
     slot = F.col("context").bitwiseAND(slots - 1).cast("int").alias("slot")
     owners = contexts.groupBy(slot).agg(F.max(entry).alias("owner"))
     found = owners.select("slot", "owner.tag", "owner.zeros", "owner.ones").toArrow()
-
-    table = BitCounts(np.zeros(slots, np.int16), np.zeros((slots, 2), np.float32))
-    table.tags[found["slot"].to_numpy()] = found["tag"]
-    table.counts[found["slot"].to_numpy()] = np.column_stack([found["zeros"], found["ones"]])
-    return table
+    taken, tags, *counts = (column.to_numpy() for column in found.columns)
+    return BitCounts(slots, taken, tags, np.column_stack(counts))
 
 
 def _fit_parameters(grams: DataFrame, distinct: int, table: BitCounts) -> np.ndarray:
