@@ -111,11 +111,12 @@ def _contained(docs: DataFrame, benchmark: DataFrame, rule: Containment) -> Data
         items.select("item", "min_hits", F.explode("sketch").alias("hash"))
     )
     in_index = BloomFilter.of(index.select(F.col("hash").alias("key")), entries, _FILTER_ERROR_RATE)
-    highest = F.max(F.array_max("sketch"))
-    classes = items.groupBy("size_class").agg(F.min("needed"), highest).collect()
+    demands = [F.min(name).alias(name) for name in ("needed", "min_hits")]
+    deepest = F.max(F.array_max("sketch")).alias("depth")
+    classes = items.groupBy("size_class").agg(*demands, deepest).collect()
 
     def sketch(own: Column) -> Column:
-        depths = [F.when(F.size(own) >= needed, F.lit(depth)) for _, needed, depth in classes]
+        depths = [F.when(F.size(own) >= one.needed, F.lit(one.depth)) for one in classes]
         nothing = F.lit(None).cast("bigint")
         hashes = F.transform(own, _hash)
         return with_value(
@@ -125,7 +126,8 @@ def _contained(docs: DataFrame, benchmark: DataFrame, rule: Containment) -> Data
 
     hashes = F.array_distinct(with_value(rule.shingles("text"), sketch))
     sketched = select_once(docs, ["doc_id", "text"], {"sketch": hashes})
-    suspects = staged(sketched.where(F.size("sketch") > 0).withColumn("key", _row_key()))
+    enough = F.size("sketch") >= min((one.min_hits for one in classes), default=1)
+    suspects = staged(sketched.where(enough).withColumn("key", _row_key()))
 
     hits = suspects.select("key", F.explode("sketch").alias("hash")).distinct().join(index, "hash")
     candidates = hits.groupBy("key", "item", "min_hits").count().where("count >= min_hits")
