@@ -22,10 +22,10 @@ def narrowed(rows: DataFrame, wanted: DataFrame, on: list[str]) -> DataFrame:
 
     This is a semi-join on hash buckets of the key, so the broadcast is bounded for any number of
     keys. A row may pass by sharing a bucket, so use it only before a step that does the real match.
-    The key columns must have the same types on both sides.
     """
     bucket = F.pmod(F.hash(*on), F.lit(KEY_BUCKETS))
-    buckets = wanted.select(bucket.alias("_bucket")).distinct()
+    keys = wanted.select(*[F.col(key).try_cast(rows.schema[key].dataType).alias(key) for key in on])
+    buckets = keys.select(bucket.alias("_bucket")).distinct()
     return rows.join(F.broadcast(buckets), bucket == F.col("_bucket"), "left_semi")
 
 

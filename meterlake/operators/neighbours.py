@@ -18,7 +18,7 @@ from meterlake.session import shuffle_partitions
 from meterlake.sources.scratch import staged, staged_and_counted
 
 LEAF_SIZE = 192
-TREES = 16
+TREES = 32
 _CODE_BITS = 62
 
 

@@ -65,6 +65,7 @@ def replay_readings(
         *[F.coalesce(measure, F.lit(0.0)).alias(measure) for measure in READING_MEASURES],
     )
     replayed = salted_join(wanted, records, _DAY, REQUESTS_PER_SALT, RECORDS_PER_SALT)
+    # A plain filter would be pushed to the scan, and parse the time of every record after all.
     timed = select_once(replayed, replayed.columns, {"reading_ts": F.col("timed")})
     return timed.where(F.col("reading_ts").isNotNull()).select("request_id", *carried, *EVENT_TYPES)
 

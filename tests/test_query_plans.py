@@ -90,7 +90,7 @@ def test_a_salted_join_gives_the_plain_joins_rows_in_balanced_tasks(spark, how,
 
 def test_a_scan_is_filtered_by_a_bounded_broadcast_for_any_number_of_keys(spark, monkeypatch):
     rows = spark.range(-5000, 5000)
-    assert narrowed(rows, spark.range(3), ["id"]).count() == 3
+    assert narrowed(rows, spark.range(3).select(F.col("id").cast("int")), ["id"]).count() == 3
     monkeypatch.setattr("meterlake.operators.joins.KEY_BUCKETS", 100)
     passed = narrowed(rows, spark.range(150), ["id"])
     assert passed.where("id BETWEEN 0 AND 149").count() == 150 < passed.count() < rows.count()
