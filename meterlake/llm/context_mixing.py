@@ -142,7 +142,8 @@ def score_compression(docs: DataFrame, model: ContextMixer) -> DataFrame:
     """Add each whole text's ``total_bits``, ``bits_per_byte`` and ``score``, its log10 probability.
 
     A null or empty text is the end byte alone. What the last mixer learns stays with its text, so
-    a score doesn't depend on other rows, and copies score alike.
+    a score doesn't depend on other rows, and repeated rows score alike. An empty table stays empty,
+    and columns with the name of a result are replaced.
     """
     found = per_text("text", model.code_lengths, "bits double, bytes bigint")
     return docs.withColumns(

@@ -78,7 +78,9 @@ def flag_contaminated(
     """Add ``contaminated``, ``n_items``, and the ``item_id`` and ``containment`` of the best item.
 
     Of equally well contained items, the lowest id is the best. A clean row has a null item and a
-    containment of 0. Each row is judged by its own text, even if its id is null or repeated.
+    containment of 0. Each row is judged by its own text, even if its id is null or repeated. A null
+    or empty text is clean, and so is every text if the benchmark is empty. An empty table stays
+    empty, and columns with the name of a result are replaced.
     """
     best = F.min(F.struct((-F.col("containment")).alias("negated"), "item_id"))
     summary = F.struct(F.count("*").alias("items"), best.alias("best"))

@@ -85,7 +85,9 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     The score, from 0 to 1, is the winner's share of the odds, where each phrase saved counts a
     factor of e, times the share of bytes that continue a phrase. So it is low both for a close
     call and for a text unlike any sample. A tie goes to the language first in the alphabet. A text
-    without a letter, or any text if no language was learned, is ``und`` with score 0.
+    without a letter, or any text if no language was learned, is ``und`` with score 0. So are null
+    and empty texts. Repeated rows are each judged, an empty table stays empty, and columns
+    with the name of a result are replaced.
     """
     found = model.predict("text")
     return docs.withColumns({name: found[name] for name in _RESULTS})

@@ -219,7 +219,11 @@ class PieceModel:
 
 
 def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
-    """Add the ``ids`` of each whole text: none for a null or empty one."""
+    """Add the ``ids`` of each whole text, however long: none for a null or empty one.
+
+    Of pairs with equal rank the leftmost merges first. Repeated rows are each encoded, an empty
+    table stays empty, and a column ``ids`` is replaced.
+    """
     return docs.withColumn("ids", per_text("text", model.encode, "array<int>"))
 
 

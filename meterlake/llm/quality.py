@@ -105,7 +105,8 @@ def judge_quality(
 
     A text fails the base rules with fewer than ``MIN_WORDS`` words, as a null or empty one does, or
     with more than ``MAX_REPEAT_PERCENT`` of them repeated. Any other is kept if its ratio is at
-    least ``min_log_ratio``. Nothing is drawn at random, so copies get the same verdict.
+    least ``min_log_ratio``. Nothing is drawn at random, so copies and repeated rows get the same
+    verdict. An empty table stays empty, and columns with the name of a result are replaced.
     """
     words, repeated = F.col("n_words"), F.col("n_repeat_words")
     failed = (words < MIN_WORDS) | (100 * repeated > MAX_REPEAT_PERCENT * words)

@@ -64,6 +64,9 @@ def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id") -> DataFram
     A shard's rows are in the order of a hash of the whole row, which shuffles them the same way
     every time and puts repeated rows in consecutive slots. The hash range is cut into blocks that
     are numbered in parallel, so no task holds a whole shard, or all the rows of a hot key.
+
+    Null keys share a shard, an empty table stays empty, and ``shard`` and ``slot`` replace columns
+    of those names.
     """
     block, first = unused_name(rows, "block"), unused_name(rows, "first")
     lot = F.xxhash64(F.to_json(F.struct("*")))

@@ -67,7 +67,9 @@ def near_duplicate_groups(
 ) -> DataFrame:
     """One row (doc_id, fingerprint, component_id) per row of ``docs``; see ``group_fingerprints``.
 
-    Null and empty texts share the fingerprint 0, and are linked like any others.
+    Null and empty texts share the fingerprint 0, and are linked like any others. A bit that is set
+    in exactly half of the hashes is 0. Repeated rows each get their row, other columns are left
+    out, and an empty table stays empty.
     """
     prints = docs.select("doc_id", fingerprint("text", shingle_words).alias("fingerprint"))
     return group_fingerprints(staged(prints), max_distance)

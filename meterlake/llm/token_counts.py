@@ -46,7 +46,8 @@ def count_tokens(docs: DataFrame, vocabularies: Sequence[str]) -> DataFrame:
     """One row (doc_id, source, lang, tokenizer, n_tokens) per row and vocabulary file.
 
     A file holds byte-level BPE ranks (``.tiktoken``) or a SentencePiece model (``.model``). Whole
-    texts are counted, without special tokens. A null or empty text has no tokens.
+    texts are counted, however long, without special tokens. A null or empty text has no tokens.
+    Repeated rows are each counted, other columns are left out, and no rows give no rows.
     """
     counts = [
         F.struct(F.lit(tokenizer_version(path)).alias("tokenizer"), _count(path).alias("n_tokens"))

@@ -97,7 +97,9 @@ def fit_chain(
 def classify(docs: DataFrame, chain: ClassifierChain, threshold: float = 0.5) -> DataFrame:
     """Add for each category a flag of its name and a ``<category>_probability``.
 
-    The whole text is read. A flag is set from ``threshold`` on, ties included.
+    The whole text is read, however long, and a null or empty one has no term that could flag it. A
+    flag is set from ``threshold`` on, ties included. Repeated rows are each judged, an empty table
+    stays empty, and columns with the name of a result are replaced.
     """
     columns = {}
     for category, chance in chain.probabilities("text").items():

@@ -56,7 +56,8 @@ def judge_urls(
     The longest rule that fits decides; of equally long ones, one that blocks. Without a rule, a
     page is blocked if it is listed. An ``entry`` of the blocklist is a domain, which covers its
     subdomains, or ``host/path`` for one page. Users, ports and a closing dot don't hide a listed
-    host. Null, empty and repeated entries do no harm.
+    host. Null, empty and repeated entries do no harm. Repeated pages are each judged, an empty
+    table stays empty, and columns with the name of a result are replaced.
 
     A cascade goes to every task, so a longer list than ``entries_per_cascade`` is applied in parts.
     """
