@@ -26,6 +26,7 @@ def erase_meters(lake: Lake, requests: DataFrame) -> None:
     """
     named = requests.where((F.col("op") == "delete") & F.col("meter_id").isNotNull())
     asked = named.select("meter_id", "requested_at")
+    gone = named.select("meter_id").distinct()
 
     def record() -> None:
         table = lake.table(ERASURES)
@@ -35,7 +36,6 @@ def erase_meters(lake: Lake, requests: DataFrame) -> None:
     def unregister() -> None:
         lake.table(METERS).remove(lambda stored: lookup_join(stored, gone, "meter_id", "left_anti"))
 
-    gone = asked.select("meter_id").distinct()
     retry_on_conflict(record)
     remove_erased_readings(lake)
     retry_on_conflict(unregister)
