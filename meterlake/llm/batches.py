@@ -7,12 +7,15 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.llm.text import or_empty
 
 CHUNK_BYTES = 4 << 20
+# Spark's default suits small results. Those for a batch of texts may be several times its size.
+BATCH_BYTES = 12 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def per_text(
@@ -27,8 +30,11 @@ def per_text(
     """
 
     def in_chunks(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(chunk) for chunk in chunks(texts, chunk_bytes)])
+        results = pa.concat_arrays([compute(chunk) for chunk in chunks(texts, chunk_bytes)])
+        pa.default_memory_pool().release_unused()
+        return results
 
+    limit_batches(SparkSession.active())
     return F.arrow_udf(in_chunks, result_type)(_valid(text))
 
 
@@ -44,9 +50,16 @@ def summarise_texts(
         for batch in batches:
             yield from map(summarise, chunks(batch["text"], chunk_bytes))
 
+    limit_batches(docs.sparkSession)
     return docs.select(_valid("text").alias("text")).mapInArrow(in_chunks, schema)
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark send at most ``BATCH_BYTES`` to Python at a time, unless a limit is set."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
 def chunks(texts: pa.Array, size: int) -> Iterator[pa.Array]:
     """Consecutive slices of about ``size`` bytes. A text is never cut."""
     _, offsets = flat_bytes(texts)
