@@ -152,18 +152,19 @@ class _Sample:
                 *names,
             )
         )
-        sizes = sample.select("lot", F.size("terms").alias("size")).toArrow().sort_by("lot")
+        sizes = sample.select("lot", F.size("terms").alias("size"), *names).toArrow().sort_by("lot")
         fitting = np.searchsorted(np.cumsum(sizes["size"]), max_terms, "right")
         if fitting < len(sizes):
             sample = sample.where(F.col("lot") < sizes["lot"][fitting].as_py())
 
-        table = sample.toArrow().sort_by("lot")
-        lists = table["terms"].combine_chunks()
-        terms = lists.flatten().dictionary_encode()
+        # Only the numbered terms are kept, so the strings are never in memory twice.
+        terms = pc.list_flatten(sample.sort("lot").toArrow()["terms"]).dictionary_encode()
+        pa.default_memory_pool().release_unused()
+        terms, sizes = terms.combine_chunks(), sizes[:fitting]
         numbers = terms.indices.to_numpy()
-        rows = pc.list_parent_indices(lists).to_numpy().astype(np.int32)
+        rows = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes["size"].to_numpy())
         return cls(
-            labels=np.column_stack([table[name].to_numpy() for name in names]),
+            labels=np.column_stack([sizes[name].to_numpy() for name in names]),
             vocabulary=terms.dictionary,
             starts=offsets_of(np.bincount(numbers)),
             rows=rows[np.argsort(numbers, kind="stable")],
