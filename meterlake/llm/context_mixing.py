@@ -16,7 +16,7 @@ to counts of distinct grams, and scoring does those steps once per distinct gram
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
@@ -47,11 +47,12 @@ _PARAMETERS = _WEIGHTS + 256 * _KNOTS
 
 _GRAMS_PER_LEARNER = 1 << 15
 _GRAMS_PER_STEP = 256
-_GRAMS_AT_ONCE = 1 << 12
+_GRAMS_AT_ONCE = 1 << 10
+_KEPT_GRAMS = 1 << 18
 _CORPUS_RATE = 0.03
 _FIXED_POINT = 1 << 20
 _BLOCK_BYTES = 128
-_TEXTS_AT_ONCE = 64
+_TEXTS_AT_ONCE = 32
 _TEXT_RATE = 0.02
 
 
@@ -59,7 +60,7 @@ _TEXT_RATE = 0.02
 class BitCounts:
     """A hash table from a context to the zeros and ones after it. Tags tell contexts apart.
 
-    Only the occupied ``slots`` are kept and sent to the tasks, which lay the table out themselves.
+    Only the occupied ``slots`` have an entry, and a last one with zeros stands for all the others.
     """
 
     size: int
@@ -69,17 +70,18 @@ class BitCounts:
 
     def after(self, contexts: np.ndarray) -> np.ndarray:
         """The two counts of each context; zeros for one that the table lacks."""
-        (tags, counts), slots = self._laid_out, contexts & (self.size - 1)
-        return counts.take(slots, axis=0) * (tags.take(slots) == contexts >> 48)[..., None]
+        entries = self._entries.take(contexts & (self.size - 1))
+        found = self.tags.take(entries) == contexts >> 48
+        return self.counts.take(entries, axis=0) * found[..., None]
 
     @cached_property
-    def _laid_out(self) -> tuple[np.ndarray, np.ndarray]:
-        tags, counts = np.zeros(self.size, np.int16), np.zeros((self.size, 2), np.float32)
-        tags[self.slots], counts[self.slots] = self.tags, self.counts
-        return tags, counts
+    def _entries(self) -> np.ndarray:
+        entries = np.full(self.size, len(self.slots), np.int32)
+        entries[self.slots] = np.arange(len(self.slots), dtype=np.int32)
+        return entries
 
     def __getstate__(self) -> dict[str, object]:
-        return {name: value for name, value in vars(self).items() if name != "_laid_out"}
+        return {name: value for name, value in vars(self).items() if name != "_entries"}
 
 
 class _Prediction(NamedTuple):
@@ -100,13 +102,8 @@ class ContextMixer:
 
     def code_lengths(self, texts: pa.Array) -> pa.Array:
         """The ``bits`` that each text takes, and the ``bytes`` that they stand for."""
-        grams, offsets = _grams(texts)
-        numbers, distinct = pd.factorize(grams, size_hint=_GRAMS_AT_ONCE)
-        support = np.zeros((len(distinct) + 1, 8, _INPUTS + 1), np.float32)
-        for at in range(0, len(distinct), _GRAMS_AT_ONCE):
-            some = distinct[at : at + _GRAMS_AT_ONCE]
-            support[at : at + len(some)] = self._support(some)
-
+        distinct, numbers, offsets = _numbered_grams(texts)
+        support = self._support_by_number(distinct)
         lengths, nats = np.diff(offsets), np.zeros(len(texts))
         longest_first = np.argsort(-lengths, kind="stable")
         for at in range(0, len(texts), _TEXTS_AT_ONCE):
@@ -114,6 +111,26 @@ class ContextMixer:
             nats[some] = _read_adaptively(support, numbers, offsets[some], lengths[some])
         return record(bits=nats / math.log(2), bytes=lengths)
 
+    def _support_by_number(self, grams: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+        """Gives the ``_support`` of places in ``grams``, and zeros for -1.
+
+        The first grams, which include the frequent ones, are worked out once. Any others are
+        worked out when they are needed, so that memory stays bounded for texts without repeats.
+        """
+        first = grams[:_KEPT_GRAMS]
+        kept = np.zeros((len(first) + 1, 8, _INPUTS + 1), np.float32)
+        for at in range(0, len(first), _GRAMS_AT_ONCE):
+            some = first[at : at + _GRAMS_AT_ONCE]
+            kept[at : at + len(some)] = self._support(some)
+
+        def look_up(numbers: np.ndarray) -> np.ndarray:
+            found, others = kept.take(np.minimum(numbers, len(first)), 0), numbers >= len(first)
+            if others.any():
+                found[others] = self._support(grams[numbers[others]])
+            return found
+
+        return look_up
+
     def _support(self, grams: np.ndarray) -> np.ndarray:
         """Per gram, bit and input, the log-odds for the bit that really came; the mix is first."""
         bits, prefixes, contexts = _contexts(grams)
@@ -168,6 +185,13 @@ def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return grams, offsets - ORDER * np.arange(len(offsets))
 
 
+def _numbered_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct grams, each byte's place among them, and the offsets of the texts."""
+    grams, offsets = _grams(texts)
+    encoded = pa.array(grams).dictionary_encode()
+    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy(), offsets
+
+
 def _contexts(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Per gram and bit: the bit, the bits before it behind a leading 1, and its context hashes."""
     marked = (grams >> 8 * ORDER | 0x100)[:, None] >> np.arange(7, -1, -1)
@@ -217,7 +241,8 @@ def _count_bits(grams: DataFrame, slots: int) -> BitCounts:
     owners = contexts.groupBy(slot).agg(F.max(entry).alias("owner"))
     found = owners.select("slot", "owner.tag", "owner.zeros", "owner.ones").toArrow()
     taken, tags, *counts = (column.to_numpy() for column in found.columns)
-    return BitCounts(slots, taken, tags, np.column_stack(counts))
+    padded = [np.pad(column, (0, 1)) for column in counts]
+    return BitCounts(slots, taken, np.pad(tags, (0, 1)), np.column_stack(padded))
 
 
 def _fit_parameters(grams: DataFrame, distinct: int, table: BitCounts) -> np.ndarray:
@@ -272,12 +297,15 @@ def _learn(
 
 
 def _read_adaptively(
-    support: np.ndarray, numbers: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+    support: Callable[[np.ndarray], np.ndarray],
+    numbers: np.ndarray,
+    starts: np.ndarray,
+    lengths: np.ndarray,
 ) -> np.ndarray:
     """The code length in nats of each text, longest first, with a mixer that learns as it reads.
 
-    A block is scored before it is learned from. The last row of ``support`` pads a text's last
-    block; it is all zeros, so it teaches nothing and costs exactly 8 bits, which are given back.
+    A block is scored before it is learned from. A text's last block is padded with bytes whose
+    support is all zeros, so each teaches nothing and costs exactly 8 bits, which are given back.
     """
     weights = np.zeros((len(starts), _INPUTS + 1, 1), np.float32)
     weights[:, 0] = 1
@@ -288,7 +316,7 @@ def _read_adaptively(
         places = read + np.arange(_BLOCK_BYTES)
         rows = numbers.take(starts[live, None] + places, mode="clip")
         rows[places >= lengths[live, None]] = -1
-        inputs = support.take(rows, axis=0).reshape(len(rows), -1, _INPUTS + 1)
+        inputs = support(rows).reshape(len(rows), -1, _INPUTS + 1)
 
         odds_against = np.exp(np.minimum(-(inputs @ weights[live]), 60))
         nats[live] += np.log1p(odds_against).sum(axis=(1, 2), dtype=np.float64)

@@ -63,7 +63,7 @@ def score_unigrams(
     ends = model.counts.where(F.col("token") == _END).agg(F.sum("n")).first()[0] or 0
     row, part, rest = (unused_name(docs, name) for name in ("row", "part", "rest"))
     fields = "words bigint, known bigint, logs double, rare array<string>"
-    looked_up = per_text("text", lambda texts: _look_up(texts, frequent), fields, 8 << 20)
+    looked_up = per_text("text", lambda texts: _look_up(texts, frequent), fields)
     without_text = docs.withColumn(part, looked_up).drop("text")
     # The row numbers are written before they are used, so a repeated task can't change them.
     rows = staged(without_text.withColumn(row, F.monotonically_increasing_id()))

@@ -69,7 +69,9 @@ def test_the_mixers_learn_from_the_corpus_and_from_the_text_itself(model, monkey
     assert adapting < 0.9 * bits_per_byte(model, foreign)
 
 
-def test_code_lengths_equal_a_plain_walk_through_the_bits(model):
+@pytest.mark.parametrize("kept_grams", [20, 10_000])
+def test_code_lengths_equal_a_plain_walk_through_the_bits(model, monkeypatch, kept_grams):
+    monkeypatch.setattr(context_mixing, "_KEPT_GRAMS", kept_grams)
     texts = ["", " Ka\tLO \n", prose(7, 90), prose(7, 70, "bb")]
     for text, found in zip(texts, model.code_lengths(pa.array(texts)).to_pylist()):
         data = b"\n" * ORDER + " ".join(plainly.lower_words(text)).encode() + b"\n"
