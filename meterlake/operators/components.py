@@ -2,25 +2,29 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.sources.scratch import staged, staged_and_counted
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Give each ``node`` of the edges (``node``, ``other``) a ``component`` label.
+    """Give each ``node`` of the edges (``node``, ``other``), which are longs, a ``component``.
 
-    In each step every node takes the label of the member of its neighbourhood with the lowest
-    hash, and nodes with the same label merge. A new hash per step shrinks the graph by a constant
-    factor, so even a long chain takes only a logarithmic number of steps. Only aggregates and
-    joins are used, so a node with very many neighbours is no problem.
+    In each step a node takes the label of the node with the lowest hash that it can reach within
+    one batch of edges, and nodes with the same label merge. That reach includes all its neighbours,
+    so a new hash per step shrinks the graph by a constant factor however the edges are divided,
+    and even a long chain takes only a logarithmic number of steps. A task holds one batch at a
+    time, so a node with very many neighbours is no problem.
     """
     steps = []
     for step in count():
-        steps.append(staged(_lowest_neighbours(edges, step)))
+        steps.append(staged(_lowest_in_reach(edges, step)))
         edges, remaining = staged_and_counted(_contract(edges, steps[-1]))
         if not remaining:
             break
@@ -34,17 +38,33 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def _lowest_neighbours(edges: DataFrame, step: int) -> DataFrame:
-    def ranked(end: str) -> Column:
-        # The first step goes by the ids themselves, which settles cliques and stars at once.
-        rank = F.xxhash64(end, F.lit(step)) if step else F.col(end)
-        return F.struct(rank.alias("rank"), F.col(end).alias("node"))
+def unite(roots: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """``roots`` after the sets of each pair were merged under their lowest member."""
+    while (apart := roots[one] != roots[other]).any():
+        one, other = roots[one[apart]], roots[other[apart]]
+        np.minimum.at(roots, np.maximum(one, other), np.minimum(one, other))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+    return roots
 
-    ends = edges.select(
-        F.least(ranked("node"), ranked("other")).alias("lowest"),
-        F.explode(F.array("node", "other")).alias("node"),
-    )
-    return ends.groupBy("node").agg(F.min_by("lowest.node", "lowest.rank").alias("component"))
+
+def _lowest_in_reach(edges: DataFrame, step: int) -> DataFrame:
+    ends = [F.col(end).cast("bigint") for end in ("node", "other")]
+    # The first step goes by the ids themselves, which settles cliques and stars at once.
+    ranks = [F.xxhash64(end, F.lit(step)) if step else end for end in ends]
+    ranked = edges.select(*ends, *ranks).toDF("node", "other", "node_rank", "other_rank")
+    reached = ranked.mapInArrow(_merge_within_batches, "node bigint, lowest bigint, rank bigint")
+    return reached.groupBy("node").agg(F.min_by("lowest", "rank").alias("component"))
+
+
+def _merge_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per batch and node, the lowest-ranked node that the batch's edges connect it with."""
+    for batch in batches:
+        ends, ranks = np.array([column.to_numpy() for column in batch.columns]).reshape(2, -1)
+        # XXH64 maps longs one to one, so a rank stands for a single node.
+        ranks, first, places = np.unique(ranks, return_index=True, return_inverse=True)
+        nodes, roots = ends[first], unite(np.arange(len(ranks)), *places.reshape(2, -1))
+        yield pa.record_batch({"node": nodes, "lowest": nodes[roots], "rank": ranks[roots]})
 
 
 def _contract(edges: DataFrame, labels: DataFrame) -> DataFrame:
