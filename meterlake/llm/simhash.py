@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from meterlake.errors import InvalidArgument
 from meterlake.llm.batches import per_text, ranges
 from meterlake.llm.corpus import unused_name
-from meterlake.operators.components import connected_components
+from meterlake.operators.components import connected_components, unite
 from meterlake.operators.joins import lookup_join
 from meterlake.sources.scratch import staged
 
@@ -78,18 +78,23 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Of each group, the row with the smallest ``doc_id``, unchanged.
+    """Exactly one row of each group, unchanged: that with the smallest ``doc_id``, nulls last.
 
-    Of rows that repeat an id, the one with the first text in sort order stays. Rows without an id
-    can't be told apart by it, and all stay.
+    Rows are grouped by their texts alone, so unlike texts all stay even if they share an id or have
+    none. Hashes of the text and then of the row break ties. Null and empty texts are one group, and
+    an empty table stays empty. Only the keys of rows that have copies are joined with ``docs``.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    leaders = groups.where("doc_id = component_id").select("doc_id")
-    place = unused_name(docs, "place")
-    ranked = docs.join(leaders, "doc_id", "left_semi").withColumn(
-        place, F.row_number().over(Window.partitionBy("doc_id").orderBy(F.asc_nulls_last("text")))
-    )
-    return docs.where("doc_id IS NULL").unionByName(ranked.where(F.col(place) == 1).drop(place))
+    key = unused_name(docs, "key")
+    keyed = docs.withColumn(key, _row_key())
+    prints = keyed.select(key, fingerprint("text", shingle_words)).toDF("doc_id", "fingerprint")
+    groups = group_fingerprints(staged(prints), max_distance)
+    roles = groups.selectExpr("doc_id", "doc_id = component_id AS leads").groupBy("doc_id", "leads")
+    copied = staged(roles.count().where("NOT leads OR count > 1"))
+    repeated_leaders = staged(copied.where("leads").select("doc_id").toDF(key))
+
+    single = keyed.join(copied.select("doc_id").toDF(key), key, "left_anti")
+    repeated = keyed.join(repeated_leaders, key, "left_semi")
+    return single.unionByName(_one_row_per(key, repeated)).drop(key)
 
 
 def group_fingerprints(
@@ -120,6 +125,20 @@ def group_fingerprints(
     return labelled.select("doc_id", "fingerprint", "component_id")
 
 
+def _row_key() -> Column:
+    """Tells rows apart by id and text, and sorts them by id with nulls last."""
+    doc_id = F.col("doc_id")
+    return F.struct(doc_id.isNull().alias("unnamed"), doc_id, F.xxhash64("text").alias("text"))
+
+
+def _one_row_per(key: str, rows: DataFrame) -> DataFrame:
+    """Spark picks each task's first row of a key before it shuffles, so a hot key does no harm."""
+    place = unused_name(rows, "place")
+    hashed = rows.withColumn(place, F.xxhash64(F.to_json(F.struct("*"))))
+    ranked = hashed.withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(place)))
+    return ranked.where(F.col(place) == 1).drop(place)
+
+
 def _shards(nodes: DataFrame, shared: int, crowded_shard: int) -> DataFrame:
     """Rows (shard, anchor, node) such that any two nodes with ``shared`` equal bytes meet."""
     size = (shared + 1) // 2
@@ -168,7 +187,7 @@ def _link(
         pairs, tally = np.unique(one[apart] * len(nodes) + other[apart], return_counts=True)
         one, other = np.divmod(pairs[tally >= beyond_anchor], len(nodes))
         near = np.bitwise_count((nodes[one] ^ nodes[other]).view(np.uint64)) <= max_distance
-        roots = _unite(roots, one[near], other[near])
+        roots = unite(roots, one[near], other[near])
     attached = nodes != nodes[roots]
     return pa.record_batch({"node": nodes[attached], "other": nodes[roots[attached]]})
 
@@ -195,13 +214,3 @@ def _meetings(
 
 def _bytes(longs: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(longs).view(np.uint8).reshape(-1, 8)
-
-
-def _unite(roots: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """``roots`` after the sets of each pair were merged under their lowest member."""
-    while (apart := roots[one] != roots[other]).any():
-        one, other = roots[one[apart]], roots[other[apart]]
-        np.minimum.at(roots, np.maximum(one, other), np.minimum(one, other))
-        while (roots != roots[roots]).any():
-            roots = roots[roots]
-    return roots

@@ -65,3 +65,17 @@ def test_one_row_of_each_group_stays(spark):
     kept = drop_near_duplicates(with_clashing_columns(docs))
     assert tuples(kept, "doc_id") == [(None,), (3,), (7,), (9,)]
     assert_other_columns_kept(kept)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [-1, 10 << 20])
+def test_shared_and_missing_ids_neither_hide_copies_nor_cost_clean_texts(
+    spark, configure, broadcast_bytes
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
+    a, b, c, d, e = (prose(seed, 60) for seed in range(5))
+    staying = [(1, a), (1, b), (2, c), (None, d), (None, e)]
+    going = [(1, a), (2, a), (None, b), (None, d), (3, c.upper())]
+    docs = table(spark, "documents", going + staying).repartition(3)
+    kept = drop_near_duplicates(docs)
+    assert kept.dtypes == docs.dtypes
+    assert sorted(tuples(kept, "doc_id", "text"), key=repr) == sorted(staying, key=repr)
