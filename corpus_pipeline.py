@@ -36,7 +36,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row with the smallest id of each SimHash group, and the rows without an id."""
+    """Keep one row of each SimHash group: that with the smallest id, and null ids come last."""
     return drop_near_duplicates(docs)
 
 
