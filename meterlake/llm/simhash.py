@@ -7,7 +7,9 @@ lists a pair meets, retain the pairs that reach 8 - d, and verify those bit by b
 A single posting list holds 1/256 of the corpus, far too much to pair up. But of the bytes that a
 linked pair shares, half or more lie in one half of the fingerprint. The index is therefore sharded
 by every such set of "anchor" bytes, and a shard tallies the other positions for its own members.
-A crowded shard, as a large family of near copies makes, is split by further bytes. No link is lost.
+A crowded shard, as a large family of near copies makes, is split by further bytes. If it is still
+dense, it gets an index of its own, with the bits in which its members differ dealt out over all
+eight bytes. No link is lost.
 """
 
 from __future__ import annotations
@@ -35,6 +37,7 @@ CROWDED_SHARD = 512
 _SEED = 42
 _SHINGLES_AT_ONCE = 1 << 16
 _PAIRS_AT_ONCE = 1 << 20
+_DENSE_SHARD = 256
 
 
 def fingerprint(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
@@ -141,18 +144,19 @@ def _one_row_per(key: str, rows: DataFrame) -> DataFrame:
 
 def _shards(nodes: DataFrame, shared: int, crowded_shard: int) -> DataFrame:
     """Rows (shard, anchor, node) such that any two nodes with ``shared`` equal bytes meet."""
-    size = (shared + 1) // 2
-    anchors = [one for half in (range(4), range(4, 8)) for one in combinations(half, size)]
+
+    def literal(positions: Iterable[int]) -> Column:
+        return F.lit(_mask(positions)).cast("bigint")
 
     def with_splits(anchor: tuple[int, ...]) -> Column:
-        further = combinations([at for at in range(8) if at not in anchor], shared - size)
-        splits = F.array(*[_mask([*anchor, *more]) for more in further])
-        return F.struct(_mask(anchor).alias("anchor"), splits.alias("splits"))
+        further = combinations([at for at in range(8) if at not in anchor], shared - len(anchor))
+        splits = F.array(*[literal([*anchor, *more]) for more in further])
+        return F.struct(literal(anchor).alias("anchor"), splits.alias("splits"))
 
     def shard(mask: str) -> Column:
         return F.xxhash64("anchor", mask, F.col("node").bitwiseAND(F.col(mask))).alias("shard")
 
-    entries = nodes.select("node", F.inline(F.array(*map(with_splits, anchors))))
+    entries = nodes.select("node", F.inline(F.array(*map(with_splits, _anchors(shared)))))
     entries = entries.select("*", shard("anchor"))
     crowded = staged(entries.groupBy("shard").count().where(F.col("count") > crowded_shard))
     masks = F.when(F.col("count").isNull(), F.array("anchor")).otherwise(F.col("splits"))
@@ -160,10 +164,15 @@ def _shards(nodes: DataFrame, shared: int, crowded_shard: int) -> DataFrame:
     return split.select(shard("mask"), "anchor", "node")
 
 
-def _mask(positions: Iterable[int]) -> Column:
+def _anchors(shared: int) -> list[tuple[int, ...]]:
+    """Sets of positions, one of which lies within any ``shared`` positions."""
+    halves = range(4), range(4, 8)
+    return [one for half in halves for one in combinations(half, (shared + 1) // 2)]
+
+
+def _mask(positions: Iterable[int]) -> int:
     """The long whose bytes at these positions are all ones."""
-    bits = np.uint64(sum(0xFF << 8 * at for at in positions))
-    return F.lit(int(bits.view(np.int64))).cast("bigint")
+    return int(np.uint64(sum(0xFF << 8 * at for at in positions)).view(np.int64))
 
 
 def _search(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
@@ -180,6 +189,55 @@ def _link(
     shards: np.ndarray, anchors: np.ndarray, nodes: np.ndarray, max_distance: int
 ) -> pa.RecordBatch:
     """At most one edge per member, which together connect all that the shard's links connect."""
+    roots = _connect(shards, anchors, nodes, max_distance)
+    attached = nodes != nodes[roots]
+    return pa.record_batch({"node": nodes[attached], "other": nodes[roots[attached]]})
+
+
+def _connect(
+    shards: np.ndarray, anchors: np.ndarray, nodes: np.ndarray, max_distance: int
+) -> np.ndarray:
+    """For each row, the first row that the links in its shard lead to. Rows are sorted by shard."""
+    roots, pending = np.arange(len(nodes)), np.ones(len(nodes), bool)
+    _, starts, sizes = np.unique(shards, return_index=True, return_counts=True)
+    for start, size in zip(starts[sizes > _DENSE_SHARD], sizes[sizes > _DENSE_SHARD]):
+        own = slice(start, start + size)
+        if (found := _connect_by_own_index(nodes[own], max_distance)) is not None:
+            roots[own], pending[own] = start + found, False
+    rest = np.flatnonzero(pending)
+    roots[rest] = rest[_connect_by_tally(shards[rest], anchors[rest], nodes[rest], max_distance)]
+    return roots
+
+
+def _connect_by_own_index(nodes: np.ndarray, max_distance: int) -> np.ndarray | None:
+    """The roots within one dense shard, or None if an index wouldn't halve the pairs to tally."""
+    dealt, masks = _dealt_out(nodes), [_mask(anchor) for anchor in _anchors(8 - max_distance)]
+    pairs = sum(np.square(np.unique_counts(dealt & mask).counts).sum() for mask in masks)
+    if 2 * pairs > len(nodes) ** 2:
+        return None
+    roots = np.arange(len(nodes))
+    for mask in masks:
+        order = np.argsort(dealt & mask)
+        found = _connect(dealt[order] & mask, np.full_like(nodes, mask), dealt[order], max_distance)
+        roots = unite(roots, order, order[found])
+        if not roots.any():
+            break
+    return roots
+
+
+def _dealt_out(nodes: np.ndarray) -> np.ndarray:
+    """The nodes with their bits dealt to the bytes in turn, most varied first. Distances stay."""
+    ones = np.array([np.count_nonzero(nodes >> at & 1) for at in range(64)])
+    dealt = np.zeros_like(nodes)
+    for turn, at in enumerate(np.argsort(np.abs(2 * ones - len(nodes)), kind="stable")):
+        dealt |= (nodes >> at & 1) << (8 * (turn % 8) + turn // 8)
+    return dealt
+
+
+def _connect_by_tally(
+    shards: np.ndarray, anchors: np.ndarray, nodes: np.ndarray, max_distance: int
+) -> np.ndarray:
+    """The roots after verifying each pair that meets in enough posting lists."""
     beyond_anchor = (8 - max_distance) // 2
     roots = np.arange(len(nodes))
     for one, other in _meetings(shards, anchors, nodes):
@@ -188,8 +246,7 @@ def _link(
         one, other = np.divmod(pairs[tally >= beyond_anchor], len(nodes))
         near = np.bitwise_count((nodes[one] ^ nodes[other]).view(np.uint64)) <= max_distance
         roots = unite(roots, one[near], other[near])
-    attached = nodes != nodes[roots]
-    return pa.record_batch({"node": nodes[attached], "other": nodes[roots[attached]]})
+    return roots
 
 
 def _meetings(

@@ -1,5 +1,6 @@
 from random import Random
 
+import numpy as np
 import pytest
 
 from meterlake.llm import simhash
@@ -49,6 +50,36 @@ def test_crowded_shards_are_split(spark):
     assert sizes.groupBy().max("count").first()[0] <= 100
 
 
+def roots_in_one_shard(values, reach):
+    """The values agree in their lowest byte, and in as many more as an anchor has."""
+    nodes = np.array(values, np.uint64).view(np.int64)
+    anchors = np.full_like(nodes, simhash._mask(simhash._anchors(8 - reach)[0]))
+    return simhash._connect(np.zeros_like(nodes), anchors, nodes, reach).tolist()
+
+
+@pytest.mark.parametrize("dense", [4, 256])
+@pytest.mark.parametrize(("reach", "free_bits"), [(3, 22), (3, 11), (2, 18), (1, 14), (6, 32)])
+def test_a_dense_shard_loses_no_link(monkeypatch, reach, free_bits, dense):
+    monkeypatch.setattr(simhash, "_DENSE_SHARD", dense)
+    values = [one << 64 - free_bits | 0x5A for one in Random(1).sample(range(1 << free_bits), 1200)]
+    expected = plainly.components(dict(enumerate(values)), reach)
+    assert roots_in_one_shard(values, reach) == [expected[at] for at in range(len(values))]
+
+
+def test_a_dense_shard_tallies_few_of_its_pairs(monkeypatch):
+    meetings, tallied = simhash._meetings, []
+
+    def counted(*index):
+        for one, other in meetings(*index):
+            tallied.append(len(one))
+            yield one, other
+
+    monkeypatch.setattr(simhash, "_meetings", counted)
+    values = [one << 40 for one in Random(2).sample(range(1 << 24), 20_000)]
+    roots_in_one_shard(values, 3)
+    assert sum(tallied) < len(values) ** 2 / 100
+
+
 def test_fingerprints_of_odd_rows(spark):
     found = near_duplicate_groups(odd_documents(spark)).collect()
     expected = [(doc_id, plainly.simhash(text)) for doc_id, text, *_ in ODD_DOCS]
