@@ -6,18 +6,20 @@ a chain of earlier verdicts.
 
 Instead of walking the log in order, each pass decides in parallel all the claims whose outcome is
 the same however the undecided ones before them turn out. The earliest undecided claim is always
-among them, and so are all the losers of a contest for one name. Names without undecided claims
-leave the work set. What remains are true chains. They fall into groups that share neither an owner
-nor a name, and the groups are walked through in parallel.
+among them, and so are all the losers of a contest for a free name. Names without undecided claims
+leave the work set, and passes go on while each halves it, so their work adds up to a few scans.
+What remains are long chains. They fall into groups that share neither an owner nor a name, and the
+groups are walked through in parallel.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from itertools import count
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from meterlake.operators.components import connected_components
@@ -29,7 +31,7 @@ from meterlake.sources.scratch import staged, staged_and_counted
 BEGINNING = -(1 << 63)
 NEVER = (1 << 63) - 1
 CLAIM_COLUMNS = ("at", "owner", "name", "granted", "until")
-# The first pass gives a much-wanted name to its winner, and the second turns all the others away.
+# Made even if they settle little: one may free a much-wanted name, and the next hand it out.
 _PASSES = 2
 
 
@@ -40,21 +42,23 @@ def refused_claims(claims: DataFrame) -> DataFrame:
     owner ceases to exist, or ``NEVER``. ``granted`` is null, except for the names held from the
     ``BEGINNING``, where it is true.
     """
-    claims, count = staged_and_counted(claims.select(*CLAIM_COLUMNS))
-    by_owner = OrderedGroups.of(claims, ["owner"], ["at"], count)
-    by_name = OrderedGroups.of(claims, ["name"], ["at"], count)
+    claims, size = staged_and_counted(claims.select(*CLAIM_COLUMNS))
+    by_owner = OrderedGroups.of(claims, ["owner"], ["at"], size)
+    by_name = OrderedGroups.of(claims, ["name"], ["at"], size)
     is_refused = F.col("granted").eqNullSafe(False)
 
     refusals = []
-    contested = _contested(claims, by_owner)
-    for _ in range(_PASSES):
-        judged = staged(_judge(contested, by_name))
+    for passes in count(1):
+        judged, undecided = _judge(_contested(claims, by_owner), by_name), Observation()
+        judged = staged(judged.observe(undecided, F.count_if(F.isnull("granted")).alias("claims")))
         refusals.append(judged.where(is_refused).select("at"))
-        contested, count = staged_and_counted(_contested(judged.where(~is_refused), by_owner))
-        if not count:
+        claims, left = judged.where(~is_refused), undecided.get["claims"]
+        if not left or (passes >= _PASSES and 2 * left > size):
             break
-    else:
-        refusals.append(staged(independent_groups(contested).mapInArrow(_walk, "at bigint")))
+        size = left
+    if left:
+        groups = independent_groups(staged(_contested(claims, by_owner)))
+        refusals.append(staged(groups.mapInArrow(_walk, "at bigint")))
     return reduce(DataFrame.union, refusals)
 
 
@@ -75,7 +79,7 @@ def _contested(claims: DataFrame, by_owner: OrderedGroups) -> DataFrame:
     """The claims that still matter, with bounds on how long each would hold its name.
 
     A name is held at most ``until`` the owner's next granted claim, and at least until its next
-    undecided one. ``lead`` is the owner of the first undecided claim on the name.
+    undecided one. The first undecided claim on the name is that of ``lead`` at ``open_from``.
     """
     at, is_open = F.col("at"), F.col("granted").isNull()
     timed = by_owner.running(
@@ -91,21 +95,28 @@ def _contested(claims: DataFrame, by_owner: OrderedGroups) -> DataFrame:
     return (
         lookup_join(timed, first_open, "name")
         .where(F.col("until") > F.col("open_from"))
-        .select(*CLAIM_COLUMNS, "lead", F.least("until", "next_open").alias("surely_until"))
+        .withColumn("surely_until", F.least("until", "next_open"))
+        .select(*CLAIM_COLUMNS, "lead", "open_from", "surely_until")
     )
 
 
 def _judge(contested: DataFrame, by_name: OrderedGroups) -> DataFrame:
-    """Refuse claims on a name that is surely held, and grant those that no rival can hold."""
+    """Refuse claims on a name that is surely held, and grant those that no rival can hold.
+
+    A lead without an earlier rival gets the name, so it counts as holding it in this same pass.
+    """
     at, until, is_lead = F.col("at"), F.col("until"), F.col("owner") == F.col("lead")
     seen = by_name.running(
         contested,
         surely_held=max_before(F.when(F.col("granted"), F.col("surely_until"))),
         maybe_held=max_before(until),
         maybe_held_against_lead=max_before(F.when(~is_lead, until)),
+        held_before_lead=max_before(F.when(~is_lead & (at < F.col("open_from")), until)),
+        held_by_lead=max_before(F.when(at == F.col("open_from"), F.col("surely_until"))),
     )
+    held = F.greatest("surely_held", F.when(F.isnull("held_before_lead"), F.col("held_by_lead")))
     rival = F.when(is_lead, F.col("maybe_held_against_lead")).otherwise(F.col("maybe_held"))
-    verdict = F.when(F.col("surely_held") > at, False).when(rival.isNull() | (rival <= at), True)
+    verdict = F.when(held > at, False).when(rival.isNull() | (rival <= at), True)
     return seen.withColumn("granted", F.coalesce("granted", verdict)).select(*CLAIM_COLUMNS)
 
 

@@ -78,6 +78,20 @@ def test_a_hot_name_and_a_hot_meter_need_no_walk(spark, as_if_large, monkeypatch
     assert_judged_like_a_walk(spark, requests, meters)
 
 
+def test_a_hot_name_that_a_rename_frees_needs_no_walk(spark, as_if_large, monkeypatch):
+    monkeypatch.delattr(name_claims, "independent_groups")
+    requests = [(n, "register", None, "popular") for n in range(400) if n != 20]
+    assert_judged_like_a_walk(spark, [*requests, (20, "rename", 1, "plain")], [(1, "popular")])
+
+
+def test_chains_that_halve_with_each_pass_need_no_walk(spark, monkeypatch):
+    monkeypatch.delattr(name_claims, "independent_groups")
+    lengths = [4] + [3] * 4 + [2] * 16
+    ids = [10 * chain + link for chain, length in enumerate(lengths) for link in range(length)]
+    requests = [(n, "rename", n, f"old-{n - 1}" if n % 10 else f"free-{n}") for n in ids]
+    assert_judged_like_a_walk(spark, requests, [(n, f"old-{n}") for n in ids])
+
+
 @pytest.mark.parametrize("first_name", ["free", "old-999"])
 def test_a_chain_of_a_thousand_renames_stands_or_falls_with_the_first(spark, first_name):
     meters = [(n, f"old-{n}") for n in range(1000)]
