@@ -18,6 +18,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Readings compress so well that a megabyte of Parquet is already worth a task.
     "spark.sql.files.openCostInBytes": "1m",
+    # A small write by day still opens a file for each day, so it shouldn't shrink to a few tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Recording the call site of every expression doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streams and iterative jobs go through more generated classes than Spark keeps by default.
