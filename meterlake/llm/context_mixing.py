@@ -11,6 +11,9 @@ A text is read as its lower-cased words, single spaces and an end byte, one bit
 
 Steps 1 to 3 see a byte and the ``ORDER`` bytes before it, a "gram". So training reduces the corpus
 to counts of distinct grams, and scoring does those steps once per distinct gram of a chunk.
+
+The contexts grow with the corpus, so only a bounded number of frequent ones go to every task. The
+others stay in a table, from which a join fetches those that a text or a learner needs.
 """
 
 from __future__ import annotations
@@ -25,11 +28,24 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.llm.batches import flat_bytes, per_text, ranges, record, summarise_texts
+from meterlake.errors import InvalidArgument
+from meterlake.llm.batches import (
+    CHUNK_BYTES,
+    chunks,
+    flat_bytes,
+    offsets_of,
+    per_text,
+    ranges,
+    record,
+    summarise_texts,
+)
+from meterlake.llm.corpus import unused_name
 from meterlake.llm.logistic import sigmoid
+from meterlake.llm.text import or_empty
+from meterlake.operators.joins import lookup_join
 from meterlake.sources.scratch import staged_and_counted
 
 ORDER = 4
@@ -55,33 +71,70 @@ _BLOCK_BYTES = 128
 _TEXTS_AT_ONCE = 32
 _TEXT_RATE = 0.02
 
+_ENTRY = ("context", "zeros", "ones")
+_CODE_LENGTH = "bits double, bytes bigint"
+
 
 @dataclass(frozen=True)
 class BitCounts:
-    """A hash table from a context to the zeros and ones after it. Tags tell contexts apart.
+    """A hash table from a context to the zeros and ones after it. No entry displaces another.
 
-    Only the occupied ``slots`` have an entry, and a last one with zeros stands for all the others.
+    The ``contexts`` are whole hashes in rising order, so those with the same leading bits form a
+    bucket. A last entry with zeros ends every search.
     """
 
-    size: int
-    slots: np.ndarray
-    tags: np.ndarray
+    contexts: np.ndarray
     counts: np.ndarray
 
+    @classmethod
+    def of(cls, entries: pa.Table) -> BitCounts:
+        """The table of rows (context, zeros, ones), which may be repeated."""
+        contexts, *counts = (entries[name].to_numpy() for name in _ENTRY)
+        order = np.argsort(contexts)
+        padded = [np.pad(column[order], (0, 1)) for column in counts]
+        return cls(np.append(contexts[order], np.iinfo(np.int64).max), np.column_stack(padded))
+
     def after(self, contexts: np.ndarray) -> np.ndarray:
         """The two counts of each context; zeros for one that the table lacks."""
-        entries = self._entries.take(contexts & (self.size - 1))
-        found = self.tags.take(entries) == contexts >> 48
-        return self.counts.take(entries, axis=0) * found[..., None]
+        wanted = contexts.ravel()
+        entries = self._starts.take(self._buckets(wanted))
+        found = self.contexts.take(entries)
+        behind = np.flatnonzero(found < wanted)
+        while len(behind):
+            entries[behind] += 1
+            found[behind] = self.contexts.take(entries[behind])
+            behind = behind[found[behind] < wanted[behind]]
+        entries[found != wanted] = -1
+        return self.counts.take(entries.reshape(contexts.shape), axis=0)
+
+    def lacks(self, contexts: np.ndarray) -> np.ndarray:
+        """Whether each context is without an entry."""
+        return _unseen(self.after(contexts))
+
+    def _buckets(self, contexts: np.ndarray) -> np.ndarray:
+        bits = len(self.contexts).bit_length()
+        return (contexts >> 64 - bits) + (1 << bits - 1)
 
     @cached_property
-    def _entries(self) -> np.ndarray:
-        entries = np.full(self.size, len(self.slots), np.int32)
-        entries[self.slots] = np.arange(len(self.slots), dtype=np.int32)
-        return entries
+    def _starts(self) -> np.ndarray:
+        sizes = np.bincount(self._buckets(self.contexts)).astype(np.int32)
+        return np.cumsum(sizes, dtype=np.int32) - sizes
 
     def __getstate__(self) -> dict[str, object]:
-        return {name: value for name, value in vars(self).items() if name != "_entries"}
+        return {name: value for name, value in vars(self).items() if name != "_starts"}
+
+
+class _JoinedCounts(NamedTuple):
+    """The frequent contexts, completed by the rare ones that were fetched for the work at hand."""
+
+    frequent: BitCounts
+    fetched: BitCounts
+
+    def after(self, contexts: np.ndarray) -> np.ndarray:
+        counts = self.frequent.after(contexts)
+        others = _unseen(counts)
+        counts[others] = self.fetched.after(contexts[others])
+        return counts
 
 
 class _Prediction(NamedTuple):
@@ -95,13 +148,19 @@ class _Prediction(NamedTuple):
 
 @dataclass(frozen=True)
 class ContextMixer:
-    """The bit counts, and the mixer's weights followed by the knots of the probability map."""
+    """The bit counts, and the mixer's weights followed by the knots of the probability map.
+
+    ``rare`` has the rows (context, zeros, ones) that ``table`` has no room for, if there are any.
+    """
 
-    table: BitCounts
+    table: BitCounts | _JoinedCounts
     parameters: np.ndarray
+    rare: DataFrame | None = None
 
     def code_lengths(self, texts: pa.Array) -> pa.Array:
         """The ``bits`` that each text takes, and the ``bytes`` that they stand for."""
+        if self.rare is not None:
+            raise InvalidArgument("the rare contexts are in a Spark table; use score_compression")
         distinct, numbers, offsets = _numbered_grams(texts)
         support = self._support_by_number(distinct)
         lengths, nats = np.diff(offsets), np.zeros(len(texts))
@@ -142,8 +201,8 @@ class ContextMixer:
 def fit_context_mixer(docs: DataFrame, slot_bits: int = 22) -> ContextMixer:
     """Learn from every byte of every ``text``. Without texts, every bit gets even odds.
 
-    The table has ``2 ** slot_bits`` slots, which bounds what is collected and sent to
-    the tasks. Of the contexts that fall into one slot, the most frequent keeps it.
+    At most ``2 ** slot_bits`` contexts, the most frequent, are collected and sent to the tasks.
+    The counts of all the others are kept too, so ``slot_bits`` doesn't affect results.
     """
 
     def count(texts: pa.Array) -> pa.RecordBatch:
@@ -151,8 +210,8 @@ def fit_context_mixer(docs: DataFrame, slot_bits: int = 22) -> ContextMixer:
 
     partial = summarise_texts(docs, count, "gram bigint, n bigint")
     grams, distinct = staged_and_counted(partial.groupBy("gram").agg(F.sum("n").alias("n")))
-    table = _count_bits(grams, 1 << slot_bits)
-    return ContextMixer(table, _fit_parameters(grams, distinct, table))
+    table, rare = _split(*staged_and_counted(_count_bits(grams)), 1 << slot_bits)
+    return ContextMixer(table, _fit_parameters(grams, distinct, table, rare), rare)
 
 
 def score_compression(docs: DataFrame, model: ContextMixer) -> DataFrame:
@@ -162,7 +221,28 @@ def score_compression(docs: DataFrame, model: ContextMixer) -> DataFrame:
     a score doesn't depend on other rows, and repeated rows score alike. An empty table stays empty,
     and columns with the name of a result are replaced.
     """
-    found = per_text("text", model.code_lengths, "bits double, bytes bigint")
+    if model.rare is None:
+        return _with_scores(docs, per_text("text", model.code_lengths, _CODE_LENGTH))
+    table, parameters = model.table, model.parameters
+
+    def code_lengths(texts: pa.Array, entries: pa.Array) -> pa.Array:
+        fetched = BitCounts.of(pa.Table.from_struct_array(entries.flatten()))
+        whole = ContextMixer(_JoinedCounts(table, fetched), parameters)
+        return pa.concat_arrays([whole.code_lengths(some) for some in chunks(texts, CHUNK_BYTES)])
+
+    # Texts with the same hash get each other's contexts besides their own, which does no harm.
+    text = F.make_valid_utf8(or_empty("text"))
+    key, own = unused_name(docs, "key"), unused_name(docs, "entries")
+    grams = per_text("text", lambda texts: _rare_grams(texts, table), "array<bigint>")
+    wanted = docs.select(F.xxhash64(text).alias("key"), F.explode_outer(grams).alias("gram"))
+    entries = _fetch(wanted.dropna().distinct(), table, model.rare)
+    listed = entries.groupBy("key").agg(F.collect_set(F.struct(*_ENTRY))).toDF(key, own)
+    supplied = lookup_join(docs.withColumn(key, F.xxhash64(text)), listed, key, "left")
+    found = F.arrow_udf(code_lengths, _CODE_LENGTH)(text, own)
+    return _with_scores(supplied, found).drop(key, own)
+
+
+def _with_scores(docs: DataFrame, found: Column) -> DataFrame:
     return docs.withColumns(
         {
             "score": -found["bits"] * math.log10(2),
@@ -192,6 +272,21 @@ def _numbered_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return encoded.dictionary.to_numpy(), encoded.indices.to_numpy(), offsets
 
 
+def _rare_grams(texts: pa.Array, frequent: BitCounts) -> pa.Array:
+    """Per text, its distinct grams that have a context which isn't frequent."""
+    distinct, numbers, offsets = _numbered_grams(texts)
+    is_rare = np.zeros(len(distinct), bool)
+    for at in range(0, len(distinct), _GRAMS_AT_ONCE):
+        some = slice(at, at + _GRAMS_AT_ONCE)
+        # No context of a gram is rarer than the longest one of its last bit.
+        is_rare[some] = frequent.lacks(_contexts(distinct[some])[2][:, -1, -1])
+    places = np.flatnonzero(is_rare[numbers])
+    owners = np.searchsorted(offsets, places, "right") - 1
+    owners, rare = np.divmod(pd.unique(owners * len(distinct) + numbers[places]), len(distinct))
+    lengths = np.bincount(owners, minlength=len(texts))
+    return pa.ListArray.from_arrays(offsets_of(lengths), distinct[rare])
+
+
 def _contexts(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Per gram and bit: the bit, the bits before it behind a leading 1, and its context hashes."""
     marked = (grams >> 8 * ORDER | 0x100)[:, None] >> np.arange(7, -1, -1)
@@ -199,13 +294,17 @@ def _contexts(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     lengths = np.arange(_INPUTS)
     history = (grams & (1 << 8 * ORDER) - 1)[:, None] >> 8 * (ORDER - lengths)
     keys = ((history << 3 | lengths)[:, None, :] << 8 | prefixes[..., None]).view(np.uint64)
-    # The multipliers of the SplitMix64 generator.
+    # The multipliers of the SplitMix64 generator. Each step can be undone, so hashes never collide.
     for multiplier in (0xBF58476D1CE4E5B9, 0x94D049BB133111EB):
         keys *= np.uint64(multiplier)
         keys ^= keys >> np.uint64(31)
     return bits, prefixes, keys.view(np.int64)
 
 
+def _unseen(counts: np.ndarray) -> np.ndarray:
+    return counts[..., 0] + counts[..., 1] == 0
+
+
 def _predict(parameters: np.ndarray, counts: np.ndarray, prefixes: np.ndarray) -> _Prediction:
     zeros, ones = counts[..., 0], counts[..., 1]
     inputs, seen = np.log((ones + 0.4) / (zeros + 0.4)), zeros + ones
@@ -220,7 +319,9 @@ def _predict(parameters: np.ndarray, counts: np.ndarray, prefixes: np.ndarray) -
     return _Prediction(inputs, refined, used, np.dstack([inputs, 1 - share, share]))
 
 
-def _count_bits(grams: DataFrame, slots: int) -> BitCounts:
+def _count_bits(grams: DataFrame) -> DataFrame:
+    """A row (context, zeros, ones) for every context of the grams."""
+
     def by_context(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             bits, _, contexts = _contexts(batch["gram"].to_numpy())
@@ -231,34 +332,60 @@ def _count_bits(grams: DataFrame, slots: int) -> BitCounts:
 
     # Neighbours in sort order share contexts, which the batches then add up by themselves.
     partial = grams.sort("gram").mapInArrow(by_context, "context bigint, zeros bigint, ones bigint")
-    contexts = partial.groupBy("context").sum("zeros", "ones").toDF("context", "zeros", "ones")
-    entry = F.struct(
-        F.col("zeros") + F.col("ones"),
-        F.shiftright("context", 48).cast("short").alias("tag"),
-        *[F.col(name).cast("float").alias(name) for name in ("zeros", "ones")],
-    )
-    slot = F.col("context").bitwiseAND(slots - 1).cast("int").alias("slot")
-    owners = contexts.groupBy(slot).agg(F.max(entry).alias("owner"))
-    found = owners.select("slot", "owner.tag", "owner.zeros", "owner.ones").toArrow()
-    taken, tags, *counts = (column.to_numpy() for column in found.columns)
-    padded = [np.pad(column, (0, 1)) for column in counts]
-    return BitCounts(slots, taken, np.pad(tags, (0, 1)), np.column_stack(padded))
+    return partial.groupBy("context").sum("zeros", "ones").toDF(*_ENTRY)
+
+
+def _split(contexts: DataFrame, count: int, room: int) -> tuple[BitCounts, DataFrame | None]:
+    """At most ``room`` frequent contexts, and the others. Equally frequent ones stay together."""
+    entry = ["context", *[F.col(name).cast("float") for name in ("zeros", "ones")]]
+    if count <= room:
+        return BitCounts.of(contexts.select(entry).toArrow()), None
+    # With eight grades for each doubling, any corpus has a few hundred of them at most.
+    grade = F.floor(8 * F.log2(F.col("zeros") + F.col("ones")))
+    grades, sizes = zip(*sorted(contexts.groupBy(grade).count().collect(), reverse=True))
+    is_rare = grade <= grades[np.searchsorted(np.cumsum(sizes), room, "right")]
+    frequent, rare = (contexts.where(side).select(entry) for side in (~is_rare, is_rare))
+    return BitCounts.of(frequent.toArrow()), rare
 
 
-def _fit_parameters(grams: DataFrame, distinct: int, table: BitCounts) -> np.ndarray:
+def _fetch(wanted: DataFrame, frequent: BitCounts, rare: DataFrame) -> DataFrame:
+    """For rows (key, gram), the rows (key, context, zeros, ones) of the grams' rare contexts."""
+
+    def lacking(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), _GRAMS_AT_ONCE):
+                some = batch.slice(at, _GRAMS_AT_ONCE)
+                _, _, contexts = _contexts(some["gram"].to_numpy())
+                places = np.nonzero(frequent.lacks(contexts))
+                keys = some["key"].take(places[0])
+                yield pa.record_batch({"key": keys, "context": contexts[places]})
+
+    contexts = wanted.select("key", "gram").mapInArrow(lacking, "key bigint, context bigint")
+    return contexts.join(rare, "context").select("key", *_ENTRY)
+
+
+def _fit_parameters(
+    grams: DataFrame, distinct: int, table: BitCounts, rare: DataFrame | None
+) -> np.ndarray:
     """Deal all grams out to online learners of a fixed size, and average what these learn."""
     initial = _initial_parameters()
 
-    def learn(own: pa.Table) -> pa.Table:
+    def learn(own: pa.Table, counts: BitCounts | _JoinedCounts) -> pa.Table:
         own = own.sort_by("gram")
-        change = _learn(initial, table, own["gram"].to_numpy(), own["n"].to_numpy()) - initial
+        change = _learn(initial, counts, own["gram"].to_numpy(), own["n"].to_numpy()) - initial
         # Whole numbers add up alike in any order.
         return pa.table({"at": np.arange(_PARAMETERS), "change": np.int64(change * _FIXED_POINT)})
 
-    learners = max(1, math.ceil(distinct / _GRAMS_PER_LEARNER))
-    dealt = grams.withColumn("learner", F.pmod(F.xxhash64("gram"), F.lit(learners)))
-    groups = dealt.repartition(learners, "learner").groupBy("learner")
-    changes = groups.applyInArrow(learn, "at bigint, change bigint")
+    learners, schema = max(1, math.ceil(distinct / _GRAMS_PER_LEARNER)), "at bigint, change bigint"
+    dealt = grams.withColumn("key", F.pmod(F.xxhash64("gram"), F.lit(learners)))
+    groups = dealt.repartition(learners, "key").groupBy("key")
+    if rare is None:
+        changes = groups.applyInArrow(lambda own: learn(own, table), schema)
+    else:
+        fetched = _fetch(dealt, table, rare).repartition(learners, "key").groupBy("key")
+        changes = groups.cogroup(fetched).applyInArrow(
+            lambda own, entries: learn(own, _JoinedCounts(table, BitCounts.of(entries))), schema
+        )
     sums = changes.groupBy("at").agg(F.sum("change").alias("change")).toArrow()
     total = np.bincount(sums["at"].to_numpy(), sums["change"].to_numpy(), _PARAMETERS)
     return (initial + total / _FIXED_POINT / learners).astype(np.float32)
@@ -275,7 +402,7 @@ def _initial_parameters() -> np.ndarray:
 
 
 def _learn(
-    initial: np.ndarray, table: BitCounts, grams: np.ndarray, times: np.ndarray
+    initial: np.ndarray, table: BitCounts | _JoinedCounts, grams: np.ndarray, times: np.ndarray
 ) -> np.ndarray:
     """One pass of AdaGrad over the grams, in which the frequent ones come up repeatedly."""
     turns = np.ceil(times / times.mean()).astype(np.int64)

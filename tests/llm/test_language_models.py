@@ -1,10 +1,12 @@
 import math
+from collections import Counter
 from random import Random
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from meterlake.errors import InvalidArgument
 from meterlake.llm import context_mixing
 from meterlake.llm.context_mixing import ORDER, ContextMixer, fit_context_mixer, score_compression
 from meterlake.llm.logistic import sigmoid
@@ -60,6 +62,29 @@ def test_the_table_holds_the_bits_of_all_training_texts(model):
     assert first_bit.tolist() == [len(whole), *[whole.count("kalo"[-n:]) for n in range(1, 5)]]
 
 
+def test_every_context_keeps_its_own_counts(model):
+    framed = [b"\n" * ORDER + text.encode() + b"\n" for text in TRAINING]
+    grams = Counter(gram(one[: at + 1]) for one in framed for at in range(ORDER, len(one)))
+    bits, _, contexts = context_mixing._contexts(np.array(list(grams)))
+    times, expected = list(grams.values()), {}
+    for (row, place, _), context in np.ndenumerate(contexts):
+        expected.setdefault(context, [0, 0])[bits[row, place]] += times[row]
+    assert model.table.after(np.array(list(expected))).tolist() == list(expected.values())
+
+
+@pytest.mark.parametrize("slot_bits", [0, 10])
+def test_scores_do_not_depend_on_how_many_contexts_go_to_the_tasks(spark, model, slot_bits):
+    small = fit_context_mixer(documents(spark, TRAINING), slot_bits)
+    scored = [score_compression(odd_documents(spark), one) for one in (small, model)]
+    found, expected = (tuples(one, "doc_id", "total_bits") for one in scored)
+    assert [bits for _, bits in found] == pytest.approx([bits for _, bits in expected], rel=1e-9)
+    assert len(found) == len(ODD_DOCS) and scored[0].columns == scored[1].columns
+    assert np.array_equal(small.parameters, model.parameters)
+    assert len(small.table.contexts) - 1 <= 1 << slot_bits
+    with pytest.raises(InvalidArgument):
+        small.code_lengths(pa.array(["ka lo"]))
+
+
 def test_the_mixers_learn_from_the_corpus_and_from_the_text_itself(model, monkeypatch):
     untrained = ContextMixer(model.table, context_mixing._initial_parameters())
     assert bits_per_byte(model, prose(2, 5000)) < bits_per_byte(untrained, prose(2, 5000))
