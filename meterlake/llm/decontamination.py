@@ -13,11 +13,13 @@ and would hardly ever supply one of its minima. So the search is partitioned by
 3. A document and an item whose sketches share enough hashes are a candidate, which is verified on
    the shingles themselves.
 
-The result is exact. Only built-in functions are used.
+Items shorter than a shingle have classes of their own, for which a document is also cut into runs
+of their width. The result is exact. Only built-in functions are used.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -42,8 +44,8 @@ class Containment:
     """When a document counts as containing an item.
 
     Words are runs of letters and digits in lower case, so case and punctuation hide nothing. A text
-    with fewer than ``shingle_words`` words is one shingle, so such an item is only found in a
-    document of just those words. A text without words neither contains nor is contained.
+    with fewer than ``shingle_words`` words is one shingle, and such an item is found in every
+    document that has its words in a row. A text without words neither contains nor is contained.
     """
 
     threshold: float = 0.8
@@ -115,10 +117,12 @@ def _contained(docs: DataFrame, benchmark: DataFrame, rule: Containment) -> Data
     in_index = BloomFilter.of(index.select(F.col("hash").alias("key")), entries, _FILTER_ERROR_RATE)
     demands = [F.min(name).alias(name) for name in ("needed", "min_hits")]
     deepest = F.max(F.array_max("sketch")).alias("depth")
-    classes = items.groupBy("size_class").agg(*demands, deepest).collect()
+    classes = items.groupBy("width", "size_class").agg(*demands, deepest).collect()
+    widths = sorted({one.width for one in classes}) or [rule.shingle_words]
 
-    def sketch(own: Column) -> Column:
-        depths = [F.when(F.size(own) >= one.needed, F.lit(one.depth)) for one in classes]
+    def sketch(own: Column, width: int) -> Column:
+        alike = [one for one in classes if one.width == width]
+        depths = [F.when(F.size(own) >= one.needed, F.lit(one.depth)) for one in alike]
         nothing = F.lit(None).cast("bigint")
         hashes = F.transform(own, _hash)
         return with_value(
@@ -126,18 +130,24 @@ def _contained(docs: DataFrame, benchmark: DataFrame, rule: Containment) -> Data
             lambda depth: in_index.sieve(F.filter(hashes, lambda one: one <= depth)),
         )
 
-    hashes = F.array_distinct(with_value(rule.shingles("text"), sketch))
+    def sketch_words(words: Column, width: int) -> Column:
+        return with_value(shingles(words, width, joined), lambda own: sketch(own, width))
+
+    hashes = F.array_distinct(_at_widths(widths, sketch_words))
     sketched = select_once(docs, ["doc_id", "text"], {"sketch": hashes})
     enough = F.size("sketch") >= min((one.min_hits for one in classes), default=1)
     suspects = staged(sketched.where(enough).withColumn("key", _row_key()))
 
     hits = suspects.select("key", F.explode("sketch").alias("hash")).distinct().join(index, "hash")
     candidates = hits.groupBy("key", "item", "min_hits").count().where("count >= min_hits")
-    return _verify(candidates.select("key", "item"), suspects, items, rule)
+    return _verify(candidates.select("key", "item"), suspects, items, widths)
 
 
 def _sketch_items(benchmark: DataFrame, rule: Containment) -> DataFrame:
-    own = {"shingles": F.array_distinct(rule.shingles("text"))}
+    own = {
+        "shingles": F.array_distinct(rule.shingles("text")),
+        "width": F.least(F.size(_words("text")), F.lit(rule.shingle_words)),
+    }
     items = select_once(benchmark.select("item_id", "text").distinct(), ["item_id"], own)
     size, size_class = F.size("shingles"), F.col("size_class")
     length = size_class - rule.needed(size_class) + 1 + _SPARE_HASHES
@@ -152,7 +162,7 @@ def _sketch_items(benchmark: DataFrame, rule: Containment) -> DataFrame:
 
 
 def _verify(
-    candidates: DataFrame, suspects: DataFrame, items: DataFrame, rule: Containment
+    candidates: DataFrame, suspects: DataFrame, items: DataFrame, widths: Sequence[int]
 ) -> DataFrame:
     """Count the shared shingles. A document is taken apart once, for all of its candidates."""
     wanted = candidates.join(items.select("item", "item_id", "needed", "shingles"), "item")
@@ -171,7 +181,8 @@ def _verify(
             ),
         )
 
-    present = F.array_intersect(rule.shingles("text"), F.flatten("items.shingles"))
+    runs = _at_widths(widths, lambda words, width: shingles(words, width, joined))
+    present = F.array_intersect(runs, F.flatten("items.shingles"))
     compared = suspects.join(listed, "key").select(
         "key", "doc_id", F.inline_outer(with_value(present, compare))
     )
@@ -180,6 +191,11 @@ def _verify(
     )
 
 
+def _at_widths(widths: Sequence[int], make: Callable[[Column, int], Column]) -> Column:
+    """The arrays ``make(words, width)`` of a row's text, one after the other."""
+    return with_value(_words("text"), lambda own: F.concat(*[make(own, width) for width in widths]))
+
+
 def _words(text: str) -> Column:
     return matches(F.lower(text), _WORD)
 

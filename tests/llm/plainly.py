@@ -84,13 +84,16 @@ def unigram_scorer(training_texts):
 
 
 def contained_items(docs, items, width=5, percent=80):
-    def shingles(text):
-        return set(runs(regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower()), width))
+    def split(text):
+        return regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower())
 
-    wanted = [(item_id, own) for item_id, text in items if (own := shingles(text))]
+    def all_runs(own):
+        return {run for length in range(1, width + 1) for run in runs(own, length)}
+
+    wanted = [(item_id, own) for item_id, text in items if (own := set(runs(split(text), width)))]
     return {
         (doc_id, item_id, len(own & present) / len(own))
-        for doc_id, present in ((doc_id, shingles(text)) for doc_id, text in docs)
+        for doc_id, present in ((doc_id, all_runs(split(text))) for doc_id, text in docs)
         for item_id, own in wanted
         if 100 * len(own & present) >= percent * len(own)
     }

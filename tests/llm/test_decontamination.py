@@ -42,6 +42,16 @@ def test_whole_cut_and_edited_items_are_found_as_by_brute_force(spark, width, pe
     assert len(expected) > 50 and sorted(tuples(found), key=repr) == sorted(expected, key=repr)
 
 
+def test_items_shorter_than_a_shingle_are_found_inside_longer_documents(spark):
+    items = list(enumerate(["zebra", "red fox", "one two three", "to be or not", prose(79, 20)]))
+    rows = [(n, f"{prose(n, 40)} {text.upper()}! {prose(n + 9, n)}") for n, text in items]
+    rows += [(8, "zebras and a fox, red, one two or three, to be or"), (9, "a red fox")]
+    docs, benchmark = table(spark, "documents", rows), table(spark, "benchmark", items)
+    expected = [*[(n, n, 1.0) for n, _ in items], (9, 1, 1.0)]
+    assert tuples(find_contained_items(docs, benchmark)) == expected
+    assert tuples(drop_contaminated(docs, benchmark), "doc_id") == [(8,)]
+
+
 def test_each_row_is_judged_by_its_own_text(spark):
     item = prose(77, 14)
     exactly_enough = " ".join(item.split()[:-2])
