@@ -8,6 +8,8 @@ Instead of walking the log in order, each pass decides in parallel all the claim
 the same however the undecided ones before them turn out. The earliest undecided claim is always
 among them, and so are all the losers of a contest for a free name. Names without undecided claims
 leave the work set, and passes go on while each halves it, so their work adds up to a few scans.
+When they stall, the claims that can't be the first after any moment at which their name might be
+freed are refused, also in parallel. That removes a crowd that waits for the end of a chain.
 What remains are long chains. They fall into groups that share neither an owner nor a name, and the
 groups are walked through in parallel.
 """
@@ -33,6 +35,8 @@ NEVER = (1 << 63) - 1
 CLAIM_COLUMNS = ("at", "owner", "name", "granted", "until")
 # Made even if they settle little: one may free a much-wanted name, and the next hand it out.
 _PASSES = 2
+# More undecided claims of one owner count as one span of time, which keeps pairing them up linear.
+_SINGLE_MOMENTS = 64
 
 
 def refused_claims(claims: DataFrame) -> DataFrame:
@@ -48,11 +52,17 @@ def refused_claims(claims: DataFrame) -> DataFrame:
     is_refused = F.col("granted").eqNullSafe(False)
 
     refusals = []
-    for passes in count(1):
-        judged, undecided = _judge(_contested(claims, by_owner), by_name), Observation()
+
+    def settle(judged: DataFrame) -> tuple[DataFrame, int]:
+        undecided = Observation()
         judged = staged(judged.observe(undecided, F.count_if(F.isnull("granted")).alias("claims")))
         refusals.append(judged.where(is_refused).select("at"))
-        claims, left = judged.where(~is_refused), undecided.get["claims"]
+        return judged.where(~is_refused), undecided.get["claims"]
+
+    for passes in count(1):
+        claims, left = settle(_judge(_contested(claims, by_owner), by_name))
+        if passes >= _PASSES and 2 * left > size:
+            claims, left = settle(_refuse_latecomers(staged(_contested(claims, by_owner)), by_name))
         if not left or (passes >= _PASSES and 2 * left > size):
             break
         size = left
@@ -120,6 +130,53 @@ def _judge(contested: DataFrame, by_name: OrderedGroups) -> DataFrame:
     return seen.withColumn("granted", F.coalesce("granted", verdict)).select(*CLAIM_COLUMNS)
 
 
+def _refuse_latecomers(contested: DataFrame, by_name: OrderedGroups) -> DataFrame:
+    """Refuse the claims that can neither find their name free nor come from its holder.
+
+    After any claim, granted or not, someone holds the name. So the next claim can take it only if
+    it may have been freed in between.
+    """
+    at, freed_by = F.col("at"), F.col("freed_by")
+    claims = contested.select("name", "at", F.struct(*CLAIM_COLUMNS).alias("claim"))
+    moments = (
+        claims.unionByName(_releases(contested), allowMissingColumns=True)
+        .groupBy("name", "at")
+        .agg(F.max("claim").alias("claim"), F.max(freed_by).alias("freed_by"))
+    )
+    is_claim = F.isnotnull("claim")
+    seen = by_name.running(
+        moments, previous=max_before(F.when(is_claim, at)), freed=max_before(freed_by)
+    )
+    may_be_free = F.isnull("previous") | (F.greatest("freed", freed_by) > F.col("previous"))
+    chance = F.when(F.col("claim.granted") | may_be_free, at).alias("chance")
+    marked = staged(seen.where(is_claim).select("claim.*", chance))
+    first = marked.groupBy("name", "owner").agg(F.min("chance").alias("first_chance"))
+    verdict = F.when(at < F.coalesce("first_chance", F.lit(NEVER)), False)
+    judged = lookup_join(marked, first, ["name", "owner"])
+    return judged.withColumn("granted", F.coalesce("granted", verdict)).select(*CLAIM_COLUMNS)
+
+
+def _releases(contested: DataFrame) -> DataFrame:
+    """Rows (name, at, freed_by): the spans of time, mostly moments, in which a name may be freed.
+
+    A holder frees its name at ``until``, or with one of its undecided claims before that.
+    """
+    at, until = F.col("at"), F.col("until")
+    moves = contested.where(F.isnull("granted")).select("owner", "at")
+    spans = (
+        lookup_join(moves, moves.groupBy("owner").count(), "owner")
+        .groupBy("owner", F.when(F.col("count") <= _SINGLE_MOMENTS, at).alias("moment"))
+        .agg(F.min(at).alias("first"), F.max(at).alias("last"))
+    )
+    early = (
+        lookup_join(contested, spans, "owner")
+        .where((F.col("last") > at) & (F.col("first") < until))
+        .select("name", F.greatest("first", "surely_until"), F.least("last", until))
+    )
+    final = contested.where(until < NEVER).select("name", until.alias("at"), until)
+    return early.union(final).toDF("name", "at", "freed_by")
+
+
 def _walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Yield the times of the refused claims. Within a group, each verdict needs the one before."""
     current, last_taker, name_of = None, {}, {}

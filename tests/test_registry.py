@@ -114,6 +114,28 @@ def test_independent_chains_are_walked_by_several_tasks(spark, monkeypatch):
     assert max(shares) <= sum(shares) / 2
 
 
+@pytest.mark.parametrize("first_name", ["free", "old-29"])
+def test_the_crowd_that_waits_for_the_end_of_a_chain_is_not_walked(spark, monkeypatch, first_name):
+    meters = [(n, f"old-{n}") for n in range(30)]
+    requests = [(20 * n, "rename", n, f"old-{n - 1}" if n else first_name) for n in range(30)]
+    requests += [(n, "register", None, "old-29") for n in range(1, 4000, 2)]
+    requests += [(3000, "rename", 29, "old-28")]
+    split, walked = name_claims.independent_groups, []
+
+    def note_size(claims):
+        walked.append(claims.count())
+        return split(claims)
+
+    monkeypatch.setattr(name_claims, "independent_groups", note_size)
+    assert_judged_like_a_walk(spark, requests, meters)
+    assert sum(walked) < 3 * len(meters)
+
+
+def test_contests_of_busy_owners(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(name_claims, "_SINGLE_MOMENTS", 2)
+    assert_judged_like_a_walk(spark, *contests(seed=8, worlds=20, length=60))
+
+
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
 def given(request, spark):
     data_dir = request.getfixturevalue(request.param)
