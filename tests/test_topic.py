@@ -10,6 +10,7 @@ from meterlake.errors import DeliveryFailed
 from meterlake.operators.events import valid_events
 from meterlake.plans.publishing import publish_replays
 from meterlake.schemas import CONSUMPTION, READING_MESSAGES, READINGS, REPLAY_REQUESTS
+from meterlake.session import SORT_TASK_BYTES
 from meterlake.sources.files import Location
 from meterlake.sources.inputs import input_path
 from meterlake.sources.topic import (
@@ -73,6 +74,26 @@ def test_a_file_that_is_too_large_for_a_batch_is_cut(spark, lake, sample_dir):
     assert max(sizes) <= sum(sizes) / 3
 
 
+@pytest.mark.parametrize(
+    ("key", "value"),
+    [("1", "v" * 200), ("k" * 200, None), (None, None)],
+    ids=["long values", "long keys", "no text"],
+)
+def test_a_growing_backlog_is_sorted_by_more_tasks_not_larger_ones(
+    spark, lake, configure, key, value
+):
+    configure(SORT_TASK_BYTES.key, 40_000)
+    for count in (1_000, 4_000):
+        # Filler messages, made up for the test.
+        rows = [(id_, 0, key, value, NEW_YEAR) for id_ in range(count)]
+        topic, progress = FolderTopic(spark, f"{lake.root}/{count}"), lake.progress(str(count))
+        frame(spark, READING_MESSAGES, rows).repartition(2).write.parquet(topic.path)
+
+        assert batches_of(topic, progress) == [list(range(count))]
+        copy = spark.read.parquet(f"{progress}/sorted/messages", recursiveFileLookup=True)
+        assert tuples(copy.groupBy("_metadata.file_path").count(), "count")[-1] < (750,)
+
+
 def test_a_publication_that_loses_a_file_fails_and_shows_nothing(spark, lake, monkeypatch):
     def lose_a_file(draft):
         Path(draft.path, draft.names()[0]).unlink()
