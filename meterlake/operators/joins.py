@@ -8,13 +8,14 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.session import shuffle_partitions
+from meterlake.session import TASK_ROWS, shuffle_partitions
 from meterlake.sources.scratch import staged_and_counted
 
 # A key with more requests than this is salted, as each request may match many rows.
 REQUESTS_PER_SALT = 256
 # No more than this many whole numbers are broadcast to filter a scan.
 KEY_BUCKETS = 1 << 23
+_SAMPLES_PER_TASK = 100
 
 
 def narrowed(rows: DataFrame, wanted: DataFrame, on: list[str]) -> DataFrame:
@@ -29,6 +30,20 @@ def narrowed(rows: DataFrame, wanted: DataFrame, on: list[str]) -> DataFrame:
     return rows.join(F.broadcast(buckets), bucket == F.col("_bucket"), "left_semi")
 
 
+def split_hot(rows: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows that can be shuffled by ``keys``, and those whose key would fill half a task.
+
+    A sample finds the hot keys, about two per task at most. It decides only how the work is
+    divided: each row is in exactly one part, together with all the others of its key.
+    """
+    task_rows, key = TASK_ROWS.of(rows.sparkSession), F.xxhash64(*keys)
+    rate = min(1.0, _SAMPLES_PER_TASK / task_rows)
+    seen = rows.select(*keys).sample(rate, seed=0).groupBy(key.alias("key")).count()
+    hot = [row.key for row in seen.where(F.col("count") > task_rows * rate / 2).collect()]
+    is_hot = key.isin(hot) if hot else F.lit(False)
+    return rows.where(~is_hot), rows.where(is_hot)
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "inner"
 ) -> DataFrame:
