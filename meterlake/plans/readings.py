@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.days import DayRange
 from meterlake.errors import retry_on_conflict
+from meterlake.operators.joins import split_hot
 from meterlake.operators.ordered import with_position
 from meterlake.operators.readings import DELETE_OPS, doomed_readings, first_per_moment, of_meter
 from meterlake.schemas import (
@@ -20,14 +22,23 @@ from meterlake.schemas import (
     READINGS,
     TIME_ORDER,
 )
+from meterlake.session import tasks_for
 from meterlake.sources.inputs import read_input
 from meterlake.sources.lake import Lake
-from meterlake.sources.scratch import cached
+from meterlake.sources.scratch import staged
 from meterlake.sources.table import Table
 
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class Deduplication:
+    """The kept readings with ``copies`` and ``conflicting``, and the stored report of repeats."""
+
+    kept: DataFrame
+    report: DataFrame
+
+
 def delete_readings(lake: Lake, requests: DataFrame) -> DataFrame:
     """Apply ``delete`` and ``delete_by_meter`` requests, and tell how many rows each removed.
 
@@ -70,14 +81,22 @@ def purge_readings(lake: Lake) -> int:
     return deleted
 
 
-def deduplicate_readings(lake: Lake) -> DataFrame:
-    """Keep the first reading of each meter and timestamp, and report the ones that had repeats."""
-    table = lake.table(READINGS)
-    with cached(first_per_moment(table.read(), carried=list(MESSAGE_ORIGIN))) as firsts:
-        kept = table.overwrite(firsts)
-        log.info("%d readings are left after de-duplication", kept)
-        repeated = firsts.where(F.col("copies") > 1).select("reading_id", "copies", "conflicting")
-        return lake.save_report("repeated_readings", repeated)
+def deduplicate_readings(lake: Lake) -> Deduplication:
+    """Keep the first reading of each meter and timestamp, and report the ones that had repeats.
+
+    A group's partial figures are much larger than a reading, so readings are shuffled as they are,
+    to tasks that can group them in memory. Only those of a hot moment are combined beforehand.
+    """
+    table, moment = lake.table(READINGS), ["meter_id", "reading_ts"]
+    readings = table.read()
+    ordinary, hot = split_hot(readings, moment)
+    dealt = ordinary.repartition(tasks_for(lake.spark, readings.count()), *moment)
+    parts = [first_per_moment(part, carried=list(MESSAGE_ORIGIN)) for part in (dealt, hot)]
+    firsts = staged(DataFrame.unionByName(*parts))
+    kept = table.overwrite(firsts)
+    log.info("%d readings are left after de-duplication", kept)
+    repeated = firsts.where(F.col("copies") > 1).select("reading_id", "copies", "conflicting")
+    return Deduplication(firsts, lake.save_report("repeated_readings", repeated))
 
 
 def export_readings(
@@ -117,9 +136,7 @@ def readings_purge_all(spark: SparkSession, data_dir: str) -> DataFrame:
 def readings_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings that de-duplication keeps, with the number of copies of each."""
     lake = Lake.working_copy(spark, data_dir, READINGS)
-    repeated = deduplicate_readings(lake)
-    kept = lake.table(READINGS).read().join(repeated, "reading_id", "left")
-    return kept.fillna({"copies": 1, "conflicting": False}).select(
+    return deduplicate_readings(lake).kept.select(
         "meter_id", "reading_ts", "reading_id", *READING_MEASURES, "copies", "conflicting"
     )
 

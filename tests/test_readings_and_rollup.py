@@ -13,8 +13,9 @@ from meterlake.errors import NothingFound
 from meterlake.plans import readings as maintenance
 from meterlake.plans import retention, rollup
 from meterlake.schemas import ANALYSIS_REQUESTS, ANALYTICS_DAILY, READING_REQUESTS, READINGS
+from meterlake.session import TASK_ROWS
 from meterlake.sources.table import Table
-from tests.building import NEW_YEAR, frame, reading, rollup_day, tuples
+from tests.building import NEW_YEAR, frame, reading, rollup_day, tuples, write_table
 
 FIRST, SECOND, OLD = date(2007, 1, 1), date(2007, 1, 2), date(2006, 12, 1)
 READING_ROWS = [
@@ -154,6 +155,24 @@ def test_deduplication_keeps_the_first_arrival_whole(spark, lake):
     assert tuples(lake.table(READINGS).read()) == tuples(frame(spark, READINGS, READING_ROWS))
 
 
+@pytest.mark.parametrize("task_rows", [10, 1000], ids=["a hot moment", "no hot moment"])
+def test_copies_are_counted_without_shuffling_the_kept_readings_again(
+    spark, tmp_path, as_if_large, configure, capsys, task_rows
+):
+    configure(TASK_ROWS.key, task_rows)
+    rows = [reading(1, NEW_YEAR, 30.0 - n) for n in range(30)]
+    rows += [reading(meter_id, NEW_YEAR) for meter_id in (2, 2, 3, 4)] + [reading(4, NEW_YEAR, 0.5)]
+    kept = maintenance.readings_dedup(spark, write_table(tmp_path, READINGS, rows))
+    assert tuples(kept, "reading_id", "global_active_power", "copies", "conflicting") == [
+        (1, 30.0, 30, True),
+        (31, 1.0, 2, False),
+        (33, 1.0, 1, False),
+        (34, 1.0, 2, True),
+    ]
+    kept.explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
 def test_an_export_lies_on_disk_in_time_order(spark, lake, tmp_path, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     maintenance.export_readings(lake.table(READINGS), str(tmp_path / "export"), DayRange())
