@@ -64,6 +64,7 @@ def salted_join(
     right_limit: int | None = None,
     condition: Column | None = None,
     how: str = "inner",
+    tasks: int | None = None,
 ) -> DataFrame:
     """Join many rows to many, when a key may have too many on either side for one task.
 
@@ -71,7 +72,8 @@ def salted_join(
     a huge output. So the rows of a key that exceeds its side's limit are dealt out over as many
     salts as it takes, and their partners are repeated for each salt. A left join needs a right
     side that has few rows per key anyway, and no ``right_limit``. Without a hot key, this is a
-    plain join, and Spark chooses how to run it.
+    plain join, and Spark chooses how to run it. Pass ``tasks`` if the size of the output is known,
+    and the join runs in at least that many, with or without a hot key.
     """
     if right_limit and how != "inner":
         raise ValueError("only an inner join can repeat its left side")
@@ -86,7 +88,8 @@ def salted_join(
         salts.append("_right_salt")
         right, left = _salt(right, left, hot_right, on, salts[-1])
     if salts:
-        tasks = shuffle_partitions(left.sparkSession)
+        tasks = max(tasks or 0, shuffle_partitions(left.sparkSession))
+    if tasks:
         left, right = (side.repartition(tasks, *on, *salts).hint("merge") for side in (left, right))
 
     renamed = {key: f"_other_{key}" for key in (*on, *salts)}

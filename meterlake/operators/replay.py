@@ -16,6 +16,7 @@ from meterlake.functions.dates import at_time, is_bad_date, is_time, iso_date
 from meterlake.functions.once import select_once
 from meterlake.operators.joins import REQUESTS_PER_SALT, join_days, narrowed, salted_join
 from meterlake.schemas import EVENT_TYPES, READING_MEASURES
+from meterlake.session import tasks_for
 from meterlake.sources.scratch import staged
 
 DEFAULT_START = DATA_WINDOW.first
@@ -52,11 +53,14 @@ def replay_readings(
 
     Records with an unreadable time are dropped, and missing measures become 0. Ranges are first
     expanded to the days that have records. Those filter the scan, so other records are neither
-    parsed nor shuffled, and the large join is on equal keys.
+    parsed nor shuffled, and the large join is on equal keys. It is divided by the number of
+    readings that it yields, as a day that many ask for yields far more than its files hold.
     """
     ranges = replay_ranges(requests).where(F.col("status") == "published")
-    days = narrowed(consumption, ranges, ["dataset_id"]).select(*_DAY).distinct()
-    wanted = staged(join_days(ranges, days, *_DAY).select("request_id", "meter_id", *_DAY))
+    days = narrowed(consumption, ranges, ["dataset_id"]).groupBy(*_DAY).count()
+    sized = staged(join_days(ranges, days, *_DAY).select("request_id", "meter_id", *_DAY, "count"))
+    tasks = tasks_for(requests.sparkSession, sized.agg(F.sum("count")).first()[0] or 0)
+    wanted = sized.drop("count")
     time = F.col("rec_time")
     records = narrowed(consumption, wanted, _DAY).select(
         *_DAY,
@@ -64,7 +68,7 @@ def replay_readings(
         F.when(is_time(time), at_time(F.col("rec_date"), time)).alias("timed"),
         *[F.coalesce(measure, F.lit(0.0)).alias(measure) for measure in READING_MEASURES],
     )
-    replayed = salted_join(wanted, records, _DAY, REQUESTS_PER_SALT, RECORDS_PER_SALT)
+    replayed = salted_join(wanted, records, _DAY, REQUESTS_PER_SALT, RECORDS_PER_SALT, tasks=tasks)
     # A plain filter would be pushed to the scan, and parse the time of every record after all.
     timed = select_once(replayed, replayed.columns, {"reading_ts": F.col("timed")})
     return timed.where(F.col("reading_ts").isNotNull()).select("request_id", *carried, *EVENT_TYPES)

@@ -12,8 +12,9 @@ from meterlake.operators.events import valid_events
 from meterlake.operators.joins import lookup_join, narrowed, salted_join
 from meterlake.operators.replay import replay_readings
 from meterlake.schemas import CONSUMPTION, READING_MESSAGES, REPLAY_REQUESTS
+from meterlake.session import TASK_ROWS
 from meterlake.sources.inputs import read_input
-from tests.building import frame
+from tests.building import NEW_YEAR, frame
 from tests.comparing import assert_same_rows
 
 
@@ -54,6 +55,20 @@ def test_a_replay_drops_unrequested_records_before_any_shuffle(
     assert replayed.select("request_id").distinct().count() == request_count
 
 
+@pytest.mark.parametrize("datasets", [100, 400])
+def test_a_replay_of_one_popular_day_takes_more_tasks_as_it_grows(spark, lake, configure, datasets):
+    configure(TASK_ROWS.key, 1000)
+    records = [
+        {"dataset_id": n // 10, "rec_date": NEW_YEAR.date(), "rec_time": f"0:{n % 10}:0"}
+        for n in range(10 * datasets)
+    ]
+    lake.table(CONSUMPTION).append(frame(spark, CONSUMPTION, records))
+    asked = [(n, n, n // 10, None, None) for n in range(10 * datasets)]
+    replayed = replay_readings(frame(spark, REPLAY_REQUESTS, asked), lake.table(CONSUMPTION).read())
+    tasks = [row["count"] for row in replayed.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(tasks) == 100 * datasets and max(tasks) <= 2500
+
+
 def test_a_ranking_is_cut_before_its_shuffle(spark, sample_dir, plan_of):
     assert re.search(
         r"row_number\(\), 10, Partial", plan_of(top_consumers_monthly(spark, sample_dir))
