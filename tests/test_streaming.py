@@ -22,6 +22,7 @@ from meterlake.schemas import (
     READING_MESSAGES,
     READINGS,
 )
+from meterlake.session import SORT_TASK_BYTES
 from meterlake.sources.inputs import input_path, read_input
 from meterlake.sources.table import Table
 from meterlake.streaming import ingest, meters, monitoring, rollups
@@ -95,6 +96,31 @@ def test_shuffled_files_and_a_crash(spark, lake, awkward_dir, as_if_large, monke
         assert late.count() == sum(expected["late_samples"].to_pylist())
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "stream_topic_health",
+    ],
+)
+def test_a_backlog_is_sorted_in_small_tasks_whatever_the_batch_size(
+    spark, lake, awkward_dir, configure, name
+):
+    configure(SORT_TASK_BYTES.key, 50_000)
+    job, target, *seeds = JOBS[name]
+    for spec in seeds:
+        lake.table(spec).adopt(input_path(awkward_dir, spec))
+    messages = read_input(spark, awkward_dir, READING_MESSAGES)
+    messages.repartition(2).write.parquet(f"{lake.root}/topic/interleaved")
+    consumer = Consumer(lake.topic(), lake.progress("job"))
+    job(consumer, lake)
+
+    copy = spark.read.parquet(f"{consumer.progress}/sorted/messages", recursiveFileLookup=True)
+    sizes = [size for (size,) in tuples(copy.groupBy("_metadata.file_path").count(), "count")]
+    assert sum(sizes) == messages.count() and max(sizes) <= sum(sizes) / 3
+    expected = run_sql(statement(name), awkward_dir)
+    assert_same_rows(lake.table(target).read().select(*expected.column_names), expected)
+
+
 def test_new_reading_ids_rise_whether_message_ids_are_dense_or_sparse(spark, lake):
     lake.table(READINGS).append(frame(spark, READINGS, [reading(1, NEW_YEAR, reading_id=500)]))
     consumer = Consumer(lake.topic(), lake.progress("ingest"))
