@@ -104,6 +104,7 @@ def test_shuffled_files_and_a_crash(spark, lake, awkward_dir, as_if_large, monke
         "stream_peak_alerts",
         "stream_lateness",
         "stream_sliding_load",
+        "stream_daily_rollup",
     ],
 )
 def test_a_backlog_is_sorted_in_small_tasks_whatever_the_batch_size(
