@@ -107,6 +107,7 @@ def test_shuffled_files_and_a_crash(spark, lake, awkward_dir, as_if_large, monke
         "stream_daily_rollup",
         "stream_reporting_sessions",
         "stream_meter_state",
+        "stream_hourly_close",
     ],
 )
 def test_a_backlog_is_sorted_in_small_tasks_whatever_the_batch_size(
