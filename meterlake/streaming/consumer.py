@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from meterlake.errors import OutOfOrder
 from meterlake.operators.events import decode_messages, valid_events
 from meterlake.schemas import READING_MESSAGES, TableSpec
+from meterlake.session import shuffles_sized_for
 from meterlake.sources.files import Location
 from meterlake.sources.inputs import input_path
 from meterlake.sources.lake import Lake
@@ -57,6 +58,7 @@ class Consumer:
 
         Spark records a batch as done only after ``store`` has returned, and repeats it after a
         crash. ``store`` passes the ``Batch`` on to its tables, which ignore one they already have.
+        What it derives from a large batch is shuffled to more tasks, not to larger ones.
         """
         written = 0
         # The query's id lasts as long as the progress folder, and so do its batch numbers.
@@ -64,11 +66,9 @@ class Consumer:
 
         def store_batch(rows: DataFrame, number: int) -> None:
             nonlocal written
-            with cached(rows):
+            # Counting also computes a repeated batch, without which Spark's state won't advance.
+            with cached(rows), shuffles_sized_for(rows.sparkSession, rows.count()):
                 count = store(rows, Batch(query_id.result(), number))
-                if output_mode != "append" and not count:
-                    # Spark's state advances only if the batch is computed, even a repeated one.
-                    rows.count()
             written += count
             log.info("batch %d of %s wrote %d rows", number, self.progress, count)
 
