@@ -44,6 +44,17 @@ def split_hot(rows: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
     return rows.where(~is_hot), rows.where(is_hot)
 
 
+def left_lookup(rows: DataFrame, lookup: DataFrame, keys: list[str]) -> DataFrame:
+    """Left-join ``rows`` to a table with one row per key, and never gather a hot key in one task.
+
+    The rows of hot keys stay where they are, and their few partners are broadcast to them.
+    ``rows`` are read several times, so they should be cached.
+    """
+    plain, hot = split_hot(rows, keys)
+    partners = F.broadcast(narrowed(lookup, hot, keys))
+    return plain.join(lookup, keys, "left").unionByName(hot.join(partners, keys, "left"))
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "inner"
 ) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from meterlake.days import DATA_WINDOW, DayRange
 from meterlake.functions.clock import slot_micros
 from meterlake.functions.readings import samples
+from meterlake.operators.joins import left_lookup
 from meterlake.operators.ordered import OrderedGroups, max_before
 from meterlake.schemas import ANALYTICS_DAILY, METERS, POWER, TableSpec, doubles
 from meterlake.sources.lake import Lake
@@ -95,7 +96,7 @@ def raise_peak_alerts(consumer: Consumer, lake: Lake) -> int:
 
     def store(events: DataFrame, batch: Batch) -> int:
         records, power = lake.table(POWER_RECORDS), F.col(POWER)
-        contenders = events.join(records.read(), "meter_id", "left").where(
+        contenders = left_lookup(events, records.read(), ["meter_id"]).where(
             F.col("peak_power").isNull() | (power > F.col("peak_power"))
         )
         alerts = (

@@ -1,10 +1,12 @@
 """A stream's tasks stay small, however large a batch is and however much one meter sends."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from meterlake.operators.ordered import OrderedGroups
 from meterlake.schemas import READING_MESSAGES, READINGS
 from meterlake.session import TASK_ROWS, shuffle_partitions
-from meterlake.streaming import ingest
+from meterlake.streaming import ingest, meters
 from meterlake.streaming.consumer import Consumer
 from tests.building import NEW_YEAR, compact, event, frame, reading, tuples
 
@@ -53,3 +55,30 @@ def test_a_batch_is_sized_without_effect_on_later_ones_or_other_jobs(spark, lake
     consumer.run(consumer.events(), note)
     assert seen == [(len(IDS) // SHARE, usual)]
     assert shuffle_partitions(sessions[0]) == usual
+
+
+def follow_a_busy_meter(job, consumer, lake, configure, patch):
+    """Let a known meter send four files. Return the most events that met its state in one task."""
+    configure("spark.sql.files.maxPartitionBytes", "1m")
+    deliver(lake, [-1], meter_id=2)
+    deliver(lake, [0], meter_id=1)
+    job(consumer, lake)
+    for first in range(0, len(IDS), len(IDS) // 4):
+        deliver(lake, IDS[first : first + len(IDS) // 4], meter_id=1)
+    deliver(lake, [len(IDS) + 1], meter_id=2)
+    running, sizes = OrderedGroups.running, []
+
+    def note(groups, rows, **columns):
+        sizes.extend(tuples(rows.groupBy(F.spark_partition_id()).count(), "count"))
+        return running(groups, rows, **columns)
+
+    patch.setattr(OrderedGroups, "running", note)
+    job(consumer, lake)
+    return max(sizes)[0]
+
+
+def test_a_busy_meter_meets_its_record_in_many_tasks(lake, consumer, configure, monkeypatch):
+    most = follow_a_busy_meter(meters.raise_peak_alerts, consumer, lake, configure, monkeypatch)
+    assert most < len(IDS) / 2
+    alerts = tuples(lake.table(meters.PEAK_ALERTS).read(), "message_id", "previous_peak")
+    assert alerts == [*[(id_, id_ - 1) for id_ in IDS], (len(IDS) + 1, -1)]
