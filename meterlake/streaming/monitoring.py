@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from meterlake.days import DATA_WINDOW
 from meterlake.functions.clock import MICROS_PER_SECOND, to_micros
 from meterlake.operators.events import is_valid, message_key
+from meterlake.operators.joins import left_lookup
 from meterlake.operators.ordered import OrderedGroups, max_before
 from meterlake.schemas import TableSpec, doubles
 from meterlake.sources.lake import Lake
@@ -83,7 +84,7 @@ def measure_lateness(consumer: Consumer, lake: Lake) -> int:
 
     def store(rows: DataFrame, batch: Batch) -> int:
         table = lake.table(METER_LATENESS)
-        known = rows.join(table.read().select("meter_id", "latest_micros"), "meter_id", "left")
+        known = left_lookup(rows, table.read().select("meter_id", "latest_micros"), ["meter_id"])
         arrivals = OrderedGroups.of(rows, ["meter_id"], ["message_id"])
         behind = F.greatest("latest_micros", "latest_in_batch", at) - at
         figures = (

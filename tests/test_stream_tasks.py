@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from meterlake.operators.ordered import OrderedGroups
 from meterlake.schemas import READING_MESSAGES, READINGS
 from meterlake.session import TASK_ROWS, shuffle_partitions
-from meterlake.streaming import ingest, meters
+from meterlake.streaming import ingest, meters, monitoring
 from meterlake.streaming.consumer import Consumer
 from tests.building import NEW_YEAR, compact, event, frame, reading, tuples
 
@@ -82,3 +82,11 @@ def test_a_busy_meter_meets_its_record_in_many_tasks(lake, consumer, configure,
     assert most < len(IDS) / 2
     alerts = tuples(lake.table(meters.PEAK_ALERTS).read(), "message_id", "previous_peak")
     assert alerts == [*[(id_, id_ - 1) for id_ in IDS], (len(IDS) + 1, -1)]
+
+
+def test_a_busy_meter_meets_its_latest_time_in_many_tasks(lake, consumer, configure, monkeypatch):
+    most = follow_a_busy_meter(monitoring.measure_lateness, consumer, lake, configure, monkeypatch)
+    assert most < len(IDS) / 2
+    stored = lake.table(monitoring.METER_LATENESS).read()
+    counts = tuples(stored, "meter_id", "event_count", "behind_count")
+    assert counts == [(1, len(IDS) + 1, 0), (2, 2, 0)]
