@@ -19,6 +19,7 @@ from meterlake.functions.readings import merged_power_figures, merged_rollup_fig
 from meterlake.operators.joins import narrowed
 from meterlake.operators.rollup import roll_up
 from meterlake.schemas import ANALYTICS_DAILY, EVENT_TYPES, POWER, TableSpec, doubles
+from meterlake.session import shuffles_sized_for
 from meterlake.sources.lake import Lake
 from meterlake.sources.scratch import cached
 from meterlake.sources.table import Batch
@@ -136,7 +137,11 @@ def track_fleet_load(consumer: Consumer, lake: Lake) -> int:
         touched = narrowed(members.read_around(figures), figures, ["window_start"])
         counted = touched.withColumn("was_counted", F.lit(True))
         is_new = F.col("was_counted").isNull()
-        with cached(figures.join(counted, list(FLEET_WINDOW_METERS.key), "left")) as marked:
+        fanned_out = events.count() * (WINDOW_MINUTES // SLIDE_MINUTES)
+        with (
+            shuffles_sized_for(events.sparkSession, fanned_out),
+            cached(figures.join(counted, list(FLEET_WINDOW_METERS.key), "left")) as marked,
+        ):
             windows = marked.groupBy("window_start").agg(
                 *merged_power_figures(), F.count_if(is_new).alias("meter_count")
             )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from meterlake.operators.ordered import OrderedGroups
 from meterlake.schemas import READING_MESSAGES, READINGS
 from meterlake.session import TASK_ROWS, shuffle_partitions
-from meterlake.streaming import ingest, meters, monitoring
+from meterlake.streaming import ingest, meters, monitoring, rollups
 from meterlake.streaming.consumer import Consumer
 from tests.building import NEW_YEAR, compact, event, frame, reading, tuples
 
@@ -90,3 +90,11 @@ def test_a_busy_meter_meets_its_latest_time_in_many_tasks(lake, consumer, config
     stored = lake.table(monitoring.METER_LATENESS).read()
     counts = tuples(stored, "meter_id", "event_count", "behind_count")
     assert counts == [(1, len(IDS) + 1, 0), (2, 2, 0)]
+
+
+def test_sliding_windows_get_tasks_for_all_the_windows_of_each_event(lake, consumer):
+    deliver(lake, IDS)
+    rollups.track_fleet_load(consumer, lake)
+    assert most_rows_in_a_file(lake.table(rollups.FLEET_WINDOW_METERS)) < 2 * SHARE
+    windows = tuples(lake.table(rollups.FLEET_WINDOWS).read(), "samples", "meter_count")
+    assert windows == [(len(IDS), len(IDS))] * 4
