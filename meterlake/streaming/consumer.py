@@ -6,6 +6,7 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from concurrent.futures import Future
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,7 +20,7 @@ from meterlake.sources.files import Location
 from meterlake.sources.inputs import input_path
 from meterlake.sources.lake import Lake
 from meterlake.sources.scratch import cached
-from meterlake.sources.table import Batch, Table
+from meterlake.sources.table import Batch, Change, Table
 from meterlake.sources.topic import FolderTopic, Topic
 
 log = logging.getLogger(__name__)
@@ -115,16 +116,33 @@ class Consumer:
             marks.create_text(f"{number}.json", json.dumps(highest))
 
 
+def merge_into(
+    table: Table, rows: DataFrame, merge: Change, around: DataFrame, batch: Batch
+) -> int:
+    """Replace ``table.read_around(around)`` by what ``merge`` makes of it and a batch's ``rows``.
+
+    A small batch can touch many stored rows, so these too decide how many tasks do the work.
+    """
+    with ExitStack() as until_written:
+
+        def change(stored: DataFrame) -> DataFrame:
+            until_written.enter_context(shuffles_sized_for(rows.sparkSession, stored.count()))
+            # A union runs in the session of its left side, and only the batch's session is sized.
+            return merge(rows.unionByName(stored))
+
+        return table.rewrite(change, around, batch)
+
+
 def add_figures(table: Table, figures: DataFrame, totals: Sequence[Column], batch: Batch) -> int:
     """Upsert a batch's ``figures``, combined with the stored row of their key by ``totals``.
 
     Only the days that the batch touches are rewritten, and they hold one row per key afterwards.
     """
 
-    def combine(stored: DataFrame) -> DataFrame:
-        return stored.unionByName(figures).groupBy(*table.spec.key).agg(*totals)
+    def combine(both: DataFrame) -> DataFrame:
+        return both.groupBy(*table.spec.key).agg(*totals)
 
-    return table.rewrite(combine, around=figures, batch=batch)
+    return merge_into(table, figures, combine, around=figures, batch=batch)
 
 
 def trial_run(

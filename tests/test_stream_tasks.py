@@ -98,3 +98,17 @@ def test_sliding_windows_get_tasks_for_all_the_windows_of_each_event(lake, consu
     assert most_rows_in_a_file(lake.table(rollups.FLEET_WINDOW_METERS)) < 2 * SHARE
     windows = tuples(lake.table(rollups.FLEET_WINDOWS).read(), "samples", "meter_count")
     assert windows == [(len(IDS), len(IDS))] * 4
+
+
+def check_merges_in_small_tasks(job, spec, consumer, lake):
+    """A large batch, and then a single event that makes the job rewrite all that it stored."""
+    for ids, meter_id in ((IDS, None), ([len(IDS) + 1], 1)):
+        deliver(lake, ids, meter_id)
+        job(consumer, lake)
+        assert most_rows_in_a_file(lake.table(spec)) < 2 * SHARE
+    stored = tuples(lake.table(spec).read(), "meter_id", "samples", "peak_power")
+    assert stored == [(1, 2, len(IDS) + 1), *[(id_, 1, id_) for id_ in IDS[1:]]]
+
+
+def test_daily_figures_are_merged_by_small_tasks(lake, consumer):
+    check_merges_in_small_tasks(rollups.keep_daily_rollup, rollups.LIVE_DAILY, consumer, lake)
