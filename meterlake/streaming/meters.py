@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -15,7 +16,7 @@ from meterlake.operators.ordered import OrderedGroups, max_before
 from meterlake.schemas import ANALYTICS_DAILY, METERS, POWER, TableSpec, doubles
 from meterlake.sources.lake import Lake
 from meterlake.sources.table import Batch
-from meterlake.streaming.consumer import POSITION, Consumer, add_figures, trial_run
+from meterlake.streaming.consumer import POSITION, Consumer, add_figures, merge_into, trial_run
 
 SESSION_GAP_MINUTES = 90
 _LATEST = ("reading_ts", "message_id", POWER, "voltage")
@@ -142,7 +143,8 @@ def track_sessions(consumer: Consumer, lake: Lake) -> int:
     gap = F.expr(f"INTERVAL {SESSION_GAP_MINUTES} MINUTES")
 
     def store(events: DataFrame, batch: Batch) -> int:
-        table = lake.table(REPORTING_SESSIONS)
+        # In the batch's Spark session, the search for nearby sessions is sized by the batch too.
+        table = replace(lake, spark=events.sparkSession).table(REPORTING_SESSIONS)
         spans = (
             events.groupBy("meter_id", slot_micros("reading_ts", SESSION_GAP_MINUTES))
             .agg(
@@ -161,11 +163,8 @@ def track_sessions(consumer: Consumer, lake: Lake) -> int:
             & (spans.session_start <= stored.session_end + gap)
             & (stored.session_start <= spans.session_end + gap)
         )
-        return table.rewrite(
-            lambda sessions: merge_sessions(sessions.unionByName(spans)),
-            around=stored.join(spans, is_near, "left_semi"),
-            batch=batch,
-        )
+        nearby = stored.join(spans, is_near, "left_semi")
+        return merge_into(table, spans, merge_sessions, around=nearby, batch=batch)
 
     return consumer.run(consumer.events().select("meter_id", "reading_ts", POWER), store)
 

@@ -112,3 +112,7 @@ def check_merges_in_small_tasks(job, spec, consumer, lake):
 
 def test_daily_figures_are_merged_by_small_tasks(lake, consumer):
     check_merges_in_small_tasks(rollups.keep_daily_rollup, rollups.LIVE_DAILY, consumer, lake)
+
+
+def test_sessions_are_merged_by_small_tasks(lake, consumer):
+    check_merges_in_small_tasks(meters.track_sessions, meters.REPORTING_SESSIONS, consumer, lake)
