@@ -116,3 +116,11 @@ def test_daily_figures_are_merged_by_small_tasks(lake, consumer):
 
 def test_sessions_are_merged_by_small_tasks(lake, consumer):
     check_merges_in_small_tasks(meters.track_sessions, meters.REPORTING_SESSIONS, consumer, lake)
+
+
+def test_meter_states_last_through_batches_of_different_sizes(lake, consumer):
+    for ids, meter_id in ((IDS, None), ([len(IDS) + 1], 1)):
+        deliver(lake, ids, meter_id)
+        meters.keep_meter_state(consumer, lake)
+    stored = tuples(lake.table(meters.METER_STATE).read(), "meter_id", "event_count", "message_id")
+    assert stored == [(1, 2, len(IDS) + 1), *[(id_, 1, id_) for id_ in IDS[1:]]]
