@@ -97,11 +97,13 @@ def close_hours(consumer: Consumer, lake: Lake) -> int:
 
     def store(rows: DataFrame, batch: Batch) -> int:
         on_time_power = F.when(~F.col("is_late"), F.col(POWER))
-        hours = rows.groupBy(*ANALYTICS_HOURLY.key).agg(
-            F.count(on_time_power).alias("samples"),
-            F.avg(on_time_power).alias("avg_power"),
-            F.max(on_time_power).alias("peak_power"),
-            F.count_if("is_late").alias("late_samples"),
+        # Each event is a summary of one, so that a single grouping covers new and stored figures.
+        hours = rows.select(
+            *ANALYTICS_HOURLY.key,
+            on_time_power.isNotNull().cast("bigint").alias("samples"),
+            on_time_power.alias("avg_power"),
+            on_time_power.alias("peak_power"),
+            F.col("is_late").eqNullSafe(True).cast("bigint").alias("late_samples"),
         )
         lake.table(LATE_EVENTS).append(rows.where("is_late"), batch)
         totals = [*merged_power_figures(), F.sum("late_samples").alias("late_samples")]

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from meterlake.operators.ordered import OrderedGroups
 from meterlake.schemas import READING_MESSAGES, READINGS
 from meterlake.session import TASK_ROWS, shuffle_partitions
+from meterlake.sources.table import Table
 from meterlake.streaming import ingest, meters, monitoring, rollups
 from meterlake.streaming.consumer import Consumer
 from tests.building import NEW_YEAR, compact, event, frame, reading, tuples
@@ -124,3 +125,16 @@ def test_meter_states_last_through_batches_of_different_sizes(lake, consumer):
         meters.keep_meter_state(consumer, lake)
     stored = tuples(lake.table(meters.METER_STATE).read(), "meter_id", "event_count", "message_id")
     assert stored == [(1, 2, len(IDS) + 1), *[(id_, 1, id_) for id_ in IDS[1:]]]
+
+
+def test_hourly_figures_are_grouped_once_and_by_small_tasks(lake, consumer, monkeypatch, capsys):
+    write = Table._write
+
+    def explain_and_write(table, rows):
+        rows.explain()
+        return write(table, rows)
+
+    monkeypatch.setattr(Table, "_write", explain_and_write)
+    check_merges_in_small_tasks(rollups.close_hours, rollups.ANALYTICS_HOURLY, consumer, lake)
+    batches = lake.table(rollups.ANALYTICS_HOURLY).version
+    assert capsys.readouterr().out.count("Exchange hashpartitioning(meter_id") == batches
